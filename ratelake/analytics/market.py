@@ -65,7 +65,7 @@ def breadth(refined: DataFrame) -> DataFrame:
 def tier_rollup(refined: DataFrame) -> DataFrame:
     """Rows, distinct coins and volume by month and size class, with 'all' for the subtotals.
 
-    Days are condensed to one row per coin, month and class before the cube multiplies them.
+    Days are condensed to one row per coin, month and class before the subtotals multiply them.
     """
     cap = F.col("market_cap")
     tier = (
@@ -74,16 +74,20 @@ def tier_rollup(refined: DataFrame) -> DataFrame:
         .when(cap > 0, "small")
         .otherwise("unknown")
     )
-    per_coin = refined.groupBy("coin_name", month_start("date").alias("month"), tier.alias("tier")).agg(
+    month = month_start("date").alias("month")
+    per_coin = refined.groupBy("coin_name", month, tier.alias("tier")).agg(
         F.count("*").alias("days"), F.sum(not_negative("volume_exchanged")).alias("volume")
     )
-    cells = per_coin.cube("month", "tier").agg(
-        F.sum("days").alias("coin_days"),
+    totals = (
+        F.coalesce(F.sum("days"), F.lit(0)).alias("coin_days"),
         F.count_distinct("coin_name").alias("coins"),
         F.sum("volume").alias("total_volume"),
     )
-    month = F.when(F.col("month").isNotNull(), month_label("month"))
-    return cells.withColumn("month", month).fillna("all", ["month", "tier"])
+    # The grand total is not one of the sets, or an empty table would have none.
+    cells = per_coin.groupingSets([["month", "tier"], ["month"], ["tier"]], "month", "tier")
+    report = cells.agg(*totals).unionByName(per_coin.agg(*totals), allowMissingColumns=True)
+    label = F.when(F.col("month").isNotNull(), month_label("month"))
+    return report.withColumn("month", label).fillna("all", ["month", "tier"])
 
 
 def listing_survival(refined: DataFrame) -> DataFrame:

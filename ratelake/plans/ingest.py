@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratelake.plans import transforms
 from ratelake.plans.lake import Lake
@@ -11,6 +12,8 @@ from ratelake.schemas import COIN_LIST, RATES, Endpoint
 from ratelake.sources import service
 from ratelake.sources.tables import distinct_days, on_days, within
 
+_REQUEST = ["request_date", "batch_id"]
+
 
 def fetch_responses(
     lake: Lake,
@@ -30,6 +33,12 @@ def fetch_responses(
     return table.read().where(within("request_date", start, end))
 
 
+def unanswered_requests(outcomes: DataFrame) -> DataFrame:
+    """The requests among stored fetch outcomes that no run has got a body for."""
+    requests = outcomes.groupBy(_REQUEST).agg(F.bool_or("succeeded").alias("answered"))
+    return requests.where(~F.col("answered")).select(_REQUEST)
+
+
 def ingest_rates(
     lake: Lake, responses: DataFrame, start: date | None = None, end: date | None = None
 ) -> list[date]:
@@ -79,3 +88,12 @@ def load_raw(lake: Lake, endpoint: Endpoint, request_dates: Sequence[date]) -> l
     else:
         landed = accepted.read(request_dates)
     return table.replace(to_raw(transforms.winning_responses(landed)))
+
+
+def gaps(lake: Lake, endpoint: Endpoint, request_dates: Sequence[date]) -> DataFrame:
+    """The requests for which only rejected answers have landed, so that nothing was loaded."""
+    landing = lake.landing(endpoint)
+    rejected, accepted = (
+        table.read(request_dates).select(_REQUEST) for table in (landing.rejected, landing.accepted)
+    )
+    return rejected.distinct().join(accepted.distinct(), _REQUEST, "left_anti")

@@ -9,7 +9,17 @@ from ratelake.functions.utc import utc_day
 from ratelake.plans import transforms
 from ratelake.plans.ingest import ingest_rates
 from ratelake.plans.lake import Lake
-from ratelake.schemas import DOUBLE, LONG, RAW_QUOTES, REFINED_RATES, STRING, TIMESTAMP, record
+from ratelake.schemas import (
+    DOUBLE,
+    LONG,
+    RAW_QUOTES,
+    REFINED_RATES,
+    RESPONSES,
+    STRING,
+    TIMESTAMP,
+    extend,
+    record,
+)
 from ratelake.streaming.runner import StreamJob
 
 
@@ -21,6 +31,7 @@ class IngestRates(StreamJob):
     """
 
     name = "ingest_rates"
+    input_schema = RESPONSES
 
     def apply(self, increment: DataFrame) -> None:
         ingest_rates(self.lake, increment)
@@ -65,6 +76,7 @@ class FetchHealth(StreamJob):
     """
 
     name = "fetch_health"
+    input_schema = extend(RESPONSES, endpoint=STRING)
     output_mode = "complete"
 
     def __init__(self, lake: Lake):

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ratelake.plans.lake import Lake
+from ratelake.schemas import RAW_QUOTES
 from ratelake.sources import files
 
 INCREMENT_BYTES = 256 * 2**30
@@ -29,6 +30,7 @@ class StreamJob(ABC):
     """Keeps tables of a lake up to date from a stream, with a checkpoint in the lake."""
 
     name: str
+    input_schema = RAW_QUOTES
     output_mode = "append"
 
     def __init__(self, lake: Lake):

@@ -166,11 +166,11 @@ class MoveAlerts(QuoteLogJob):
 
 class ChangeSinceClose(StreamJob):
     """Write each priced quote once to `live.quote_changes`, with its change since the coin's last
-    close in `refined`."""
+    close in `refined`, by default the lake's refined table."""
 
     name = "change_since_close"
 
-    def __init__(self, lake: Lake, refined: DataFrame):
+    def __init__(self, lake: Lake, refined: DataFrame | None = None):
         super().__init__(lake)
         self.refined = refined
         schema = extend(PRICED_QUOTE, close_date=DATE, close_rate=DOUBLE, perc_diff=DOUBLE)
@@ -181,7 +181,8 @@ class ChangeSinceClose(StreamJob):
 
     def apply(self, increment: DataFrame) -> None:
         days = distinct_days(increment, utc_day("timestamp"))
-        changes = intraday.change_since_close(increment.distinct(), self.refined)
+        refined = self.lake.refined_rates.read() if self.refined is None else self.refined
+        changes = intraday.change_since_close(increment.distinct(), refined)
         self.changes.append_new(changes, "quote_id", days)
 
     def result(self) -> DataFrame:

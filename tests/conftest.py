@@ -2,6 +2,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ratelake.plans.lake import Lake
+from tests import awkward
+from tests.builders import write_dataset
+
+# The tests run thousands of tiny jobs, for which the JVM's optimising compiler only costs time.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +17,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -27,3 +33,13 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def lake(spark):
     return Lake.scratch(spark)
+
+
+@pytest.fixture(scope="session")
+def awkward_dataset(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("awkward"), awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dataset(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("empty"), {})

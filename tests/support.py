@@ -1,14 +1,17 @@
 """Helpers that the tests share."""
 
-import importlib
+import importlib.util
 import math
 import os
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from ratelake.queries import Query
@@ -40,6 +43,27 @@ def run_together(tasks: Mapping[str, Callable[[], object]]) -> dict[str, Future]
         return {name: pool.submit(task) for name, task in tasks.items()}
 
 
+class Stop(Exception):
+    """Stands for whatever ends a job midway."""
+
+
+@contextmanager
+def stop_at(
+    monkeypatch: pytest.MonkeyPatch, owner: object, name: str, call: int = 1
+) -> Iterator[None]:
+    """Make the block fail just before the given call of a function or method."""
+    original, calls = getattr(owner, name), count(1)
+
+    def guarded(*args: object, **kwargs: object) -> object:
+        if next(calls) == call:
+            raise Stop("stopped for the test")
+        return original(*args, **kwargs)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(owner, name, guarded)
+        yield
+
+
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     """A table's rows as tuples in a fixed order, with instants in UTC."""
     if isinstance(table, DataFrame):
