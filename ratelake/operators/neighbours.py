@@ -81,9 +81,10 @@ def _file_on_pages(vectors: DataFrame, count: int, k: int, page_size: int) -> Pa
         return Pages(np.zeros((1, length[0] if length else 1)), np.array([max(cells, 1)]))
     points = vectors.select(array_to_vector("vector").alias("features"))
     model = KMeans(k=cells, initMode="random", maxIter=6, seed=0).fit(points)
-    sizes = np.array(model.summary.clusterSizes)
+    centres = np.array(model.clusterCenters())
+    sizes = np.array(model.summary.clusterSizes[: len(centres)])
     page_counts = np.ceil(sizes / (count / cells)).astype(int)
-    return Pages(np.array(model.clusterCenters())[sizes > 0], page_counts[sizes > 0])
+    return Pages(centres[sizes > 0], page_counts[sizes > 0])
 
 
 def _visits_needed(vectors: DataFrame, pages: Pages, k: int, tolerance: float) -> int:

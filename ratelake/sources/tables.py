@@ -235,7 +235,9 @@ class DayTable(Table):
 
     def recover(self) -> None:
         """Register every day that is in the folder. No data file is touched."""
-        self.spark.catalog.recoverPartitions(self.name)
+        name = self.name
+        if self.days():
+            self.spark.catalog.recoverPartitions(name)
 
     def _overwrite(self, rows: DataFrame, days: Iterable[Day]) -> list[Day]:
         written = self._write(rows, "overwrite")
