@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratelake.operators.calendar import as_of_day, history, on_days_of, with_calendar
 from ratelake.operators.components import label_components
+from ratelake.operators.ranking import top_per_group
 from ratelake.operators.skew import with_group_totals
 
 # A coin's attributes and their fields in `crypto_info`.
@@ -84,16 +85,19 @@ def unmatched_coins(refined: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     `near_match` is a ticker on the other side that differs only in outer spaces and ASCII case.
     """
-    quoted = refined.select(
-        F.col("dt_partition").alias("date"), F.col("coin_name").alias("ticker"), F.lit(True).alias("q")
-    )
-    listed = snapshots.select("dt_partition", "name", F.lit(False)).toDF(*quoted.columns)
+    columns = ("date", "ticker", "from_quotes")
+    quoted = refined.select("dt_partition", "coin_name", F.lit(True)).toDF(*columns)
+    listed = snapshots.select("dt_partition", "name", F.lit(False)).toDF(*columns)
     sightings = on_days_of(quoted, listed, "date").unionByName(on_days_of(listed, quoted, "date"))
+
     ticker, is_quoted, is_listed = F.col("ticker"), F.col("is_quoted"), F.col("is_listed")
     spelling = F.translate(F.trim(ticker), string.ascii_uppercase, string.ascii_lowercase)
     tickers = (
         sightings.groupBy("date", "ticker")
-        .agg(F.bool_or("q").alias("is_quoted"), F.bool_or(~F.col("q")).alias("is_listed"))
+        .agg(
+            F.bool_or("from_quotes").alias("is_quoted"),
+            F.bool_or(~F.col("from_quotes")).alias("is_listed"),
+        )
         .withColumn("spelling", spelling)
     )
     with_variants = with_group_totals(
@@ -103,11 +107,12 @@ def unmatched_coins(refined: DataFrame, snapshots: DataFrame) -> DataFrame:
         first_quoted=(F.min, F.when(is_quoted, ticker)),
         first_listed=(F.min, F.when(is_listed, ticker)),
     )
+    near_match = F.when(is_quoted, F.col("first_listed")).otherwise(F.col("first_quoted"))
     return with_variants.where(is_quoted != is_listed).select(
         "date",
         ticker,
         F.when(is_quoted, "not_listed").otherwise("not_quoted").alias("problem"),
-        F.when(is_quoted, F.col("first_listed")).otherwise(F.col("first_quoted")).alias("near_match"),
+        near_match.alias("near_match"),
     )
 
 
@@ -137,3 +142,22 @@ def ticker_lineage(snapshots: DataFrame) -> DataFrame:
         "lineage_size",
         F.col("newest.ticker").alias("current_ticker"),
     )
+
+
+def lineage_history(refined: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """One daily series per coin under its current ticker, whatever it was called on the day.
+
+    Where several tickers of a lineage are quoted on one day, the current one counts, else the
+    least. A ticker that was never listed is its own lineage.
+    """
+    renamed = ticker_lineage(snapshots).where(F.col("ticker") != F.col("current_ticker"))
+    rows = refined.select(F.col("coin_name").alias("ticker"), "date", "exchange_rate", "market_cap")
+    named = rows.join(renamed.select("ticker", "current_ticker"), "ticker", "left").select(
+        F.coalesce("current_ticker", "ticker").alias("coin_name"),
+        "date",
+        F.col("ticker").alias("quoted_as"),
+        "exchange_rate",
+        "market_cap",
+    )
+    preferred = [F.col("quoted_as") != F.col("coin_name"), "quoted_as"]
+    return top_per_group(named, ["coin_name", "date"], preferred, 1).drop("position")

@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from ratelake.analytics import exploration
 from ratelake.analytics.market import BENCHMARK
-from ratelake.analytics.returns import daily_returns
+from ratelake.analytics.returns import MIN_RETURNS, centred_log_returns, daily_returns
 from ratelake.functions.measures import correlation, varies
 from ratelake.operators import vectors
 from ratelake.operators.components import label_components
 from ratelake.operators.neighbours import nearest_neighbours
 from ratelake.session import materialize
 
-MIN_RETURNS = 30
-
 
 def cohort_correlation(
     refined: DataFrame, day: date, n: int = exploration.TOP, min_shared: int = 10
@@ -26,7 +24,7 @@ def cohort_correlation(
     pairs = roster.select("coins", F.posexplode("coins").alias("at", "coin_a")).select(
         "coin_a", F.explode(F.slice("coins", F.col("at") + 2, n)).alias("coin_b")
     )
-    returns = daily_returns(exploration.only_coins(refined, cohort))
+    returns = daily_returns(exploration.cohort_rows(refined, day, n))
     a, b = (
         returns.select("date", "coin_name", "daily_return").toDF("date", f"coin_{side}", side)
         for side in "ab"
@@ -51,7 +49,8 @@ def betas(refined: DataFrame, benchmark: str = BENCHMARK, min_shared: int = 20)
     The benchmark has at most one return a day, so its returns are broadcast.
     """
     is_benchmark = F.col("coin_name") == benchmark
-    market = daily_returns(refined.where(is_benchmark)).select("date", F.col("daily_return").alias("x"))
+    x = F.col("daily_return").alias("x")
+    market = daily_returns(refined.where(is_benchmark)).select("date", x)
     returns = daily_returns(refined.where(~is_benchmark)).join(F.broadcast(market), "date")
     fits = returns.groupBy("coin_name").agg(
         F.count("*").alias("shared_days"),
@@ -62,19 +61,17 @@ def betas(refined: DataFrame, benchmark: str = BENCHMARK, min_shared: int = 20)
     return fits.where(F.col("shared_days") >= min_shared)
 
 
-def groups(
-    refined: DataFrame, day: date, n: int = 1_000, min_correlation: float = 0.6
-) -> DataFrame:
+def groups(refined: DataFrame, day: date, n: int = 1_000, threshold: float = 0.6) -> DataFrame:
     """Split the `n` largest coins of `day` into groups that chains of high correlation connect."""
     members = exploration.cohort(refined.where(F.col("market_cap") > 0), day, n)
-    returns = daily_returns(exploration.only_coins(refined, members))
+    returns = daily_returns(exploration.only_coins(refined, F.broadcast(members)))
     series = vectors.daily_vectors(returns, "log_return", days_of=refined, missing=float("nan"))
-    links = materialize(
-        vectors.correlated_pairs(series.where(F.col("days") >= MIN_RETURNS), n, MIN_RETURNS, min_correlation)
-    )
+    long_enough = series.where(F.col("days") >= MIN_RETURNS)
+    links = materialize(vectors.correlated_pairs(long_enough, n, MIN_RETURNS, threshold))
     ends = links.select(F.explode(F.array("coin_a", "coin_b")).alias("coin_name"))
     degrees = ends.groupBy("coin_name").agg(F.count("*").cast("int").alias("links"))
-    return label_components(members, "coin_name", links).join(degrees, "coin_name", "left").select(
+    grouped = label_components(members, "coin_name", links)
+    return grouped.join(degrees, "coin_name", "left").select(
         "coin_name",
         F.coalesce("links", F.lit(0)).alias("links"),
         F.col("component").alias("group_name"),
@@ -85,10 +82,8 @@ def groups(
 def standardized_returns(refined: DataFrame) -> DataFrame:
     """Per coin with enough differing log returns: their number as `days`, and a `vector` of them
     by date, at mean 0 and standard deviation 1, with 0 where a date has none."""
-    x, coin = F.col("log_return"), Window.partitionBy("coin_name")
-    qualifies = (F.count("*").over(coin) >= MIN_RETURNS) & (F.min(x).over(coin) < F.max(x).over(coin))
-    score = F.when(qualifies, (x - F.avg(x).over(coin)) / F.stddev_samp(x).over(coin))
-    scores = daily_returns(refined).select("coin_name", "date", score.alias("score")).dropna()
+    returns = centred_log_returns(daily_returns(refined))
+    scores = returns.withColumn("score", F.col("centred") / F.col("deviation"))
     return vectors.daily_vectors(scores, "score", days_of=refined, missing=0.0)
 
 
@@ -109,4 +104,5 @@ def similar_coins(refined: DataFrame, k: int = 5, tolerance: float = 0.03) -> Da
     """For each coin, `k` others whose returns are most alike by cosine similarity."""
     length = F.sqrt(F.col("days") - 1)
     unit = F.transform("vector", lambda score: score / length)
-    return nearest_neighbours(standardized_returns(refined).withColumn("vector", unit), k, tolerance)
+    directions = standardized_returns(refined).withColumn("vector", unit)
+    return nearest_neighbours(directions, k, tolerance)

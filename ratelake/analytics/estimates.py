@@ -62,7 +62,9 @@ def active_coins(sketches: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> Data
     )
 
 
-def return_quantiles(refined: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
+def return_quantiles(
+    refined: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95)
+) -> DataFrame:
     """Per date, the number of coins with a return and estimated percentiles of these returns."""
     shares = [percent / 100 for percent in percents]
     days = daily_returns(refined).groupBy("date").agg(

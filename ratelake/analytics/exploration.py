@@ -94,14 +94,18 @@ def cohort(refined: DataFrame, day: date, n: int = TOP) -> DataFrame:
 def only_coins(refined: DataFrame, coins: Coins) -> DataFrame:
     """The rows of some coins, given as a list or as a DataFrame of `coin_name`.
 
-    A list is pushed down to the files. Spark broadcasts a DataFrame if it knows it to be small,
-    as it does for a cohort, and shuffles otherwise.
+    A list is pushed down to the files. A DataFrame is joined, by a shuffle unless it is small.
     """
     if isinstance(coins, DataFrame):
         return refined.join(coins, "coin_name", "left_semi").select(refined.columns)
     return refined.where(F.col("coin_name").isin(list(coins)))
 
 
+def cohort_rows(refined: DataFrame, day: date, n: int = TOP) -> DataFrame:
+    """The whole history of a day's cohort. Only its `n` tickers travel, by broadcast."""
+    return only_coins(refined, F.broadcast(cohort(refined, day, n)))
+
+
 def series_measures() -> dict[str, Column]:
     """What a series can show. Amounts keep their names but are in billions."""
     return {
@@ -113,10 +117,10 @@ def series_measures() -> dict[str, Column]:
     }
 
 
-def series(refined: DataFrame, coins: Coins, *measures: str) -> DataFrame:
-    """The whole history of some coins, with any of the `series_measures` from a single scan."""
+def series(rows: DataFrame, *measures: str) -> DataFrame:
+    """Refined rows, usually `cohort_rows`, with any of the `series_measures` from a single scan."""
     shown = series_measures()
-    return only_coins(refined, coins).select("date", "coin_name", *(shown[m] for m in measures))
+    return rows.select("date", "coin_name", *(shown[measure] for measure in measures))
 
 
 def open_close(refined: DataFrame) -> DataFrame:

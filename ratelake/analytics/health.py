@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratelake.analytics.market import PLAUSIBLE_FACTOR
 from ratelake.analytics.returns import priced
 from ratelake.functions.arrays import array_median
-from ratelake.functions.measures import relative_change
+from ratelake.functions.measures import positive, relative_change
 from ratelake.functions.utc import HOUR_SECONDS, seconds_between, utc_day
 from ratelake.operators.calendar import history, last_day, number_runs, on_days_of, with_calendar
 from ratelake.operators.quantiles import MEDIAN, Quantile, exact_quantiles
@@ -84,8 +84,37 @@ def reconcile(quotes: DataFrame, refined: DataFrame) -> DataFrame:
     )
 
 
+def change_audit(quotes: DataFrame, tolerance: float = 0.5) -> DataFrame:
+    """Per day, how well the service's own `change_pct` agrees with the change between the closing
+    quotes of that day and the day before; `tolerance` is in percentage points.
+
+    The refined table drops that field. This shows on which days the two would tell different
+    stories, as they do after a missed close or a slipped decimal point.
+    """
+    timed = quotes.where(F.col("timestamp").isNotNull()).select(
+        "name", utc_day("timestamp").alias("date"), "timestamp", "quote_id", "rates"
+    )
+    in_order, rate = F.struct("timestamp", "quote_id"), positive("rates.rate")
+    closes = timed.groupBy("name", "date").agg(
+        F.max_by(rate, in_order).alias("close"),
+        F.max_by("rates.change_pct", in_order).alias("reported"),
+    )
+    before = F.max("close").over(history("name").rangeBetween(-1, -1))
+    gap = F.abs(100 * relative_change(before, "close") - F.col("reported"))
+    return (
+        closes.withColumn("gap", gap)
+        .groupBy("date")
+        .agg(
+            F.count("*").alias("coins"),
+            F.count("gap").alias("compared"),
+            F.count_if(F.col("gap") > tolerance).alias("disagreeing"),
+            F.max("gap").alias("largest_gap"),
+        )
+    )
+
+
 def measure_profile(refined: DataFrame) -> DataFrame:
-    """Per date and measure: counts of nulls, zeros and negatives; exact minimum, median, maximum."""
+    """Per date and measure: nulls, zeros and negatives, and exact minimum, median, maximum."""
     value = F.col("value")
     faults = {"zero_rows": value == 0, "negative_rows": value < 0}
     profiles = exact_quantiles(
@@ -130,7 +159,7 @@ def load_lateness(quotes: DataFrame, late_after_seconds: int = HOUR_SECONDS) ->
 
 
 def coverage_gaps(refined: DataFrame) -> DataFrame:
-    """The holes in each coin's history; `lake_wide_days` of their days were missed for all coins."""
+    """The holes in each coin's history; on `lake_wide_days` of them no coin has a row."""
     rows = with_calendar(refined.select("coin_name", "date"), "date").select(
         "coin_name",
         F.date_add(F.lag("date").over(history()), 1).alias("gap_start"),
@@ -151,7 +180,8 @@ def stale_runs(refined: DataFrame, min_days: int = 3) -> DataFrame:
     """Stretches of consecutive days on which a coin's rate stayed exactly the same."""
     rate = F.col("exchange_rate")
     next_day = F.lag("date").over(history()) == F.date_sub("date", 1)
-    runs = number_runs(refined.where(rate.isNotNull()), history(), next_day & (F.lag(rate).over(history()) == rate))
+    unchanged = F.lag(rate).over(history()) == rate
+    runs = number_runs(refined.where(rate.isNotNull()), history(), next_day & unchanged)
     return (
         runs.groupBy("coin_name", "run")
         .agg(

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelake.analytics.returns import daily_returns, priced
-from ratelake.functions.measures import correlation, not_negative, positive, varies
-from ratelake.operators.calendar import history, trailing_days
+from ratelake.functions.measures import correlation, not_negative, positive, relative_change, varies
+from ratelake.operators.calendar import history, number_runs, trailing_days
 from ratelake.operators.series import pack_histories, smoothed, unpack_histories
 
 DAYS_PER_YEAR = 365
@@ -94,9 +94,8 @@ def relative_strength_index(refined: DataFrame, steps: int = 14) -> DataFrame:
         priced(refined)
         .select("coin_name", "date", change.alias("change"))
         .where(F.col("change").isNotNull())
-        .withColumns(
-            {"gain": F.greatest("change", F.lit(0.0)), "loss": F.greatest(-F.col("change"), F.lit(0.0))}
-        )
+        .withColumn("gain", F.greatest("change", F.lit(0.0)))
+        .withColumn("loss", F.greatest(-F.col("change"), F.lit(0.0)))
     )
     averages = {name: smoothed(name, 1 / steps, warm_up=steps) for name in ("gain", "loss")}
     histories = pack_histories(changes, "gain", "loss").where(F.size("date") >= steps)
@@ -184,3 +183,68 @@ def trends(refined: DataFrame, min_days: int = 10, days_ahead: int = 7) -> DataF
         F.when(moves, projected).otherwise(F.max("exchange_rate")).alias("projected_rate"),
     )
     return fits.where(F.col("days") >= min_days)
+
+
+def supply_changes(refined: DataFrame, min_change: float = 0.01) -> DataFrame:
+    """The days on which a coin's supply was 'minted' or 'burned' by more than `min_change`.
+
+    Such a day moves the market cap without any trading. A change that the next reading undoes is
+    marked `reverted`; it is more likely a fault of the feed.
+    """
+    supply, before = F.col("supply_ammount"), F.col("previous_supply")
+    readings = refined.where(supply > 0).select(
+        "coin_name",
+        "date",
+        F.lag("date").over(history()).alias("previous_date"),
+        F.lag(supply).over(history()).alias("previous_supply"),
+        supply.alias("supply"),
+        F.lead(supply).over(history()).alias("next_supply"),
+    )
+    change = relative_change(before, "supply")
+    undone = F.abs(relative_change(before, "next_supply")) <= min_change
+    return (
+        readings.where(F.abs(change) > min_change)
+        .withColumns(
+            {
+                "change": change,
+                "event": F.when(change > 0, "minted").otherwise("burned"),
+                "reverted": F.coalesce(undone, F.lit(False)),
+            }
+        )
+        .drop("next_supply")
+    )
+
+
+def peg_breaks(refined: DataFrame, tolerance: float = 0.01, min_days: int = 20) -> DataFrame:
+    """The stretches in which a stablecoin's rate was more than `tolerance` away from 1.
+
+    A stablecoin is a coin that kept within the tolerance on four fifths of its priced days, of
+    which it has at least `min_days`. A stretch lasts until the next priced day back in range.
+    """
+    deviation, off_peg = F.col("deviation"), F.abs("deviation") > tolerance
+    whole = history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    days, days_off = F.count("*").over(whole), F.count_if(off_peg).over(whole)
+    rows = (
+        priced(refined)
+        .select("coin_name", "date", (F.col("exchange_rate") - 1).alias("deviation"))
+        .withColumns(
+            {
+                "is_stable": (days >= min_days) & (5 * days_off <= days),
+                "was_off": F.lag(off_peg).over(history()),
+                "next_date": F.lead("date").over(history()),
+            }
+        )
+        .where(F.col("is_stable") & off_peg)
+    )
+    return (
+        number_runs(rows, history(), F.col("was_off"))
+        .groupBy("coin_name", "run")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count("*").cast("int").alias("days"),
+            F.max_by(deviation, F.struct(F.abs(deviation), deviation)).alias("worst_deviation"),
+            F.max_by("next_date", "date").alias("recovery_date"),
+        )
+        .drop("run")
+    )

@@ -9,7 +9,7 @@ from ratelake.functions.measures import relative_change
 from ratelake.functions.utc import DAY_SECONDS, hour_start, utc_day
 from ratelake.operators import timeline
 from ratelake.operators.calendar import as_of_day
-from ratelake.operators.skew import look_up
+from ratelake.operators.skew import hot_keys, look_up
 
 
 def is_priced() -> Column:
@@ -53,8 +53,8 @@ def in_benchmark_units(
 
 def trailing_day_range(quotes: DataFrame) -> DataFrame:
     """Each quote with the count, high and low of its coin's quotes in the 24 hours up to it."""
-    used = priced_quotes(quotes)
-    return timeline.with_trailing_range(used, DAY_SECONDS).select(
+    used = priced_deliveries(quotes)
+    return timeline.with_trailing_range(used, DAY_SECONDS, hot_keys(quotes, "name")).select(
         *used.columns, *(F.col(name).alias(f"{name}_24h") for name in ("quotes", "high", "low"))
     )
 

@@ -99,7 +99,7 @@ def listing_survival(refined: DataFrame) -> DataFrame:
         .groupBy("first_month", "month")
         .agg(F.count("*").alias("active_coins"))
     )
-    calendar_months = F.sequence("first_month", "last_month", F.expr("INTERVAL 1 MONTH"))
+    months = F.sequence("first_month", "last_month", F.expr("INTERVAL 1 MONTH"))
     grid = (
         active.where(F.col("month") == F.col("first_month"))
         .select(
@@ -107,7 +107,7 @@ def listing_survival(refined: DataFrame) -> DataFrame:
             F.col("active_coins").alias("cohort_coins"),
             month_start(last_day(refined, "date")).alias("last_month"),
         )
-        .select("first_month", "cohort_coins", F.posexplode(calendar_months).alias("later", "month"))
+        .select("first_month", "cohort_coins", F.posexplode(months).alias("later", "month"))
     )
     still_active = F.coalesce("active_coins", F.lit(0))
     return grid.join(active, ["first_month", "month"], "left").select(
@@ -122,12 +122,13 @@ def listing_survival(refined: DataFrame) -> DataFrame:
 def cap_weighted_index(refined: DataFrame, members: int = INDEX_MEMBERS) -> DataFrame:
     """A chained index of the largest coins, weighted by their caps on the preceding loaded day."""
     days = calendar(refined, "date")
+    rate = positive("exchange_rate")
     steps = refined.select(
         "date",
         "coin_name",
         F.lag("date").over(history()).alias("previous_day"),
         F.lag(positive("market_cap")).over(history()).alias("weight"),
-        (positive("exchange_rate") / F.lag(positive("exchange_rate")).over(history())).alias("ratio"),
+        (rate / F.lag(rate).over(history())).alias("ratio"),
     )
     qualified = steps.where(
         F.col("weight").isNotNull() & F.col("ratio").between(1 / PLAUSIBLE_FACTOR, PLAUSIBLE_FACTOR)
@@ -164,6 +165,7 @@ def capped_weights(
     weight = F.when(size * limit <= 1, 1 / size).otherwise(
         F.least(F.lit(limit), cap * F.max("factor").over(day))
     )
+    raw_weight = cap / F.sum(cap).over(day)
     return chosen.withColumn("factor", factor).select(
-        "date", "coin_name", (cap / F.sum(cap).over(day)).alias("raw_weight"), weight.alias("weight")
+        "date", "coin_name", raw_weight.alias("raw_weight"), weight.alias("weight")
     )

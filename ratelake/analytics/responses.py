@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ratelake.functions import documents
 from ratelake.functions.utc import hour_start
-from ratelake.schemas import Endpoint
+from ratelake.plans import transforms
+from ratelake.schemas import RATES, Endpoint
 from ratelake.sources.landing import is_accepted, with_verdict
 
 LOADABLE = ("ok", "partial")
@@ -19,7 +20,7 @@ def with_status(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     """
     status = F.when(~is_accepted(), F.col("reason"))
     if endpoint.has_timestamp:
-        status = status.when(documents.has_unreadable_measure(F.col("body"), endpoint), "partial")
+        status = status.when(documents.has_unreadable_measure("body", endpoint), "partial")
     return with_verdict(responses, endpoint).select(
         F.lit(endpoint.name).alias("endpoint"),
         *responses.columns,
@@ -30,19 +31,19 @@ def with_status(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
 
 def schema_drift(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     """The fields that an endpoint sends and its fixed schema drops, with when and how often."""
-    body = F.col("body")
 
     def undeclared(level: str, sent: Column, declared: list[str]) -> Column:
-        fields = F.array_except(sent, F.lit(declared))
-        labelled = F.transform(fields, lambda f: F.struct(F.lit(level).alias("level"), f.alias("field")))
-        return F.coalesce(labelled, F.array())
+        fields = F.coalesce(F.array_except(sent, F.lit(declared)), F.array())
+        label = F.lit(level).alias("level")
+        return F.transform(fields, lambda field: F.struct(label, field.alias("field")))
 
     findings = F.concat(
-        undeclared("document", F.json_object_keys(body), endpoint.document.names),
-        undeclared("entry", documents.entry_field_names(body, endpoint), endpoint.entry.names),
+        undeclared("document", F.json_object_keys("body"), endpoint.document.names),
+        undeclared("entry", documents.entry_field_names("body", endpoint), endpoint.entry.names),
     )
+    readable = documents.is_json_object("body")
     return (
-        responses.select("request_date", F.inline(F.when(documents.is_json_object(body), findings)))
+        responses.select("request_date", F.inline(F.when(readable, findings)))
         .groupBy(F.lit(endpoint.name).alias("endpoint"), "level", "field")
         .agg(
             F.count("*").alias("responses"),
@@ -58,7 +59,7 @@ def hourly_health(responses: DataFrame) -> DataFrame:
     failures = {
         "timeouts": status.isNull(),
         "http_errors": status != 200,
-        "bad_bodies": (status == 200) & ~documents.reports_success(F.col("body")),
+        "bad_bodies": (status == 200) & ~documents.reports_success("body"),
     }
     flagged = responses.select(
         "endpoint",
@@ -69,3 +70,55 @@ def hourly_health(responses: DataFrame) -> DataFrame:
         F.count("*").alias("responses"), *(F.count_if(name).alias(name) for name in failures)
     )
     return hours.withColumn("failure_share", sum(map(F.col, failures)) / F.col("responses"))
+
+
+def unloaded_requests(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """The requests of which no answer can be loaded, with the last answer's fault: the list of
+    what has to be fetched again."""
+    in_order = F.struct("fetched_at", "response_id")
+    requests = with_verdict(responses, endpoint).groupBy("request_date", "batch_id").agg(
+        F.bool_or(is_accepted()).alias("loaded"),
+        F.count("*").alias("responses"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.max_by("http_status", in_order).alias("http_status"),
+        F.max_by("reason", in_order).alias("reason"),
+    )
+    unloaded = requests.where(~F.col("loaded")).drop("loaded")
+    return unloaded.select(F.lit(endpoint.name).alias("endpoint"), *unloaded.columns)
+
+
+def rate_revisions(responses: DataFrame) -> DataFrame:
+    """How the service changed its mind: for each batch and day with several accepted answers, the
+    tickers that the last one 'added', 'dropped' or 'revised' against the first.
+
+    Only these two documents of a group are decoded, however often it was fetched.
+    """
+    group, in_order = ["batch_id", "dt_partition"], F.struct("fetched_at", "response_id")
+    answer = F.struct("response_id", "body")
+    ends = (
+        with_verdict(responses, RATES)
+        .where(is_accepted())
+        .groupBy(group)
+        .agg(F.min_by(answer, in_order).alias("first"), F.max_by(answer, in_order).alias("last"))
+        .where(F.col("first.response_id") != F.col("last.response_id"))
+    )
+    versions = ends.select(
+        *group,
+        F.col("first.response_id").alias("first_response_id"),
+        F.col("last.response_id").alias("last_response_id"),
+        F.posexplode(F.array("first.body", "last.body")).alias("is_last", "body"),
+    )
+    entries = transforms.explode_entries(transforms.parse_documents(versions, RATES), "quote")
+    is_last, rate = F.col("is_last") == 1, F.col("quote.rate")
+    tickers = entries.groupBy(*group, "name", "first_response_id", "last_response_id").agg(
+        F.max(F.when(~is_last, rate)).alias("first_rate"),
+        F.max(F.when(is_last, rate)).alias("last_rate"),
+        F.bool_and(is_last).alias("is_new"),
+        F.bool_and(~is_last).alias("is_gone"),
+    )
+    change = (
+        F.when(F.col("is_new"), "added")
+        .when(F.col("is_gone"), "dropped")
+        .when(~F.col("first_rate").eqNullSafe(F.col("last_rate")), "revised")
+    )
+    return tickers.withColumn("change", change).dropna(subset=["change"]).drop("is_new", "is_gone")

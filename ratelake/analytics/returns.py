@@ -1,10 +1,13 @@
 """Prices and day-to-day returns, as all market analytics define them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelake.operators.calendar import history
 
+# Fewer returns than this say too little about how a coin moves.
+MIN_RETURNS = 30
+
 
 def priced(refined: DataFrame) -> DataFrame:
     """The rows with a positive rate. Zero, negative and null rates are faults of the feed."""
@@ -23,3 +26,19 @@ def daily_returns(refined: DataFrame) -> DataFrame:
         .where(F.col("previous_rate").isNotNull())
         .withColumns({"daily_return": ratio - 1, "log_return": F.log(ratio)})
     )
+
+
+def centred_log_returns(returns: DataFrame) -> DataFrame:
+    """Of the coins with enough log returns, not all equal: each one less the coin's mean as
+    `centred`, and their sample standard deviation as `deviation`."""
+    x, coin = F.col("log_return"), Window.partitionBy("coin_name")
+    is_long = F.count("*").over(coin) >= MIN_RETURNS
+    varies = F.min(x).over(coin) < F.max(x).over(coin)
+    centred = returns.select(
+        "coin_name",
+        "date",
+        (x - F.avg(x).over(coin)).alias("centred"),
+        F.stddev_samp(x).over(coin).alias("deviation"),
+        (is_long & varies).alias("qualifies"),
+    )
+    return centred.where("qualifies").drop("qualifies")

@@ -150,7 +150,7 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument("--prefix", default="", help="put before the catalog's database names")
         if dated:
             sub.add_argument("--start", type=date.fromisoformat, required=True, help="first day")
-            sub.add_argument("--end", type=date.fromisoformat, help="last day; by default the first")
+            sub.add_argument("--end", type=date.fromisoformat, help="last day; default: the first")
         return sub
 
     sub = command("fetch", fetch)
@@ -163,7 +163,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command("ingest", ingest_endpoint)
     sub.add_argument("endpoint", choices=_ENDPOINTS)
-    sub.add_argument("--allow-gaps", action="store_true", help="succeed despite unanswered requests")
+    sub.add_argument("--allow-gaps", action="store_true", help="do not fail on missing answers")
     source = sub.add_mutually_exclusive_group()
     source.add_argument("--responses", help="Parquet of responses; default: what fetch stored")
     source.add_argument("--documents", help="a folder with one JSON file per date")

@@ -35,10 +35,5 @@ def last_entries(pairs: Column) -> Column:
 
 def array_median(values: Column) -> Column:
     """The exact median of a short array without nulls; null for an empty one."""
-
-    def middle(ordered: Column) -> Column:
-        size = F.size(ordered)
-        lower, upper = F.shiftright(size - 1, 1), F.shiftright(size, 1)
-        return (F.get(ordered, lower) + F.get(ordered, upper)) / 2
-
-    return let(F.sort_array(values), middle)
+    ordered, size = F.sort_array(values), F.size(values)
+    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2

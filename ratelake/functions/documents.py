@@ -2,9 +2,12 @@
 
 A body is held to the JSON standard and to its endpoint's schema. Where a ticker comes twice in a
 map, only its last entry counts.
+
+Each function takes the name of the column with the bodies. The larger expressions are slow to
+build and are cached, which a stream needs for every increment.
 """
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column
@@ -27,7 +30,8 @@ _NUMBER_OR_NULL = "^(BIGINT|DECIMAL|DOUBLE|VOID)"
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
-def verdict(body: Column, endpoint: Endpoint) -> Column:
+@cache
+def verdict(body: str, endpoint: Endpoint) -> Column:
     """Judge a body without decoding its measures: a struct of `reason`, `tickers`, `timestamp`.
 
     `reason` is null for a body that can be loaded, else the first of these that applies:
@@ -55,7 +59,8 @@ def verdict(body: Column, endpoint: Endpoint) -> Column:
     return let(_outline(body, endpoint), judge)
 
 
-def parse(body: Column, endpoint: Endpoint) -> Column:
+@cache
+def parse(body: str, endpoint: Endpoint) -> Column:
     """Decode a body with its endpoint's fixed schema; the map becomes an array of `entries`.
 
     Undeclared fields are ignored. A field that is missing or of another type is null.
@@ -69,7 +74,8 @@ def parse(body: Column, endpoint: Endpoint) -> Column:
     return let(F.from_json(body, endpoint.document, _STANDARD_JSON), with_entries)
 
 
-def has_unreadable_measure(body: Column, endpoint: Endpoint) -> Column:
+@cache
+def has_unreadable_measure(body: str, endpoint: Endpoint) -> Column:
     """Whether some entry of a loadable body holds text, or another non-number, for a measure."""
     fits_schema = _strictly(body, _map_only(endpoint, endpoint.entry)).isNotNull()
     untyped = record(**dict.fromkeys(endpoint.entry.names, _ANY_VALUE))
@@ -81,23 +87,24 @@ def has_unreadable_measure(body: Column, endpoint: Endpoint) -> Column:
     return ~fits_schema & F.exists(_entries_as(body, endpoint, untyped), is_faulty)
 
 
-def is_json_object(body: Column) -> Column:
+def is_json_object(body: str) -> Column:
     return _strictly(body, _ANY_OBJECT).isNotNull()
 
 
-def reports_success(body: Column) -> Column:
+def reports_success(body: str) -> Column:
     """Whether the body is a JSON object whose `success` is true. Never null."""
     return _is_true(_strictly(body, record(success=_ANY_VALUE))["success"])
 
 
-def entry_field_names(body: Column, endpoint: Endpoint) -> Column:
+@cache
+def entry_field_names(body: str, endpoint: Endpoint) -> Column:
     """The distinct names of all fields in the entries of a JSON object's map."""
     entries = _entries_as(body, endpoint, MapType(STRING, STRING))
     names = F.transform(entries, lambda entry: F.map_keys(entry["value"]))
     return F.array_distinct(F.flatten(F.array_compact(names)))
 
 
-def _strictly(body: Column, schema: StructType) -> Column:
+def _strictly(body: str, schema: StructType) -> Column:
     """The body as a `schema`, or null unless the whole text is one JSON object that fits it.
 
     Spark's parser stops at the end of the first value. Inside an envelope, text after that value
@@ -114,7 +121,7 @@ def _strictly(body: Column, schema: StructType) -> Column:
     )
 
 
-def _outline(body: Column, endpoint: Endpoint) -> Column:
+def _outline(body: str, endpoint: Endpoint) -> Column:
     """A struct of `success`, `timestamp` and `tickers`, or null for a malformed body."""
 
     def read(entry: DataType) -> Column:
@@ -141,11 +148,11 @@ def _outline(body: Column, endpoint: Endpoint) -> Column:
     )
 
 
-def _entries_as(body: Column, endpoint: Endpoint, entry: DataType) -> Column:
+def _entries_as(body: str, endpoint: Endpoint, entry: DataType) -> Column:
     return _entries(_read_map(body, endpoint, entry), body, endpoint, entry)
 
 
-def _entries(decoded: Column, body: Column, endpoint: Endpoint, entry: DataType) -> Column:
+def _entries(decoded: Column, body: str, endpoint: Endpoint, entry: DataType) -> Column:
     """The last entries of a decoded map.
 
     One entry that is no object makes Spark drop the whole map. Only then is the body decoded
@@ -158,7 +165,7 @@ def _entries(decoded: Column, body: Column, endpoint: Endpoint, entry: DataType)
     return F.coalesce(last_entries(decoded), one_by_one)
 
 
-def _read_map(body: Column, endpoint: Endpoint, entry: DataType) -> Column:
+def _read_map(body: str, endpoint: Endpoint, entry: DataType) -> Column:
     return F.from_json(body, _map_only(endpoint, entry), _STANDARD_JSON)[endpoint.map_field]
 
 

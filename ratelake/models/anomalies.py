@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.arrays import array_median
 from ratelake.functions.measures import positive
-from ratelake.functions.utc import utc_day
 from ratelake.operators.calendar import history
 from ratelake.operators.ranking import latest
 from ratelake.operators.skew import look_up
 from ratelake.plans import transforms
-from ratelake.plans.screening import broken_rules
+from ratelake.plans.screening import is_faulty
 from ratelake.session import materialize
 
 # Each signal, and the least deviation of its logarithm that is ever taken as normal.
@@ -51,24 +50,38 @@ def normal_behaviour(quotes: DataFrame, refined: DataFrame) -> DataFrame:
         columns = (value.alias(name) for name, value in signals().items())
         return rows.select("coin_name", "date", F.lit(is_raw).alias("is_raw"), *columns)
 
+    # A coin has at most a refined and a raw closing row per day. The raw one is the newer.
     both = described(refined, False).unionByName(described(transforms.closing_rows(quotes), True))
+    closes = latest(both.repartition("coin_name"), ["coin_name", "date"], ["is_raw"])
     around = history().rangeBetween(-_DAYS_AROUND, _DAYS_AROUND)
-    levels = {f"{n}_level": array_median(F.collect_list(n).over(around)) for n in SIGNALS}
-    days = materialize(latest(both, ["coin_name", "date"], ["is_raw"]).withColumns(levels))
+    nearby = {f"{name}_level": F.collect_list(name).over(around) for name in SIGNALS}
+    medians = {level: array_median(F.col(level)) for level in nearby}
+    days = materialize(closes.withColumns(nearby).withColumns(medians))
 
-    deviations = {name: F.abs(F.col(name) - F.col(f"{name}_level")) for name in SIGNALS}
-    market = days.agg(*(F.percentile_approx(d, 0.75, 1_000) for d in deviations.values())).first()
+    quartiles = (F.percentile_approx(_deviation(name), 0.75, 1_000) for name in SIGNALS)
+    market = dict(zip(SIGNALS, days.agg(*quartiles).first(), strict=True))
+    spreads = {f"{name}_spread": _coin_spread(name, market[name]) for name in SIGNALS}
+    return days.withColumns(spreads).where("is_raw").select("coin_name", "date", *nearby, *spreads)
+
+
+def _deviation(signal: str) -> Column:
+    return F.abs(F.col(signal) - F.col(f"{signal}_level"))
+
+
+def _coin_spread(signal: str, market_spread: float | None) -> Column:
+    """A coin's mean deviation, drawn towards the market's while the coin has few days."""
+    floor = SIGNALS[signal]
+    typical = max(market_spread or 0.0, floor)
+    deviation, ceiling = _deviation(signal), _MAX_SPREADS * typical
+    counted = F.when(deviation > ceiling, ceiling).otherwise(deviation)
     coin = Window.partitionBy("coin_name")
-    spreads = {}
-    for (name, floor), typical in zip(SIGNALS.items(), market, strict=True):
-        typical = max(typical or 0.0, floor)
-        seen = F.when(deviations[name].isNotNull(), F.least(deviations[name], F.lit(_MAX_SPREADS * typical)))
-        total = F.coalesce(F.sum(seen).over(coin), F.lit(0.0)) + _PRIOR_DAYS * typical
-        spreads[f"{name}_spread"] = F.greatest(total / (F.count(seen).over(coin) + _PRIOR_DAYS), F.lit(floor))
-    return days.withColumns(spreads).where("is_raw").select("coin_name", "date", *levels, *spreads)
+    total = F.coalesce(F.sum(counted).over(coin), F.lit(0.0)) + _PRIOR_DAYS * typical
+    return F.greatest(total / (F.count(counted).over(coin) + _PRIOR_DAYS), F.lit(floor))
 
 
-def score_quotes(quotes: DataFrame, refined: DataFrame, alert_score: float = ALERT_SCORE) -> DataFrame:
+def score_quotes(
+    quotes: DataFrame, refined: DataFrame, alert_score: float = ALERT_SCORE
+) -> DataFrame:
     """One row per distinct quote: its `score`, the `signal` that is furthest off, `is_anomaly`,
     and whether the fixed rules had caught it anyway.
 
@@ -76,30 +89,27 @@ def score_quotes(quotes: DataFrame, refined: DataFrame, alert_score: float = ALE
     no time or no usable measure cannot be judged; it scores 0 and has no signal.
     """
     normal = normal_behaviour(quotes, refined)
-    checked = quotes.withColumn("breaks_rules", F.size(broken_rules()) > 0)
+    checked = quotes.withColumn("breaks_rules", is_faulty())
     rows = transforms.refine(checked, "quote_id", "breaks_rules", day_of="timestamp").select(
         "quote_id",
         "coin_name",
+        "date",
         F.col("timestamp_data_collected").alias("timestamp"),
-        F.coalesce(utc_day("timestamp_data_collected"), F.lit("0001-01-01").cast("date")).alias("date"),
         "breaks_rules",
         *(value.alias(name) for name, value in signals().items()),
     )
     key = ["coin_name", "date"]
     compared = look_up(rows.distinct(), key, "quote_id", lambda days: days.join(normal, key))
 
-    def distance(name: str) -> Column:
-        off = F.abs(F.col(name) - F.col(f"{name}_level")) / F.col(f"{name}_spread")
-        return F.when(off.isNotNull(), F.struct(off.alias("score"), F.lit(name).alias("signal")))
-
-    worst = F.greatest(*map(distance, SIGNALS))
-    score = F.coalesce(worst["score"], F.lit(0.0))
-    return compared.select(
+    distances = {name: _deviation(name) / F.col(f"{name}_spread") for name in SIGNALS}
+    score = F.greatest(*distances.values(), F.lit(0.0))
+    furthest = F.coalesce(*(F.when(off == F.col("score"), n) for n, off in distances.items()))
+    return compared.withColumn("score", score).select(
         "quote_id",
         F.col("coin_name").alias("name"),
         "timestamp",
-        score.alias("score"),
-        worst["signal"].alias("signal"),
-        (score >= alert_score).alias("is_anomaly"),
+        "score",
+        furthest.alias("signal"),
+        (F.col("score") >= alert_score).alias("is_anomaly"),
         "breaks_rules",
     )

@@ -6,15 +6,17 @@ coin's long-run level, given yesterday, last week and last month.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelake.models import linear
-from ratelake.operators.calendar import history
+from ratelake.operators.calendar import history, span_mean
 
 # Keeps the logarithm of a range of zero finite.
 _FLOOR = 1e-3
 
+_MAX_DEPARTURE = 3.0
+
 _LOOK_BACK_DAYS = {"yesterday": 1, "last_week": 7, "last_month": 30}
 FEATURES = tuple(_LOOK_BACK_DAYS)
 
@@ -25,19 +27,21 @@ def examples(refined: DataFrame) -> DataFrame:
     ranges = refined.where((low > 0) & (low <= high)).select(
         "coin_name", "date", F.log(high / low).alias("actual_range")
     )
-    size = F.log(F.col("actual_range") + _FLOOR)
-
-    def mean_since(first_day: int) -> Column:
-        return F.avg(size).over(history().rangeBetween(first_day, -1))
-
-    usual = mean_since(Window.unboundedPreceding)
-    return ranges.select(
-        "*",
-        F.max("actual_range").over(history().rangeBetween(-1, -1)).alias("previous_range"),
-        usual.alias("usual"),
-        linear.bounded(size - usual, 3.0).alias("label"),
-        *(linear.bounded(mean_since(-n) - usual, 3.0).alias(f) for f, n in _LOOK_BACK_DAYS.items()),
-    ).where(F.col("previous_range").isNotNull())
+    size, usual = F.col("size"), F.col("usual")
+    means = {name: span_mean(size, -days, -1) for name, days in _LOOK_BACK_DAYS.items()}
+    return (
+        ranges.withColumn("size", F.log(F.col("actual_range") + _FLOOR))
+        .withColumns(
+            {
+                "previous_range": F.max("actual_range").over(history().rangeBetween(-1, -1)),
+                "usual": span_mean(size, Window.unboundedPreceding, -1),
+                **means,
+            }
+        )
+        .where(F.col("previous_range").isNotNull())
+        .withColumn("label", linear.bounded(size - usual, _MAX_DEPARTURE))
+        .withColumns({name: linear.bounded(F.col(name) - usual, _MAX_DEPARTURE) for name in means})
+    )
 
 
 def train(refined: DataFrame, before: date, model_path: str) -> None:

@@ -6,40 +6,54 @@ earlier days on which the outcome was already known by the day of the prediction
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelake.functions.measures import positive
 from ratelake.models import linear
-from ratelake.operators.calendar import history, trailing_days
+from ratelake.operators.calendar import history, span_mean
 
 FEATURES = ("volume_vs_usual", "volume_vs_best", "volume_trend", "rate_trend", "no_volume", "age")
 
 # A coin that has been silent for fewer days than this may merely be pausing.
 _DAYS_TO_BE_SURE = 5
 
+# Spans by their first and last day, counted from the row's own.
+_RECENTLY = (-3, 0)
+_A_FORTNIGHT_AGO = (-17, -7)
+
 
 def examples(known: DataFrame) -> DataFrame:
     """Each row's features, from it and the rows before, and the coin's `last_date` in `known`."""
-    volume, rate = F.log(positive("volume_exchanged")), F.log(positive("exchange_rate"))
+    logs = known.select(
+        "coin_name",
+        "date",
+        F.log(positive("volume_exchanged")).alias("volume"),
+        F.log(positive("exchange_rate")).alias("rate"),
+    )
+    volume, rate, recent = F.col("volume"), F.col("rate"), F.col("recent_volume")
     so_far = history().rangeBetween(Window.unboundedPreceding, Window.currentRow)
     whole = history().rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def fortnight_trend(level: Column) -> Column:
-        earlier = F.avg(level).over(history().rangeBetween(-17, -7))
-        return F.avg(level).over(trailing_days(4)) - earlier
-
-    recent = F.col("recent_volume")
-    return known.withColumn("recent_volume", F.avg(volume).over(trailing_days(4))).select(
+    levels = logs.withColumns(
+        {
+            "recent_volume": span_mean(volume, *_RECENTLY),
+            "earlier_volume": span_mean(volume, *_A_FORTNIGHT_AGO),
+            "usual_volume": F.avg(volume).over(so_far),
+            "rate_change": span_mean(rate, *_RECENTLY) - span_mean(rate, *_A_FORTNIGHT_AGO),
+            "rows": F.count("*").over(so_far),
+            "last_date": F.max("date").over(whole),
+        }
+    )
+    return levels.select(
         "coin_name",
         "date",
-        F.max("date").over(whole).alias("last_date"),
-        linear.bounded(recent - F.avg(volume).over(so_far), 4.0).alias("volume_vs_usual"),
-        linear.bounded(recent - F.max(recent).over(trailing_days(45)), 6.0).alias("volume_vs_best"),
-        linear.bounded(fortnight_trend(volume), 4.0).alias("volume_trend"),
-        linear.bounded(fortnight_trend(rate), 1.0).alias("rate_trend"),
+        "last_date",
+        linear.bounded(recent - F.col("usual_volume"), 4.0).alias("volume_vs_usual"),
+        linear.bounded(recent - F.max(recent).over(so_far), 6.0).alias("volume_vs_best"),
+        linear.bounded(recent - F.col("earlier_volume"), 4.0).alias("volume_trend"),
+        linear.bounded(F.col("rate_change"), 1.0).alias("rate_trend"),
         recent.isNull().cast("double").alias("no_volume"),
-        F.log(F.least(F.count("*").over(so_far), F.lit(30))).alias("age"),
+        F.log(F.least("rows", F.lit(30))).alias("age"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Fitting, saving and applying the linear models that the forecasts share."""
+"""Fitting and applying the linear models that the forecasts share."""
 
 from collections.abc import Sequence
 
@@ -12,21 +12,27 @@ LinearModel = GeneralizedLinearRegressionModel
 # Just enough ridge penalty to keep a fit stable when features are constant or nearly equal.
 _RIDGE = 1e-4
 
+_NEUTRAL_LABELS = {"binomial": [0.0, 1.0], "gaussian": [-0.01, 0.01]}
+
 
 def fit(examples: DataFrame, features: Sequence[str], family: str) -> LinearModel:
     """Fit `label` as a number (family "gaussian") or as a probability (family "binomial").
 
-    Two neutral examples with labels on either side of "no effect" are always added. They vanish
+    As a prior, two examples with labels on either side of "no effect" are added. They vanish
     among real data, and without any they make the model predict 0, or a probability of one half.
     """
-    labels = (0.0, 1.0) if family == "binomial" else (-0.01, 0.01)
-    neutral = examples.sparkSession.range(0, 1, numPartitions=1).select(
-        F.explode(F.lit(list(labels))).alias("label"), *(F.lit(0.0).alias(name) for name in features)
+    prior = examples.sparkSession.range(0, 1, numPartitions=1).select(
+        F.explode(F.lit(_NEUTRAL_LABELS[family])).alias("label"),
+        *(F.lit(0.0).alias(name) for name in features),
     )
-    rows = examples.select(F.col("label").cast("double"), *features).unionByName(neutral)
-    training = _assemble(rows, features).select("features", "label").persist()
+    rows = examples.select(F.col("label").cast("double"), *features).unionByName(prior)
+    training = _assemble(rows, features).select("features", "label")
+    estimator = GeneralizedLinearRegression(family=family, regParam=_RIDGE)
+    if family == "gaussian":
+        # Least squares takes one pass, so there is nothing to keep.
+        return estimator.fit(training)
     try:
-        return GeneralizedLinearRegression(family=family, regParam=_RIDGE).fit(training)
+        return estimator.fit(training.persist())
     finally:
         training.unpersist()
 
@@ -37,7 +43,7 @@ def predict(model: LinearModel, rows: DataFrame, features: Sequence[str]) -> Dat
 
 
 def bounded(feature: Column, limit: float) -> Column:
-    """A feature cut to plus or minus `limit`, so that a faulty quote cannot sway a fit; 0 if null."""
+    """A feature cut to plus or minus `limit`, lest a faulty quote sway a fit; 0 if it is null."""
     return F.least(F.greatest(F.coalesce(feature, F.lit(0.0)), F.lit(-limit)), F.lit(limit))
 
 

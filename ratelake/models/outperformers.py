@@ -6,19 +6,24 @@ reversal, whichever the history shows.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.analytics.returns import daily_returns
 from ratelake.models import linear
-from ratelake.operators.calendar import history
+from ratelake.operators.calendar import history, span_mean
 from ratelake.operators.quantiles import MEDIAN, exact_quantiles
 
-FEATURES = ("lead_yesterday", "lead_day_before", "lead_last_week", "side_yesterday")
+# Mean leads over the median, by the first and last of the days before that they cover.
+_SPANS = {"lead_yesterday": (-1, -1), "lead_day_before": (-2, -2), "lead_last_week": (-7, -3)}
+FEATURES = (*_SPANS, "side_yesterday")
 
 # A lead counts for no more than this, so that slipped decimal points look like ordinary big moves.
 _MAX_LEAD = 0.3
 
+# Keeps a coin that hardly ever differs from the median from being scaled up without end.
+_LEAD_FLOOR = 1e-4
+
 
 def examples(refined: DataFrame) -> DataFrame:
     """The days that have a return and follow one, with features from earlier days only."""
@@ -31,24 +36,22 @@ def examples(refined: DataFrame) -> DataFrame:
         }
     )
 
-    def mean(value: Column, first_day: int, last_day: int) -> Column:
-        return F.avg(value).over(history().rangeBetween(first_day, last_day))
-
     lead = F.col("lead")
-    usual_lead = mean(F.abs(lead), -30, -1)
-
-    def scaled(first_day: int, last_day: int) -> Column:
-        return linear.bounded(F.try_divide(mean(lead, first_day, last_day), usual_lead), 3.0)
-
-    return leads.select(
-        "coin_name",
-        "date",
-        "outperformed",
-        scaled(-1, -1).alias("lead_yesterday"),
-        scaled(-2, -2).alias("lead_day_before"),
-        scaled(-7, -3).alias("lead_last_week"),
-        F.signum(mean(lead, -1, -1)).alias("side_yesterday"),
-    ).where(F.col("side_yesterday").isNotNull())
+    means = {name: span_mean(lead, *days) for name, days in _SPANS.items()}
+    scaled = {name: F.col(name) / (F.col("usual_lead") + _LEAD_FLOOR) for name in means}
+    yesterday = F.max(lead).over(history().rangeBetween(-1, -1))
+    return (
+        leads.withColumns(
+            {
+                "side_yesterday": F.signum(yesterday),
+                "usual_lead": span_mean(F.abs(lead), -30, -1),
+                **means,
+            }
+        )
+        .where(F.col("side_yesterday").isNotNull())
+        .withColumns({name: linear.bounded(value, 3.0) for name, value in scaled.items()})
+        .select("coin_name", "date", "outperformed", *FEATURES)
+    )
 
 
 def train(days: DataFrame, before: date, model_path: str) -> None:
@@ -61,4 +64,5 @@ def predict(days: DataFrame, since: date, model_path: str) -> DataFrame:
     """The saved model's `probability` for the `examples` from `since` on, beside the outcome."""
     model = linear.LinearModel.load(model_path)
     scored = linear.predict(model, days.where(F.col("date") >= since), FEATURES)
-    return scored.select("coin_name", "date", "outperformed", F.col("prediction").alias("probability"))
+    probability = F.col("prediction").alias("probability")
+    return scored.select("coin_name", "date", "outperformed", probability)

@@ -28,9 +28,8 @@ def segment_coins(refined: DataFrame, segments: int = 5, seed: int = 0) -> DataF
     Clusters are numbered from 0 by falling size of their coins, so reruns are easy to compare.
     """
     coins = materialize(coin_traits(refined))
-    scales = coins.agg(
-        *(F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name))).alias(name) for name in TRAITS)
-    ).first()
+    moments = (F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in TRAITS)
+    scales = coins.agg(*moments).first()
     if all(deviation is None for _, deviation in scales):
         return coins.withColumn("cluster", F.lit(0))
 

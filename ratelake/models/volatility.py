@@ -10,13 +10,12 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratelake.analytics.comovement import MIN_RETURNS
 from ratelake.analytics.indicators import DAYS_PER_YEAR
 from ratelake.analytics.market import PLAUSIBLE_FACTOR
-from ratelake.analytics.returns import daily_returns
+from ratelake.analytics.returns import centred_log_returns, daily_returns
 from ratelake.operators.series import pack_histories, ragged, steps
 from ratelake.session import shuffle_width
 
@@ -40,12 +39,11 @@ def fit_volatility(refined: DataFrame, days_ahead: int = FORECAST_DAYS) -> DataF
     undercut one time in twenty. `likelihood_gain` tells how much better the model fits than a
     constant variance. Implausible returns, such as slipped decimal points, are left out.
     """
-    x, coin = F.col("log_return"), Window.partitionBy("coin_name")
+    # Fitting is far more work than a coin's few bytes suggest, so the tasks must not be merged.
     spread_out = refined.repartition(shuffle_width(refined.sparkSession), "coin_name")
-    returns = daily_returns(spread_out).where(F.abs(x) < math.log(PLAUSIBLE_FACTOR))
-    qualifies = (F.count("*").over(coin) >= MIN_RETURNS) & (F.min(x).over(coin) < F.max(x).over(coin))
-    shock = F.when(qualifies, F.pow(x - F.avg(x).over(coin), 2))
-    shocks = returns.select("coin_name", "date", shock.alias("squared")).dropna()
+    plausible = F.abs("log_return") < math.log(PLAUSIBLE_FACTOR)
+    returns = centred_log_returns(daily_returns(spread_out).where(plausible))
+    shocks = returns.withColumn("squared", F.pow("centred", 2))
 
     total = F.aggregate("squared", F.lit(0.0), lambda so_far, square: so_far + square)
     models = pack_histories(shocks, "squared").select(
@@ -63,7 +61,8 @@ def fit_volatility(refined: DataFrame, days_ahead: int = FORECAST_DAYS) -> DataF
     def annualised(daily_variance: Column) -> Column:
         return F.sqrt(daily_variance * DAYS_PER_YEAR)
 
-    return models.withColumn("days_ahead", F.explode(F.sequence(F.lit(1), F.lit(days_ahead)))).select(
+    coming_days = F.explode(F.sequence(F.lit(1), F.lit(days_ahead)))
+    return models.withColumn("days_ahead", coming_days).select(
         "coin_name",
         F.date_add("last_date", ahead).alias("date"),
         ahead,

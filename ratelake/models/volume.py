@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.measures import positive
 from ratelake.models import linear
-from ratelake.operators.calendar import history
+from ratelake.operators.calendar import span_total
 from ratelake.session import materialize
 
 _REACH_DAYS = {"adjacent": 1, "near": 3, "week": 7, "month": 21}
 FEATURES = (*_REACH_DAYS, "liveliness", "size")
 
+_MAX_DEPARTURE = 8.0
+
 # The exponential of anything within this bound is a positive, finite double.
 _MAX_LOG = 700.0
 
 
 def examples(refined: DataFrame, held_out: Column) -> DataFrame:
     """Every row with features from the coin's other days. Held-out volumes are hidden first."""
+    day_range = F.log(positive("highest_rate") / positive("lowest_rate"))
     rows = refined.select(
         "coin_name",
         "date",
@@ -28,24 +31,38 @@ def examples(refined: DataFrame, held_out: Column) -> DataFrame:
         "volume_exchanged",
         F.when(~held_out, F.log(positive("volume_exchanged"))).alias("log_volume"),
         F.log(positive("market_cap")).alias("log_cap"),
-        F.log(positive(F.log(positive("highest_rate") / positive("lowest_rate")))).alias("log_range"),
+        F.log(positive(day_range)).alias("log_range"),
+    )
+    around = {name: _mean_of_others("log_volume", -n, n) for name, n in _REACH_DAYS.items()}
+    means = rows.withColumns(
+        {
+            "usual": _mean_of_others(
+                "log_volume", Window.unboundedPreceding, Window.unboundedFollowing
+            ),
+            "liveliness": F.col("log_range") - _mean_of_others("log_range", -3, 3),
+            "size": F.col("log_cap") - _mean_of_others("log_cap", -3, 3),
+            **around,
+        }
+    )
+    # A short reach without any volume borrows the mean of the next longer one.
+    reaches = list(_REACH_DAYS)
+    departures = {
+        name: linear.bounded(F.coalesce(*reaches[at:], "usual") - F.col("usual"), _MAX_DEPARTURE)
+        for at, name in enumerate(reaches)
+    }
+    return means.withColumns(
+        {
+            **departures,
+            "liveliness": linear.bounded(F.col("liveliness"), 2.0),
+            "size": linear.bounded(F.col("size"), 1.0),
+        }
     )
 
-    def mean_of_others(name: str, days: int | None = None) -> Column:
-        bounds = (-days, days) if days else (Window.unboundedPreceding, Window.unboundedFollowing)
-        around, own = history().rangeBetween(*bounds), F.col(name)
-        total = F.sum(own).over(around) - F.coalesce(own, F.lit(0.0))
-        return F.try_divide(total, F.count(own).over(around) - own.isNotNull().cast("int"))
 
-    # A short reach without any volume borrows the mean of the next longer one.
-    usual = mean_of_others("log_volume")
-    level, features = usual, {}
-    for name, days in reversed(_REACH_DAYS.items()):
-        level = F.coalesce(mean_of_others("log_volume", days), level)
-        features[name] = linear.bounded(level - usual, 8.0)
-    for name, source, limit in (("liveliness", "log_range", 2.0), ("size", "log_cap", 1.0)):
-        features[name] = linear.bounded(F.col(source) - mean_of_others(source, 3), limit)
-    return rows.withColumns({"usual": usual, **features})
+def _mean_of_others(name: str, first_day: int, last_day: int) -> Column:
+    own = F.col(name)
+    total, count = span_total(own, first_day, last_day)
+    return F.try_divide(total - F.coalesce(own, F.lit(0.0)), count - own.isNotNull().cast("int"))
 
 
 def estimate_volumes(refined: DataFrame, held_out: Column) -> DataFrame:
@@ -57,7 +74,8 @@ def estimate_volumes(refined: DataFrame, held_out: Column) -> DataFrame:
     is_test = F.coalesce(held_out & (F.col("volume_exchanged") > 0), F.lit(False))
     rows = materialize(examples(refined, is_test))
     departure = F.col("log_volume") - F.col("usual")
-    training = rows.where(departure.isNotNull()).withColumn("label", linear.bounded(departure, 8.0))
+    label = linear.bounded(departure, _MAX_DEPARTURE)
+    training = rows.where(departure.isNotNull()).withColumn("label", label)
     model = linear.fit(training, FEATURES, "gaussian")
 
     turnover = rows.agg(F.avg(F.col("log_volume") - F.col("log_cap"))).scalar()

@@ -49,6 +49,29 @@ def trailing_days(days: int, key: str = "coin_name", day: str = "date") -> Windo
     return history(key, day).rangeBetween(1 - days, Window.currentRow)
 
 
+def span_total(value: Column, first_day: int, last_day: int) -> tuple[Column, Column]:
+    """The sum and count of a coin's non-null values from `first_day` to `last_day` days away.
+
+    They are differences of running totals, so a long span costs no more than a short one. The sum
+    is only as precise as those totals, which suits model features but not reported prices.
+    """
+
+    def up_to(day: int) -> tuple[Column, Column]:
+        so_far = history().rangeBetween(Window.unboundedPreceding, day)
+        return F.coalesce(F.sum(value).over(so_far), F.lit(0.0)), F.count(value).over(so_far)
+
+    total, count = up_to(last_day)
+    if first_day == Window.unboundedPreceding:
+        return total, count
+    earlier_total, earlier_count = up_to(first_day - 1)
+    return total - earlier_total, count - earlier_count
+
+
+def span_mean(value: Column, first_day: int, last_day: int) -> Column:
+    """The mean that goes with `span_total`; null if the span has no value."""
+    return F.try_divide(*span_total(value, first_day, last_day))
+
+
 def number_runs(rows: DataFrame, order: WindowSpec, continues: Column) -> DataFrame:
     """Add `run`, which goes up at each row where `continues` is not true."""
     starts = (~F.coalesce(continues, F.lit(False))).cast("int")

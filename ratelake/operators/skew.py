@@ -1,8 +1,8 @@
-"""Bringing per-key results back to the rows of keys that are too large for one task.
+"""Dealing with keys that are too large for one task.
 
-Rows get a salt, the per-key work is done on the few distinct (key, salt) pairs, and the join back
-runs on key and salt together. A hot key is thereby spread over all tasks, and a rare key is not
-copied at all.
+To bring a per-key result back to such rows, the rows get a salt, the per-key work is done on the
+distinct (key, salt) pairs, and the join back runs on key and salt together. A hot key is thereby
+spread over all tasks, and a rare key is not copied at all.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,6 +17,16 @@ SALT = "_salt"
 Aggregate = Callable[[Column | str], Column]
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys that hold over half of a shuffle task's fair share of `rows`.
+
+    There are fewer of them than twice the number of tasks, whatever the size of the data.
+    """
+    sizes = rows.groupBy(key).agg(F.count("*").alias("rows"))
+    limit = sizes.agg(F.sum("rows")).scalar() / (2 * shuffle_width(rows.sparkSession))
+    return [row[key] for row in sizes.where(F.col("rows") > limit).collect()]
+
+
 def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
     """Add a salt drawn from `spread_by`. It is the same whenever a task is run again."""
     return rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), shuffle_width(rows.sparkSession)))
@@ -30,7 +40,8 @@ def look_up(
 ) -> DataFrame:
     """Add the columns that `answer` works out for the distinct `keys` of `rows`.
 
-    `answer` must return each row it is given, with all its columns. Keys must not be null.
+    `answer` returns the rows it is given, with their columns, at most once each. Rows whose key it
+    leaves out, or whose key is null, get nulls.
     """
     salted = with_salt(rows, spread_by)
     questions = salted.select(*keys, SALT).distinct()

@@ -1,13 +1,15 @@
 """Time-ordered operators for raw quotes, where one coin or one instant may hold most rows.
 
-None of them puts a coin's quotes through one window. They condense quotes to instants, cut time
-into short slices that are worked on separately, and carry only one summary per slice across the
-cuts. The calendar bounds the number of slices.
+None of them puts a hot coin's quotes through one window. They condense quotes to instants, cut
+time into short slices that are worked on separately, and carry only one summary per slice across
+the cuts. The calendar bounds the number of slices. Where an operator takes `hot_names`, these
+decide only how the work is split, never the result.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratelake.functions.utc import (
@@ -28,6 +30,9 @@ SLICE_SECONDS = 900
 # Quotes of one coin and instant are ordered in groups of at most 2 ** _ID_BITS consecutive ids.
 _ID_BITS = 20
 
+# What a trailing range holds, and how the figures of two adjoining spans combine.
+_RANGE = {"quotes": F.sum, "high": F.max, "low": F.min}
+
 
 def as_of_instant(
     quotes: DataFrame,
@@ -74,63 +79,84 @@ def as_of_instant(
 
 
 def with_trailing_range(
-    quotes: DataFrame, span_seconds: int, slice_seconds: int = SLICE_SECONDS
+    quotes: DataFrame,
+    span_seconds: int,
+    hot_names: Sequence[str],
+    slice_seconds: int = SLICE_SECONDS,
 ) -> DataFrame:
-    """Add the `quotes`, `high` and `low` of each coin's rates in the span that ends at the quote.
+    """Each distinct quote with the `quotes`, `high` and `low` of its coin's span up to it.
 
     The span leaves out its first instant. It is made of three parts: the quote's own slice up to
     the quote, the whole slices before it, and the rest of the slice in which the span begins. The
     outer two are running aggregates, so the cost does not grow with the quotes in a span.
+
+    For ordinary coins a slice is as long as the span, which leaves no middle part and takes a
+    single shuffle. Only the coins in `hot_names` are cut into slices of `slice_seconds`.
     """
     if span_seconds % slice_seconds or span_seconds < 2 * slice_seconds:
         raise ValueError("The span must be a whole number of slices, and at least two.")
-    combine = {"quotes": F.sum, "high": F.max, "low": F.min}
+    is_hot, rate = F.col("name").isin(list(hot_names)), F.col("rate")
+    ordinary = quotes.where(~is_hot).repartition("name").distinct()
+    singles = ordinary.withColumns({"quotes": F.lit(1), "high": rate, "low": rate})
+    ranges = _with_outer_parts(singles, span_seconds, span_seconds).drop("_slice")
+    if not hot_names:
+        return ranges
+
     instant = ["name", "timestamp", SALT]
-    salted = with_salt(quotes, "quote_id")
+    salted = with_salt(quotes.where(is_hot).distinct(), "quote_id")
     ticks = salted.groupBy(instant).agg(
         F.count("*").alias("quotes"), F.max("rate").alias("high"), F.min("rate").alias("low")
     )
-
-    earlier_slices = (
-        Window.partitionBy("name").orderBy("_slice").rangeBetween(1 - span_seconds // slice_seconds, -1)
-    )
-    between = (
-        ticks.groupBy("name", slot_number("timestamp", slice_seconds).alias("_slice"))
-        .agg(*(f(name).alias(name) for name, f in combine.items()))
-        .select(
-            "name",
-            "_slice",
-            *(f(name).over(earlier_slices).alias(f"_between_{name}") for name, f in combine.items()),
-        )
+    spans = (
+        _with_outer_parts(ticks, span_seconds, slice_seconds)
+        .join(_middle_parts(ticks, span_seconds, slice_seconds), ["name", "_slice"])
+        .select(*instant, *_joined_ranges(F.struct(*_RANGE), F.col("_middle")))
     )
+    return ranges.unionByName(salted.join(spans, instant).drop(SALT))
+
+
+def _with_outer_parts(ticks: DataFrame, span_seconds: int, slice_seconds: int) -> DataFrame:
+    """Replace each tick's range by that of the first and last slice of its span.
 
-    # Every tick appears twice: when it enters the span, and one span later, when it leaves.
+    Every tick takes part twice: when it enters the span, and one span later, when it leaves.
+    """
     enters = F.col("_enters")
     at = F.when(enters, F.col("timestamp")).otherwise(shifted("timestamp", span_seconds))
-    events = ticks.withColumn("_enters", F.explode(F.array(F.lit(True), F.lit(False)))).withColumns(
-        {"_at": F.unix_micros(at), "_slice": slot_number(at, slice_seconds)}
-    )
+    events = ticks.withColumn("_enters", F.explode(F.array(F.lit(True), F.lit(False))))
     in_slice = Window.partitionBy("name", "_slice")
     up_to_now = in_slice.orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     after_now = in_slice.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, -1)
-    edges = events.select(
-        *instant,
-        "_slice",
-        "_enters",
-        *(f(F.when(enters, F.col(n))).over(up_to_now).alias(f"_new_{n}") for n, f in combine.items()),
-        *(f(F.when(~enters, F.col(n))).over(after_now).alias(f"_old_{n}") for n, f in combine.items()),
-    ).where(enters)
-
-    def parts(name: str) -> list[Column]:
-        return [F.col(f"_{part}_{name}") for part in ("old", "between", "new")]
-
-    spans = edges.join(between, ["name", "_slice"]).select(
-        *instant,
-        sum(F.coalesce(part, F.lit(0)) for part in parts("quotes")).alias("quotes"),
-        F.greatest(*parts("high")).alias("high"),
-        F.least(*parts("low")).alias("low"),
+
+    def part(members: Column, frame: WindowSpec) -> Column:
+        figures = (f(F.when(members, F.col(n))).over(frame).alias(n) for n, f in _RANGE.items())
+        return F.struct(*figures)
+
+    others = [name for name in ticks.columns if name not in _RANGE]
+    return (
+        events.withColumns({"_at": F.unix_micros(at), "_slice": slot_number(at, slice_seconds)})
+        .withColumns({"_entered": part(enters, up_to_now), "_staying": part(~enters, after_now)})
+        .where(enters)
+        .select(*others, "_slice", *_joined_ranges(F.col("_entered"), F.col("_staying")))
     )
-    return salted.join(spans, instant).drop(SALT)
+
+
+def _middle_parts(ticks: DataFrame, span_seconds: int, slice_seconds: int) -> DataFrame:
+    """Per coin and slice, the range of the slices that lie whole in the spans that end in it."""
+    slices = ticks.groupBy("name", slot_number("timestamp", slice_seconds).alias("_slice")).agg(
+        *(combine(name).alias(name) for name, combine in _RANGE.items())
+    )
+    earliest = 1 - span_seconds // slice_seconds
+    earlier = Window.partitionBy("name").orderBy("_slice").rangeBetween(earliest, -1)
+    figures = (combine(name).over(earlier).alias(name) for name, combine in _RANGE.items())
+    return slices.select("name", "_slice", F.struct(*figures).alias("_middle"))
+
+
+def _joined_ranges(filled: Column, maybe_empty: Column) -> list[Column]:
+    return [
+        (filled["quotes"] + F.coalesce(maybe_empty["quotes"], F.lit(0))).alias("quotes"),
+        F.greatest(filled["high"], maybe_empty["high"]).alias("high"),
+        F.least(filled["low"], maybe_empty["low"]).alias("low"),
+    ]
 
 
 def daily_time_weighted_mean(ticks: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
@@ -171,30 +197,35 @@ def daily_time_weighted_mean(ticks: DataFrame, slice_seconds: int = SLICE_SECOND
     )
 
 
-def with_previous_quote(quotes: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+def with_previous_quote(
+    quotes: DataFrame, hot_names: Sequence[str], slice_seconds: int = SLICE_SECONDS
+) -> DataFrame:
     """Add `previous`, the `quote_id` and `rate` of the coin's preceding quote; null for its first.
 
-    Quotes are ordered by `timestamp`, then `quote_id`. They are chained within ever larger groups.
-    Only the first quote of a group goes on to the next level, and it takes the group's last quote
-    along as the predecessor of whatever follows.
+    Quotes are ordered by `timestamp`, then `quote_id`. Those of `hot_names` are chained within
+    instants first, then within slices. Only the first quote of a group goes on to the next level,
+    and it takes the group's last quote along as the predecessor of whatever follows.
     """
-    levels = (
-        ["name", "timestamp", F.shiftright("quote_id", _ID_BITS)],
-        ["name", slot_number("timestamp", slice_seconds)],
-        ["name"],
-    )
-    open_ends = quotes.withColumn("_tail", F.struct("quote_id", "rate"))
+    is_hot = F.col("name").isin(list(hot_names))
+    tailed = quotes.withColumn("_tail", F.struct("quote_id", "rate"))
+    ordinary, hot = tailed.where(~is_hot), tailed.where(is_hot)
+
+    def in_order(*keys: Column | str) -> WindowSpec:
+        return Window.partitionBy("name", *keys).orderBy("timestamp", "quote_id")
+
     linked = []
-    for keys in levels:
-        group = Window.partitionBy(*keys).orderBy("timestamp", "quote_id")
-        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        chained = open_ends.withColumns(
-            {"previous": F.lag("_tail").over(group), "_tail": F.last("_tail").over(whole)}
-        )
-        is_first = F.col("previous").isNull()
-        linked.append(chained if keys is levels[-1] else chained.where(~is_first))
-        open_ends = chained.where(is_first).drop("previous")
-    return linked[0].unionByName(linked[1]).unionByName(linked[2]).drop("_tail")
+    if hot_names:
+        instants = in_order("timestamp", F.shiftright("quote_id", _ID_BITS))
+        for group in (instants, in_order(slot_number("timestamp", slice_seconds))):
+            whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            chained = hot.withColumns(
+                {"previous": F.lag("_tail").over(group), "_tail": F.last("_tail").over(whole)}
+            )
+            linked.append(chained.where(F.col("previous").isNotNull()))
+            hot = chained.where(F.col("previous").isNull()).drop("previous")
+        ordinary = ordinary.unionByName(hot)
+    linked.append(ordinary.withColumn("previous", F.lag("_tail").over(in_order())))
+    return reduce(DataFrame.unionByName, linked).drop("_tail")
 
 
 def unbroken_stretches(quotes: DataFrame, max_pause_seconds: int) -> DataFrame:

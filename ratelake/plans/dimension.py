@@ -39,7 +39,7 @@ def apply_snapshots(lake: Lake, snapshots: DataFrame) -> Table:
     sightings = listings(snapshots).withColumn("valid_from", F.col("snapshot_date"))
     stored = table.stored()
     if stored is None:
-        table.replace(_versions(sightings))
+        table.rewrite(_versions(sightings))
         return table
 
     # The open versions stand in for the newest snapshot that was applied.

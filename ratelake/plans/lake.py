@@ -3,8 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from ratelake import schemas
-from ratelake.schemas import Endpoint
+from ratelake.schemas import RAW_COINS_INGESTED, RAW_QUOTES, RAW_RATES, REFINED_RATES, Endpoint
 from ratelake.session import scratch_folder
 from ratelake.sources.landing import Landing
 from ratelake.sources.service import FETCHED
@@ -22,10 +21,10 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
-        self.raw_rates = self.day_table("raw", "exchange_rates", schemas.RAW_RATES, "name")
-        self.raw_quotes = self.day_table("raw", "quotes", schemas.RAW_QUOTES, "name", "timestamp")
-        self.raw_coins = self.day_table("raw", "coins", schemas.RAW_COINS_INGESTED, "name")
-        self.refined_rates = self.day_table("refined", "exchange_rates", schemas.REFINED_RATES, "coin_name")
+        self.raw_rates = self.day_table("raw", "exchange_rates", RAW_RATES, "name")
+        self.raw_quotes = self.day_table("raw", "quotes", RAW_QUOTES, "name")
+        self.raw_coins = self.day_table("raw", "coins", RAW_COINS_INGESTED, "name")
+        self.refined_rates = self.day_table("refined", "exchange_rates", REFINED_RATES, "coin_name")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":

@@ -2,6 +2,9 @@
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from ratelake.sources.tables import Day, DayTable
 
 
@@ -18,10 +21,15 @@ def compact(table: DayTable, key: str = "quote_id", days: Sequence[Day] | None =
     if stored is None:
         return
     staged = table.stage(stored.distinct())
-    identity = [key, table.day_column]
-    held, kept = (rows.select(identity) for rows in (stored, staged.rows))
-    if not held.distinct().subtract(kept).isEmpty():
+    if not _missing(staged.rows, stored, [key, table.day_column]).isEmpty():
         staged.folder.remove()
         raise LostRowsError(f"Compacting {table.name} would lose a {key}; nothing was replaced.")
     table.publish(staged)
     staged.folder.remove()
+
+
+def _missing(new: DataFrame, old: DataFrame, identity: list[str]) -> DataFrame:
+    """The identities that only `old` has. Unlike a join, this matches nulls and merges copies."""
+    kept = new.select(*identity, F.lit(True).alias("kept"))
+    both = kept.unionByName(old.select(*identity, F.lit(False).alias("kept")))
+    return both.groupBy(identity).agg(F.bool_or("kept").alias("kept")).where(~F.col("kept"))

@@ -26,18 +26,19 @@ def write_report(spark: SparkSession, table: str, day: date, output: str) -> Dat
         rows.write.mode("overwrite").parquet(f"{output}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{output}/{name}")
 
+    overview = {"preview": exploration.preview(refined), "profile": exploration.profile(refined)}
+    rankings = {name: rank(refined, day) for name, rank in exploration.RANKINGS.items()}
     with scratch_folder(spark) as scratch, ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
-        overview = {"preview": exploration.preview(refined), "profile": exploration.profile(refined)}
-        rankings = {name: rank(refined, day) for name, rank in exploration.RANKINGS.items()}
         writes = {n: pool.submit(write, n, rows) for n, rows in (overview | rankings).items()}
 
-        cohort = write("cohort", exploration.cohort(refined, day))
-        coins = [row.coin_name for row in cohort.collect()]
-        followed = scratch.keep(exploration.only_coins(refined, [*coins, *exploration.WATCHLIST]))
+        # Ten names, as a list, let Spark skip the parts of the files that hold none of them.
+        cohort = [row[0] for row in write("cohort", exploration.cohort(refined, day)).collect()]
+        followed = scratch.keep(exploration.only_coins(refined, [*cohort, *exploration.WATCHLIST]))
+        leaders = exploration.only_coins(followed, cohort)
         histories = {
-            name: exploration.series(followed, coins, name) for name in exploration.series_measures()
+            f"series_{measure}": exploration.series(leaders, measure)
+            for measure in exploration.series_measures()
         }
-        histories = {f"series_{name}": rows for name, rows in histories.items()}
         histories["daily_return"] = exploration.daily_return(followed)
         writes |= {n: pool.submit(write, n, rows) for n, rows in histories.items()}
         results = {name: written.result() for name, written in writes.items()}

@@ -1,6 +1,7 @@
 """The whole lake in one call, for a scheduler to trigger."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -8,7 +9,7 @@ from ratelake.plans.ingest import land, load_raw
 from ratelake.plans.lake import Lake
 from ratelake.plans.progress import Progress
 from ratelake.plans.refine import refine_days
-from ratelake.schemas import COIN_LIST, RATES
+from ratelake.schemas import COIN_LIST, RATES, Endpoint
 
 
 def run_lake(
@@ -24,10 +25,15 @@ def run_lake(
     days, which follow the documents' own timestamps and so may reach outside the range.
     """
     progress = Progress(lake, "run", start, end)
-    rate_dates = progress.step("land_rates", lambda: land(lake, RATES, rate_responses, start, end))
-    raw_days = progress.step("load_rates", lambda: load_raw(lake, RATES, rate_dates))
-    run_dates = progress.step("land_coins", lambda: land(lake, COIN_LIST, coin_responses, start, end))
-    progress.step("load_coins", lambda: load_raw(lake, COIN_LIST, run_dates))
-    refined_days = progress.step("refine", lambda: refine_days(lake, raw_days))
+
+    def ingest(endpoint: Endpoint, responses: DataFrame) -> list[date]:
+        landing = partial(land, lake, endpoint, responses, start, end)
+        request_dates = progress.step(f"land_{endpoint.name}", landing)
+        loading = partial(load_raw, lake, endpoint, request_dates)
+        return progress.step(f"load_{endpoint.name}", loading)
+
+    raw_days = ingest(RATES, rate_responses)
+    ingest(COIN_LIST, coin_responses)
+    refined_days = progress.step("refine", partial(refine_days, lake, raw_days))
     progress.complete()
     return refined_days

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql.types import ArrayType
 from ratelake.analytics.responses import LOADABLE, with_status
 from ratelake.plans.lake import Lake
 from ratelake.schemas import DATE, LONG, RAW_QUOTES, RESPONSES, STRING, Endpoint, extend, record
-from ratelake.session import materialize, scratch_folder
+from ratelake.session import materialize
 from ratelake.sources.tables import Day, DayTable, on_days
 
 CAP_TOLERANCE = 0.01
@@ -35,8 +37,13 @@ def plausibility_rules() -> dict[str, Column]:
     }
 
 
+def is_faulty() -> Column:
+    """Whether a raw quote breaks any rule. A comparison with a null breaks none."""
+    return F.coalesce(reduce(or_, plausibility_rules().values()), F.lit(False))
+
+
 def broken_rules() -> Column:
-    """The names of the rules that a raw quote breaks. A comparison with a null breaks none."""
+    """The names of the rules that a raw quote breaks."""
     rules = plausibility_rules()
     return F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
 
@@ -53,7 +60,7 @@ class Screening:
     def of(cls, lake: Lake) -> "Screening":
         faulty = extend(RAW_QUOTES, rules=ArrayType(STRING))
         return cls(
-            lake.day_table("raw", "clean_quotes", RAW_QUOTES, "name", "timestamp"),
+            lake.day_table("raw", "clean_quotes", RAW_QUOTES),
             lake.day_table("quarantine", "faulty_quotes", faulty),
             lake.day_table("quarantine", "rule_counts", RULE_COUNTS),
         )
@@ -67,17 +74,14 @@ def screen_quotes(lake: Lake, quotes: DataFrame, days: Sequence[Day] | None = No
     tables = Screening.of(lake)
     if days is not None:
         quotes = quotes.where(on_days("dt_partition", days))
-    is_sound = F.size("rules") == 0
-
-    with scratch_folder(lake.spark) as scratch:
-        judged = scratch.keep(quotes.distinct().withColumn("rules", broken_rules()))
-        faulty = judged.where(~is_sound)
-        clean_days = tables.clean.replace(judged.where(is_sound))
-        faulty_days = tables.quarantine.replace(faulty, clean_days)
-        tables.clean.clear(set(faulty_days).difference(clean_days))
-        by_rule = faulty.select("dt_partition", F.explode("rules").alias("rule"))
-        counts = by_rule.groupBy("dt_partition", "rule").agg(F.count("*").alias("quotes"))
-        tables.counts.replace(counts, clean_days)
+    clean_days = tables.clean.replace(quotes.where(~is_faulty()).distinct())
+    faulty = quotes.where(is_faulty()).distinct().withColumn("rules", broken_rules())
+    faulty_days = tables.quarantine.replace(faulty, clean_days)
+    tables.clean.clear(set(faulty_days).difference(clean_days))
+
+    faults = tables.quarantine.read(faulty_days).withColumn("rule", F.explode("rules"))
+    counts = faults.groupBy("dt_partition", "rule").agg(F.count("*").alias("quotes"))
+    tables.counts.replace(counts, clean_days)
     return tables
 
 

@@ -16,7 +16,7 @@ def winning_responses(accepted: DataFrame) -> DataFrame:
 
 def parse_documents(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     """Put the fields of the endpoint's fixed schema in the place of `body`."""
-    document = documents.parse(F.col("body"), endpoint)
+    document = documents.parse("body", endpoint)
     return responses.select("*", F.inline(F.array(document))).drop("body")
 
 

@@ -42,6 +42,11 @@ def ticker_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coins.ticker_lineage(read_snapshots(spark, data_dir))
 
 
+def lineage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every coin's daily rates under its current ticker, across all ticker changes."""
+    return coins.lineage_history(read_refined(spark, data_dir), read_snapshots(spark, data_dir))
+
+
 def _load(spark: SparkSession, data_dir: str, job: Callable) -> DataFrame:
     """Run a dimension job for the backlog of snapshots, then again for the newest."""
     lake = Lake.scratch(spark)

@@ -91,3 +91,11 @@ SELECT r.ticker, min(other) AS lineage, count(*) AS lineage_size,
        first(other ORDER BY last_seen DESC, other) AS current_ticker
 FROM reached r JOIN tickers t ON t.ticker = r.other GROUP BY r.ticker
 """
+
+LINEAGE_HISTORY = f"""
+SELECT coalesce(l.current_ticker, r.coin_name) AS coin_name, date, r.coin_name AS quoted_as,
+       exchange_rate, market_cap
+FROM refined_rates r LEFT JOIN ({TICKER_LINEAGE}) l ON l.ticker = r.coin_name
+QUALIFY row_number() OVER (PARTITION BY coalesce(l.current_ticker, r.coin_name), date
+                           ORDER BY r.coin_name <> l.current_ticker, r.coin_name) = 1
+"""

@@ -101,5 +101,4 @@ def watchlist_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cohort_series(spark: SparkSession, data_dir: str, day: date, measure: str) -> DataFrame:
-    refined = read_refined(spark, data_dir)
-    return exploration.series(refined, exploration.cohort(refined, day), measure)
+    return exploration.series(exploration.cohort_rows(read_refined(spark, data_dir), day), measure)

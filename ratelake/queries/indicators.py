@@ -54,3 +54,13 @@ def return_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_coin_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's growth trend, projected a week ahead."""
     return indicators.trends(read_refined(spark, data_dir))
+
+
+def supply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a coin's supply jumped by over 1%."""
+    return indicators.supply_changes(read_refined(spark, data_dir))
+
+
+def peg_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a stablecoin was over 1% away from its peg."""
+    return indicators.peg_breaks(read_refined(spark, data_dir))

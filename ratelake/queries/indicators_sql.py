@@ -134,3 +134,37 @@ FROM (SELECT *, ln(exchange_rate) AS y, date - max(date) OVER (PARTITION BY coin
       FROM priced)
 GROUP BY coin_name HAVING count(*) >= 10
 """
+
+SUPPLY_CHANGES = """
+SELECT coin_name, date, previous_date, previous_supply, supply,
+       (supply - previous_supply) / previous_supply AS change,
+       if(supply > previous_supply, 'minted', 'burned') AS event,
+       coalesce(abs((next_supply - previous_supply) / previous_supply) <= 0.01, false) AS reverted
+FROM (SELECT coin_name, date, supply_ammount AS supply, lag(date) OVER coin AS previous_date,
+             lag(supply_ammount) OVER coin AS previous_supply,
+             lead(supply_ammount) OVER coin AS next_supply
+      FROM refined_rates WHERE supply_ammount > 0
+      WINDOW coin AS (PARTITION BY coin_name ORDER BY date))
+WHERE abs(change) > 0.01
+"""
+
+PEG_BREAKS = f"""
+WITH {PRICED},
+days AS (
+  SELECT coin_name, date, exchange_rate - 1 AS deviation, abs(exchange_rate - 1) > 0.01 AS off_peg
+  FROM priced
+),
+stable AS (
+  SELECT coin_name FROM days GROUP BY coin_name
+  HAVING count(*) >= 20 AND 5 * count(*) FILTER (NOT off_peg) >= 4 * count(*)
+),
+breaks AS (
+  SELECT d.*, back.date AS recovery_date
+  FROM (SELECT * FROM days JOIN stable USING (coin_name) WHERE off_peg) d
+  ASOF LEFT JOIN (SELECT * FROM days WHERE NOT off_peg) back
+    ON back.coin_name = d.coin_name AND d.date < back.date
+)
+SELECT coin_name, min(date) AS first_date, max(date) AS last_date, CAST(count(*) AS INT) AS days,
+       last(deviation ORDER BY abs(deviation), deviation) AS worst_deviation, recovery_date
+FROM breaks GROUP BY coin_name, recovery_date
+"""

@@ -26,8 +26,13 @@ def fetch_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = (
         ingest.fetch_responses(lake, service, endpoint, None, None, throwaway_key).select(
             F.lit(endpoint.name).alias("endpoint"),
-            *("request_date", "batch_id", "tries", "succeeded"),
-            *("response_id", "http_status", "body_bytes"),
+            "request_date",
+            "batch_id",
+            "tries",
+            "succeeded",
+            "response_id",
+            "http_status",
+            "body_bytes",
         )
         for endpoint in ENDPOINTS
     )
@@ -103,7 +108,7 @@ def compact_raw_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes = read_quotes(spark, data_dir)
     table.replace(quotes)
     maintenance.compact(table)
-    before = quotes.groupBy(F.col("dt_partition").alias("day")).agg(F.count("*").alias("rows_before"))
+    before = quotes.groupBy("dt_partition").count().toDF("day", "rows_before")
     after = table.read().groupBy("dt_partition").agg(
         F.count("*").alias("rows_after"),
         F.count_distinct("name").alias("coins"),

@@ -45,7 +45,10 @@ def predict_outperformers(
 
 
 def predict_delisting(
-    spark: SparkSession, data_dir: str, as_of: date = DELISTING_AS_OF, gone_by: date = FIRST_TEST_DAY
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DELISTING_AS_OF,
+    gone_by: date = FIRST_TEST_DAY,
 ) -> DataFrame:
     """Each coin's risk, as seen on `as_of`, of being gone by `gone_by`, and the outcome."""
     refined = read_refined(spark, data_dir)

@@ -28,6 +28,22 @@ def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, drifts)
 
 
+def unloaded_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests of both endpoints that never got a loadable answer, and why not."""
+    gaps = (responses.unloaded_requests(read_responses(spark, data_dir, e), e) for e in ENDPOINTS)
+    return reduce(DataFrame.unionByName, gaps)
+
+
+def rate_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers and rates that changed between the first and the last answer about a day."""
+    return responses.rate_revisions(read_responses(spark, data_dir, RATES))
+
+
+def reported_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the service's own daily change disagrees with that between closing quotes."""
+    return health.change_audit(read_quotes(spark, data_dir))
+
+
 def plan_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each calendar day, the job that still has to run."""
     return health.plan_backfill(

@@ -4,6 +4,7 @@ from ratelake.queries.shared_sql import (
     CLOSING_ROWS,
     PRICED,
     QUOTE_FIELDS,
+    RATES,
     judged_responses,
     utc_day,
 )
@@ -48,6 +49,56 @@ SELECT endpoint, level, field, count(*) AS responses, min(request_date) AS first
 FROM undeclared GROUP BY ALL
 """
 
+UNLOADED_REQUESTS = f"""
+WITH {_JUDGED}
+SELECT endpoint, request_date, batch_id, count(*) AS responses, max(fetched_at) AS last_fetched_at,
+       last(http_status ORDER BY fetched_at, response_id) AS http_status,
+       last(status ORDER BY fetched_at, response_id) AS reason
+FROM (SELECT 'rates' AS endpoint, * FROM rates_statuses
+      UNION ALL
+      SELECT 'list', * FROM crypto_statuses)
+GROUP BY endpoint, request_date, batch_id HAVING NOT bool_or(status IN ('ok', 'partial'))
+"""
+
+RATE_REVISIONS = f"""
+WITH {RATES},
+ends AS (
+  SELECT batch_id, dt_partition,
+         first(response_id ORDER BY fetched_at, response_id) AS first_response_id,
+         last(response_id ORDER BY fetched_at, response_id) AS last_response_id
+  FROM accepted_rates GROUP BY ALL HAVING count(*) > 1
+),
+earlier AS (
+  SELECT ends.*, name, rate, true AS held
+  FROM ends JOIN rate_rows ON response_id = first_response_id
+),
+later AS (
+  SELECT ends.*, name, rate, true AS held
+  FROM ends JOIN rate_rows ON response_id = last_response_id
+)
+SELECT batch_id, dt_partition, name, first_response_id, last_response_id,
+       earlier.rate AS first_rate, later.rate AS last_rate,
+       CASE WHEN earlier.held IS NULL THEN 'added' WHEN later.held IS NULL THEN 'dropped'
+            ELSE 'revised' END AS change
+FROM earlier FULL JOIN later
+  USING (batch_id, dt_partition, name, first_response_id, last_response_id)
+WHERE earlier.held IS NULL OR later.held IS NULL OR earlier.rate IS DISTINCT FROM later.rate
+"""
+
+REPORTED_CHANGE_AUDIT = f"""
+WITH closes AS (
+  SELECT name, {utc_day("timestamp")} AS day, if(rates.rate > 0, rates.rate, NULL) AS close,
+         rates.change_pct AS reported
+  FROM raw_rates WHERE timestamp IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY name, day ORDER BY timestamp DESC, quote_id DESC) = 1
+)
+SELECT date, count(*) AS coins, count(gap) AS compared, count(*) FILTER (gap > 0.5) AS disagreeing,
+       max(gap) AS largest_gap
+FROM (SELECT t.day AS date, abs(100 * ((t.close - y.close) / y.close) - t.reported) AS gap
+      FROM closes t LEFT JOIN closes y ON y.name = t.name AND y.day = t.day - 1)
+GROUP BY date
+"""
+
 PLAN_BACKFILL = """
 WITH known AS (
   SELECT request_date AS day FROM rate_responses

@@ -8,8 +8,8 @@ WATCHLIST = "('BTC', 'ETH', 'USDT', 'BNB', 'XRP', 'ADA', 'DOGE', 'LINK', 'LTC',
 
 QUOTE_FIELDS = ("rate", "high", "low", "vol", "cap", "sup", "change", "change_pct")
 
-REFINED_COLUMNS = """coin_name, timestamp_data_collected, currency, date, exchange_rate, highest_rate,
-  lowest_rate, volume_exchanged, market_cap, supply_ammount, dt_partition"""
+REFINED_COLUMNS = """coin_name, timestamp_data_collected, currency, date, exchange_rate,
+  highest_rate, lowest_rate, volume_exchanged, market_cap, supply_ammount, dt_partition"""
 
 
 def utc_day(instant: str) -> str:

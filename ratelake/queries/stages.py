@@ -146,7 +146,8 @@ def all_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refined rows with the market cap in billions and the spread added."""
     shown = exploration.series_measures()
-    return read_refined(spark, data_dir).withColumns({n: shown[n] for n in ("market_cap", "spread")})
+    derived = {name: shown[name] for name in ("market_cap", "spread")}
+    return read_refined(spark, data_dir).withColumns(derived)
 
 
 def scaled_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,8 +173,7 @@ def watchlist_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_rows(spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY) -> DataFrame:
     """All refined rows of a day's ten largest coins."""
-    refined = read_refined(spark, data_dir)
-    return exploration.only_coins(refined, exploration.cohort(refined, day))
+    return exploration.cohort_rows(read_refined(spark, data_dir), day)
 
 
 def largest_coin_rows(spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY) -> DataFrame:

@@ -25,9 +25,10 @@ SELECT *, (timeouts + http_errors + bad_bodies) / responses AS failure_share
 FROM (SELECT endpoint, {hour_start("fetched_at")} AS hour_start, count(*) AS responses,
         count(*) FILTER (http_status IS NULL) AS timeouts,
         count(*) FILTER (http_status <> 200) AS http_errors,
-        count(*) FILTER (http_status = 200 AND CAST(TRY_CAST(body AS JSON) -> '$.success' AS VARCHAR)
-                                               IS DISTINCT FROM 'true') AS bad_bodies
-      FROM responses GROUP BY ALL)
+        count(*) FILTER (http_status = 200 AND success IS DISTINCT FROM 'true') AS bad_bodies
+      FROM (SELECT *, CAST(TRY_CAST(body AS JSON) -> '$.success' AS VARCHAR) AS success
+            FROM responses)
+      GROUP BY ALL)
 """
 
 STREAM_LATEST_QUOTES = f"""

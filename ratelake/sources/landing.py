@@ -19,7 +19,7 @@ def with_verdict(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     for. A coin list has no time of its own and takes the day of the request.
     """
     # Filters cannot move below a generator, so each body is parsed once whatever follows.
-    judged = responses.select("*", F.inline(F.array(documents.verdict(F.col("body"), endpoint))))
+    judged = responses.select("*", F.inline(F.array(documents.verdict("body", endpoint))))
     day = utc_day("timestamp") if endpoint.has_timestamp else F.col("request_date")
     return judged.withColumn("dt_partition", F.when(is_accepted(), day)).drop("timestamp")
 

@@ -151,6 +151,7 @@ class LiveService:
 
         dated = endpoint.has_timestamp
         dates = F.sequence(F.lit(start if dated else end), F.lit(end))
+        resource = F.col("request_date").cast("string") if dated else F.lit(endpoint.name)
         parameters = F.create_map(
             F.lit("expand"), F.lit("1" if dated else None), F.lit("symbols"), F.col("symbols")
         )
@@ -159,7 +160,7 @@ class LiveService:
             .select(
                 "request_date",
                 "batch_id",
-                (F.col("request_date").cast("string") if dated else F.lit("list")).alias("resource"),
+                resource.alias("resource"),
                 F.map_filter(parameters, lambda _, value: value.isNotNull()).alias("parameters"),
             )
             .repartition(self.max_parallel, "request_date", "batch_id")

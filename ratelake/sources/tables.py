@@ -64,7 +64,7 @@ class Table:
     def stored(self) -> DataFrame | None:
         """The rows in the folder, for a writer to build on; None before the first write."""
         self.finish_rewrite()
-        if not files.exists(self.spark, f"{self.path}/_SUCCESS"):
+        if not any(name.endswith(".parquet") for name in files.child_names(self.spark, self.path)):
             return None
         return self.spark.read.schema(self.schema).parquet(self.path)
 
@@ -75,10 +75,7 @@ class Table:
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace all rows by `rows`, which may be read from this table."""
-        if self.stored() is None:
-            self._overwrite(rows, ())
-        else:
-            self._stage_and_publish(rows, ())
+        self._stage_and_publish(rows, ())
 
     def stage(self, rows: DataFrame) -> Staged:
         """Compute `rows` into a new staging folder, leaving the table as it is."""
@@ -177,7 +174,11 @@ class DayTable(Table):
         return self._overwrite(rows, days)
 
     def rewrite(self, rows: DataFrame, days: Sequence[Day]) -> None:
-        """Replace `days` by `rows`, which may be read from those very days."""
+        """Replace `days` by `rows`, which may be read from those very days.
+
+        New days have nothing to lose and are written directly. A stop may then leave a part of
+        them, so working `rows` out again from that part must give the same result.
+        """
         self.finish_rewrite()
         if set(self.days()).isdisjoint(days):
             self._overwrite(rows, days)
@@ -186,8 +187,7 @@ class DayTable(Table):
 
     def clear(self, days: Iterable[Day]) -> None:
         """Replace those of `days` that the table has by nothing."""
-        days = set(days)
-        for day in days.intersection(self.days()) if days else ():
+        for day in set(days).intersection(self.days()):
             nothing = self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row"))
             columns = nothing.select("row.*").drop(self.day_column)
             columns.write.mode("overwrite").parquet(self._folder(day))
@@ -293,6 +293,8 @@ def attach_table(spark: SparkSession, name: str, path: str, database_path: str)
     """Register existing Parquet data under a catalog name, in place, and return the name."""
     create_database(spark, name.rpartition(".")[0], database_path)
     spark.catalog.createTable(name, path=files.qualified(spark, path), source="parquet")
+    if any("=" in child for child in files.child_names(spark, path)):
+        spark.catalog.recoverPartitions(name)
     return name
 
 

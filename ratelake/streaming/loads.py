@@ -58,11 +58,13 @@ class RefineQuotes(StreamJob):
         has_date = F.col("date").isNotNull()
         folder = F.when(has_date, utc_day("date")).otherwise(F.col("dt_partition"))
         folders = increment.select(has_date, folder).distinct().collect()
-
-        dated = transforms.refine(increment.where(has_date), "quote_id").distinct()
-        self.refined.append_new(dated, "quote_id", [day for is_dated, day in folders if is_dated])
-        undated = increment.where(~has_date).distinct()
-        self.undated.append_new(undated, "quote_id", [day for is_dated, day in folders if not is_dated])
+        dated = transforms.refine(increment.where(has_date), "quote_id")
+        for table, rows, is_dated in (
+            (self.refined, dated, True),
+            (self.undated, increment.where(~has_date), False),
+        ):
+            days = [day for kind, day in folders if kind == is_dated]
+            table.append_new(rows.distinct(), "quote_id", days)
 
     def result(self) -> DataFrame:
         return self.refined.read()

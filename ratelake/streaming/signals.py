@@ -11,6 +11,7 @@ from ratelake.analytics import intraday
 from ratelake.functions.utc import hour_start, utc_day
 from ratelake.operators import timeline
 from ratelake.operators.calendar import history
+from ratelake.operators.skew import hot_keys
 from ratelake.plans.lake import Lake
 from ratelake.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, extend, record
 from ratelake.session import scratch_folder
@@ -34,7 +35,7 @@ class QuoteLogJob(StreamJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.log = lake.day_table("state", f"{self.name}_log", self.log_schema, "name", "timestamp")
+        self.log = lake.day_table("state", f"{self.name}_log", self.log_schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return intraday.priced_deliveries(stream).withColumn("dt_partition", utc_day("timestamp"))
@@ -55,7 +56,7 @@ class HourlyCandles(QuoteLogJob):
         super().__init__(lake)
         prices = dict.fromkeys(("open", "high", "low", "close"), DOUBLE)
         schema = record(name=STRING, hour_start=TIMESTAMP, **prices, quotes=LONG, dt_partition=DATE)
-        self.candles = lake.day_table("live", "hourly_candles", schema, "name", "hour_start")
+        self.candles = lake.day_table("live", "hourly_candles", schema)
 
     def apply(self, increment: DataFrame) -> None:
         days = self.remember(increment)
@@ -84,7 +85,7 @@ class QuoteSessions(QuoteLogJob):
         schema = record(
             name=STRING, first_at=TIMESTAMP, last_at=TIMESTAMP, quotes=LONG, dt_partition=DATE
         )
-        self.parts = lake.day_table("live", "session_parts", schema, "name", "first_at")
+        self.parts = lake.day_table("live", "session_parts", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         timed = stream.select("quote_id", "name", "timestamp").dropna(subset=["timestamp"])
@@ -115,30 +116,32 @@ class MoveAlerts(QuoteLogJob):
         super().__init__(lake)
         schema = extend(PRICED_QUOTE, previous_quote_id=LONG, previous_rate=DOUBLE, move=DOUBLE)
         self.closes = lake.day_table("state", "closing_rates", PRICED_QUOTE)
-        self.alerts = lake.day_table("live", "move_alerts", schema, "name", "timestamp")
+        self.alerts = lake.day_table("live", "move_alerts", schema)
 
     def apply(self, increment: DataFrame) -> None:
         keep_closing_quotes(self.closes, increment, self.remember(increment))
         with scratch_folder(self.lake.spark) as scratch:
             affected = scratch.keep(self._affected(increment))
             days = distinct_days(affected)
-            quotes = self.log.read(days).join(affected, _COIN_DAY, "left_semi")
-            starts = affected.where(F.col("start").isNotNull()).select("start.*")
-            linked = timeline.with_previous_quote(
-                quotes.withColumn("is_start", F.lit(False)).unionByName(
-                    starts.withColumn("is_start", F.lit(True))
-                )
-            )
-            moves = linked.where(~F.col("is_start")).withColumns(
-                {
-                    "previous_quote_id": F.col("previous.quote_id"),
-                    "previous_rate": F.col("previous.rate"),
-                    "move": F.col("rate") / F.col("previous.rate") - 1,
-                }
-            )
+            moves = self._moves(self.log.read(days), affected)
             alerts = moves.where(F.abs("move") > ALERT_MOVE)
             self.alerts.refresh_groups(alerts, affected.select(_COIN_DAY), days)
 
+    @staticmethod
+    def _moves(logged: DataFrame, affected: DataFrame) -> DataFrame:
+        """The affected quotes, each with its predecessor and the move since."""
+        own = logged.join(affected, _COIN_DAY, "left_semi").withColumn("is_own", F.lit(True))
+        starts = affected.where(F.col("start").isNotNull()).select("start.*")
+        chain = own.unionByName(starts.withColumn("is_own", F.lit(False)))
+        linked = timeline.with_previous_quote(chain, hot_keys(logged, "name"))
+        return linked.where("is_own").withColumns(
+            {
+                "previous_quote_id": F.col("previous.quote_id"),
+                "previous_rate": F.col("previous.rate"),
+                "move": F.col("rate") / F.col("previous.rate") - 1,
+            }
+        )
+
     def _affected(self, increment: DataFrame) -> DataFrame:
         """The coins and days to work out again. `start` is the close of the coin's preceding day,
         unless that day is among them itself."""
@@ -174,7 +177,7 @@ class ChangeSinceClose(StreamJob):
         super().__init__(lake)
         self.refined = refined
         schema = extend(PRICED_QUOTE, close_date=DATE, close_rate=DOUBLE, perc_diff=DOUBLE)
-        self.changes = lake.day_table("live", "quote_changes", schema, "name", "timestamp")
+        self.changes = lake.day_table("live", "quote_changes", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return intraday.priced_deliveries(stream)
@@ -182,7 +185,8 @@ class ChangeSinceClose(StreamJob):
     def apply(self, increment: DataFrame) -> None:
         days = distinct_days(increment, utc_day("timestamp"))
         refined = self.lake.refined_rates.read() if self.refined is None else self.refined
-        changes = intraday.change_since_close(increment.distinct(), refined)
+        earlier = refined.where(F.col("dt_partition") < max(days, default=None))
+        changes = intraday.change_since_close(increment.distinct(), earlier)
         self.changes.append_new(changes, "quote_id", days)
 
     def result(self) -> DataFrame:

@@ -53,6 +53,8 @@ def _refined(rng: random.Random) -> list[dict]:
                 shown = rate if index % 2 == 0 else _spoil(rng, rate)
                 rows.append(refined_row(coin, day, shown, **spoiled))
     rows.append(refined_row("LONELY", jan(11), None))
+    breaks = {days[0]: 0.9, days[9]: 1.05, days[10]: None, days[11]: 0.95, days[-1]: 1.2}
+    rows.extend(refined_row("PEGGED", day, breaks.get(day, 1.001)) for day in days)
     return rows
 
 

@@ -44,7 +44,7 @@ def test_a_day_without_rows_has_no_cohort(golden):
 def test_series_of_the_cohort(golden, as_list):
     coins = ["BTC", "ETH", "AAA"] if as_list else exploration.cohort(golden, DAY, 3)
     assert_rows(
-        exploration.series(golden, coins, "volume", "spread"),
+        exploration.series(exploration.only_coins(golden, coins), "volume", "spread"),
         [
             (jan(9), "BTC", 20.0, 1000.0),
             (jan(10), "BTC", 30.0, 4500.0),

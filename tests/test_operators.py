@@ -17,7 +17,7 @@ from ratelake.operators import neighbours, timeline, vectors
 from ratelake.operators.components import label_components
 from ratelake.operators.quantiles import MEDIAN, Quantile, exact_quantiles
 from ratelake.operators.series import smoothed
-from ratelake.operators.skew import with_group_totals
+from ratelake.operators.skew import hot_keys, with_group_totals
 from ratelake.session import setting
 from tests.builders import at, jan
 from tests.support import assert_rows, rows_of
@@ -78,6 +78,11 @@ def test_group_totals_equal_a_window(spark):
     assert_rows(found, rows_of(spark.sql(by_window, rows=rows)))
 
 
+def test_hot_keys_hold_over_half_a_fair_share(spark):
+    names = ["hot"] * 300 + ["warm"] * 63 + ["mild"] * 62 + [str(number) for number in range(575)]
+    assert sorted(hot_keys(table(spark, name=names), "name")) == ["hot", "warm"]
+
+
 def test_components_of_chains_stars_and_loners(spark, small_tasks):
     rng = random.Random(3)
     names = [f"{rng.choice('aÄＡ🚀')}{number}" for number in rng.sample(range(10_000), 900)]
@@ -102,18 +107,20 @@ def quotes(spark):
 
 
 SLICES = pytest.mark.parametrize("slice_seconds", [600, 3 * 3_600])
+HOT = pytest.mark.parametrize("hot_names", [[], ["A", "C"]])
 SPAN = timedelta(hours=6)
 
 
 @SLICES
-def test_trailing_range(quotes, slice_seconds):
+@HOT
+def test_trailing_range(quotes, hot_names, slice_seconds):
     rows, frame = quotes
 
     def by_scanning(name, time):
         rates = [r for _, n, t, r in rows if n == name and time - SPAN < t <= time]
         return len(rates), max(rates), min(rates)
 
-    found = timeline.with_trailing_range(frame, SPAN.seconds, slice_seconds)
+    found = timeline.with_trailing_range(frame.union(frame), SPAN.seconds, hot_names, slice_seconds)
     assert_rows(
         found.select("quote_id", "quotes", "high", "low"),
         [(i, *by_scanning(name, time)) for i, name, time, _ in rows],
@@ -122,7 +129,7 @@ def test_trailing_range(quotes, slice_seconds):
 
 def test_trailing_range_refuses_a_span_that_slices_do_not_fill(quotes):
     with pytest.raises(ValueError, match="whole number of slices"):
-        timeline.with_trailing_range(quotes[1], 1_000, 300)
+        timeline.with_trailing_range(quotes[1], 1_000, [], 300)
 
 
 @SLICES
@@ -140,13 +147,14 @@ def test_as_of_instant(spark, quotes, slice_seconds):
 
 
 @SLICES
-def test_previous_quote(quotes, slice_seconds):
+@HOT
+def test_previous_quote(quotes, hot_names, slice_seconds):
     rows, frame = quotes
     previous, expected = {}, []
     for quote_id, name, _, _ in sorted(rows, key=lambda row: (row[2], row[0])):
         expected.append((quote_id, previous.get(name)))
         previous[name] = quote_id
-    found = timeline.with_previous_quote(frame, slice_seconds)
+    found = timeline.with_previous_quote(frame, hot_names, slice_seconds)
     assert_rows(found.select("quote_id", "previous.quote_id"), expected)
 
 
