@@ -1,6 +1,6 @@
 """Segmenting coins by size, turnover and daily range."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,10 @@ from ratelake.session import materialize
 
 TRAITS = ("log_cap", "log_turnover", "log_range")
 
+# k-means can get stuck. It starts afresh while more than this share of the variance is left.
+_POOR_FIT = 0.45
+_MAX_STARTS = 4
+
 
 def coin_traits(refined: DataFrame) -> DataFrame:
     """Each coin's mean log cap, turnover and high-to-low ratio, over its sound rows."""
@@ -38,7 +42,17 @@ def segment_coins(refined: DataFrame, segments: int = 5, seed: int = 0) -> DataF
         for name, (mean, deviation) in zip(TRAITS, scales, strict=True)
     )
     points = coins.withColumn("features", array_to_vector(F.array(*standardized)))
-    model = KMeans(k=segments, seed=seed, maxIter=60, tol=0.005).fit(points)
+    varying = sum(deviation is not None for _, deviation in scales)
+    model = _best_fit(points, segments, seed, total_variance=varying * coins.count())
     by_size = sorted(enumerate(model.clusterCenters()), key=lambda centre: -centre[1][0])
     number = F.array_position(F.lit([index for index, _ in by_size]), F.col("prediction")) - 1
     return model.transform(points).select("coin_name", *TRAITS, number.cast("int").alias("cluster"))
+
+
+def _best_fit(points: DataFrame, segments: int, seed: int, total_variance: float) -> KMeansModel:
+    fits = []
+    for start in range(_MAX_STARTS):
+        fits.append(KMeans(k=segments, seed=seed + start, maxIter=60, tol=0.005).fit(points))
+        if fits[-1].summary.trainingCost <= _POOR_FIT * total_variance:
+            break
+    return min(fits, key=lambda fit: fit.summary.trainingCost)
