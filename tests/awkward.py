@@ -80,7 +80,8 @@ def _quotes(rng: random.Random) -> list[dict]:
         rows.extend([row] * rng.choice([1, 1, 1, 1, 2, 3]))
 
     # Without a timestamp, nothing ties a row's folder to its date.
-    misfiled = quote(7_000_000, "ETH", at(jan(12), 3)) | {"timestamp": None, "dt_partition": jan(11)}
+    misfiled = quote(7_000_000, "ETH", at(jan(12), 3))
+    misfiled |= {"timestamp": None, "dt_partition": jan(11)}
     rows.extend([misfiled, *[quote(7_000_001, "DOGE", at(jan(10), 5))] * 700])
     rng.shuffle(rows)
     return rows
@@ -114,7 +115,8 @@ def _responses(rng: random.Random, map_field: str) -> list[dict]:
 def _body(rng: random.Random, day: date, map_field: str) -> str | None:
     def entry() -> str:
         if map_field == "crypto":
-            fields = {"symbol": "S", "name": rng.choice(["", " é🚀", None, 'a"b']), "decimals": 8}
+            name = rng.choice(["", " é🚀", None, 'a"b'])
+            fields = {"symbol": "S", "name": name, "decimals": 8}
         else:
             rate = rng.choice([1, 2.5, 1e-7, -0.0, 10**20] * 4 + ["1.5", "NaN", "", True, [1], {}])
             fields = {"rate": rate, "high": None, "vol": 12, rng.choice(["cap", "Cap"]): 3}

@@ -22,6 +22,12 @@ def shared_dataset(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def dataset_of(request: pytest.FixtureRequest) -> str:
+    """The folder that a fixture's parameter names: a shared dataset, or another fixture."""
+    name = request.param
+    return shared_dataset(name) if name.startswith("sf") else request.getfixturevalue(name)
+
+
 def sql_of(query: Query) -> str | None:
     """The DuckDB statement that lies beside a query, if there is one."""
     module = f"{query.__module__}_sql"

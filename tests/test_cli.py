@@ -65,9 +65,11 @@ def test_the_jobs_on_raw_quotes(spark, lake, ratelake, tmp_path):
     lake.raw_quotes.replace(quotes_frame(spark, rows))
     for command in ("compact", "screen", "upsert"):
         ratelake(command, "--start", jan(9))
-    assert lake.raw_quotes.read().count() == spark.table(f"{lake.prefix}raw.clean_quotes").count() == 2
+    assert lake.raw_quotes.read().count() == 2
+    assert spark.table(f"{lake.prefix}raw.clean_quotes").count() == 2
 
-    pq.write_table(arrow_table([quote(3, "A", at(jan(10)), 6)], RAW_QUOTES), tmp_path / "new.parquet")
+    arrived = arrow_table([quote(3, "A", at(jan(10)), 6)], RAW_QUOTES)
+    pq.write_table(arrived, tmp_path / "new.parquet")
     ratelake("stream", "change_since_close", "--source", tmp_path)
     assert_rows(spark.table(f"{lake.prefix}live.quote_changes").select("perc_diff"), [(1.0,)])
 

@@ -13,7 +13,8 @@ from tests.support import assert_rows, assert_same, run_sql, stop_at
 def test_versions_end_with_a_change_or_an_absence(spark, lake):
     names = {1: "Old", 2: "Old", 3: "New", 5: "New", 6: "Old"}
     rows = [listing("A", jan(day), name=name) for day, name in names.items()]
-    versions = dimension.apply_snapshots(lake, snapshots_frame(spark, [*rows, listing("B", jan(4))]))
+    rows.append(listing("B", jan(4)))
+    versions = dimension.apply_snapshots(lake, snapshots_frame(spark, rows))
     assert_rows(
         versions.read().select("ticker", "valid_from", "valid_to", "is_current", "display_name"),
         [

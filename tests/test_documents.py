@@ -95,7 +95,8 @@ def _object_text(pairs):
 
 
 numbers = st.floats(allow_nan=False, allow_infinity=False) | st.integers(-(10**25), 10**25)
-scalars = (numbers | st.sampled_from([None, True, "", "1.5", "Infinity", [], {"a": 1}])).map(json.dumps)
+others = st.sampled_from([None, True, "", "1.5", "Infinity", [], {"a": 1}])
+scalars = (numbers | others).map(json.dumps)
 quotes = st.dictionaries(st.sampled_from([*QUOTE.names, "extra"]), scalars, max_size=3)
 entries = st.one_of(*[quotes.map(lambda fields: _object_text(fields.items()))] * 4, scalars)
 maps = st.lists(st.tuples(st.sampled_from(["A", "a", "", "é", '"', "🚀"]), entries), max_size=4)

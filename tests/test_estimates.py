@@ -13,13 +13,12 @@ from ratelake.queries import market
 from ratelake.queries.shared_sql import RETURNS
 from ratelake.sources.dataset import read_quotes, read_refined
 from tests.builders import jan
-from tests.support import assert_same, rows_of, run_sql, shared_dataset
+from tests.support import assert_same, dataset_of, rows_of, run_sql
 
 
 @pytest.fixture(scope="module", params=["sf0.1", "awkward_dataset"])
 def data_dir(request):
-    is_shared = request.param.startswith("sf")
-    return shared_dataset(request.param) if is_shared else request.getfixturevalue(request.param)
+    return dataset_of(request)
 
 
 def assert_estimates(found, truth):
@@ -30,7 +29,7 @@ def assert_estimates(found, truth):
 
 def test_raw_profile(spark, data_dir):
     counts = "count(*), count(DISTINCT name), count(DISTINCT quote_id) FROM raw_rates"
-    per_day = f"SELECT CAST(dt_partition AS VARCHAR), {counts} WHERE dt_partition NOTNULL GROUP BY 1"
+    per_day = f"SELECT dt_partition::VARCHAR, {counts} WHERE dt_partition IS NOT NULL GROUP BY 1"
     truth = rows_of(run_sql(data_dir, f"{per_day} UNION ALL SELECT 'all', {counts}"))
     found = rows_of(queries.approx_raw_profile(spark, data_dir))
     assert_estimates(found, truth)
@@ -64,13 +63,14 @@ def test_return_quantiles(spark, data_dir):
         ordered, n = returns[day], len(returns[day])
         assert coins == n and quantiles == sorted(quantiles)
         for share, value in zip((0.05, 0.25, 0.5, 0.75, 0.95), quantiles, strict=True):
-            low, high = max(math.floor((share - 0.01) * n), 1), min(math.ceil((share + 0.01) * n), n)
+            low = max(math.floor((share - 0.01) * n), 1)
+            high = min(math.ceil((share + 0.01) * n), n)
             assert ordered[low - 1] <= value <= ordered[high - 1]
 
 
 def test_the_sample_is_even_weighted_and_repeatable(spark, data_dir):
-    sql = """SELECT *, (row_number() OVER (coin ORDER BY quote_id) - 0.5) / count(*) OVER coin AS place,
-                    count(*) OVER coin AS n
+    sql = """SELECT *, count(*) OVER coin AS n,
+                    (row_number() OVER (coin ORDER BY quote_id) - 0.5) / count(*) OVER coin AS place
              FROM (SELECT DISTINCT name, quote_id, rates.rate AS rate FROM raw_rates)
              WINDOW coin AS (PARTITION BY name)"""
     population = run_sql(data_dir, sql).to_pandas()

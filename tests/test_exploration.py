@@ -26,7 +26,11 @@ def test_profile(golden):
     ("ranking", "n", "expected"),
     [
         ("top_market_cap", 3, [("BTC", 300), ("ETH", 180), ("AAA", 12.5)]),
-        ("top_market_cap", 9, [("BTC", 300), ("ETH", 180), ("AAA", 12.5), ("DOGE", 12.5), ("ZZZ", None)]),
+        (
+            "top_market_cap",
+            9,
+            [("BTC", 300), ("ETH", 180), ("AAA", 12.5), ("DOGE", 12.5), ("ZZZ", None)],
+        ),
         ("top_supply", 3, [("DOGE", 100), ("AAA", 5), ("ETH", 0.12)]),
         ("top_volume", 3, [("BTC", 25000), ("ETH", 6000), ("DOGE", 500)]),
         ("top_exchange_rate", 3, [("BTC", 15000), ("ETH", 1500), ("ZZZ", 4)]),
@@ -75,7 +79,8 @@ def test_a_question_in_sql_takes_its_values_as_parameters(spark, lake, golden):
     lake.refined_rates.replace(golden)
     question = "SELECT count(*) FROM IDENTIFIER(:refined) WHERE coin_name = :coin"
     for coin, rows in (("BTC", 3), ("x' OR '1' = '1", 0)):
-        assert exploration.ask(spark, question, lake.refined_rates.name, coin=coin).first()[0] == rows
+        answer = exploration.ask(spark, question, lake.refined_rates.name, coin=coin)
+        assert_rows(answer, [(rows,)])
 
 
 def test_the_report_has_a_folder_for_each_result(spark, lake, golden, tmp_path):

@@ -65,8 +65,9 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
 def test_range_forecasts_beat_yesterdays_range(run):
     rows = run.joined(
         queries.forecast_daily_range,
-        f"""WITH ranges AS (SELECT coin_name, date, ln(highest_rate / lowest_rate) AS r
-                            FROM refined_rates WHERE lowest_rate > 0 AND lowest_rate <= highest_rate)
+        f"""WITH ranges AS (
+              SELECT coin_name, date, ln(highest_rate / lowest_rate) AS r
+              FROM refined_rates WHERE lowest_rate > 0 AND lowest_rate <= highest_rate)
             SELECT t.coin_name, t.date, t.r AS today, y.r AS yesterday
             FROM ranges t JOIN ranges y ON y.coin_name = t.coin_name AND y.date = t.date - 1
             WHERE t.date >= '{FIRST_TEST_DAY}'""",
@@ -74,15 +75,16 @@ def test_range_forecasts_beat_yesterdays_range(run):
     assert np.allclose(rows[["actual_range", "previous_range"]], rows[["today", "yesterday"]])
     assert (np.isfinite(rows.predicted_range) & (rows.predicted_range >= 0)).all()
     if run.is_large:
-        error, naive = ((rows[c] - rows.today).abs().mean() for c in ("predicted_range", "yesterday"))
-        assert error <= 0.95 * naive
+        errors = rows[["predicted_range", "yesterday"]].sub(rows.today, axis=0).abs().mean()
+        assert errors.predicted_range <= 0.95 * errors.yesterday
 
 
 def test_outperformers_are_told_better_than_by_chance(run):
     rows = run.joined(
         queries.predict_outperformers,
         f"""WITH {RETURNS}
-            SELECT coin_name, date, daily_return > median(daily_return) OVER (PARTITION BY date) AS won
+            SELECT coin_name, date,
+                   daily_return > median(daily_return) OVER (PARTITION BY date) AS won
             FROM returns
             QUALIFY date >= '{FIRST_TEST_DAY}'
               AND lag(date) OVER (PARTITION BY coin_name ORDER BY date) = date - 1""",
@@ -115,8 +117,9 @@ def test_volume_estimates_beat_the_coins_median(run):
     assert (np.isfinite(rows.estimated_volume) & (rows.estimated_volume > 0)).all()
     if run.is_large:
         tested = rows.dropna()
-        error, naive = (np.log(tested[c] / tested.truth).abs().mean() for c in ("estimated_volume", "baseline"))
-        assert error <= 0.85 * naive
+        ratios = tested[["estimated_volume", "baseline"]].div(tested.truth, axis=0)
+        errors = np.log(ratios).abs().mean()
+        assert errors.estimated_volume <= 0.85 * errors.baseline
 
 
 def test_segments_are_compact(run):
@@ -148,7 +151,8 @@ def test_every_quote_gets_a_score_and_few_are_anomalies(run):
 
 def test_volatility_models_are_stationary_and_no_worse_than_a_constant(run):
     rows = run.result(queries.fit_volatility_models)
-    assert list(rows.groupby("coin_name").days_ahead.agg(sorted).map(tuple).unique()) == [(1, 2, 3, 4, 5, 6, 7)]
+    horizons = rows.groupby("coin_name").days_ahead.agg(sorted)
+    assert set(horizons.map(tuple)) == {(1, 2, 3, 4, 5, 6, 7)}
     assert ((rows.alpha >= 0) & (rows.beta >= 0) & (rows.alpha + rows.beta < 1)).all()
     assert ((rows.volatility > 0) & (rows.value_at_risk < 0) & (rows.likelihood_gain >= 0)).all()
 
@@ -168,7 +172,8 @@ def test_a_forecast_sees_neither_its_own_day_nor_later_ones(spark, lake, awkward
         days = outperformers.examples(refined)
         outperformers.train(days, jan(1), lead_path)
         both = ranges.join(outperformers.predict(days, jan(1), lead_path), ["coin_name", "date"])
-        return both.where(F.col("date") == jan(1)).select("coin_name", "predicted_range", "probability")
+        first_day = both.where(F.col("date") == jan(1))
+        return first_day.select("coin_name", "predicted_range", "probability")
 
     refined = read_refined(spark, awkward_dataset)
     plain = forecasts(refined, "plain").toArrow()
@@ -186,8 +191,10 @@ def test_delisting_risk_is_the_same_without_the_later_rows(spark):
 
 def test_held_out_volumes_do_not_reach_the_model(spark, awkward_dataset):
     refined, held_out = read_refined(spark, awkward_dataset), F.dayofmonth("date") == 15
-    changed = refined.withColumn("volume_exchanged", F.col("volume_exchanged") * F.when(held_out, 99).otherwise(1))
-    assert_same(*(volume.estimate_volumes(r, held_out).drop("actual_volume") for r in (changed, refined)))
+    factor = F.when(held_out, 99).otherwise(1)
+    changed = refined.withColumn("volume_exchanged", F.col("volume_exchanged") * factor)
+    estimates = (volume.estimate_volumes(rows, held_out) for rows in (changed, refined))
+    assert_same(*(rows.drop("actual_volume") for rows in estimates))
 
 
 def test_faults_that_pass_every_rule_are_anomalies(spark):
@@ -201,7 +208,7 @@ def test_faults_that_pass_every_rule_are_anomalies(spark):
 
     coins = [f"C{number}" for number in range(8)]
     history = [refined_row(coin, jan(day), **measures()) for coin in coins for day in range(-40, 1)]
-    times = [(coin, at(jan(day), hour)) for coin in coins for day in range(1, 8) for hour in (6, 18)]
+    times = [(coin, at(jan(1), hours)) for coin in coins for hours in range(6, 7 * 24, 12)]
     quotes = [quote(number, *where, **measures()) for number, where in enumerate(times)]
     faults = [
         quote(-1, "C1", at(jan(3), 12), **measures(scale=10)),
@@ -209,7 +216,8 @@ def test_faults_that_pass_every_rule_are_anomalies(spark):
         quote(-3, "C3", at(jan(5), 12), **measures(volume=1e9)),
     ]
     odd = [quote(-4, "C4", None), quote(-5, "NEW", at(jan(2))), quote(-6, "C5", at(jan(2)), None)]
-    scores = anomalies.score_quotes(quotes_frame(spark, quotes + faults + odd), refined_frame(spark, history))
+    delivered = quotes_frame(spark, quotes + faults + odd)
+    scores = anomalies.score_quotes(delivered, refined_frame(spark, history))
     flagged = {row.quote_id: row for row in scores.where("is_anomaly").collect()}
     assert set(flagged) == {-1, -2, -3}
     assert not any(row.breaks_rules for row in flagged.values())
@@ -242,5 +250,6 @@ def test_volatility_models_recover_the_process_behind_the_rates(spark):
         alpha, beta = processes[row.coin_name]
         assert row.alpha == pytest.approx(alpha, abs=0.04)
         assert alpha == 0 or row.beta == pytest.approx(beta, abs=0.06)
-        assert row.volatility == pytest.approx(math.sqrt(365 * next_variances[row.coin_name]), rel=0.1)
+        true_volatility = math.sqrt(365 * next_variances[row.coin_name])
+        assert row.volatility == pytest.approx(true_volatility, rel=0.1)
         assert row.date == jan(0)

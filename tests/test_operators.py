@@ -5,10 +5,12 @@ import random
 from collections import defaultdict
 from datetime import timedelta
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ratelake.functions import utc
@@ -37,7 +39,7 @@ def small_tasks(spark):
 def test_days_and_hours_are_those_of_utc_even_before_1970(spark):
     instants = [at(jan(1)), at(jan(1), seconds=-1e-6), at(jan(-20_000), 23.99)]
     rows = table(spark, t=instants).select("t", utc.utc_day("t"), utc.hour_start("t"))
-    assert_rows(rows, [(t, t.date(), t.replace(minute=0, second=0, microsecond=0)) for t in instants])
+    assert_rows(rows, [(t, t.date(), at(t.date(), t.hour)) for t in instants])
 
 
 def test_array_median(spark):
@@ -57,7 +59,7 @@ def test_quantiles_are_exact_however_coarse_the_sketch(spark, accuracy):
     }
     names, values = zip(*((g, v) for g, members in groups.items() for v in members), strict=True)
     rows = table(spark, group=names, value=values).repartition(13)
-    wanted = {"median": MEDIAN, "p1": Quantile(Fraction(1, 100)), "p99": Quantile(Fraction(99, 100))}
+    wanted = {"median": MEDIAN} | {f"p{p}": Quantile(Fraction(p, 100)) for p in (1, 99)}
     found = exact_quantiles(rows, ["group"], "value", wanted, accuracy=accuracy)
 
     def by_sorting(name, members):
@@ -74,8 +76,9 @@ def test_quantiles_are_exact_however_coarse_the_sketch(spark, accuracy):
 def test_group_totals_equal_a_window(spark):
     rows = spark.range(500).withColumn("group", F.least(F.col("id") % 7, F.lit(2)))
     found = with_group_totals(rows, ["group"], "id", total=(F.sum, "id"), least=(F.min, "id"))
-    by_window = "SELECT group, id, sum(id) OVER w, min(id) OVER w FROM {rows} WINDOW w AS (PARTITION BY group)"
-    assert_rows(found, rows_of(spark.sql(by_window, rows=rows)))
+    group = Window.partitionBy("group")
+    by_window = rows.select("group", "id", F.sum("id").over(group), F.min("id").over(group))
+    assert_rows(found, rows_of(by_window))
 
 
 def test_hot_keys_hold_over_half_a_fair_share(spark):
@@ -99,7 +102,7 @@ def test_components_of_chains_stars_and_loners(spark, small_tasks):
 def quotes(spark):
     """Rows of (quote_id, name, timestamp, rate), on a grid that makes boundaries coincide."""
     rng = random.Random(5)
-    times = [at(jan(1), hours=rng.randrange(160) / 2, seconds=rng.choice([0, 0, 1e-6])) for _ in range(500)]
+    times = [at(jan(1), rng.randrange(160) / 2, rng.choice([0, 0, 1e-6])) for _ in range(500)]
     ids = rng.sample(range(-(2**22), 2**22), len(times))
     rows = [(i, rng.choice("AAAAAABBC"), t, rng.random()) for i, t in zip(ids, times, strict=True)]
     columns = dict(zip(("quote_id", "name", "timestamp", "rate"), zip(*rows), strict=True))
@@ -143,7 +146,7 @@ def test_as_of_instant(spark, quotes, slice_seconds):
 
     series = table(spark, timestamp=list(ticks), tick=list(ticks.values()))
     found = timeline.as_of_instant(frame, series, ["tick"], max_age.seconds, slice_seconds)
-    assert_rows(found.select("quote_id", "tick"), [(i, by_scanning(time)) for i, _, time, _ in rows])
+    assert_rows(found.select("quote_id", "tick"), [(i, by_scanning(t)) for i, _, t, _ in rows])
 
 
 @SLICES
@@ -193,9 +196,8 @@ def test_correlated_pairs_across_tiles(spark):
         x, y = x[shared], y[shared]
         return len(x) >= 30 and np.ptp(x) > 0 and np.ptp(y) > 0 and np.corrcoef(x, y)[0, 1] >= 0.6
 
-    expected = [
-        sorted((f"C{a}", f"C{b}")) for a in range(300) for b in range(a) if passes(matrix[a], matrix[b])
-    ]
+    pairs = combinations(enumerate(matrix), 2)
+    expected = [sorted((f"C{a}", f"C{b}")) for (a, x), (b, y) in pairs if passes(x, y)]
     found = vectors.correlated_pairs(vector_table(spark, matrix), 1_000, 30, 0.6)
     assert len(expected) > 100
     assert sorted(sorted(pair) for pair in found.collect()) == sorted(expected)

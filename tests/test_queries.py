@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 
 from ratelake.queries import all_queries
-from tests.support import assert_same, run_sql, run_together, shared_dataset, sql_of
+from tests.support import assert_same, dataset_of, run_sql, run_together, sql_of
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
@@ -21,8 +21,7 @@ def results_on(spark, data_dir, names):
 
 @pytest.fixture(scope="module", params=["sf0.01", "awkward_dataset", "empty_dataset"])
 def run(request, spark):
-    is_shared = request.param.startswith("sf")
-    data_dir = shared_dataset(request.param) if is_shared else request.getfixturevalue(request.param)
+    data_dir = dataset_of(request)
     return data_dir, results_on(spark, data_dir, WITH_SQL)
 
 

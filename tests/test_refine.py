@@ -73,7 +73,8 @@ def test_a_stopped_backfill_loads_only_the_unfinished_days(
     done = refine.backfill(lake, raw_table=raw_table, days_per_step=4)
     assert len(done.skipped_days) == 4 and min(done.loaded_days) > max(done.skipped_days)
     assert finished < data_files(lake.refined_rates.path)
-    assert_same(lake.refined_rates.read(), run_sql(awkward_dataset, loads_sql.REFINE_RATES_BACKFILL))
+    expected = run_sql(awkward_dataset, loads_sql.REFINE_RATES_BACKFILL)
+    assert_same(lake.refined_rates.read(), expected)
 
 
 CORRECTIONS = [
@@ -102,8 +103,9 @@ def test_a_stopped_upsert_loses_and_doubles_nothing(spark, lake, history, monkey
         refine.upsert(lake, quotes_frame(spark, CORRECTIONS))
     restarted = Lake(spark, lake.root, lake.prefix)
     refine.upsert(restarted, quotes_frame(spark, CORRECTIONS))
-    assert_rows(restarted.refined_rates.read([jan(11)]).select("coin_name", "exchange_rate"), MERGED)
-    assert restarted.refined_rates.read().count() == 10
+    table = restarted.refined_rates
+    assert_rows(table.read([jan(11)]).select("coin_name", "exchange_rate"), MERGED)
+    assert table.read().count() == 10
 
 
 def test_compaction_leaves_one_file_a_day_and_each_quote_once(spark, lake, awkward_dataset):

@@ -68,13 +68,13 @@ def stop_before_last_write(job):
     output._overwrite = output._write = stop
 
 
-def run_with_stops(spark, kind, data_dir, folder):
+def run_with_stops(spark, data_dir, kind, folder):
     """Deliver the rows in four shuffled parts; the job is new for each, and is stopped in two."""
     root = Lake.scratch(spark)
     rows = input_rows(kind)
     random.Random(1).shuffle(rows)
     few = len(rows) // 25
-    parts = (rows[:few], rows[few:-2 * few], rows[-2 * few : -few], rows[-few:])
+    parts = (rows[:few], rows[few : -2 * few], rows[-2 * few : -few], rows[-few:])
 
     def new_job():
         lake = Lake(spark, root.root, root.prefix)
@@ -99,12 +99,9 @@ def run_with_stops(spark, kind, data_dir, folder):
 
 @pytest.fixture(scope="module")
 def results(spark, awkward_dataset, tmp_path_factory):
-    return run_together(
-        {
-            kind: partial(run_with_stops, spark, kind, awkward_dataset, tmp_path_factory.mktemp("in"))
-            for kind in JOBS
-        }
-    )
+    folders = {kind: tmp_path_factory.mktemp(kind.name) for kind in JOBS}
+    run = partial(run_with_stops, spark, awkward_dataset)
+    return run_together({kind: partial(run, kind, folder) for kind, folder in folders.items()})
 
 
 @pytest.mark.parametrize("kind", JOBS, ids=lambda kind: kind.name)
@@ -144,7 +141,8 @@ def test_a_falling_cap_lets_the_eleventh_coin_into_the_top_ten(lake, tmp_path):
     job = boards.DailyTopTen(lake)
     catch_up(job, tmp_path, *(quote(n, f"C{n:02}", at(jan(1)), cap=n * 1e9) for n in range(1, 12)))
     ranking = catch_up(job, tmp_path, quote(20, "C11", at(jan(1), 1), cap=0))
-    assert_rows(ranking.select("position", "coin_name"), [(n, f"C{11 - n:02}") for n in range(1, 11)])
+    expected = [(position, f"C{11 - position:02}") for position in range(1, 11)]
+    assert_rows(ranking.select("position", "coin_name"), expected)
 
 
 def test_quotes_without_a_date_are_set_aside_once(spark, lake, awkward_dataset):

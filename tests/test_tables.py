@@ -10,7 +10,16 @@ from ratelake.schemas import REFINED_RATES
 from ratelake.session import materialize, setting, shared_folder
 from ratelake.sources import files, tables
 from ratelake.sources.tables import DayTable, write_days
-from tests.builders import GOLDEN, at, data_files, jan, quote, quotes_frame, refined_frame, refined_row
+from tests.builders import (
+    GOLDEN,
+    at,
+    data_files,
+    jan,
+    quote,
+    quotes_frame,
+    refined_frame,
+    refined_row,
+)
 from tests.support import Stop, assert_rows, assert_same, stop_at
 
 
