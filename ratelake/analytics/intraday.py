@@ -27,26 +27,15 @@ def priced_quotes(quotes: DataFrame) -> DataFrame:
     return priced_deliveries(quotes).distinct()
 
 
-def ticks(quotes: DataFrame) -> DataFrame:
-    """One priced quote per coin and instant: the one with the highest id."""
-    return (
-        priced_deliveries(quotes)
-        .groupBy("name", "timestamp")
-        .agg(F.max("quote_id").alias("quote_id"), F.max_by("rate", "quote_id").alias("rate"))
-    )
-
-
 def in_benchmark_units(
     quotes: DataFrame, benchmark: str = BENCHMARK, max_age_seconds: int = DAY_SECONDS
 ) -> DataFrame:
     """Price every other coin's quotes in the benchmark coin, at its rate of that moment."""
     is_benchmark = F.col("name") == benchmark
-    in_force = ticks(quotes.where(is_benchmark)).select(
-        "timestamp", F.col("quote_id").alias("btc_quote_id"), F.col("rate").alias("btc_rate")
-    )
+    values = {"btc_quote_id": F.col("quote_id"), "btc_rate": F.col("rate")}
+    ticks = priced_quotes(quotes.where(is_benchmark)).withColumns(values)
     others = priced_quotes(quotes.where(~is_benchmark))
-    values = ["btc_quote_id", "btc_rate"]
-    matched = timeline.as_of_instant(others, in_force, values, max_age_seconds)
+    matched = timeline.as_of_instant(others, ticks, list(values), max_age_seconds)
     converted = F.col("rate") / F.col("btc_rate")
     return matched.select(*others.columns, *values, converted.alias("rate_in_btc"))
 
@@ -61,7 +50,7 @@ def trailing_day_range(quotes: DataFrame) -> DataFrame:
 
 def time_weighted_rates(quotes: DataFrame) -> DataFrame:
     """A rate per coin and UTC day in which every quote counts for as long as it was in force."""
-    return timeline.daily_time_weighted_mean(ticks(quotes))
+    return timeline.daily_time_weighted_mean(priced_quotes(quotes))
 
 
 def hourly_candles(used: DataFrame) -> DataFrame:

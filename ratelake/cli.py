@@ -91,7 +91,11 @@ def run(lake: Lake, arguments: Arguments) -> None:
 
 def upsert(lake: Lake, arguments: Arguments) -> None:
     """Merge each coin's last raw quote of a day into the refined table."""
-    _say("Merged", refine.upsert(lake, lake.raw_quotes.read(_days(arguments))).days)
+    merge = refine.upsert(lake, lake.raw_quotes.read(_days(arguments)))
+    _say("Merged", merge.days)
+    for action, rows in sorted(merge.log.groupBy("action").count().collect()):
+        print(f"{rows} rows {action}.")
+    merge.discard()
 
 
 def screen(lake: Lake, arguments: Arguments) -> None:

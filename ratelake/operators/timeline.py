@@ -1,13 +1,10 @@
-"""Time-ordered operators for raw quotes, where one coin or one instant may hold most rows.
+"""Time-ordered operators for raw quotes, where one coin, minute or instant may hold most rows.
 
-None of them puts a hot coin's quotes through one window. They condense quotes to instants, cut
-time into short slices that are worked on separately, and carry only one summary per slice across
-the cuts. The calendar bounds the number of slices. Where an operator takes `hot_names`, these
-decide only how the work is split, never the result.
+None of them puts such a group through one window. They work on `Slices` of the time line and carry
+one summary per slice across the cuts. Quotes are ordered by `timestamp`, then `quote_id`.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,21 +13,18 @@ from ratelake.functions.utc import (
     DAY_SECONDS,
     MICROS_PER_SECOND,
     day_start,
-    seconds_between,
     shifted,
     slot_number,
     utc_day,
 )
 from ratelake.operators.calendar import number_runs
-from ratelake.operators.skew import SALT, look_up, with_salt
+from ratelake.operators.slices import SLICE, SLICE_ROWS, Slices, with_previous
+from ratelake.session import shuffle_width
 
-# Shorten this where a single coin is quoted at millions of distinct instants per slice.
-SLICE_SECONDS = 900
+# What happens to a quote in a trailing span, in the order that holds within one instant.
+_LEAVES, _ENTERS, _ASKS = range(3)
 
-# Quotes of one coin and instant are ordered in groups of at most 2 ** _ID_BITS consecutive ids.
-_ID_BITS = 20
-
-# What a trailing range holds, and how the figures of two adjoining spans combine.
+# What a trailing range holds, and how the figures of its parts combine.
 _RANGE = {"quotes": F.sum, "high": F.max, "low": F.min}
 
 
@@ -39,193 +33,167 @@ def as_of_instant(
     ticks: DataFrame,
     values: Sequence[str],
     max_age_seconds: int,
-    slice_seconds: int = SLICE_SECONDS,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
-    """Add to each quote the `values` of the latest tick at or before its `timestamp`.
+    """Add to each quote the `values` of the latest of `ticks` at or before its `timestamp`.
 
-    `ticks` is a single series with one row per `timestamp`. Where the latest tick is more than
-    `max_age_seconds` old, the values are null.
+    `ticks` are the quotes of a single series. Where the latest is more than `max_age_seconds` old,
+    the values are null. Both sides are merged in one pass, so no pairs are ever formed.
     """
-    slice_ = slot_number("timestamp", slice_seconds).alias("_slice")
-    own = ticks.select(slice_, "timestamp", F.struct("timestamp", *values).alias("_tick"))
-    slices_ahead = F.sequence(F.lit(1), F.lit(max_age_seconds // slice_seconds + 1))
+    order, at = ["_at", "_asks", "quote_id"], F.unix_micros("timestamp").alias("_at")
+    place = (at, F.lit(False).alias("_asks"), "quote_id")
+    known = ticks.select(*place, F.struct(*place, *values).alias("_tick"))
+    asking = quotes.select("*", at, F.lit(True).alias("_asks"))
+    merged = asking.unionByName(known, allowMissingColumns=True)
+    slices = Slices(merged, order, "quote_id", slice_rows)
+
+    # A slice's last tick is repeated in the slices after it, up to the next one that has a tick.
+    following = F.lead(SLICE, default=slices.last).over(Window.orderBy(SLICE))
     carried = (
-        own.groupBy("_slice")
+        slices.assign(known)
+        .groupBy(SLICE)
         .agg(F.max("_tick").alias("_tick"))
-        .withColumn("_ahead", F.explode(slices_ahead))
-        .select((F.col("_slice") + F.col("_ahead")).alias("_slice"), "_tick.timestamp", "_tick")
+        .withColumn("_following", following)
+        .where(F.col(SLICE) < slices.last)
+        .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, "_following")))
+        .select(SLICE, *(f"_tick.{name}" for name in order), "_tick")
     )
 
-    def answer(instants: DataFrame) -> DataFrame:
-        is_question = F.col("_tick").isNull()
-        so_far = (
-            Window.partitionBy("_slice")
-            .orderBy("timestamp", is_question)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        fresh = F.col("_match.timestamp") >= shifted("timestamp", -max_age_seconds)
-        return (
-            instants.select("*", slice_)
-            .unionByName(own.unionByName(carried), allowMissingColumns=True)
-            .withColumn("_match", F.last("_tick", ignorenulls=True).over(so_far))
-            .where(is_question)
-            .select(
-                *instants.columns,
-                *(F.when(fresh, F.col("_match")[name]).alias(name) for name in values),
-            )
-        )
-
-    return look_up(quotes, ["timestamp"], "quote_id", answer)
+    in_slice = Window.partitionBy(SLICE).orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    fresh = F.col("_at") - F.col("_match._at") <= max_age_seconds * MICROS_PER_SECOND
+    return (
+        slices.assign(merged)
+        .unionByName(carried, allowMissingColumns=True)
+        .withColumn("_match", F.last("_tick", ignorenulls=True).over(so_far))
+        .where("_asks")
+        .select(*quotes.columns, *(F.when(fresh, F.col("_match")[n]).alias(n) for n in values))
+    )
 
 
 def with_trailing_range(
-    quotes: DataFrame,
-    span_seconds: int,
-    hot_names: Sequence[str],
-    slice_seconds: int = SLICE_SECONDS,
+    quotes: DataFrame, span_seconds: int, hot_names: Sequence[str], slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
     """Each distinct quote with the `quotes`, `high` and `low` of its coin's span up to it.
 
-    The span leaves out its first instant. It is made of three parts: the quote's own slice up to
-    the quote, the whole slices before it, and the rest of the slice in which the span begins. The
-    outer two are running aggregates, so the cost does not grow with the quotes in a span.
+    The span leaves out its first instant. Time is cut into periods of its length. A span then
+    holds the quotes that have entered it in this period, and those that will leave it in this
+    period. Both are running aggregates, so the cost does not grow with the quotes in a span.
 
-    For ordinary coins a slice is as long as the span, which leaves no middle part and takes a
-    single shuffle. Only the coins in `hot_names` are cut into slices of `slice_seconds`.
+    Ordinary coins take a single shuffle. Those in `hot_names` are also cut into slices, which
+    changes how the work is split and never the result.
     """
-    if span_seconds % slice_seconds or span_seconds < 2 * slice_seconds:
-        raise ValueError("The span must be a whole number of slices, and at least two.")
-    is_hot, rate = F.col("name").isin(list(hot_names)), F.col("rate")
-    ordinary = quotes.where(~is_hot).repartition("name").distinct()
-    singles = ordinary.withColumns({"quotes": F.lit(1), "high": rate, "low": rate})
-    ranges = _with_outer_parts(singles, span_seconds, span_seconds).drop("_slice")
+    is_hot = F.col("name").isin(list(hot_names))
+    period, parts = ["name", "_period"], ["_entered", "_staying"]
+
+    # These few bytes grow into much work after the shuffle, so its tasks must not be merged.
+    ordinary = quotes.where(~is_hot).repartition(shuffle_width(quotes.sparkSession), "name")
+    events = _span_events(ordinary.distinct(), span_seconds, [_LEAVES, _ENTERS])
+    ranges = _with_running_ranges(events, period).select(*quotes.columns, *_joined_ranges(*parts))
     if not hot_names:
         return ranges
 
-    instant = ["name", "timestamp", SALT]
-    salted = with_salt(quotes.where(is_hot).distinct(), "quote_id")
-    ticks = salted.groupBy(instant).agg(
-        F.count("*").alias("quotes"), F.max("rate").alias("high"), F.min("rate").alias("low")
-    )
-    spans = (
-        _with_outer_parts(ticks, span_seconds, slice_seconds)
-        .join(_middle_parts(ticks, span_seconds, slice_seconds), ["name", "_slice"])
-        .select(*instant, *_joined_ranges(F.struct(*_RANGE), F.col("_middle")))
+    # A cut may fall inside an instant, so a hot quote asks only after all of them have entered.
+    events = _span_events(quotes.where(is_hot).distinct(), span_seconds, [_LEAVES, _ENTERS, _ASKS])
+    slices = Slices(events, ["name", "_at", "_role", "quote_id"], "quote_id", slice_rows)
+    sliced = slices.assign(events)
+    answers = _with_running_ranges(sliced, [*period, SLICE]).where(F.col("_role") == _ASKS)
+    # One row per slice and per hot coin's period: the shuffle's width and the calendar bound it.
+    answers = answers.join(F.broadcast(_other_slices(sliced, period)), [*period, SLICE])
+    whole = _joined_ranges(*parts, "_entered_earlier", "_staying_longer")
+    return ranges.unionByName(answers.select(*quotes.columns, *whole))
+
+
+def _span_events(quotes: DataFrame, span_seconds: int, roles: Sequence[int]) -> DataFrame:
+    """Each quote once per `_role`, `_at` its own time or, to leave, one span later."""
+    leaves = F.col("_role") == _LEAVES
+    at = F.when(leaves, shifted("timestamp", span_seconds)).otherwise(F.col("timestamp"))
+    events = quotes.withColumn("_role", F.explode(F.lit(list(roles))))
+    return events.withColumns({"_at": F.unix_micros(at), "_period": slot_number(at, span_seconds)})
+
+
+def _range_of(role: int, frame: WindowSpec | None = None) -> Column:
+    """The range of the events with one role: over a window's frame, or else as an aggregate."""
+    rate = F.when(F.col("_role") == role, F.col("rate"))
+    figures = {"quotes": F.count(rate), "high": F.max(rate), "low": F.min(rate)}
+    return F.struct(*((f.over(frame) if frame else f).alias(name) for name, f in figures.items()))
+
+
+def _with_running_ranges(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the ranges of what has `_entered` and what is `_staying`; drop the events of leaving."""
+    group = Window.partitionBy(*keys)
+    up_to_now = group.orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    after_now = group.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        events.withColumn("_staying", _range_of(_LEAVES, after_now))
+        .where(F.col("_role") != _LEAVES)
+        .withColumn("_entered", _range_of(_ENTERS, up_to_now))
     )
-    return ranges.unionByName(salted.join(spans, instant).drop(SALT))
-
 
-def _with_outer_parts(ticks: DataFrame, span_seconds: int, slice_seconds: int) -> DataFrame:
-    """Replace each tick's range by that of the first and last slice of its span.
 
-    Every tick takes part twice: when it enters the span, and one span later, when it leaves.
-    """
-    enters = F.col("_enters")
-    at = F.when(enters, F.col("timestamp")).otherwise(shifted("timestamp", span_seconds))
-    events = ticks.withColumn("_enters", F.explode(F.array(F.lit(True), F.lit(False))))
-    in_slice = Window.partitionBy("name", "_slice")
-    up_to_now = in_slice.orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    after_now = in_slice.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, -1)
-
-    def part(members: Column, frame: WindowSpec) -> Column:
-        figures = (f(F.when(members, F.col(n))).over(frame).alias(n) for n, f in _RANGE.items())
-        return F.struct(*figures)
-
-    others = [name for name in ticks.columns if name not in _RANGE]
-    return (
-        events.withColumns({"_at": F.unix_micros(at), "_slice": slot_number(at, slice_seconds)})
-        .withColumns({"_entered": part(enters, up_to_now), "_staying": part(~enters, after_now)})
-        .where(enters)
-        .select(*others, "_slice", *_joined_ranges(F.col("_entered"), F.col("_staying")))
+def _other_slices(events: DataFrame, period: Sequence[str]) -> DataFrame:
+    """For each slice of a period: what entered in the slices before it, and leaves after it."""
+    totals = events.groupBy(*period, SLICE).agg(
+        _range_of(_ENTERS).alias("_entered"), _range_of(_LEAVES).alias("_staying")
     )
 
+    def before(part: str, order: Column) -> Column:
+        in_order = Window.partitionBy(*period).orderBy(order)
+        frame = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return F.struct(*(f(F.col(part)[n]).over(frame).alias(n) for n, f in _RANGE.items()))
 
-def _middle_parts(ticks: DataFrame, span_seconds: int, slice_seconds: int) -> DataFrame:
-    """Per coin and slice, the range of the slices that lie whole in the spans that end in it."""
-    slices = ticks.groupBy("name", slot_number("timestamp", slice_seconds).alias("_slice")).agg(
-        *(combine(name).alias(name) for name, combine in _RANGE.items())
+    return totals.select(
+        *period,
+        SLICE,
+        before("_entered", F.asc(SLICE)).alias("_entered_earlier"),
+        before("_staying", F.desc(SLICE)).alias("_staying_longer"),
     )
-    earliest = 1 - span_seconds // slice_seconds
-    earlier = Window.partitionBy("name").orderBy("_slice").rangeBetween(earliest, -1)
-    figures = (combine(name).over(earlier).alias(name) for name, combine in _RANGE.items())
-    return slices.select("name", "_slice", F.struct(*figures).alias("_middle"))
 
 
-def _joined_ranges(filled: Column, maybe_empty: Column) -> list[Column]:
+def _joined_ranges(*parts: str) -> list[Column]:
+    quotes, highs, lows = ([F.col(part)[name] for part in parts] for name in _RANGE)
     return [
-        (filled["quotes"] + F.coalesce(maybe_empty["quotes"], F.lit(0))).alias("quotes"),
-        F.greatest(filled["high"], maybe_empty["high"]).alias("high"),
-        F.least(filled["low"], maybe_empty["low"]).alias("low"),
+        sum(F.coalesce(count, F.lit(0)) for count in quotes).alias("quotes"),
+        F.greatest(*highs).alias("high"),
+        F.least(*lows).alias("low"),
     ]
 
 
-def daily_time_weighted_mean(ticks: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+def daily_time_weighted_mean(quotes: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Per `name` and UTC `day`: `quotes`, `covered_seconds` and the time-weighted mean rate.
 
-    `ticks` has one `rate` per name and `timestamp`. Each holds until the next, or until midnight.
+    Each of the distinct `quotes` holds until the coin's next one, or until midnight. One that
+    another replaces in the same instant holds for no time and is not counted.
     """
-    sliced = ticks.withColumns(
-        {"day": utc_day("timestamp"), "_slice": slot_number("timestamp", slice_seconds)}
-    )
-    in_slice = Window.partitionBy("name", "day", "_slice").orderBy("timestamp")
-    held = seconds_between("timestamp", F.lead("timestamp").over(in_slice))
-    slices = (
-        sliced.withColumn("_area", F.col("rate") * held)
-        .groupBy("name", "day", "_slice")
-        .agg(
-            F.count("*").alias("quotes"),
-            F.coalesce(F.sum("_area"), F.lit(0.0)).alias("_area"),
-            F.min("timestamp").alias("_first"),
-            F.max("timestamp").alias("_last"),
-            F.max_by("rate", "timestamp").alias("_last_rate"),
-        )
-    )
-
-    midnight = shifted(day_start("day"), DAY_SECONDS)
-    in_day = Window.partitionBy("name", "day").orderBy("_slice")
-    last_held = seconds_between("_last", F.coalesce(F.lead("_first").over(in_day), midnight))
-    covered = seconds_between(F.min("_first"), midnight)
-    mean = F.when(F.sum("quotes") == 1, F.max("_last_rate")).otherwise(F.sum("_area") / covered)
+    day = utc_day("timestamp")
+    midnight = shifted(day_start(day), DAY_SECONDS)
+    backwards = {
+        "_time_left": F.unix_micros(midnight) - F.unix_micros("timestamp"),
+        "_newest_first": F.bitwise_not("quote_id"),
+    }
+    dated = quotes.withColumns({"day": day, **backwards})
+    linked = with_previous(dated, ["name", "day"], list(backwards), "quote_id", slice_rows)
+
+    held = F.col("_time_left") - F.coalesce("previous._time_left", F.lit(0))
+    covered = F.sum(held) / MICROS_PER_SECOND
+    area = F.sum(F.col("rate") * (held / MICROS_PER_SECOND))
+    mean = F.when(F.count("*") == 1, F.max("rate")).otherwise(area / covered)
     return (
-        slices.withColumn("_area", F.col("_area") + F.col("_last_rate") * last_held)
+        linked.where(held > 0)
         .groupBy("name", "day")
         .agg(
-            F.sum("quotes").alias("quotes"),
+            F.count("*").alias("quotes"),
             covered.alias("covered_seconds"),
             mean.alias("weighted_rate"),
         )
     )
 
 
-def with_previous_quote(
-    quotes: DataFrame, hot_names: Sequence[str], slice_seconds: int = SLICE_SECONDS
-) -> DataFrame:
-    """Add `previous`, the `quote_id` and `rate` of the coin's preceding quote; null for its first.
-
-    Quotes are ordered by `timestamp`, then `quote_id`. Those of `hot_names` are chained within
-    instants first, then within slices. Only the first quote of a group goes on to the next level,
-    and it takes the group's last quote along as the predecessor of whatever follows.
-    """
-    is_hot = F.col("name").isin(list(hot_names))
-    tailed = quotes.withColumn("_tail", F.struct("quote_id", "rate"))
-    ordinary, hot = tailed.where(~is_hot), tailed.where(is_hot)
-
-    def in_order(*keys: Column | str) -> WindowSpec:
-        return Window.partitionBy("name", *keys).orderBy("timestamp", "quote_id")
-
-    linked = []
-    if hot_names:
-        instants = in_order("timestamp", F.shiftright("quote_id", _ID_BITS))
-        for group in (instants, in_order(slot_number("timestamp", slice_seconds))):
-            whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            chained = hot.withColumns(
-                {"previous": F.lag("_tail").over(group), "_tail": F.last("_tail").over(whole)}
-            )
-            linked.append(chained.where(F.col("previous").isNotNull()))
-            hot = chained.where(F.col("previous").isNull()).drop("previous")
-        ordinary = ordinary.unionByName(hot)
-    linked.append(ordinary.withColumn("previous", F.lag("_tail").over(in_order())))
-    return reduce(DataFrame.unionByName, linked).drop("_tail")
+def with_previous_quote(quotes: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Add `previous`, with `quote_id` and `rate` of the coin's preceding quote, if it has one."""
+    timed = quotes.withColumn("_at", F.unix_micros("timestamp"))
+    linked = with_previous(timed, ["name"], ["_at", "quote_id", "rate"], "quote_id", slice_rows)
+    return linked.drop("_at")
 
 
 def unbroken_stretches(quotes: DataFrame, max_pause_seconds: int) -> DataFrame:

@@ -14,7 +14,7 @@ from ratelake.plans import transforms
 from ratelake.plans.lake import Lake
 from ratelake.plans.progress import Progress
 from ratelake.schemas import REFINED_RATES
-from ratelake.sources.tables import Day, DayTable, distinct_days, on_days, within
+from ratelake.sources.tables import Day, DayTable, Staged, distinct_days, on_days, within
 
 DAYS_PER_STEP = 32
 
@@ -85,10 +85,20 @@ def undated_rates(lake: Lake, raw: DataFrame) -> DayTable:
 
 @dataclass(frozen=True)
 class Merge:
-    """The days that an upsert rewrote, and all their rows with the `action` that each took."""
+    """The days that an upsert rewrote, and their `log`: every row with the `action` it took.
+
+    The log is the staged copy of these days, so `discard` it once it has been looked at.
+    """
 
     days: list[date]
-    log: DataFrame
+    staged: Staged
+
+    @property
+    def log(self) -> DataFrame:
+        return self.staged.rows
+
+    def discard(self) -> None:
+        self.staged.folder.remove()
 
 
 def upsert(lake: Lake, quotes: DataFrame) -> Merge:
@@ -107,7 +117,7 @@ def upsert(lake: Lake, quotes: DataFrame) -> Merge:
         merged = _merge(stored, incoming)
     staged = table.stage(merged)
     table.publish(staged)
-    return Merge(days, staged.rows)
+    return Merge(days, staged)
 
 
 def _merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:

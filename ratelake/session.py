@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratelake.sources.files import ScratchFolder
 
-# Sensible, but not required: the library gives the same results in any session.
+# The library gives the same results in any session, but only adaptive execution splits a large day
+# among many writing tasks.
 RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
@@ -23,7 +25,10 @@ def session_builder(app_name: str = "ratelake") -> SparkSession.Builder:
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a session setting for the length of a `with` block."""
+    """Change a session setting for the length of a `with` block.
+
+    If another thread has made the same change already, it is left to that thread to undo it.
+    """
     before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
@@ -31,7 +36,7 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     finally:
         if before is None:
             spark.conf.unset(key)
-        else:
+        elif before != value:
             spark.conf.set(key, before)
 
 

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The names directly inside a folder; none if the folder does not exist."""
+def child_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names that Spark would read directly inside a folder; none if it does not exist.
+
+    They are fetched one by one, so a caller that needs only the first pays only for that.
+    """
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    if system.exists(location):
+        statuses = system.listStatusIterator(location)
+        while statuses.hasNext():
+            name = statuses.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name
 
 
 def write_note(spark: SparkSession, path: str, note: dict) -> None:

@@ -64,7 +64,7 @@ class Table:
     def stored(self) -> DataFrame | None:
         """The rows in the folder, for a writer to build on; None before the first write."""
         self.finish_rewrite()
-        if not any(name.endswith(".parquet") for name in files.child_names(self.spark, self.path)):
+        if not any(files.child_names(self.spark, self.path)):
             return None
         return self.spark.read.schema(self.schema).parquet(self.path)
 
@@ -149,7 +149,8 @@ class DayTable(Table):
         """The days in the folder, registered or not."""
         prefix = f"{self.day_column}="
         names = files.child_names(self.spark, self.path)
-        return [_day(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+        labels = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        return sort_days(map(_day, labels))
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The table, or some days of it, as every other user of the catalog sees it."""
@@ -241,7 +242,8 @@ class DayTable(Table):
 
     def _overwrite(self, rows: DataFrame, days: Iterable[Day]) -> list[Day]:
         written = self._write(rows, "overwrite")
-        self.clear(set(days).difference(written))
+        if emptied := set(days).difference(written):
+            self.clear(emptied)
         self.register(written)
         return written
 
@@ -293,7 +295,7 @@ def attach_table(spark: SparkSession, name: str, path: str, database_path: str)
     """Register existing Parquet data under a catalog name, in place, and return the name."""
     create_database(spark, name.rpartition(".")[0], database_path)
     spark.catalog.createTable(name, path=files.qualified(spark, path), source="parquet")
-    if any("=" in child for child in files.child_names(spark, path)):
+    if "=" in next(files.child_names(spark, path), ""):
         spark.catalog.recoverPartitions(name)
     return name
 

@@ -11,7 +11,6 @@ from ratelake.analytics import intraday
 from ratelake.functions.utc import hour_start, utc_day
 from ratelake.operators import timeline
 from ratelake.operators.calendar import history
-from ratelake.operators.skew import hot_keys
 from ratelake.plans.lake import Lake
 from ratelake.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, extend, record
 from ratelake.session import scratch_folder
@@ -123,24 +122,23 @@ class MoveAlerts(QuoteLogJob):
         with scratch_folder(self.lake.spark) as scratch:
             affected = scratch.keep(self._affected(increment))
             days = distinct_days(affected)
-            moves = self._moves(self.log.read(days), affected)
-            alerts = moves.where(F.abs("move") > ALERT_MOVE)
-            self.alerts.refresh_groups(alerts, affected.select(_COIN_DAY), days)
+            groups = affected.select(_COIN_DAY)
+            starts = affected.where(F.col("start").isNotNull()).select("start.*")
+            # Only the affected groups are sure to follow their true predecessors in this chain.
+            chain = self.log.read(days).unionByName(starts)
+            alerts = self._large_moves(chain).join(groups, _COIN_DAY, "left_semi")
+            self.alerts.refresh_groups(alerts, groups, days)
 
     @staticmethod
-    def _moves(logged: DataFrame, affected: DataFrame) -> DataFrame:
-        """The affected quotes, each with its predecessor and the move since."""
-        own = logged.join(affected, _COIN_DAY, "left_semi").withColumn("is_own", F.lit(True))
-        starts = affected.where(F.col("start").isNotNull()).select("start.*")
-        chain = own.unionByName(starts.withColumn("is_own", F.lit(False)))
-        linked = timeline.with_previous_quote(chain, hot_keys(logged, "name"))
-        return linked.where("is_own").withColumns(
+    def _large_moves(quotes: DataFrame) -> DataFrame:
+        moves = timeline.with_previous_quote(quotes).withColumns(
             {
                 "previous_quote_id": F.col("previous.quote_id"),
                 "previous_rate": F.col("previous.rate"),
                 "move": F.col("rate") / F.col("previous.rate") - 1,
             }
         )
+        return moves.where(F.abs("move") > ALERT_MOVE)
 
     def _affected(self, increment: DataFrame) -> DataFrame:
         """The coins and days to work out again. `start` is the close of the coin's preceding day,

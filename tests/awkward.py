@@ -18,8 +18,8 @@ COINS = (
 MISSED_DAYS = {jan(-20), jan(2), jan(3)}
 
 
-def tables() -> dict[str, list[dict]]:
-    rng = random.Random(7)
+def tables(seed: int = 7) -> dict[str, list[dict]]:
+    rng = random.Random(seed)
     return {
         "refined_rates": _refined(rng),
         "raw_rates": _quotes(rng),

@@ -5,7 +5,7 @@ import random
 from collections import defaultdict
 from datetime import timedelta
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from ratelake.operators.components import label_components
 from ratelake.operators.quantiles import MEDIAN, Quantile, exact_quantiles
 from ratelake.operators.series import smoothed
 from ratelake.operators.skew import hot_keys, with_group_totals
+from ratelake.operators.slices import SLICE, Slices
 from ratelake.session import setting
 from tests.builders import at, jan
 from tests.support import assert_rows, rows_of
@@ -109,56 +110,84 @@ def quotes(spark):
     return rows, table(spark, **columns)
 
 
-SLICES = pytest.mark.parametrize("slice_seconds", [600, 3 * 3_600])
+# From many cuts, often inside an instant, to none at all.
+SLICES = pytest.mark.parametrize("slice_rows", [1, 40, 10**9])
 HOT = pytest.mark.parametrize("hot_names", [[], ["A", "C"]])
 SPAN = timedelta(hours=6)
 
 
 @SLICES
 @HOT
-def test_trailing_range(quotes, hot_names, slice_seconds):
+def test_trailing_range(quotes, hot_names, slice_rows):
     rows, frame = quotes
 
     def by_scanning(name, time):
         rates = [r for _, n, t, r in rows if n == name and time - SPAN < t <= time]
         return len(rates), max(rates), min(rates)
 
-    found = timeline.with_trailing_range(frame.union(frame), SPAN.seconds, hot_names, slice_seconds)
+    found = timeline.with_trailing_range(frame.union(frame), SPAN.seconds, hot_names, slice_rows)
     assert_rows(
         found.select("quote_id", "quotes", "high", "low"),
         [(i, *by_scanning(name, time)) for i, name, time, _ in rows],
     )
 
 
-def test_trailing_range_refuses_a_span_that_slices_do_not_fill(quotes):
-    with pytest.raises(ValueError, match="whole number of slices"):
-        timeline.with_trailing_range(quotes[1], 1_000, [], 300)
-
-
 @SLICES
-def test_as_of_instant(spark, quotes, slice_seconds):
+def test_as_of_instant(quotes, slice_rows):
     rows, frame = quotes
-    ticks = {time: rate for _, name, time, rate in rows if name == "C"}
+    ticks = [(time, quote_id, rate) for quote_id, name, time, rate in rows if name == "C"]
     max_age = timedelta(hours=2)
 
     def by_scanning(time):
-        return ticks.get(max((t for t in ticks if time - max_age <= t <= time), default=None))
+        return max((t for t in ticks if time - max_age <= t[0] <= time), default=[None])[-1]
 
-    series = table(spark, timestamp=list(ticks), tick=list(ticks.values()))
-    found = timeline.as_of_instant(frame, series, ["tick"], max_age.seconds, slice_seconds)
+    series = frame.where("name = 'C'").withColumnRenamed("rate", "tick")
+    found = timeline.as_of_instant(frame, series, ["tick"], max_age.seconds, slice_rows)
     assert_rows(found.select("quote_id", "tick"), [(i, by_scanning(t)) for i, _, t, _ in rows])
 
 
 @SLICES
-@HOT
-def test_previous_quote(quotes, hot_names, slice_seconds):
+def test_previous_quote(quotes, slice_rows):
     rows, frame = quotes
     previous, expected = {}, []
-    for quote_id, name, _, _ in sorted(rows, key=lambda row: (row[2], row[0])):
-        expected.append((quote_id, previous.get(name)))
-        previous[name] = quote_id
-    found = timeline.with_previous_quote(frame, hot_names, slice_seconds)
-    assert_rows(found.select("quote_id", "previous.quote_id"), expected)
+    for quote_id, name, _, rate in sorted(rows, key=lambda row: (row[2], row[0])):
+        expected.append((quote_id, *previous.get(name, (None, None))))
+        previous[name] = quote_id, rate
+    found = timeline.with_previous_quote(frame, slice_rows)
+    assert_rows(found.select("quote_id", "previous.quote_id", "previous.rate"), expected)
+
+
+@SLICES
+def test_time_weighted_mean(quotes, slice_rows):
+    rows, frame = quotes
+    rates = defaultdict(dict)
+    for _, name, time, rate in sorted(rows):
+        rates[name, time.date()][time] = rate
+
+    def by_looping(day, rate_from):
+        times = [*sorted(rate_from), at(day, 24)]
+        area = sum(rate_from[a] * (b - a).total_seconds() for a, b in pairwise(times))
+        covered = (times[-1] - times[0]).total_seconds()
+        return len(rate_from), covered, area / covered
+
+    assert_rows(
+        timeline.daily_time_weighted_mean(frame, slice_rows),
+        [(name, day, *by_looping(day, rate_from)) for (name, day), rate_from in rates.items()],
+    )
+
+
+def test_slices_follow_the_order_and_are_bounded_in_number(spark):
+    names = ["", " ", "a", '"\\', "\n", "Ａ", "🚀"]
+    numbers = [-(2**63), -1, 2**53 + 1, 2**63 - 1, *range(200)]
+    rows = [(name, number, 0.1 * number) for name in names for number in numbers]
+    frame = table(spark, **dict(zip("abc", zip(*rows), strict=True)))
+    slices = Slices(frame, ["a", "b", "c"], "b", slice_rows=1)
+    placed = sorted(slices.assign(frame).withColumn("cut", slices.previous_cut()).collect())
+    assert 50 < slices.last <= 8 * 8 and placed[0][SLICE] == 0
+    for before, row in pairwise(placed):
+        is_cut = row.cut == before[:3]
+        assert row[SLICE] == before[SLICE] + is_cut
+    assert placed[-1][SLICE] >= slices.last - 1
 
 
 def test_smoothing_stays_exact_over_a_long_history(spark):

@@ -92,7 +92,9 @@ def test_an_upsert_rewrites_only_its_days_and_can_be_repeated(spark, lake, histo
     merge = refine.upsert(lake, quotes_frame(spark, CORRECTIONS))
     changed = merge.log.where("action <> 'kept'").select("coin_name", "action")
     assert_rows(changed, [("BTC", "updated"), ("btc", "inserted")])
-    refine.upsert(lake, quotes_frame(spark, CORRECTIONS))
+    merge.discard()
+    refine.upsert(lake, quotes_frame(spark, CORRECTIONS)).discard()
+    assert not data_files(f"{history.path}_staging")
     assert_rows(history.read([jan(11)]).select("coin_name", "exchange_rate"), MERGED)
     assert files_off(history, jan(11)) == others
 

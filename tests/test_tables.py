@@ -134,6 +134,23 @@ def test_a_large_day_is_written_by_several_tasks(spark, lake):
     assert len(data_files(lake.path("large"))) >= 3
 
 
+def test_a_listing_leaves_out_what_spark_would_not_read(spark, tmp_path):
+    names = ["a b", "day=1, 2", "é%20"]
+    for name in (*names, "_temporary", ".hidden"):
+        (tmp_path / name).mkdir()
+    assert sorted(files.child_names(spark, str(tmp_path))) == names
+    assert not any(files.child_names(spark, str(tmp_path / "absent")))
+
+
+def test_overlapping_changes_of_a_setting_leave_it_as_it_was(spark):
+    first, second = (setting(spark, "ratelake.test", "changed") for _ in range(2))
+    for change in (first, second):
+        change.__enter__()
+    for change in (first, second):
+        change.__exit__(None, None, None)
+    assert spark.conf.get("ratelake.test", None) is None
+
+
 def test_a_half_written_note_reads_as_empty(spark, tmp_path):
     (tmp_path / "note.json").write_text('{"folder": "ab')
     assert files.read_note(spark, str(tmp_path / "note.json")) == {}
