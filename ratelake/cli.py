@@ -134,7 +134,7 @@ def stream(lake: Lake, arguments: Arguments) -> None:
 
 
 def query(spark: SparkSession, arguments: Arguments) -> None:
-    """Run a ready-made query on a dataset folder; show its first rows or write all of them."""
+    """Run a ready-made query on a dataset or a lake; show its first rows or write all of them."""
     result = all_queries()[arguments.name](spark, arguments.data)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -196,7 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command("query", query, dated=False)
     sub.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
-    sub.add_argument("--data", required=True, help="the dataset folder")
+    sub.add_argument("--data", required=True, help="a dataset folder, or a lake's root")
     sub.add_argument("--output", help="a new folder for the result as Parquet")
     return parser
 

@@ -10,7 +10,7 @@ from ratelake.plans import transforms
 from ratelake.plans.lake import Lake
 from ratelake.schemas import COIN_LIST, RATES, Endpoint
 from ratelake.sources import service
-from ratelake.sources.tables import distinct_days, on_days, within
+from ratelake.sources.tables import within
 
 _REQUEST = ["request_date", "batch_id"]
 
@@ -81,12 +81,7 @@ def load_raw(lake: Lake, endpoint: Endpoint, request_dates: Sequence[date]) -> l
         if endpoint is RATES
         else (lake.raw_coins, transforms.coins_to_raw)
     )
-    accepted = lake.landing(endpoint).accepted
-    if endpoint.has_timestamp:
-        days = distinct_days(accepted.read(request_dates))
-        landed = accepted.read().where(on_days("dt_partition", days))
-    else:
-        landed = accepted.read(request_dates)
+    landed = lake.landing(endpoint).about_same_days(request_dates)
     return table.replace(to_raw(transforms.winning_responses(landed)))
 
 

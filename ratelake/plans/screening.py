@@ -74,14 +74,14 @@ def screen_quotes(lake: Lake, quotes: DataFrame, days: Sequence[Day] | None = No
     tables = Screening.of(lake)
     if days is not None:
         quotes = quotes.where(on_days("dt_partition", days))
-    clean_days = tables.clean.replace(quotes.where(~is_faulty()).distinct())
+    clean_days = tables.clean.replace(quotes.where(~is_faulty()).distinct(), days or ())
     faulty = quotes.where(is_faulty()).distinct().withColumn("rules", broken_rules())
-    faulty_days = tables.quarantine.replace(faulty, clean_days)
+    faulty_days = tables.quarantine.replace(faulty, days or clean_days)
     tables.clean.clear(set(faulty_days).difference(clean_days))
 
     faults = tables.quarantine.read(faulty_days).withColumn("rule", F.explode("rules"))
     counts = faults.groupBy("dt_partition", "rule").agg(F.count("*").alias("quotes"))
-    tables.counts.replace(counts, clean_days)
+    tables.counts.replace(counts, days or clean_days)
     return tables
 
 

@@ -14,7 +14,7 @@ from ratelake.sources.dataset import read_refined, table_path
 def exploration_report(spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Write the whole exploration as a report; its rankings, series and returns in long form."""
     lake = Lake.scratch(spark)
-    table = lake.attach("refined_rates", table_path(data_dir, "refined_rates"))
+    table = lake.attach("refined_rates", table_path(spark, data_dir, "refined_rates"))
     return write_report(spark, table, day, lake.path("report"))
 
 
@@ -91,7 +91,8 @@ def sql_open_close(
     question: str = exploration.OPEN_CLOSE_SQL,
 ) -> DataFrame:
     """Every coin's open, close and return on some days, asked for in SQL with parameters."""
-    table = Lake.scratch(spark).attach("refined_rates", table_path(data_dir, "refined_rates"))
+    path = table_path(spark, data_dir, "refined_rates")
+    table = Lake.scratch(spark).attach("refined_rates", path)
     return exploration.ask(spark, question, table, first_date=first_date, last_date=last_date)
 
 

@@ -57,14 +57,14 @@ def ingest_coin_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def refine_rates_day(spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Reload one day of the refined table from the raw quotes; the whole table afterwards."""
     lake = _lake_with_history(spark, data_dir)
-    refine.refine_days(lake, [day], lake.attach("raw_rates", table_path(data_dir, "raw_rates")))
+    refine.refine_days(lake, [day], _attach_quotes(lake, data_dir))
     return lake.refined_rates.read()
 
 
 def refine_rates_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a refined table from all raw days in one resumable run."""
     lake = Lake.scratch(spark)
-    refine.backfill(lake, raw_table=lake.attach("raw_rates", table_path(data_dir, "raw_rates")))
+    refine.backfill(lake, raw_table=_attach_quotes(lake, data_dir))
     return lake.refined_rates.read()
 
 
@@ -119,6 +119,10 @@ def compact_raw_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _attach_quotes(lake: Lake, data_dir: str) -> str:
+    return lake.attach("raw_rates", table_path(lake.spark, data_dir, "raw_rates"))
+
+
 def _lake_with_history(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.scratch(spark)
     lake.refined_rates.replace(read_refined(spark, data_dir))

@@ -122,7 +122,7 @@ WITH RECURSIVE members AS (
 ),
 search AS (
   SELECT date, list(raw_weight) AS weights, CAST(0 AS DOUBLE) AS log_factor,
-         CAST(64 AS DOUBLE) AS step
+         CAST(256 AS DOUBLE) AS step
   FROM members GROUP BY date
   UNION ALL
   SELECT date, weights,

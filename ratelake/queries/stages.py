@@ -242,4 +242,4 @@ def _documents(spark: SparkSession, data_dir: str, endpoint: Endpoint) -> DataFr
 
 
 def _attach_refined(spark: SparkSession, data_dir: str) -> str:
-    return Lake.scratch(spark).attach("refined_rates", table_path(data_dir, "refined_rates"))
+    return Lake.scratch(spark).attach("refined_rates", table_path(spark, data_dir, "refined_rates"))

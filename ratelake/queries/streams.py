@@ -65,8 +65,8 @@ def stream_change_since_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arriving_files(spark, table_path(data_dir, "raw_rates"), RAW_QUOTES)
+    return arriving_files(spark, table_path(spark, data_dir, "raw_rates"), RAW_QUOTES)
 
 
 def _responses(spark: SparkSession, data_dir: str, endpoint: Endpoint) -> DataFrame:
-    return arriving_files(spark, responses_path(data_dir, endpoint), RESPONSES)
+    return arriving_files(spark, responses_path(spark, data_dir, endpoint), RESPONSES)

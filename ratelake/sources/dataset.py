@@ -1,9 +1,10 @@
-"""A dataset: a folder with an export of the lake's five input tables as Parquet."""
+"""A dataset: a folder with an export of a lake's five input tables as Parquet, or a lake itself."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratelake import schemas
 from ratelake.schemas import Endpoint
+from ratelake.sources import files
 
 TABLES = {
     "rate_responses": schemas.RESPONSES,
@@ -13,21 +14,31 @@ TABLES = {
     "refined_rates": schemas.REFINED_RATES,
 }
 
+_FOLDERS_IN_A_LAKE = {
+    "rate_responses": "landing/rates",
+    "coin_responses": "landing/list",
+    "raw_rates": "raw/quotes",
+    "raw_coins": "raw/coins",
+    "refined_rates": "refined/exchange_rates",
+}
+
 _RESPONSE_TABLES = {schemas.RATES.name: "rate_responses", schemas.COIN_LIST.name: "coin_responses"}
 
 
-def table_path(data_dir: str, table: str) -> str:
+def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
     """Where a table lies: one Parquet file, or a folder of them, partitioned or not."""
-    return f"{data_dir.rstrip('/')}/{table}.parquet"
+    root = data_dir.rstrip("/")
+    in_a_lake = f"{root}/{_FOLDERS_IN_A_LAKE[table]}"
+    return in_a_lake if files.exists(spark, in_a_lake) else f"{root}/{table}.parquet"
 
 
-def responses_path(data_dir: str, endpoint: Endpoint) -> str:
-    return table_path(data_dir, _RESPONSE_TABLES[endpoint.name])
+def responses_path(spark: SparkSession, data_dir: str, endpoint: Endpoint) -> str:
+    return table_path(spark, data_dir, _RESPONSE_TABLES[endpoint.name])
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    schema = TABLES[table]
-    return spark.read.schema(schema).parquet(table_path(data_dir, table)).select(schema.names)
+    schema, path = TABLES[table], table_path(spark, data_dir, table)
+    return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
 def read_responses(spark: SparkSession, data_dir: str, endpoint: Endpoint) -> DataFrame:

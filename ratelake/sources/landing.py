@@ -1,12 +1,16 @@
 """The landing zone: every answer of the service, kept as it was received."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.functions import documents
 from ratelake.functions.utc import utc_day
 from ratelake.schemas import DATE, RESPONSES, STRING, Endpoint, extend
-from ratelake.sources.tables import Day, DayTable, distinct_days, sort_days, write_days
+from ratelake.sources import files
+from ratelake.sources.tables import Day, DayTable, distinct_days, on_days, sort_days, write_days
 
 # `reason` says why an answer was rejected; `dt_partition` is the day an accepted one speaks of.
 LANDED = extend(RESPONSES, reason=STRING, dt_partition=DATE)
@@ -35,6 +39,7 @@ class Landing:
     """
 
     def __init__(self, spark: SparkSession, name: str, path: str, endpoint: Endpoint):
+        self.spark = spark
         self.endpoint = endpoint
         self.path = path
         self.accepted, self.rejected = (
@@ -71,6 +76,31 @@ class Landing:
             table.register(set(table.days()).intersection(request_dates))
         return request_dates
 
+    def about_same_days(self, request_dates: Sequence[date]) -> DataFrame:
+        """All accepted answers about the days of which those for `request_dates` speak."""
+        if not self.endpoint.has_timestamp:
+            return self.accepted.read(request_dates)
+        days_of = self._days_by_request_date(refresh=request_dates)
+        days = set().union(*(days_of.get(asked, ()) for asked in request_dates))
+        folders = [asked for asked, own in days_of.items() if not days.isdisjoint(own)]
+        return self.accepted.read(folders).where(on_days("dt_partition", days))
+
+    def _days_by_request_date(self, refresh: Sequence[date]) -> dict[date, list[date]]:
+        """A note keeps these, so that a daily load need not open every file of the archive.
+
+        Request dates that the note lacks are looked up, so it can be lost without harm.
+        """
+        path = f"{self.path}/_days.json"
+        days_of = {
+            date.fromisoformat(asked): [date.fromisoformat(day) for day in days]
+            for asked, days in files.read_note(self.spark, path).items()
+        }
+        unknown = self.accepted.read(set(self.accepted.days()).difference(days_of).union(refresh))
+        days_of.update(unknown.groupBy("request_date").agg(F.collect_set("dt_partition")).collect())
+        note = {str(asked): sorted(map(str, days)) for asked, days in sorted(days_of.items())}
+        files.write_note(self.spark, path, note)
+        return days_of
+
 
 def read_document_files(spark: SparkSession, path: str) -> DataFrame:
     """Read an archive of one JSON file per date, such as `2023-01-11_result.json`, as responses.

@@ -83,6 +83,8 @@ def _quotes(rng: random.Random) -> list[dict]:
     misfiled = quote(7_000_000, "ETH", at(jan(12), 3))
     misfiled |= {"timestamp": None, "dt_partition": jan(11)}
     rows.extend([misfiled, *[quote(7_000_001, "DOGE", at(jan(10), 5))] * 700])
+    for rate, extreme_id in enumerate((-(2**63), -(2**63) + 1, 2**63 - 2, 2**63 - 1), start=1):
+        rows.append(quote(extreme_id, COINS[rate % 2], at(jan(10), 6), rate))
     rng.shuffle(rows)
     return rows
 

@@ -1,6 +1,7 @@
 """Landing and loading. All bodies, sound or broken, are made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -73,6 +74,25 @@ def test_a_document_about_another_day_erases_no_other_batch(spark, lake):
     assert_rows(raw_rates(lake), [(jan(9), "BTC", 1.0), (jan(9), "ETH", 2.0)])
 
 
+def test_a_daily_load_opens_only_the_folders_that_speak_of_its_days(spark, lake):
+    rows = [
+        response(1, jan(5), rates_body(jan(5), BTC=1)),
+        response(2, jan(8), rates_body(jan(9), BTC=2), batch=1),
+        response(3, jan(9), rates_body(jan(9), ETH=3), batch=2),
+    ]
+    ingest.ingest_rates(lake, responses_frame(spark, rows), end=jan(8))
+    landing = lake.landing(RATES)
+    (old_file,) = data_files(f"{landing.accepted.path}/request_date={jan(5)}")
+    content = old_file.read_bytes()
+    old_file.write_bytes(b"damaged on purpose, so that opening it would fail")
+    ingest.ingest_rates(lake, responses_frame(spark, rows), start=jan(9))
+    assert_rows(raw_rates(lake), [(jan(5), "BTC", 1.0), (jan(9), "BTC", 2.0), (jan(9), "ETH", 3.0)])
+
+    old_file.write_bytes(content)
+    Path(landing.path, "_days.json").unlink()
+    assert_rows(landing.about_same_days([jan(9)]).select("response_id"), [(2,), (3,)])
+
+
 def test_one_run_equals_runs_by_date_in_any_order(spark, lake, awkward_dataset):
     responses = read_responses(spark, awkward_dataset, RATES)
     ingest.ingest_rates(lake, responses)

@@ -152,3 +152,6 @@ def test_screening_a_day_again_leaves_nothing_stale(spark, lake):
     assert_rows(screened.clean.read().select("quote_id"), [(2,)])
     assert_rows(screened.quarantine.read().select("quote_id"), [(1,)])
     assert_rows(screened.counts.read(), [("rate_not_positive", 1, jan(9))])
+
+    screen_quotes(lake, quotes_frame(spark, []), [jan(9), jan(10)])
+    assert all(table.read().isEmpty() for table in vars(screened).values())
