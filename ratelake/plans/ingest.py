@@ -82,7 +82,8 @@ def load_raw(lake: Lake, endpoint: Endpoint, request_dates: Sequence[date]) -> l
         else (lake.raw_coins, transforms.coins_to_raw)
     )
     landed = lake.landing(endpoint).about_same_days(request_dates)
-    return table.replace(to_raw(transforms.winning_responses(landed)))
+    rows = to_raw(transforms.winning_responses(landed))
+    return table.replace(rows, regroup=len(request_dates) > 1)
 
 
 def gaps(lake: Lake, endpoint: Endpoint, request_dates: Sequence[date]) -> DataFrame:

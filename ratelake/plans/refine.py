@@ -14,7 +14,15 @@ from ratelake.plans import transforms
 from ratelake.plans.lake import Lake
 from ratelake.plans.progress import Progress
 from ratelake.schemas import REFINED_RATES
-from ratelake.sources.tables import Day, DayTable, Staged, distinct_days, on_days, within
+from ratelake.sources.tables import (
+    Day,
+    DayTable,
+    Staged,
+    distinct_days,
+    is_partitioned_by,
+    on_days,
+    within,
+)
 
 DAYS_PER_STEP = 32
 
@@ -25,9 +33,16 @@ def refine_days(lake: Lake, days: Sequence[date], raw_table: str | None = None)
     Every day among the loaded rows is replaced as a whole; the files of other days are not
     touched. Returns the days written.
     """
-    raw = lake.spark.table(raw_table or lake.raw_rates.name)
+    raw, by_day = _open_raw(lake, raw_table)
     dated = raw.where(on_days("dt_partition", days) & F.col("date").isNotNull())
-    return lake.refined_rates.replace(transforms.refine(dated))
+    return lake.refined_rates.replace(transforms.refine(dated), regroup=not by_day)
+
+
+def _open_raw(lake: Lake, raw_table: str | None) -> tuple[DataFrame, bool]:
+    """A raw table, and whether it is stored by day, in which case refining needs no shuffle."""
+    if raw_table is None:
+        return lake.raw_rates.read(), True
+    return lake.spark.table(raw_table), is_partitioned_by(lake.spark, raw_table, "dt_partition")
 
 
 @dataclass(frozen=True)
@@ -52,7 +67,7 @@ def backfill(
     Rows without a day go to `quarantine.undated_rates`. A refined day is always built from every
     raw folder that holds rows of it, so any split of the range into runs gives the same table.
     """
-    raw = lake.spark.table(raw_table or lake.raw_rates.name)
+    raw, by_day = _open_raw(lake, raw_table)
     day = F.when(F.col("dt_partition").isNotNull(), utc_day("date"))
     folder_in_range = within("dt_partition", start, end) | F.col("dt_partition").isNull()
     wanted = raw.where(within(day, start, end) | (day.isNull() & folder_in_range))
@@ -72,7 +87,7 @@ def backfill(
     for step in batched(unfinished, days_per_step):
         folders = set().union(*(folders_of[target] for target in step))
         rows = transforms.refine(raw.where(on_days("dt_partition", folders)))
-        lake.refined_rates.replace(rows.where(on_days("date", step)))
+        lake.refined_rates.replace(rows.where(on_days("date", step)), regroup=not by_day)
         progress.add("refined", step)
     progress.complete()
     return Backfill(unfinished, skipped, sum(rows_of.values()), rows_of[None])

@@ -166,13 +166,16 @@ class DayTable(Table):
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, present)).select(self.schema.names)
 
-    def replace(self, rows: DataFrame, days: Iterable[Day] = ()) -> list[Day]:
+    def replace(
+        self, rows: DataFrame, days: Iterable[Day] = (), *, regroup: bool = True
+    ) -> list[Day]:
         """Replace each day that occurs in `rows`, and return those days. Other days stay.
 
-        Days named in `days` are emptied if `rows` has nothing for them.
+        Days named in `days` are emptied if `rows` has nothing for them. For `regroup`, see
+        `write_days`.
         """
         self.finish_rewrite()
-        return self._overwrite(rows, days)
+        return self._overwrite(rows, days, regroup)
 
     def rewrite(self, rows: DataFrame, days: Sequence[Day]) -> None:
         """Replace `days` by `rows`, which may be read from those very days.
@@ -240,17 +243,19 @@ class DayTable(Table):
         if self.days():
             self.spark.catalog.recoverPartitions(name)
 
-    def _overwrite(self, rows: DataFrame, days: Iterable[Day]) -> list[Day]:
-        written = self._write(rows, "overwrite")
+    def _overwrite(self, rows: DataFrame, days: Iterable[Day], regroup: bool = True) -> list[Day]:
+        written = self._write(rows, "overwrite", regroup)
         if emptied := set(days).difference(written):
             self.clear(emptied)
         self.register(written)
         return written
 
-    def _write(self, rows: DataFrame, mode: str) -> list[Day]:
+    def _write(self, rows: DataFrame, mode: str, regroup: bool = True) -> list[Day]:
         self.open()
         columns = rows.select(self.schema.names)
-        return write_days(columns, self.path, mode, self.day_column, sort_by=self.sort_by)
+        return write_days(
+            columns, self.path, mode, self.day_column, sort_by=self.sort_by, regroup=regroup
+        )
 
     def _folder(self, day: Day) -> str:
         return f"{self.path}/{self.day_column}={_label(day)}"
@@ -269,16 +274,18 @@ def write_days(
     *,
     split_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
+    regroup: bool = True,
 ) -> list[Day]:
     """Write one folder per day under `path`, without the catalog, and return the days written.
 
-    Mode "overwrite" replaces those days only. Rebalancing gives a small day one file and a large
-    day many of similar size, and `sort_by` lets readers skip most of each file.
+    Mode "overwrite" replaces those days only, and `sort_by` lets readers skip most of each file.
+    `regroup` shuffles the rows so that a small day gets one file and a large day many of similar
+    size. Rows whose tasks hold few days each can do without.
     """
     folders = [*split_by, day_column]
     seen = Observation()
     writer = (
-        rows.hint("rebalance", *folders)
+        (rows.hint("rebalance", *folders) if regroup else rows)
         .observe(seen, F.collect_set(F.struct(day_column)).alias("days"))
         .sortWithinPartitions(*folders, *sort_by)
         .write.mode(mode)
@@ -300,6 +307,10 @@ def attach_table(spark: SparkSession, name: str, path: str, database_path: str)
     return name
 
 
+def is_partitioned_by(spark: SparkSession, table: str, column: str) -> bool:
+    return any(c.isPartition and c.name.lower() == column for c in spark.catalog.listColumns(table))
+
+
 def create_database(spark: SparkSession, name: str, path: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_text(path)}")
 

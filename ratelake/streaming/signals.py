@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.analytics import intraday
+from ratelake.analytics.exploration import only_coins
 from ratelake.functions.utc import hour_start, utc_day
 from ratelake.operators import timeline
 from ratelake.operators.calendar import history
@@ -184,7 +185,9 @@ class ChangeSinceClose(StreamJob):
         days = distinct_days(increment, utc_day("timestamp"))
         refined = self.lake.refined_rates.read() if self.refined is None else self.refined
         earlier = refined.where(F.col("dt_partition") < max(days, default=None))
-        changes = intraday.change_since_close(increment.distinct(), earlier)
+        # A small increment's tickers are broadcast, and the other coins' history is not shuffled.
+        quoted = only_coins(earlier, increment.select(F.col("name").alias("coin_name")).distinct())
+        changes = intraday.change_since_close(increment.distinct(), quoted)
         self.changes.append_new(changes, "quote_id", days)
 
     def result(self) -> DataFrame:

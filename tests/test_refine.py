@@ -31,7 +31,7 @@ def history(spark, lake):
 
 @pytest.fixture
 def raw_table(lake, awkward_dataset):
-    return lake.attach("raw_rates", table_path(awkward_dataset, "raw_rates"))
+    return lake.attach("raw_rates", table_path(lake.spark, awkward_dataset, "raw_rates"))
 
 
 def files_off(table, day):
