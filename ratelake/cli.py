@@ -195,7 +195,10 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--interval", help="such as '1 minute'; default: catch up, then end")
 
     sub = command("query", query, dated=False)
-    sub.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
+    queries = all_queries()
+    sub.formatter_class = argparse.RawDescriptionHelpFormatter
+    sub.epilog = "\n".join(f"{name}\n    {queries[name].__doc__}" for name in queries)
+    sub.add_argument("name", choices=queries, metavar="name", help="one of those below")
     sub.add_argument("--data", required=True, help="a dataset folder, or a lake's root")
     sub.add_argument("--output", help="a new folder for the result as Parquet")
     return parser

@@ -6,7 +6,7 @@ compared with its median over the days around, in units of how much that coin no
 which is learned from the refined history.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.functions.arrays import array_median
@@ -60,8 +60,10 @@ def normal_behaviour(quotes: DataFrame, refined: DataFrame) -> DataFrame:
 
     quartiles = (F.percentile_approx(_deviation(name), 0.75, 1_000) for name in SIGNALS)
     market = dict(zip(SIGNALS, days.agg(*quartiles).first(), strict=True))
-    spreads = {f"{name}_spread": _coin_spread(name, market[name]) for name in SIGNALS}
-    return days.withColumns(spreads).where("is_raw").select("coin_name", "date", *nearby, *spreads)
+    spreads = days.groupBy("coin_name").agg(
+        *(_coin_spread(name, market[name]).alias(f"{name}_spread") for name in SIGNALS)
+    )
+    return days.where("is_raw").select("coin_name", "date", *nearby).join(spreads, "coin_name")
 
 
 def _deviation(signal: str) -> Column:
@@ -69,14 +71,13 @@ def _deviation(signal: str) -> Column:
 
 
 def _coin_spread(signal: str, market_spread: float | None) -> Column:
-    """A coin's mean deviation, drawn towards the market's while the coin has few days."""
+    """Aggregate: a coin's mean deviation, drawn towards the market's while it has few days."""
     floor = SIGNALS[signal]
     typical = max(market_spread or 0.0, floor)
     deviation, ceiling = _deviation(signal), _MAX_SPREADS * typical
     counted = F.when(deviation > ceiling, ceiling).otherwise(deviation)
-    coin = Window.partitionBy("coin_name")
-    total = F.coalesce(F.sum(counted).over(coin), F.lit(0.0)) + _PRIOR_DAYS * typical
-    return F.greatest(total / (F.count(counted).over(coin) + _PRIOR_DAYS), F.lit(floor))
+    total = F.coalesce(F.sum(counted), F.lit(0.0)) + _PRIOR_DAYS * typical
+    return F.greatest(total / (F.count(counted) + _PRIOR_DAYS), F.lit(floor))
 
 
 def score_quotes(

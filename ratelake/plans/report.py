@@ -16,15 +16,17 @@ _PARALLEL_WRITES = 6
 def write_report(spark: SparkSession, table: str, day: date, output: str) -> DataFrame:
     """Explore the refined table called `table`, ranking coins on `day`.
 
-    Writes `preview`, `profile`, `cohort`, four rankings, five series and `daily_return` under
-    `output`. The history is scanned once for all series and returns together. Returns the last
-    ten results, read back, as rows of `section`, `date`, `coin_name` and `value`.
+    Writes `preview`, `profile`, `cohort`, four rankings, five series and `daily_return`, each to
+    `<output>/<name>/ranking_day=<day>`, so a rerun replaces its own results and nothing else. The
+    history is scanned once for all series and returns together. Returns the last ten results, read
+    back, as rows of `section`, `date`, `coin_name` and `value`.
     """
     refined = spark.table(table)
 
     def write(name: str, rows: DataFrame) -> DataFrame:
-        rows.write.mode("overwrite").parquet(f"{output}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{output}/{name}")
+        path = f"{output}/{name}/ranking_day={day}"
+        rows.write.mode("overwrite").parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
 
     overview = {"preview": exploration.preview(refined), "profile": exploration.profile(refined)}
     rankings = {name: rank(refined, day) for name, rank in exploration.RANKINGS.items()}

@@ -1,4 +1,4 @@
-"""Ready-made queries. Each takes a session and a dataset folder and returns a DataFrame.
+"""Ready-made queries. Each takes a session and a dataset or lake folder and returns a DataFrame.
 
 A query that runs a job does so in a new lake inside `spark.checkpoint.dir`, leaves the dataset
 untouched, and returns what it reads back. Beside most modules lies a `*_sql` module that states the

@@ -34,7 +34,7 @@ def test_a_day_in_the_life_of_the_lake(spark, lake, ratelake, tmp_path, monkeypa
     ratelake("report", "--day", jan(10), "--output", tmp_path / "report")
 
     returns = spark.read.parquet(str(tmp_path / "report" / "daily_return"))
-    assert_rows(returns, [(jan(9), "BTC", None), (jan(10), "BTC", 0.25)])
+    assert_rows(returns, [(jan(9), "BTC", None, jan(10)), (jan(10), "BTC", 0.25, jan(10))])
     versions = spark.table(f"{lake.prefix}refined.coin_versions")
     assert_rows(versions.select("ticker", "valid_from"), [("BTC", jan(10))])
 
@@ -80,6 +80,12 @@ def test_a_query_writes_its_result(spark, awkward_dataset, tmp_path):
     assert spark.read.parquet(output).count() == 10
 
 
+def test_the_help_says_what_each_query_does(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    assert "stream_move_alerts\n    The quotes that moved by more than" in capsys.readouterr().out
+
+
 def test_dates_in_the_wrong_order_are_refused(ratelake):
     with pytest.raises(SystemExit, match="before --start"):
         ratelake("refine", "--start", jan(9), "--end", jan(8))

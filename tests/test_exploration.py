@@ -85,7 +85,11 @@ def test_a_question_in_sql_takes_its_values_as_parameters(spark, lake, golden):
 
 def test_the_report_has_a_folder_for_each_result(spark, lake, golden, tmp_path):
     lake.refined_rates.replace(golden)
-    write_report(spark, lake.refined_rates.name, DAY, str(tmp_path))
+    (tmp_path / "profile").mkdir()
+    (tmp_path / "profile" / "_notes.txt").write_text("not the report's own")
+    for _ in range(2):
+        write_report(spark, lake.refined_rates.name, DAY, str(tmp_path))
+    assert (tmp_path / "profile" / "_notes.txt").exists()
     sizes = {f.name: spark.read.parquet(str(f)).count() for f in tmp_path.iterdir()}
     assert sizes == {
         "preview": 9,
