@@ -29,10 +29,12 @@ _DRAWS_PER_SLICE = 8
 class Slices:
     """Stretches of `rows`, sorted by the columns of `order` and numbered from 0 to `last`.
 
-    Each but the last ends with a cut. The columns must hold texts or numbers; rows that are equal
-    in all of them share a slice. Rows are drawn by the hash of `draw_by`, a column that is nearly
-    unique. The draws are collected, and the shuffle's width bounds their number. They decide only
-    how work is split, never a result.
+    Each but the last ends with a cut. Rows that are equal in all the columns share a slice. Cuts
+    travel as JSON, which would round a timestamp, so give instants as microseconds.
+
+    Rows are drawn by the hash of `draw_by`, a column that is nearly unique. The draws are
+    collected, and the shuffle's width bounds their number. They decide only how work is split,
+    never a result.
     """
 
     def __init__(
