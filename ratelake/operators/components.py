@@ -16,21 +16,32 @@ from pyspark.sql import functions as F
 from ratelake.operators.skew import with_group_totals
 from ratelake.session import materialize, scratch_folder
 
-_LINKS = "node string, parent string"
-
 
 def label_components(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
-    """Add `component` to `nodes`: the least name that `links`, two columns of names, lead to."""
+    """Add `component` to `nodes`: the least name that `links`, two columns of names, lead to.
+
+    Names may be of any one type that sorts: text, numbers or bytes.
+    """
     stars = _stars(links.toDF("node", "parent")).toDF(key, "component")
     labelled = nodes.join(stars, key, "left")
     return labelled.withColumn("component", F.coalesce("component", key))
 
 
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within one task: update each node's least connected node, `root`, by further links."""
+    while (root[left] != root[right]).any():
+        ends = root[left], root[right]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _stars(links: DataFrame) -> DataFrame:
     """Rewrite links until every node but the least of its component points at that least one."""
     spark = links.sparkSession
     folder = scratch_folder(spark)
-    links = materialize(links.hint("rebalance").mapInArrow(_contract, _LINKS), folder)
+    links = materialize(links.hint("rebalance").mapInArrow(_contract, links.schema), folder)
     while not _is_settled(links):
         outdated, folder = folder, scratch_folder(spark)
         links = materialize(_small_star(_large_star(links)), folder)
@@ -79,12 +90,6 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = pc.unique(pa.chunked_array(table["node"].chunks + table["parent"].chunks)).sort()
     left, right = (pc.index_in(table[end], names).to_numpy() for end in ("node", "parent"))
 
-    root = np.arange(len(names))
-    while (root[left] != root[right]).any():
-        ends = root[left], root[right]
-        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
-        while (root != root[root]).any():
-            root = root[root]
-
+    root = merge_roots(np.arange(len(names)), left, right)
     children = np.flatnonzero(root != np.arange(len(names)))
     yield pa.record_batch({"node": names.take(children), "parent": names.take(root[children])})
