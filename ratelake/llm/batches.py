@@ -1,6 +1,7 @@
 """Running Python on Arrow batches in slices, so that a task's memory stays bounded."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
+_ROW_BYTES = 256
 
 
 def map_rows(
@@ -21,6 +23,20 @@ def map_rows(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """The columns `keep`, and the `outputs` that `function` computes from each row's `inputs`."""
+    return map_slices(rows, partial(map, function), inputs, outputs, keep, _text_sizes, SLICE_BYTES)
+
+
+def map_slices(
+    rows: DataFrame,
+    function: Callable[..., Iterable[tuple]],
+    inputs: Sequence[str],
+    outputs: str | StructType,
+    keep: Sequence[str],
+    sizes: Callable[[pa.RecordBatch], np.ndarray],
+    slice_bytes: int,
+) -> DataFrame:
+    """Like `map_rows`, but `function` takes lists: a slice of rows whose `sizes` add up to about
+    `slice_bytes`."""
     added = StructType.fromDDL(outputs) if isinstance(outputs, str) else outputs
     kinds = to_arrow_schema(added).types
     schema = StructType([*(rows.schema[name] for name in keep), *added])
@@ -28,8 +44,8 @@ def map_rows(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch):
-                results = map(function, *(part[name].to_pylist() for name in inputs))
+            for part in _slices(batch, sizes(batch), slice_bytes):
+                results = function(*(part[name].to_pylist() for name in inputs))
                 computed = map(pa.array, zip(*results), kinds)
                 yield pa.record_batch([*(part[name] for name in keep), *computed], names)
 
@@ -69,12 +85,16 @@ def _group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return np.r_[0, np.flatnonzero(changes) + 1, len(batch)]
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch after about every `SLICE_BYTES` of its texts."""
-    sizes = np.full(len(batch), 256)
+def _text_sizes(batch: pa.RecordBatch) -> np.ndarray:
+    sizes = np.zeros(len(batch), np.int64)
     for column in batch.columns:
         if pa.types.is_binary(column.type) or pa.types.is_string(column.type):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
-    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, prepend=-1))
+    return sizes
+
+
+def _slices(batch: pa.RecordBatch, sizes: np.ndarray, slice_bytes: int) -> Iterator[pa.RecordBatch]:
+    totals = np.cumsum(sizes + _ROW_BYTES, dtype=np.int64)
+    starts = np.flatnonzero(np.diff(totals // slice_bytes, prepend=-1))
     for start, end in pairwise([*starts, len(batch)]):
         yield batch.slice(start, end - start)

@@ -6,7 +6,7 @@ each from one of its documents and joins the ids to all the others. Cuts fall in
 text around every join is encoded again, in a window that grows until it agrees with both sides.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -16,13 +16,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelake.llm.batches import map_rows
+from ratelake.llm.batches import map_rows, map_slices
 from ratelake.llm.codec import WORD_START, Codec, per_worker
 from ratelake.llm.frames import store, unpack
 from ratelake.llm.text import RollingHash
 from ratelake.session import scratch_folder
 
 _HASHED_BYTES = 32
+_BYTES_AT_ONCE = 4 << 20
 _CHUNKS = "chunks array<struct<chunk binary, start int, end int>>"
 
 
@@ -58,14 +59,17 @@ def encode(
             .agg(F.collect_set(F.struct("start", "end", "ids")).alias("known"))
         )
 
-    def assemble(text: bytes, size: int, reused: list[dict] | None) -> tuple:
-        pieces = _pieces(codec(), _decompress(text, size), reused or [])
-        ids = np.frombuffer(join_pieces(codec(), pieces), codec().id_type).astype(np.int32)
-        return (len(ids), ids, codec().decode(ids)) if with_decoded else (len(ids), ids)
+    def assemble(texts: list[bytes], sizes: list[int], reused: list[list | None]) -> Iterator[tuple]:
+        documents = [[*_pieces(*row)] for row in zip(map(_decompress, texts, sizes), reused)]
+        own = iter(codec().encode_all([text for doc in documents for text, ids in doc if ids is None]))
+        for pieces in documents:
+            pieces = [(text, next(own) if ids is None else ids) for text, ids in pieces]
+            ids = pieces[0][1] if len(pieces) == 1 else join_pieces(codec(), pieces)
+            ids = np.frombuffer(ids, codec().id_type).astype(np.int32)
+            yield (len(ids), ids, codec().decode(ids)) if with_decoded else (len(ids), ids)
 
     outputs = "n_tokens long, token_ids array<int>" + ", decoded string" * with_decoded
-    joined = packed.join(known, "row_key", "left")
-    return map_rows(joined, assemble, ["packed", "size", "known"], outputs, keep=["doc_id"])
+    return _map_packed(packed.join(known, "row_key", "left"), assemble, "known", outputs, ["doc_id"])
 
 
 def decode(
@@ -78,13 +82,13 @@ def decode(
     codec = per_worker(encoded.sparkSession, Codec, tokenizer_path)
     rows = encoded.select(F.col(id_col).alias("doc_id"), F.col(ids_col).alias("ids"))
 
-    def decoded(ids: list[int] | None) -> tuple[str | None]:
-        return (None if ids is None else codec().decode(ids),)
+    def decoded(ids: list[int] | None) -> tuple[bytes | None]:
+        return (None if ids is None else codec().decode(np.array(ids, np.int32)),)
 
     return map_rows(rows, decoded, ["ids"], "decoded string", keep=["doc_id"])
 
 
-def join_pieces(codec: Codec, pieces: Iterator[tuple[str, bytes]]) -> bytes:
+def join_pieces(codec: Codec, pieces: Iterable[tuple[str, bytes]]) -> bytes:
     """The ids of a whole text, from its pieces and the ids that each has on its own.
 
     At a join, the window from the last word start before it to the first one after it is encoded
@@ -120,26 +124,34 @@ def _encode_shared(chunks: DataFrame, packed: DataFrame, codec: Callable[[], Cod
         .agg(F.collect_list(F.struct("chunk", "source.start", "source.end")).alias("wanted"))
     )
 
-    def encoded(text: bytes, size: int, spans: list[dict]) -> tuple[list[tuple[bytes, bytes]]]:
-        data = _decompress(text, size)
-        texts = (data[span["start"] : span["end"]].decode() for span in spans)
-        return ([(span["chunk"], codec().encode(text)) for span, text in zip(spans, texts)],)
+    def encoded(texts: list[bytes], sizes: list[int], spans: list[list[dict]]) -> Iterator[tuple]:
+        rows = zip(map(_decompress, texts, sizes), spans)
+        cut = [data[span["start"] : span["end"]].decode() for data, own in rows for span in own]
+        ids = iter(codec().encode_all(cut))
+        return (([(span["chunk"], next(ids)) for span in own],) for own in spans)
 
     holders = packed.drop("doc_id").dropDuplicates(["row_key"]).join(wanted, "row_key")
     outputs = "encoded array<struct<chunk binary, ids binary>>"
-    return map_rows(holders, encoded, ["packed", "size", "wanted"], outputs).select(F.inline("encoded"))
+    return _map_packed(holders, encoded, "wanted", outputs, []).select(F.inline("encoded"))
 
 
-def _pieces(codec: Codec, data: bytes, reused: list[dict]) -> Iterator[tuple[str, bytes]]:
-    """A text's shared chunks with their ids, and the stretches between them, encoded here."""
+def _map_packed(rows: DataFrame, function: Callable, spans: str, outputs: str, keep: list[str]) -> DataFrame:
+    def sizes(batch: pa.RecordBatch) -> np.ndarray:
+        return batch["size"].to_numpy()
+
+    return map_slices(rows, function, ["packed", "size", spans], outputs, keep, sizes, _BYTES_AT_ONCE)
+
+
+def _pieces(data: bytes, reused: list[dict] | None) -> Iterator[tuple[str, bytes | None]]:
+    """A text's shared chunks with their ids, and the stretches between them without."""
     done = 0
-    for chunk in [*sorted(reused, key=lambda chunk: chunk["start"]), None]:
-        own = data[done : chunk["start"] if chunk else None].decode()
-        if own:
-            yield own, codec.encode(own)
-        if chunk:
-            done = chunk["end"]
-            yield data[chunk["start"] : done].decode(), chunk["ids"]
+    for chunk in sorted(reused or (), key=lambda chunk: chunk["start"]):
+        if chunk["start"] > done:
+            yield data[done : chunk["start"]].decode(), None
+        done = chunk["end"]
+        yield data[chunk["start"] : done].decode(), chunk["ids"]
+    if done < len(data):
+        yield data[done:].decode(), None
 
 
 def _cut_chunks(hasher: RollingHash, chunk_bytes: int, data: bytes | None) -> tuple[list[tuple]]:

@@ -1,24 +1,31 @@
 """A BPE tokenizer within one task: texts to packed token ids, and ids back to texts."""
 
+import json
 import os
 import re
 from array import array
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from ratelake.llm.merges import MergeTable
+
 # A space that follows something other than white space. No token spans the point before it.
 WORD_START = re.compile(r" (?<=\S )")
 
-_MEMO_WORDS = 400_000
-_MEMO_WORD_LENGTH = 40
-_PLAIN_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
-_LETTERS = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
+_REMEMBERED_WORDS = 50_000
+_LONGEST_REMEMBERED = 64
+
+# Latin letters and the signs after them: words whose normal form is simply their lower case.
+_LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", "".join(map(chr, range(256)))))
+_SIGNS = '.,;:!?)"#$%&*'
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]{{1,32}}[{_SIGNS}]*$"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -42,9 +49,9 @@ def per_worker[T](spark: SparkSession, build: Callable[[bytes], T], path: str) -
 class Codec:
     """Gives the ids and texts of the `tokenizers` library, without special tokens being added.
 
-    The library spends most of its time on tracking offsets, so words are encoded one by one and
-    remembered. That needs a tokenizer that cuts its input before spaces, as byte-level and word-end
-    BPE do; others are refused.
+    Ids are packed as arrays of `id_type`. The tokenizer must cut its input before spaces, as
+    byte-level and word-end BPE do. The library spends most of its time on tracking offsets, so for a
+    lower-casing word-end BPE the distinct plain words of a batch go through a `MergeTable` instead.
     """
 
     def __init__(self, definition: bytes):
@@ -53,59 +60,67 @@ class Codec:
         tokenizer.no_padding()
         added = tokenizer.get_added_tokens_decoder().values()
         if self._words("a b") != self._words("a") + self._words(" b") or any(
-            token.lstrip or token.rstrip or " " in token.content for token in added
+            token.lstrip or token.rstrip or re.search(r"\s", token.content) for token in added
         ):
             raise ValueError("The tokenizer must cut its input before every space.")
 
         size = tokenizer.get_vocab_size()
         self.id_type = "H" if size <= 1 << 16 else "I"
-        self._tokens = pa.array(map(tokenizer.id_to_token, range(size)), pa.string())
-        self._tokenize = tokenizer.model.tokenize
-        self._spelling = {ord(c): "".join(self._words(c)) for c in _LETTERS + " .,"}
-        probe = f" {_LETTERS}"
-        self._spells_plain_words = self._words(f"{probe},") == [
-            probe.translate(self._spelling),
-            ",",
-        ] and not any(_PLAIN_WORD.fullmatch(token.content) for token in added)
-        self._after_space = _Memo(partial(self._encode_word, " "))
+        self._spaced_tokens = pa.array([f"{tokenizer.id_to_token(n)} " for n in range(size)])
+        self._remembered = lru_cache(_REMEMBERED_WORDS)(self._by_library)
+        self._merges = None
+        if not any(re.match(_PLAIN_WORD, f"a{token.content}") for token in added):
+            self._merges = self._merge_table(json.loads(definition)["model"])
 
     def encode(self, text: str) -> bytes:
-        """A text's token ids, packed as an array of `id_type`."""
-        first, *others = WORD_START.split(text)
-        return self._encode_word("", first) + b"".join(map(self._after_space.__getitem__, others))
-
-    def decode(self, ids) -> str:
-        """The text of a sequence of ids, special tokens included."""
-        if self._tokenizer.decoder is not None:
-            return self._tokenizer.decode(list(ids), skip_special_tokens=False)
-        tokens = self._tokens.take(pa.array(ids, pa.int32()))
-        return pc.binary_join(pa.ListArray.from_arrays([0, len(tokens)], tokens), " ")[0].as_py()
-
-    def _encode_word(self, prefix: str, word: str) -> bytes:
-        plain = self._spells_plain_words and _PLAIN_WORD.fullmatch(prefix + word)
-        if not plain:
-            ids = self._tokenizer.encode(prefix + word, add_special_tokens=False).ids
-        else:
-            parts = (part.translate(self._spelling) for part in plain.groups() if part)
-            ids = [token.id for part in parts for token in self._tokenize(part)]
+        """The ids of one short text."""
+        return self._remembered(text) if len(text) <= _LONGEST_REMEMBERED else self._by_library(text)
+
+    def encode_all(self, texts: Sequence[str]) -> list[bytes]:
+        """The ids of each of many texts."""
+        if self._merges is None or not any(texts):
+            return list(map(self.encode, texts))
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        words = split.flatten().dictionary_encode()
+        is_plain = pc.match_substring_regex(words.dictionary, _PLAIN_WORD)
+        stems = pc.if_else(is_plain, pc.ascii_rtrim(words.dictionary, _SIGNS), "")
+        rests = pc.if_else(is_plain, pc.utf8_ltrim(words.dictionary, _LETTERS), words.dictionary)
+        stems, rests = pc.utf8_lower(stems).dictionary_encode(), rests.dictionary_encode()
+        ids = pc.binary_join_element_wise(
+            self._merges.encode(stems.dictionary).take(stems.indices),
+            pa.array(map(self.encode, rests.dictionary.to_pylist()), pa.binary()).take(rests.indices),
+            b"",
+        )
+        by_text = pa.ListArray.from_arrays(split.offsets, ids.take(words.indices))
+        return pc.binary_join(by_text, b"").to_pylist()
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The text of some 32-bit ids in UTF-8, special tokens included."""
+        if self._tokenizer.decoder is not None or not len(ids):
+            return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False).encode()
+        # Without a decoder the library joins the tokens by spaces, and so does Arrow's buffer.
+        places = pa.Array.from_buffers(pa.int32(), len(ids), [None, pa.py_buffer(ids)])
+        _, offsets, text = self._spaced_tokens.take(places).buffers()
+        return text[: np.frombuffer(offsets, np.int32)[len(ids)] - 1].to_pybytes()
+
+    def _by_library(self, text: str) -> bytes:
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return array(self.id_type, ids).tobytes()
 
+    def _merge_table(self, model: dict) -> MergeTable | None:
+        """A table if the tokenizer drops white space, parts signs from letters and lowers these."""
+        letters = _LETTERS.lower().encode()
+        spelt, *rest = self._words(f"{_LETTERS}{_SIGNS} \t\n\v\f\ra")
+        is_plain_bpe = model.get("end_of_word_suffix") and not any(
+            map(model.get, ("continuing_subword_prefix", "dropout", "ignore_merges"))
+        )
+        fits = is_plain_bpe and max(len(model["vocab"]), len(model["merges"])) < (1 << 16) - 1
+        spelling = dict(zip(letters, spelt))
+        if fits and rest == [_SIGNS, "a"] and [*spelt] == [*map(spelling.get, letters)]:
+            return MergeTable(model, spelling)
+        return None
+
     def _words(self, text: str) -> list[str]:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         text = normalizer.normalize_str(text) if normalizer else text
         return [word for word, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
-
-
-class _Memo(dict):
-    """The ids of recent short words; it starts afresh when it is full."""
-
-    def __init__(self, encode: Callable[[str], bytes]):
-        self._encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode(word)
-        if len(word) <= _MEMO_WORD_LENGTH:
-            if len(self) >= _MEMO_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
