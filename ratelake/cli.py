@@ -13,7 +13,7 @@ from ratelake.plans.lake import Lake
 from ratelake.plans.report import write_report
 from ratelake.queries import all_queries
 from ratelake.schemas import COIN_LIST, ENDPOINTS, RATES, Endpoint
-from ratelake.session import session_builder
+from ratelake.session import scratch_scope, session_builder
 from ratelake.sources.landing import read_document_files
 from ratelake.sources.service import HttpClient, LiveService
 from ratelake.sources.tables import within
@@ -135,11 +135,12 @@ def stream(lake: Lake, arguments: Arguments) -> None:
 
 def query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a ready-made query on a dataset or a lake; show its first rows or write all of them."""
-    result = all_queries()[arguments.name](spark, arguments.data)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=False)
+    with scratch_scope():
+        result = all_queries()[arguments.name](spark, arguments.data)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show(truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from ratelake.schemas import RAW_COINS_INGESTED, RAW_QUOTES, RAW_RATES, REFINED_RATES, Endpoint
-from ratelake.session import scratch_folder
+from ratelake.session import on_scope_exit, scratch_folder
 from ratelake.sources.landing import Landing
 from ratelake.sources.service import FETCHED
 from ratelake.sources.tables import DayTable, Table, attach_table
@@ -30,7 +30,14 @@ class Lake:
     def scratch(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the shared folder, with catalog names of its own."""
         folder = scratch_folder(spark)
-        return cls(spark, folder.path, prefix=f"lake_{folder.name[:12]}_")
+        prefix = f"lake_{folder.name[:12]}_"
+
+        def drop_databases() -> None:
+            for (database,) in spark.sql(f"SHOW DATABASES LIKE '{prefix}*'").collect():
+                spark.sql(f"DROP DATABASE {database} CASCADE")
+
+        on_scope_exit(drop_databases)
+        return cls(spark, folder.path, prefix)
 
     def table(self, layer: str, name: str, schema: StructType) -> Table:
         return Table(self.spark, self._name(layer, name), self.path(layer, name), schema)

@@ -1,22 +1,27 @@
 """Sessions, their settings, and the shared folder that holds intermediate results."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratelake.sources.files import ScratchFolder
 
 # The library gives the same results in any session, but only adaptive execution splits a large day
-# among many writing tasks.
+# among many writing tasks. Opening a file costs more than a small day's bytes, so many small days
+# need many tasks too.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
 }
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def session_builder(app_name: str = "ratelake") -> SparkSession.Builder:
     """A session builder with the recommended settings; master and resources are the caller's."""
@@ -61,9 +66,30 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release, at the end of a `with` block, the scratch folders and lakes that its thread made.
+
+    A returned DataFrame may read from such a folder, so use up the results inside the block.
+    Outside any scope the folders stay.
+    """
+    with ExitStack() as releases:
+        token = _scope.set(releases)
+        releases.callback(_scope.reset, token)
+        yield
+
+
+def on_scope_exit(release: Callable[[], object]) -> None:
+    """Have the innermost `scratch_scope`, if there is one, call `release` when it ends."""
+    if (releases := _scope.get()) is not None:
+        releases.callback(release)
+
+
 def scratch_folder(spark: SparkSession) -> ScratchFolder:
     """A new folder of the caller's own inside the shared folder."""
-    return ScratchFolder(spark, f"{shared_folder(spark)}/ratelake")
+    folder = ScratchFolder(spark, f"{shared_folder(spark)}/ratelake")
+    on_scope_exit(folder.remove)
+    return folder
 
 
 def materialize(rows: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:

@@ -1,8 +1,9 @@
 """Small file operations on any file system that Spark can reach."""
 
+import hashlib
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,19 @@ def child_names(spark: SparkSession, path: str) -> Iterator[str]:
                 yield name
 
 
+def behind(rows: DataFrame) -> list[str]:
+    """The files of the tables that `rows` reads. They are listed, not opened."""
+    # One call to the JVM; `DataFrame.inputFiles` makes one for every file.
+    mapper = rows.sparkSession._jvm.com.fasterxml.jackson.databind.ObjectMapper()
+    return json.loads(mapper.writeValueAsString(rows._jdf.inputFiles()))
+
+
+def version_of(paths: Iterable[str]) -> str:
+    """A short text that changes whenever Spark writes to these files' folders, as it gives every
+    file a new name."""
+    return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
+
+
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Store a small JSON document, replacing an earlier one."""
     system, location = _locate(spark, path)

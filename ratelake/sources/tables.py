@@ -5,6 +5,8 @@ the table's own rows first goes to a staging folder beside it. A note there mark
 which the old rows may be gone; the next writer finds the note and finishes the rewrite.
 """
 
+import re
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -13,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratelake.session import setting
 from ratelake.sources import files
 
 Day = date | None
@@ -204,13 +205,17 @@ class DayTable(Table):
         self.register(written)
         return written
 
-    def append_new(self, rows: DataFrame, key: str, days: Sequence[Day]) -> None:
+    def append_new(
+        self, rows: DataFrame, key: str, days: Sequence[Day], near: Column | None = None
+    ) -> None:
         """Add those of `rows`, all on `days`, whose key the table does not hold yet.
 
-        Copies of a row must share their day. Doing this twice adds nothing.
+        Copies of a row must share their day. If all of `rows` meet a condition `near`, only such
+        stored rows are read. Doing this twice adds nothing.
         """
         stored = self.stored(days)
         if stored is not None:
+            stored = stored if near is None else stored.where(near)
             # In two steps, so that a few new rows never make Spark shuffle the stored keys.
             known = stored.select(key).join(rows.select(key), key, "left_semi")
             rows = rows.join(known, key, "left_anti")
@@ -284,17 +289,15 @@ def write_days(
     """
     folders = [*split_by, day_column]
     seen = Observation()
-    writer = (
+    (
         (rows.hint("rebalance", *folders) if regroup else rows)
         .observe(seen, F.collect_set(F.struct(day_column)).alias("days"))
         .sortWithinPartitions(*folders, *sort_by)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*folders)
+        .parquet(path)
     )
-    # Opening a file costs more than a small day's bytes, so many small days need many tasks too.
-    with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k"):
-        writer.parquet(path)
     return sort_days(row[0] for row in seen.get["days"])
 
 
@@ -339,6 +342,17 @@ def within(column: Column | str, start: Day = None, end: Day = None) -> Column:
     return after if end is None else after & (day <= end)
 
 
+def files_by_day(rows: DataFrame, day_column: str) -> dict[Day, list[str]] | None:
+    """A partitioned table's files by their day, or None if some path does not name its day."""
+    by_day = defaultdict(list)
+    for path in files.behind(rows):
+        named = re.search(rf"(?i)/{day_column}=(\d{{4}}-\d\d-\d\d|{_NO_DAY})/", path)
+        if not named:
+            return None
+        by_day[_day(named[1])].append(path)
+    return dict(by_day)
+
+
 def _label(day: Day) -> str:
     return _NO_DAY if day is None else day.isoformat()
 

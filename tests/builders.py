@@ -122,6 +122,12 @@ def data_files(path: str) -> set[Path]:
     return set(Path(path.removeprefix("file:")).rglob("*.parquet"))
 
 
+def spoil(files: Iterable[Path]) -> None:
+    """Corrupt data files on purpose, so that a test fails if anything opens them."""
+    spoilt = [file.write_bytes(b"x" * file.stat().st_size) for file in files]
+    assert spoilt
+
+
 # Nine quotes whose results are easy to work out by hand: a gain, a loss, a gap, a rate of zero,
 # a tie on market cap and missing measures.
 GOLDEN = [
