@@ -1,53 +1,39 @@
 """Nearest neighbours by cosine similarity, without comparing everything with everything.
 
-Vectors are filed on pages of similar vectors: k-means cells, cut up where they are large. Each
-vector visits the pages nearest to it. How many is not guessed. An exact search for a sample of
-vectors shows how many visits keep the loss of similarity within the tolerance, up to all pages.
+A pass sorts the vectors by the list of their nearest pivots, which puts similar ones side by side,
+and compares all within each page of that order (Esuli, "PP-Index", 2009). Every pass has other
+pivots, and each vector keeps the best that it has met. Pages have a fixed size, so a task's work is
+the same for any number of vectors.
+
+How many passes are needed is measured, not guessed. They go on until, on a random sample whose true
+neighbours are known, the mean loss of similarity plus three standard errors is within the
+tolerance.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.operators.ranking import largest_first, top, top_per_group
 from ratelake.operators.vectors import as_matrix
-from ratelake.session import materialize
+from ratelake.session import materialize, scratch_folder
 
 PAGE_SIZE = 512
-MAX_CELLS = 8_192
-SAMPLE_SIZE = 256
-VISITORS_PER_TASK = 4_096
+SAMPLE_SIZE = 1_024
 
+_PIVOTS = 128
+_PIVOTS_IN_KEY = 8
+_MOST_PASSES_AT_ONCE = 8
+_PAGES_PER_TASK = 64
 _ROWS_AT_ONCE = 1_024
-
-
-@dataclass(frozen=True)
-class Pages:
-    """The centre of each cell and how many pages it has: at most twice `MAX_CELLS` in all."""
-
-    centres: np.ndarray
-    page_counts: np.ndarray
-
-    def __len__(self) -> int:
-        return int(self.page_counts.sum())
-
-    def by_nearness(self, vectors: np.ndarray, draws: np.ndarray) -> np.ndarray:
-        """For each vector all pages, nearest first. The first is its own.
-
-        The pages of one cell are equally near; a vector's draw decides where it starts on them.
-        """
-        cell = np.repeat(np.arange(len(self.centres)), self.page_counts)
-        distance = ((self.centres**2).sum(axis=1) - 2 * vectors @ self.centres.T)[:, cell]
-        turn = (np.arange(len(cell)) + draws[:, None]) % self.page_counts[cell]
-        return np.lexsort((turn, distance))
+_ROUNDING = 1e-12
+_PAIRS = "coin_name string, neighbour string, similarity double"
 
 
 def nearest_neighbours(
@@ -55,111 +41,106 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For each `coin_name` with a unit `vector`, `k` others as `position`, `neighbour` and
     `similarity`. On average their similarity is within `tolerance` of the true best."""
-    draw = F.shiftrightunsigned(F.xxhash64("coin_name"), 2)
-    vectors = materialize(vectors.select("coin_name", "vector", draw.alias("draw")))
-    count = vectors.count()
-    pages = _file_on_pages(vectors, count, k, page_size)
-    visits = _visits_needed(vectors, pages, k, tolerance)
-
-    def route(vector: pa.Array, draws: pa.Array) -> pa.Array:
-        rows, draws = as_matrix(vector), draws.to_numpy()
-        nearest = [pages.by_nearness(rows[at], draws[at])[:, :visits] for at in _slices(len(rows))]
-        flat = np.concatenate(nearest).ravel()
-        return pa.ListArray.from_arrays(np.arange(0, flat.size + 1, visits, np.int32), flat)
-
-    routed = vectors.withColumn("pages", F.arrow_udf(route, "array<long>")("vector", "draw"))
-    candidates = _search(materialize(routed), k)
-    best = top_per_group(candidates, ["coin_name"], largest_first("similarity", "neighbour"), k)
+    spark = vectors.sparkSession
+    with scratch_folder(spark) as folder:
+        vectors = materialize(vectors.select("coin_name", "vector"), folder)
+        count = vectors.count()
+        best = spark.createDataFrame([], _PAIRS)
+        if count < 2:
+            return _best(best, k)
+
+        sample = top(vectors, [F.xxhash64("coin_name")], SAMPLE_SIZE).toArrow()
+        exact = _best(vectors.mapInArrow(partial(_against_sample, sample, k), _PAIRS), k)
+        reachable = dict(exact.groupBy("coin_name").agg(F.avg("similarity")).collect())
+        done = 0
+        while not done or not _is_close_enough(best, reachable, count, k, tolerance):
+            passes = range(done, done + min(max(done, 2), _MOST_PASSES_AT_ONCE))
+            met = _search(vectors, count, as_matrix(sample["vector"]), passes, k, page_size)
+            best = materialize(_best(met.unionByName(best.drop("position")), k), folder)
+            done = passes.stop
+        return materialize(best)
+
+
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    distinct = pairs.groupBy("coin_name", "neighbour").agg(F.max("similarity").alias("similarity"))
+    best = top_per_group(distinct, ["coin_name"], largest_first("similarity", "neighbour"), k)
     return best.select("coin_name", "position", "neighbour", "similarity")
 
 
-def _file_on_pages(vectors: DataFrame, count: int, k: int, page_size: int) -> Pages:
-    cells = min(math.ceil(count / page_size), MAX_CELLS)
-    if cells <= k + 1:
-        # All pages will be visited, so it does not matter which vector is on which.
-        length = vectors.select(F.size("vector")).first()
-        return Pages(np.zeros((1, length[0] if length else 1)), np.array([max(cells, 1)]))
-    points = vectors.select(array_to_vector("vector").alias("features"))
-    model = KMeans(k=cells, initMode="random", maxIter=6, seed=0).fit(points)
-    centres = np.array(model.clusterCenters())
-    sizes = np.array(model.summary.clusterSizes[: len(centres)])
-    page_counts = np.ceil(sizes / (count / cells)).astype(int)
-    return Pages(centres[sizes > 0], page_counts[sizes > 0])
-
-
-def _visits_needed(vectors: DataFrame, pages: Pages, k: int, tolerance: float) -> int:
-    """The fewest visits at which a sample loses at most half the tolerance to an exact search."""
-    options = [min(k + 1, len(pages))]
-    while options[-1] < len(pages):
-        options.append(min(math.ceil(options[-1] * 1.5), len(pages)))
-    if len(options) == 1:
-        return options[0]
-
-    sample = top(vectors, ["draw"], SAMPLE_SIZE).toArrow()
-    asked, asked_draws = as_matrix(sample["vector"]), sample["draw"].to_numpy()
-
-    def best_per_option(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn_of_page = np.argsort(pages.by_nearness(asked, asked_draws), axis=1)
-        best = np.full((len(options), len(asked), k), -np.inf)
-        for batch in (whole[at] for whole in batches for at in _slices(len(whole))):
-            rows, draws = as_matrix(batch["vector"]), batch["draw"].to_numpy()
-            similarity = np.where(asked_draws[:, None] == draws, -np.inf, asked @ rows.T)
-            turn = turn_of_page[:, pages.by_nearness(rows, draws)[:, 0]]
-            for i, visits in enumerate(options):
-                seen = np.hstack([best[i], np.where(turn < visits, similarity, -np.inf)])
-                best[i] = np.partition(seen, -k, axis=1)[:, -k:]
-        option, asker, _ = at = np.nonzero(np.isfinite(best))
-        yield pa.record_batch({"option": option, "asker": asker, "similarity": best[at]})
-
-    found = vectors.mapInArrow(best_per_option, "option long, asker long, similarity double")
-    best = top_per_group(found, ["option", "asker"], [F.desc("similarity")], k)
-    mean = dict(best.groupBy("option").agg(F.avg("similarity")).collect())
-    exact = mean[len(options) - 1]
-    return next(n for i, n in enumerate(options) if mean.get(i, -1.0) >= exact - tolerance / 2)
-
-
-def _search(routed: DataFrame, k: int) -> DataFrame:
-    """Each vector's best `k` on every page it visits. A much visited page is given to several
-    tasks, each with a share of the visitors."""
-    visitors = routed.withColumn("page", F.explode("pages"))
-    lanes = F.broadcast(
-        visitors.groupBy("page").agg(F.ceil(F.count("*") / VISITORS_PER_TASK).alias("lanes"))
-    )
-    columns = ("page", "lane", "coin_name", "vector")
-    # A vector's page within its cell already depends on its draw, so the lane must not.
-    visitors = visitors.join(lanes, "page").withColumn("lane", F.pmod(F.xxhash64("draw"), "lanes"))
-    residents = (
-        routed.withColumn("page", F.col("pages")[0])
-        .join(lanes, "page")
-        .withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.col("lanes") - 1)))
-    )
+def _is_close_enough(
+    best: DataFrame, reachable: dict[str, float], count: int, k: int, tolerance: float
+) -> bool:
+    if best.count() < count * min(k, count - 1):
+        return False
+    sampled = best.where(F.col("coin_name").isin(list(reachable)))
+    means = sampled.groupBy("coin_name").agg(F.avg("similarity")).collect()
+    losses = np.array([reachable[coin] - mean for coin, mean in means])
+    error = losses.std(ddof=1) * math.sqrt(1 / len(losses) - 1 / count)
+    return losses.mean() + 3 * error <= tolerance + _ROUNDING
 
-    def compare(group: pa.Table) -> pa.Table:
-        guests = group.filter(group["visits"])
-        hosts = group.filter(pc.invert(group["visits"]))
-        guest = host = np.zeros(0, int)
-        similarity = np.zeros((0, 0))
-        if len(guests) and len(hosts):
-            similarity = as_matrix(guests["vector"]) @ as_matrix(hosts["vector"]).T
-            keep = min(k + 1, len(hosts))
-            host = np.argpartition(similarity, -keep, axis=1)[:, -keep:].ravel()
-            guest = np.repeat(np.arange(len(guests)), keep)
-        return pa.table(
-            {
-                "coin_name": guests["coin_name"].take(guest),
-                "neighbour": hosts["coin_name"].take(host),
-                "similarity": similarity[guest, host],
-            }
-        )
 
-    meetings = visitors.select(*columns, F.lit(True).alias("visits")).unionByName(
-        residents.select(*columns, F.lit(False).alias("visits"))
-    )
-    found = meetings.groupBy("page", "lane").applyInArrow(
-        compare, "coin_name string, neighbour string, similarity double"
-    )
-    return found.where(F.col("coin_name") != F.col("neighbour"))
+def _search(
+    vectors: DataFrame, count: int, sample: np.ndarray, passes: range, k: int, page_size: int
+) -> DataFrame:
+    """Each vector's best `k` on its page of each of the `passes`."""
+    pivots = [np.random.default_rng(seed).permutation(sample)[:_PIVOTS] for seed in passes]
 
+    def sort_keys(column: pa.Array) -> pa.Array:
+        rows = as_matrix(column)
+        nearest = np.stack(
+            [np.argsort(-rows @ own.T)[:, :_PIVOTS_IN_KEY] for own in pivots], axis=1
+        )
+        keys = nearest @ _PIVOTS ** np.arange(nearest.shape[2])[::-1]
+        return pa.ListArray.from_arrays(
+            np.arange(0, keys.size + 1, len(pivots), np.int32), keys.ravel()
+        )
 
-def _slices(length: int) -> list[slice]:
-    return [slice(start, start + _ROWS_AT_ONCE) for start in range(0, length, _ROWS_AT_ONCE)]
+    keys = F.arrow_udf(sort_keys, "array<long>")("vector")
+    placed = vectors.select("*", F.posexplode(keys).alias("pass", "key"))
+    # Equal keys fall in another order in every pass, and can be spread over several tasks.
+    order = ["pass", "key", F.xxhash64("coin_name", F.col("pass") + passes.start)]
+    tasks = math.ceil(count * len(passes) / (page_size * _PAGES_PER_TASK))
+    in_order = placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    return in_order.mapInArrow(partial(_compare_pages, k, page_size), _PAIRS)
+
+
+def _compare_pages(
+    k: int, size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Cut the sorted rows into pages; a short rest of a pass joins the page before it."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        while True:
+            numbers = rows["pass"].to_numpy()[: size + size // 4]
+            in_pass = np.count_nonzero(numbers == numbers[0])
+            if in_pass == len(rows):
+                break
+            page = rows[: in_pass if in_pass < len(numbers) else size]
+            yield _nearest(page, page, k)
+            rows = rows[len(page) :]
+        held = [rows]
+    for page in held:
+        yield _nearest(page, page, k)
+
+
+def _against_sample(
+    sample: pa.Table, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    asked = sample.combine_chunks().to_batches()[0]
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            yield _nearest(asked, batch[start : start + _ROWS_AT_ONCE], k)
+
+
+def _nearest(guests: pa.RecordBatch, hosts: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """At least the `k` most similar other hosts of every guest."""
+    similarity = as_matrix(guests["vector"]) @ as_matrix(hosts["vector"]).T
+    keep = min(k + 1, len(hosts))
+    host = np.argpartition(similarity, -keep, axis=1)[:, -keep:].ravel()
+    guest = np.repeat(np.arange(len(guests)), keep)
+    names = guests["coin_name"].take(guest), hosts["coin_name"].take(host)
+    pairs = pa.record_batch(
+        [*names, pa.array(similarity[guest, host])], ["coin_name", "neighbour", "similarity"]
+    )
+    return pairs.filter(pc.not_equal(*names))

@@ -18,6 +18,10 @@ from ratelake.operators.calendar import history, with_calendar
 
 TILE_SIZE = 256
 
+_DIRECTIONS = 16
+_KEPT_DIRECTIONS = 128
+_PRECISION = 1e-12
+
 
 def daily_vectors(rows: DataFrame, value: str, days_of: DataFrame, missing: float) -> DataFrame:
     """Per `coin_name`: the number of its rows as `days`, and `vector`, which has one entry for
@@ -60,29 +64,50 @@ class LeadingFactor:
 def leading_factor(vectors: DataFrame) -> LeadingFactor | None:
     """The strongest common direction of all `vector`s, signed so that their entries sum above 0.
 
-    It follows from the matrix of products between days, whose size does not depend on the number
-    of vectors. None if there are no vectors.
+    It is found by block Lanczos iteration. In each step Spark multiplies a few directions by the
+    matrix and its transpose, so the driver holds only a bounded number of vectors as long as the
+    calendar. `vectors` is read once per step. None if there are no vectors.
     """
+    first = vectors.select(F.size("vector")).first()
+    if first is None:
+        return None
+    days = first[0]
+    block = np.linalg.qr(np.random.default_rng(0).standard_normal((days, _DIRECTIONS)))[0]
+    basis = images = np.zeros((days, 0))
+    while block.size:
+        image, day_sums, total = _times_gram(vectors, block)
+        basis, images = np.hstack([basis, block]), np.hstack([images, image])
+        strengths, mixes = np.linalg.eigh(basis.T @ images)
+        kept = mixes[:, ::-1][:, :_KEPT_DIRECTIONS]
+        basis, images, strengths = basis @ kept, images @ kept, strengths[::-1]
+        residuals = (images - basis @ (basis.T @ images))[:, :_DIRECTIONS]
+        if np.linalg.norm(residuals[:, 0]) <= _PRECISION * strengths[0]:
+            break
+        block, sizes, _ = np.linalg.svd(residuals, full_matrices=False)
+        block = block[:, sizes > _PRECISION * strengths[0]]
+        block = np.linalg.qr(block - basis @ (basis.T @ block))[0]
+    weights = basis[:, 0] / math.sqrt(strengths[0])
+    sign = -1.0 if day_sums @ weights < 0 else 1.0
+    return LeadingFactor(sign * weights, float(strengths[0] / total))
+
+
+def _times_gram(vectors: DataFrame, block: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """For the matrix M of all vectors: M'M times `block`, M's column sums and its sum of
+    squares."""
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
+        total = np.zeros((len(block), block.shape[1] + 2))
         for batch in batches:
             rows = as_matrix(batch["vector"])
-            part = np.vstack([rows.T @ rows, rows.sum(axis=0)])
-            total = part if total is None else total + part
-        if total is not None:
-            yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+            total += np.column_stack(
+                [rows.T @ (rows @ block), rows.sum(axis=0), (rows**2).sum(axis=0)]
+            )
+        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
     partial = vectors.select("vector").mapInArrow(products, "cell long, value double")
     cells = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
-    if not len(cells):
-        return None
-    summed = cells["value"].to_numpy().reshape(-1, math.isqrt(len(cells)))
-    gram, day_sums = summed[:-1], summed[-1]
-    strengths, directions = np.linalg.eigh(gram)
-    weights = directions[:, -1] / math.sqrt(strengths[-1])
-    sign = -1.0 if day_sums @ weights < 0 else 1.0
-    return LeadingFactor(sign * weights, float(strengths[-1] / np.trace(gram)))
+    summed = cells["value"].to_numpy().reshape(len(block), -1)
+    return summed[:, :-2], summed[:, -2], summed[:, -1].sum()
 
 
 def correlated_pairs(
