@@ -5,10 +5,12 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratelake.operators.calendar import as_of_day, history, on_days_of, with_calendar
+from ratelake.operators.calendar import as_of_day, history, with_calendar
 from ratelake.operators.components import label_components
 from ratelake.operators.ranking import top_per_group
 from ratelake.operators.skew import with_group_totals
+from ratelake.session import materialize
+from ratelake.sources.tables import distinct_days, on_days
 
 # A coin's attributes and their fields in `crypto_info`.
 ATTRIBUTES = {
@@ -88,7 +90,8 @@ def unmatched_coins(refined: DataFrame, snapshots: DataFrame) -> DataFrame:
     columns = ("date", "ticker", "from_quotes")
     quoted = refined.select("dt_partition", "coin_name", F.lit(True)).toDF(*columns)
     listed = snapshots.select("dt_partition", "name", F.lit(False)).toDF(*columns)
-    sightings = on_days_of(quoted, listed, "date").unionByName(on_days_of(listed, quoted, "date"))
+    shared_days = set(distinct_days(quoted, "date")).intersection(distinct_days(listed, "date"))
+    sightings = quoted.unionByName(listed).where(on_days("date", shared_days - {None}))
 
     ticker, is_quoted, is_listed = F.col("ticker"), F.col("is_quoted"), F.col("is_listed")
     spelling = F.translate(F.trim(ticker), string.ascii_uppercase, string.ascii_lowercase)
@@ -101,7 +104,7 @@ def unmatched_coins(refined: DataFrame, snapshots: DataFrame) -> DataFrame:
         .withColumn("spelling", spelling)
     )
     with_variants = with_group_totals(
-        tickers,
+        materialize(tickers),
         ["date", "spelling"],
         "ticker",
         first_quoted=(F.min, F.when(is_quoted, ticker)),
@@ -130,7 +133,7 @@ def ticker_lineage(snapshots: DataFrame) -> DataFrame:
     tickers = rows.groupBy("ticker").agg(F.max("snapshot_date").alias("last_seen"))
     newest_first = F.struct(-F.unix_date("last_seen"), "ticker")
     lineages = with_group_totals(
-        label_components(tickers, "ticker", links),
+        label_components(tickers, "ticker", materialize(links)),
         ["component"],
         "ticker",
         lineage_size=(F.sum, F.lit(1)),

@@ -5,6 +5,7 @@ settled by alternating large-star and small-star steps (Kiveris et al., "Connect
 MapReduce and Beyond", 2014), whose number grows with the logarithm of the longest chain.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,11 +17,13 @@ from pyspark.sql import functions as F
 from ratelake.operators.skew import with_group_totals
 from ratelake.session import materialize, scratch_folder
 
+LINKS_PER_TASK = 500_000
+
 
 def label_components(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
     """Add `component` to `nodes`: the least name that `links`, two columns of names, lead to.
 
-    Names may be of any one type that sorts: text, numbers or bytes.
+    Names may be of any one type that sorts: text, numbers or bytes. `links` is read twice.
     """
     stars = _stars(links.toDF("node", "parent")).toDF(key, "component")
     labelled = nodes.join(stars, key, "left")
@@ -41,8 +44,9 @@ def _stars(links: DataFrame) -> DataFrame:
     """Rewrite links until every node but the least of its component points at that least one."""
     spark = links.sparkSession
     folder = scratch_folder(spark)
-    links = materialize(links.hint("rebalance").mapInArrow(_contract, links.schema), folder)
-    while not _is_settled(links):
+    tasks = max(1, math.ceil(links.count() / LINKS_PER_TASK))
+    links = materialize(links.repartition(tasks).mapInArrow(_contract, links.schema), folder)
+    while tasks > 1 and not _is_settled(links):
         outdated, folder = folder, scratch_folder(spark)
         links = materialize(_small_star(_large_star(links)), folder)
         outdated.remove()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ratelake.functions import utc
 from ratelake.functions.arrays import array_median
-from ratelake.operators import neighbours, timeline, vectors
+from ratelake.operators import components, neighbours, timeline, vectors
 from ratelake.operators.components import label_components
 from ratelake.operators.quantiles import MEDIAN, Quantile, exact_quantiles
 from ratelake.operators.series import smoothed
@@ -87,7 +87,9 @@ def test_hot_keys_hold_over_half_a_fair_share(spark):
     assert sorted(hot_keys(table(spark, name=names), "name")) == ["hot", "warm"]
 
 
-def test_components_of_chains_stars_and_loners(spark, small_tasks):
+@pytest.mark.parametrize("links_per_task", [110, components.LINKS_PER_TASK])
+def test_components_of_chains_stars_and_loners(spark, small_tasks, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     rng = random.Random(3)
     names = [f"{rng.choice('aÄＡ🚀')}{number}" for number in rng.sample(range(10_000), 900)]
     chain, star, ring, loners = names[:400], names[400:800], sorted(names[800:880]), names[880:]
@@ -232,29 +234,46 @@ def test_correlated_pairs_across_tiles(spark):
     assert sorted(sorted(pair) for pair in found.collect()) == sorted(expected)
 
 
-def test_neighbours_stay_within_the_tolerance_without_visiting_every_page(spark, monkeypatch):
+@pytest.mark.parametrize(
+    ("coins", "days", "copies", "tolerance", "page_size"),
+    [(3_000, 24, 1_000, 0.01, 32), (8_000, 200, 0, 0.03, neighbours.PAGE_SIZE)],
+    ids=["copies", "default"],
+)
+def test_neighbours_stay_within_the_tolerance_without_comparing_all_pairs(
+    spark, monkeypatch, coins, days, copies, tolerance, page_size
+):
     rng = np.random.default_rng(4)
-    matrix = rng.normal(size=(30, 24))[rng.integers(30, size=3_000)] + rng.normal(size=(3_000, 24))
-    matrix[:1_000] = matrix[0]
+    matrix = (
+        rng.normal(size=(30, days))[rng.integers(30, size=coins)] + rng.normal(size=(coins, days))
+    )
+    matrix[:copies] = matrix[0]
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     exact = matrix @ matrix.T
     np.fill_diagonal(exact, -np.inf)
 
-    search, visits = neighbours._search, []
+    search, passes = neighbours._search, []
 
-    def count_visits(routed, k):
-        visits.append(len(routed.first().pages))
-        return search(routed, k)
+    def count_passes(table, count, sample, numbers, *settings):
+        passes.extend(numbers)
+        return search(table, count, sample, numbers, *settings)
 
-    monkeypatch.setattr(neighbours, "_search", count_visits)
-    monkeypatch.setattr(neighbours, "VISITORS_PER_TASK", 200)
+    monkeypatch.setattr(neighbours, "_search", count_passes)
     found = defaultdict(dict)
-    for row in neighbours.nearest_neighbours(vector_table(spark, matrix), 5, 0.01, 32).collect():
+    table = vector_table(spark, matrix)
+    for row in neighbours.nearest_neighbours(table, 5, tolerance, page_size).collect():
         coin, other = int(row.coin_name[1:]), int(row.neighbour[1:])
         assert row.similarity == pytest.approx(exact[coin, other], abs=1e-9)
         found[coin][other] = row.similarity
 
-    assert len(found) == len(matrix) and {len(others) for others in found.values()} == {5}
+    assert len(found) == coins and {len(others) for others in found.values()} == {5}
     mean = np.mean([list(others.values()) for others in found.values()])
-    assert mean >= np.sort(exact, axis=1)[:, -5:].mean() - 0.01
-    assert visits[0] < len(matrix) / 32 / 3
+    assert mean >= np.partition(exact, -5, axis=1)[:, -5:].mean() - tolerance
+    assert len(passes) < coins / page_size / 3
+
+
+def test_the_leading_factor_is_found_where_no_direction_stands_out(spark):
+    matrix = np.random.default_rng(5).normal(size=(300, 200))
+    left, strengths, _ = np.linalg.svd(matrix, full_matrices=False)
+    factor = vectors.leading_factor(vector_table(spark, matrix).coalesce(2))
+    assert np.allclose(matrix @ factor.weights, left[:, 0] * np.sign(left[:, 0].sum()), atol=1e-9)
+    assert factor.explained_share == pytest.approx(strengths[0] ** 2 / (strengths**2).sum())
