@@ -10,12 +10,14 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelake.analytics.indicators import DAYS_PER_YEAR
 from ratelake.analytics.market import PLAUSIBLE_FACTOR
-from ratelake.analytics.returns import centred_log_returns, daily_returns
+from ratelake.analytics.returns import MIN_RETURNS
+from ratelake.functions.measures import positive
+from ratelake.operators.calendar import history
 from ratelake.operators.series import pack_histories, ragged, steps
 from ratelake.session import shuffle_width
 
@@ -33,25 +35,50 @@ _FIT = "alpha double, beta double, likelihood_gain double, next_variance double"
 
 
 def fit_volatility(refined: DataFrame, days_ahead: int = FORECAST_DAYS) -> DataFrame:
-    """One model per coin with enough differing returns, and its risk for each coming day.
+    """A model for every coin, and its risk for each of the days after its last priced one.
 
     Volatilities are annualised. `value_at_risk` is the daily return that the model expects to be
     undercut one time in twenty. `likelihood_gain` tells how much better the model fits than a
-    constant variance. Implausible returns, such as slipped decimal points, are left out.
+    constant variance.
+
+    `model` is 'garch' where a coin has enough returns that differ. Otherwise it is 'constant', with
+    the mean squared return as the variance, or 'none', with null risks, where there is no return.
+    A spike that the next priced day undoes, such as a slipped decimal point, is left out; a move
+    that lasts counts however large it is.
     """
     # Fitting is far more work than a coin's few bytes suggest, so the tasks must not be merged.
     spread_out = refined.repartition(shuffle_width(refined.sparkSession), "coin_name")
-    plausible = F.abs("log_return") < math.log(PLAUSIBLE_FACTOR)
-    returns = centred_log_returns(daily_returns(spread_out).where(plausible))
-    shocks = returns.withColumn("squared", F.pow("centred", 2))
-
-    total = F.aggregate("squared", F.lit(0.0), lambda so_far, square: so_far + square)
-    models = pack_histories(shocks, "squared").select(
+    coins = pack_histories(_shocks(spread_out), "shock", "is_priced").select(
         "coin_name",
-        F.size("date").alias("return_days"),
-        F.array_max("date").alias("last_date"),
-        (total / F.size("date")).alias("long_run"),
-        F.arrow_udf(_fit, _FIT)("squared").alias("fit"),
+        F.array_compact("shock").alias("shocks"),
+        F.coalesce(
+            F.array_max(F.zip_with("date", "is_priced", lambda day, priced: F.when(priced, day))),
+            F.array_max("date"),
+        ).alias("last_date"),
+    )
+
+    def mean(values: str) -> Column:
+        return F.try_divide(F.aggregate(values, F.lit(0.0), lambda a, b: a + b), F.size(values))
+
+    count, is_fitted = F.size("shocks"), F.col("model") == "garch"
+    varies = F.array_min("shocks") < F.array_max("shocks")
+    model = F.when((count >= MIN_RETURNS) & varies, "garch").when(count > 0, "constant")
+    centres = F.array_repeat(F.when(is_fitted, mean("shocks")).otherwise(0.0), count)
+    # A single shock of ordinary size fits a constant variance, which is what short histories get.
+    to_fit = F.when(is_fitted, F.col("squared")).otherwise(F.array(F.lit(1.0)))
+    models = (
+        coins.withColumn("model", model.otherwise("none"))
+        .withColumn(
+            "squared", F.zip_with("shocks", centres, lambda x, centre: F.pow(x - centre, 2))
+        )
+        .select(
+            "coin_name",
+            "model",
+            count.alias("return_days"),
+            "last_date",
+            mean("squared").alias("long_run"),
+            F.arrow_udf(_fit, _FIT)(to_fit).alias("fit"),
+        )
     )
 
     long_run, ahead = F.col("long_run"), F.col("days_ahead")
@@ -66,6 +93,7 @@ def fit_volatility(refined: DataFrame, days_ahead: int = FORECAST_DAYS) -> DataF
         "coin_name",
         F.date_add("last_date", ahead).alias("date"),
         ahead,
+        "model",
         "return_days",
         (long_run * (1 - persistence)).alias("omega"),
         "fit.alpha",
@@ -77,6 +105,29 @@ def fit_volatility(refined: DataFrame, days_ahead: int = FORECAST_DAYS) -> DataF
     )
 
 
+def _shocks(refined: DataFrame) -> DataFrame:
+    """Every row but the spikes, with its log return since the last priced one as `shock`.
+
+    A return across missing days is scaled to one day, so a crash after a gap is not lost.
+    """
+    rows = refined.select("coin_name", "date", F.log(positive("exchange_rate")).alias("level"))
+    earlier = history().rowsBetween(Window.unboundedPreceding, -1)
+    level, before = F.col("level"), F.last("level", ignorenulls=True).over(earlier)
+    backwards = Window.partitionBy("coin_name").orderBy(F.desc("date"))
+    after = F.last("level", ignorenulls=True).over(
+        backwards.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    limit = math.log(PLAUSIBLE_FACTOR)
+    jumps_back = F.least(F.abs(level - before), F.abs(level - after)) >= limit
+    is_spike = F.coalesce(jumps_back & (F.abs(after - before) < limit), F.lit(False))
+    sound = rows.withColumn("is_spike", is_spike).where(~F.col("is_spike"))
+
+    days = F.date_diff("date", F.max(F.when(level.isNotNull(), F.col("date"))).over(earlier))
+    return sound.withColumns(
+        {"shock": (level - before) / F.sqrt(days), "is_priced": level.isNotNull()}
+    )
+
+
 def _fit(squared_shocks: pa.Array) -> pa.Array:
     """The best of a grid of parameters for each coin, then refined by ever smaller moves."""
     offsets, squares = ragged(squared_shocks)

@@ -154,7 +154,13 @@ def test_volatility_models_are_stationary_and_no_worse_than_a_constant(run):
     horizons = rows.groupby("coin_name").days_ahead.agg(sorted)
     assert set(horizons.map(tuple)) == {(1, 2, 3, 4, 5, 6, 7)}
     assert ((rows.alpha >= 0) & (rows.beta >= 0) & (rows.alpha + rows.beta < 1)).all()
-    assert ((rows.volatility > 0) & (rows.value_at_risk < 0) & (rows.likelihood_gain >= 0)).all()
+    fitted = rows[rows.model == "garch"]
+    assert (
+        ((fitted.volatility > 0) & (fitted.value_at_risk < 0) & (fitted.likelihood_gain >= 0)).all()
+    )
+    assert (rows.volatility.isna() == (rows.model == "none")).all()
+    coins = run_sql(run.data_dir, "SELECT DISTINCT coin_name FROM refined_rates")
+    assert set(rows.coin_name) == set(coins["coin_name"].to_pylist())
 
 
 def distorted_from(refined, day):
@@ -245,11 +251,43 @@ def test_volatility_models_recover_the_process_behind_the_rates(spark):
         rows += [refined_row(coin, jan(day - 6_000), rate) for day, rate in enumerate(rates)]
 
     fitted = volatility.fit_volatility(refined_frame(spark, rows)).where("days_ahead = 1").collect()
-    assert {row.coin_name for row in fitted} == set(processes)
-    for row in fitted:
+    models = {"FLAT": "constant", **dict.fromkeys(processes, "garch")}
+    assert {row.coin_name: row.model for row in fitted} == models
+    for row in (row for row in fitted if row.coin_name in processes):
         alpha, beta = processes[row.coin_name]
         assert row.alpha == pytest.approx(alpha, abs=0.04)
         assert alpha == 0 or row.beta == pytest.approx(beta, abs=0.06)
         true_volatility = math.sqrt(365 * next_variances[row.coin_name])
         assert row.volatility == pytest.approx(true_volatility, rel=0.1)
         assert row.date == jan(0)
+
+
+def test_a_lasting_crash_raises_the_risk_and_a_slipped_decimal_point_does_not(spark):
+    rng = random.Random(3)
+    calm = dict(enumerate(np.exp(np.cumsum([rng.gauss(0, 0.01) for _ in range(100)])), 1))
+    histories = {
+        "CALM": calm,
+        "CRASH": calm | {101: calm[100] / 5, 102: None},
+        "GAP": calm | {103: calm[100] / 5},
+        "SLIP": calm | {50: calm[50] * 10},
+        "SHORT": {1: 1.0, 2: math.exp(0.1)},
+        "NEW": {1: 1.0},
+    }
+    rows = [
+        refined_row(coin, jan(day), rate)
+        for coin, own in histories.items()
+        for day, rate in own.items()
+    ]
+    fitted = volatility.fit_volatility(refined_frame(spark, rows)).where("days_ahead = 1").collect()
+    risk = {row.coin_name: row.value_at_risk for row in fitted}
+    assert max(risk["CRASH"], risk["GAP"]) < -0.1 < -0.03 < risk["CALM"]
+    assert risk["SLIP"] == pytest.approx(risk["CALM"], rel=0.1)
+    assert risk["SHORT"] == pytest.approx(math.expm1(-0.16448536)) and risk["NEW"] is None
+    assert {row.coin_name: (row.model, row.date) for row in fitted} == {
+        "CALM": ("garch", jan(101)),
+        "CRASH": ("garch", jan(102)),
+        "GAP": ("garch", jan(104)),
+        "SLIP": ("garch", jan(101)),
+        "SHORT": ("constant", jan(3)),
+        "NEW": ("none", jan(2)),
+    }
