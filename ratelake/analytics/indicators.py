@@ -189,7 +189,7 @@ def supply_changes(refined: DataFrame, min_change: float = 0.01) -> DataFrame:
     """The days on which a coin's supply was 'minted' or 'burned' by more than `min_change`.
 
     Such a day moves the market cap without any trading. A change that the next reading undoes is
-    marked `reverted`; it is more likely a fault of the feed.
+    marked `reverted`; it is more likely a fault of the feed, and the way back from it is no change.
     """
     supply, before = F.col("supply_ammount"), F.col("previous_supply")
     readings = refined.where(supply > 0).select(
@@ -202,38 +202,52 @@ def supply_changes(refined: DataFrame, min_change: float = 0.01) -> DataFrame:
     )
     change = relative_change(before, "supply")
     undone = F.abs(relative_change(before, "next_supply")) <= min_change
+    readings = readings.withColumn(
+        "is_undone", F.coalesce((F.abs(change) > min_change) & undone, F.lit(False))
+    )
+
+    # Where the supply goes to and fro, every second step is the way back from the one before.
+    streaks = number_runs(readings, history(), F.lag("is_undone").over(history()))
+    is_way_back = (
+        F.row_number().over(Window.partitionBy("coin_name", "run").orderBy("date")) % 2 == 0
+    )
     return (
-        readings.where(F.abs(change) > min_change)
-        .withColumns(
-            {
-                "change": change,
-                "event": F.when(change > 0, "minted").otherwise("burned"),
-                "reverted": F.coalesce(undone, F.lit(False)),
-            }
+        streaks.withColumn("is_way_back", is_way_back)
+        .where((F.abs(change) > min_change) & ~F.col("is_way_back"))
+        .select(
+            "coin_name",
+            "date",
+            "previous_date",
+            before,
+            "supply",
+            change.alias("change"),
+            F.when(change > 0, "minted").otherwise("burned").alias("event"),
+            F.col("is_undone").alias("reverted"),
         )
-        .drop("next_supply")
     )
 
 
 def peg_breaks(refined: DataFrame, tolerance: float = 0.01, min_days: int = 20) -> DataFrame:
     """The stretches in which a stablecoin's rate was more than `tolerance` away from 1.
 
-    A stablecoin is a coin that kept within the tolerance on four fifths of its priced days, of
-    which it has at least `min_days`. A stretch lasts until the next priced day back in range.
+    A coin is a stablecoin from the day on which it has kept within the tolerance for `min_days`
+    priced days in a row, whatever happens later. A stretch lasts until the next priced day back in
+    range, its `recovery_date`, which is null while the break goes on.
     """
     deviation, off_peg = F.col("deviation"), F.abs("deviation") > tolerance
-    whole = history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    days, days_off = F.count("*").over(whole), F.count_if(off_peg).over(whole)
+    recent = history().rowsBetween(1 - min_days, Window.currentRow)
+    so_far = history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = (
         priced(refined)
         .select("coin_name", "date", (F.col("exchange_rate") - 1).alias("deviation"))
         .withColumns(
             {
-                "is_stable": (days >= min_days) & (5 * days_off <= days),
+                "has_held": F.count_if(~off_peg).over(recent) == min_days,
                 "was_off": F.lag(off_peg).over(history()),
                 "next_date": F.lead("date").over(history()),
             }
         )
+        .withColumn("is_stable", F.bool_or("has_held").over(so_far))
         .where(F.col("is_stable") & off_peg)
     )
     return (

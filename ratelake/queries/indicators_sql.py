@@ -136,16 +136,24 @@ GROUP BY coin_name HAVING count(*) >= 10
 """
 
 SUPPLY_CHANGES = """
-SELECT coin_name, date, previous_date, previous_supply, supply,
-       (supply - previous_supply) / previous_supply AS change,
-       if(supply > previous_supply, 'minted', 'burned') AS event,
-       coalesce(abs((next_supply - previous_supply) / previous_supply) <= 0.01, false) AS reverted
-FROM (SELECT coin_name, date, supply_ammount AS supply, lag(date) OVER coin AS previous_date,
-             lag(supply_ammount) OVER coin AS previous_supply,
-             lead(supply_ammount) OVER coin AS next_supply
-      FROM refined_rates WHERE supply_ammount > 0
-      WINDOW coin AS (PARTITION BY coin_name ORDER BY date))
-WHERE abs(change) > 0.01
+WITH RECURSIVE readings AS (
+  SELECT coin_name, date, supply_ammount AS supply, lag(date) OVER coin AS previous_date,
+         lag(supply_ammount) OVER coin AS previous_supply,
+         (supply - previous_supply) / previous_supply AS change,
+         coalesce(abs(change) > 0.01 AND abs((lead(supply_ammount) OVER coin - previous_supply)
+                                             / previous_supply) <= 0.01, false) AS reverted
+  FROM refined_rates WHERE supply_ammount > 0
+  WINDOW coin AS (PARTITION BY coin_name ORDER BY date)
+),
+walk AS (
+  SELECT *, false AS is_way_back FROM readings WHERE previous_date IS NULL
+  UNION ALL
+  SELECT r.*, w.reverted AND NOT w.is_way_back
+  FROM walk w JOIN readings r ON r.coin_name = w.coin_name AND r.previous_date = w.date
+)
+SELECT coin_name, date, previous_date, previous_supply, supply, change,
+       if(supply > previous_supply, 'minted', 'burned') AS event, reverted
+FROM walk WHERE abs(change) > 0.01 AND NOT is_way_back
 """
 
 PEG_BREAKS = f"""
@@ -155,12 +163,14 @@ days AS (
   FROM priced
 ),
 stable AS (
-  SELECT coin_name FROM days GROUP BY coin_name
-  HAVING count(*) >= 20 AND 5 * count(*) FILTER (NOT off_peg) >= 4 * count(*)
+  SELECT coin_name, min(date) AS since
+  FROM (SELECT *, count(*) FILTER (NOT off_peg) OVER (
+          PARTITION BY coin_name ORDER BY date ROWS 19 PRECEDING) AS held FROM days)
+  WHERE held = 20 GROUP BY coin_name
 ),
 breaks AS (
   SELECT d.*, back.date AS recovery_date
-  FROM (SELECT * FROM days JOIN stable USING (coin_name) WHERE off_peg) d
+  FROM (SELECT * FROM days JOIN stable USING (coin_name) WHERE off_peg AND date > since) d
   ASOF LEFT JOIN (SELECT * FROM days WHERE NOT off_peg) back
     ON back.coin_name = d.coin_name AND d.date < back.date
 )
