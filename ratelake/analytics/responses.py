@@ -15,10 +15,11 @@ LOADABLE = ("ok", "partial")
 def with_status(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     """Add `endpoint`, `status` and `tickers` to responses.
 
-    The status is the reason for rejecting the answer, if any; else 'partial' for rates with a
-    measure that is no number and will load as null; else 'ok'.
+    The status is the document's fault, if it has one; else 'partial' for rates with a measure that
+    is no number and will load as null; else 'ok'. Seconds that name no day are no fault of the
+    document, although ingestion has to set it aside.
     """
-    status = F.when(~is_accepted(), F.col("reason"))
+    status = F.when(F.col("reason") != documents.UNDATABLE, F.col("reason"))
     if endpoint.has_timestamp:
         status = status.when(documents.has_unreadable_measure("body", endpoint), "partial")
     return with_verdict(responses, endpoint).select(

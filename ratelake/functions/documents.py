@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from ratelake.functions.arrays import last_entries, let
-from ratelake.schemas import BOOLEAN, STRING, Endpoint, record
+from ratelake.schemas import STRING, Endpoint, record
+
+UNDATABLE = "undatable"
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -25,6 +27,8 @@ _STANDARD_JSON = {
 _ANY_VALUE = VariantType()
 _ANY_OBJECT = StructType()
 _NUMBER_OR_NULL = "^(BIGINT|DECIMAL|DOUBLE|VOID)"
+# Integers too long for a BIGINT are read as decimals.
+_WHOLE_NUMBER = r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$"
 
 # Epoch seconds of the first and last instant of the years 1 to 9999, which Spark's dates cover.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
@@ -40,6 +44,7 @@ def verdict(body: str, endpoint: Endpoint) -> Column:
     - api_error: `success` is not true, or there is no map
     - empty: the map has no entries
     - no_timestamp: a rates document without whole epoch seconds
+    - undatable: a sound one whose seconds lie outside the years 1 to 9999, so that it has no day
     """
 
     def judge(outline: Column) -> Column:
@@ -49,10 +54,12 @@ def verdict(body: str, endpoint: Endpoint) -> Column:
             .when(outline["tickers"] == 0, "empty")
         )
         if endpoint.has_timestamp:
-            reason = reason.when(outline["timestamp"].isNull(), "no_timestamp")
+            reason = reason.when(~outline["has_seconds"], "no_timestamp")
+            reason = reason.when(outline["timestamp"].isNull(), UNDATABLE)
+        is_sound = F.coalesce(reason == UNDATABLE, F.lit(True))
         return F.struct(
             reason.alias("reason"),
-            F.when(reason.isNull(), outline["tickers"]).otherwise(0).alias("tickers"),
+            F.when(is_sound, outline["tickers"]).otherwise(0).alias("tickers"),
             F.when(reason.isNull(), outline["timestamp"]).alias("timestamp"),
         )
 
@@ -107,22 +114,30 @@ def entry_field_names(body: str, endpoint: Endpoint) -> Column:
 def _strictly(body: str, schema: StructType) -> Column:
     """The body as a `schema`, or null unless the whole text is one JSON object that fits it.
 
-    Spark's parser stops at the end of the first value. Inside an envelope, text after that value
-    breaks the envelope and is noticed.
+    Spark's parser stops at the end of the first value. So the body is put into an array between two
+    seals, and text after that value parts them. A seal is the body's own hash, which no body holds.
     """
-    text = F.concat(F.lit('{"documents":['), body, F.lit('],"closed":true}'))
-    envelope = record(documents=ArrayType(schema), closed=BOOLEAN, unreadable=STRING)
-    return let(
-        F.from_json(text, envelope, _STANDARD_JSON),
-        lambda read: F.when(
-            read["unreadable"].isNull() & read["closed"] & (F.size(read["documents"]) == 1),
-            F.get(read["documents"], 0),
-        ),
-    )
+    sealed = ArrayType(StructType([*schema, *record(_seal=STRING)]))
+    envelope = record(documents=sealed, unreadable=STRING)
+
+    def opened(seal: Column) -> Column:
+        mark = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
+        text = F.concat(
+            F.lit('{"documents":['), mark, F.lit(","), body, F.lit(","), mark, F.lit("]}")
+        )
+
+        def if_intact(read: Column) -> Column:
+            first, document, last = (F.get(read["documents"], place) for place in range(3))
+            is_intact = read["unreadable"].isNull() & (F.size(read["documents"]) == 3)
+            return F.when(is_intact & (first["_seal"] == seal) & (last["_seal"] == seal), document)
+
+        return let(F.from_json(text, envelope, _STANDARD_JSON), if_intact)
+
+    return let(F.sha2(body, 256), opened)
 
 
 def _outline(body: str, endpoint: Endpoint) -> Column:
-    """A struct of `success`, `timestamp` and `tickers`, or null for a malformed body."""
+    """A struct of `success`, `has_seconds`, `timestamp` and `tickers`; null if malformed."""
 
     def read(entry: DataType) -> Column:
         header = record(success=_ANY_VALUE, timestamp=_ANY_VALUE)
@@ -132,6 +147,7 @@ def _outline(body: str, endpoint: Endpoint) -> Column:
         tickers = F.array_distinct(F.map_keys(document[endpoint.map_field]))
         return F.struct(
             _is_true(document["success"]).alias("success"),
+            _is_whole_number(document["timestamp"]).alias("has_seconds"),
             _instant(document["timestamp"]).alias("timestamp"),
             F.array_size(tickers).alias("tickers"),
         )
@@ -181,6 +197,10 @@ def _is_true(value: Column) -> Column:
     return F.to_json(value).eqNullSafe("true")
 
 
+def _is_whole_number(value: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(value).rlike(_WHOLE_NUMBER), F.lit(False))
+
+
 def _instant(value: Column) -> Column:
     seconds = F.when(F.schema_of_variant(value) == "BIGINT", value.cast("long"))
     return F.when(seconds.between(*_EPOCH_RANGE), F.timestamp_seconds(seconds))

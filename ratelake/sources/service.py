@@ -4,6 +4,7 @@ The access key travels only inside the fetch function. It is in no row, plan or
 """
 
 import hashlib
+import re
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -92,8 +93,12 @@ def _last_try(client: Client, request: dict, access_key: str, max_tries: int) ->
 
 
 def _without_key(body: str, access_key: str) -> str:
-    """Some error documents repeat the URL they were asked under."""
-    return body.replace(access_key, "***").replace(quote(access_key, safe=""), "***")
+    """Some error documents repeat the key. Where a body reports success, only a URL's parameter
+    is masked, as a short key could also be part of a rate."""
+    before = "access_key=" if re.search(r'"success"\s*:\s*true', body) else ""
+    for spelling in filter(None, (access_key, quote(access_key, safe=""))):
+        body = body.replace(before + spelling, f"{before}***")
+    return body
 
 
 @dataclass(frozen=True)

@@ -33,7 +33,11 @@ STATUSES = [
     (document('{"A": {}}', timestamp="null"), "no_timestamp", 0),
     (document('{"A": {}}', timestamp='"1673481599"'), "no_timestamp", 0),
     (document('{"A": {}}', timestamp="1673481599.0"), "no_timestamp", 0),
-    (document('{"A": {}}', timestamp="9" * 18), "no_timestamp", 0),
+    *(
+        (document('{"A": {}}', timestamp=far), "ok", 1)
+        for far in ("1673481599000", "9" * 18, "9" * 25)
+    ),
+    (document('{"A": {"rate": "x"}}', timestamp="1673481599000"), "partial", 1),
     (document("{}", timestamp="null"), "empty", 0),
     (document("null"), "api_error", 0),
     (document("{}", success="false"), "api_error", 0),
@@ -47,6 +51,9 @@ STATUSES = [
     (SOUND.replace('"', "'"), "malformed", 0),
     *((text, "malformed", 0) for text in (None, "", "null", "<html>", SOUND[:-1], f"[{SOUND}]")),
     *((SOUND + tail, "malformed", 0) for tail in ("}", "]", "]}", ",", " x", SOUND, f",{SOUND}")),
+    (SOUND + '],"x":[1', "malformed", 0),
+    ('{}],"documents":[{},' + SOUND, "malformed", 0),
+    (SOUND + ',{"_seal":""}]}', "malformed", 0),
 ]
 
 
@@ -78,6 +85,11 @@ def test_status(found_statuses, case):
     assert found_statuses[case] == (status, tickers), body
 
 
+def test_seconds_that_name_no_day_are_set_aside_under_their_own_reason(spark):
+    judged = with_verdict(answers(spark, [document('{"A": {}}', timestamp="1673481599000")]), RATES)
+    assert [(row.reason, row.dt_partition) for row in judged.collect()] == [("undatable", None)]
+
+
 def test_a_coin_list_needs_no_timestamp_and_is_never_partial(spark):
     bodies = ['{"success": true, "crypto": {"A": {"name": 5}}}', '{"success": true, "rates": {}}']
     assert statuses(spark, bodies, COIN_LIST) == [("ok", 1), ("api_error", 0)]

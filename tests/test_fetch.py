@@ -63,6 +63,11 @@ def test_the_key_is_in_no_row_and_no_plan(spark, lake, site):
     assert KEY not in plan
 
 
+def test_a_short_key_does_not_change_the_rates_of_a_good_body():
+    body = '{"success": true, "terms": "/terms?access_key=12", "rates": {"A": {"rate": 3.12}}}'
+    assert service._without_key(body, "12") == body.replace("key=12", "key=***")
+
+
 def test_a_later_failure_keeps_the_earlier_body(spark, lake):
     for row in (response(1, jan(9), "good"), response(2, jan(9), None, status=503)):
         recorded = RecordedService({RATES.name: responses_frame(spark, [row])})
