@@ -1,5 +1,7 @@
 """Stored dimensions that are kept up to date from full snapshots of the coin list."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from ratelake.analytics.coins import ATTRIBUTES, listings
 from ratelake.operators.calendar import history, last_day, number_runs, with_calendar
 from ratelake.plans.lake import Lake
 from ratelake.schemas import BOOLEAN, DATE, STRING, record
-from ratelake.sources.tables import Table
+from ratelake.sources import files
+from ratelake.sources.tables import Table, distinct_days, on_days
 
 # `last_seen` is the last snapshot that showed the version; it tells how far the table is loaded.
 VERSIONS = record(
@@ -32,25 +35,47 @@ def apply_snapshots(lake: Lake, snapshots: DataFrame) -> Table:
     """Carry `refined.coin_versions` forward through the snapshots it has not seen yet.
 
     A version lasts while a ticker stays listed with the same attributes; `valid_to` is the first
-    snapshot that no longer shows it. Snapshots up to the newest one applied are passed over, so
-    they must arrive in date order, one or many at a time.
+    snapshot that no longer shows it. Snapshots that were applied before are passed over. A new one
+    that is older than the newest applied changes versions that have closed, so the table is then
+    rebuilt; that raises a ValueError unless `snapshots` holds all the applied ones too.
     """
     table = lake.table("refined", "coin_versions", VERSIONS)
     sightings = listings(snapshots).withColumn("valid_from", F.col("snapshot_date"))
-    stored = table.stored()
-    if stored is None:
-        table.rewrite(_versions(sightings))
-        return table
-
-    # The open versions stand in for the newest snapshot that was applied.
-    applied = F.coalesce(last_day(stored, "last_seen"), F.lit("0001-01-01").cast("date"))
-    still_open = stored.where("is_current").withColumnRenamed("last_seen", "snapshot_date")
-    unseen = sightings.where(F.col("snapshot_date") > applied)
-    continued = _versions(still_open.select(sightings.columns).unionByName(unseen))
-    table.rewrite(stored.where(~F.col("is_current")).unionByName(continued))
+    stored, given = table.stored(), set(distinct_days(snapshots)) - {None}
+    note = f"{table.path}_snapshots.json"
+    applied = set() if stored is None else _applied_days(stored, files.read_note(lake.spark, note))
+    late = {day for day in given - applied if day < max(applied, default=day)}
+    if late and not applied <= given:
+        raise ValueError(
+            f"The snapshot of {min(late)} is older than the newest one applied. "
+            "Pass all snapshots to rebuild the versions."
+        )
+
+    if late or not applied:
+        versions = _versions(sightings)
+    else:
+        # The open versions stand in for the newest snapshot that was applied.
+        still_open = stored.where("is_current").withColumnRenamed("last_seen", "snapshot_date")
+        unseen = sightings.where(on_days("snapshot_date", given - applied))
+        continued = _versions(still_open.select(sightings.columns).unionByName(unseen))
+        versions = stored.where(~F.col("is_current")).unionByName(continued)
+    # A stop must leave no day noted that the table lacks. Days after its newest are not believed,
+    # so they can be noted beforehand; late days only afterwards.
+    files.write_note(lake.spark, note, {"days": sorted(map(str, applied | given - late))})
+    if stored is None or given - applied:
+        table.rewrite(versions)
+    if late:
+        files.write_note(lake.spark, note, {"days": sorted(map(str, given))})
     return table
 
 
+def _applied_days(stored: DataFrame, note: dict) -> set[date]:
+    """The versions name only the snapshots in which something changed; the note has the others."""
+    named = set(distinct_days(stored, F.explode(F.array("valid_from", "last_seen"))))
+    noted = map(date.fromisoformat, note.get("days", ()))
+    return named | {day for day in noted if named and day < max(named)}
+
+
 def _versions(sightings: DataFrame) -> DataFrame:
     in_order = history("ticker", "snapshot_date")
     attributes = F.struct(*ATTRIBUTES)

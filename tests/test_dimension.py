@@ -1,5 +1,6 @@
 """Keeping the coin dimensions up to date over many runs."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from ratelake.plans import dimension
@@ -42,6 +43,20 @@ def test_snapshots_applied_one_by_one_and_twice_give_the_same_versions(
         assert_same(versions, run_sql(awkward_dataset, coins_sql.COIN_DIMENSION_HISTORY))
 
 
+def test_a_late_snapshot_rebuilds_the_versions_or_is_refused(spark, lake):
+    def apply(*days):
+        rows = [listing("A", jan(day), name="Other" if day == 3 else "Same") for day in days]
+        versions = dimension.apply_snapshots(lake, snapshots_frame(spark, rows))
+        return versions.read().select("valid_from", "valid_to", "display_name")
+
+    apply(1, 2, 4)
+    assert_rows(apply(2), [(jan(1), None, "Same")])
+    with pytest.raises(ValueError, match="2023-01-03 is older"):
+        apply(3)
+    expected = [(jan(1), jan(3), "Same"), (jan(3), jan(4), "Other"), (jan(4), None, "Same")]
+    assert_rows(apply(1, 2, 3, 4), expected)
+
+
 def test_snapshots_merged_late_or_twice_give_the_same_coins(spark, lake, awkward_dataset):
     snapshots = read_snapshots(spark, awkward_dataset)
     days = distinct_days(snapshots)
