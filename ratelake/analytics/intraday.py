@@ -73,11 +73,12 @@ def change_since_close(used: DataFrame, refined: DataFrame) -> DataFrame:
         F.col("date").alias("close_date"),
         F.col("exchange_rate").alias("close_rate"),
     )
-    values = ["close_date", "close_rate"]
+    coin_day, values = ["name", "dt_partition"], ["close_date", "close_rate"]
 
-    def last_close(days: DataFrame) -> DataFrame:
-        return as_of_day(days, closes, "name", "dt_partition", values, same_day=False)
+    def last_close(asked: DataFrame) -> DataFrame:
+        days = asked.select(coin_day).distinct()
+        return asked.join(as_of_day(days, closes, *coin_day, values, same_day=False), coin_day)
 
     dated = used.withColumn("dt_partition", utc_day("timestamp"))
-    closed = look_up(dated, ["name", "dt_partition"], "quote_id", last_close)
+    closed = look_up(dated, coin_day, "quote_id", last_close)
     return closed.withColumn("perc_diff", relative_change("close_rate", "rate"))

@@ -32,6 +32,8 @@ class StreamJob(ABC):
     name: str
     input_schema = RAW_QUOTES
     output_mode = "append"
+    # Whether `apply` passes over an increment so often that it pays to keep it at hand.
+    rereads_increment = False
 
     def __init__(self, lake: Lake):
         self.lake = lake
@@ -60,11 +62,20 @@ class StreamJob(ABC):
             .writeStream.queryName(f"{self.lake.prefix}{self.name}")
             .outputMode(self.output_mode)
             .option("checkpointLocation", self.lake.path("checkpoints", self.name))
-            .foreachBatch(lambda increment, _: self.apply(increment))
+            .foreachBatch(lambda increment, _: self._apply_once_read(increment))
             .trigger(**trigger)
             .start()
         )
 
+    def _apply_once_read(self, increment: DataFrame) -> None:
+        if not self.rereads_increment:
+            self.apply(increment)
+            return
+        try:
+            self.apply(increment.persist())
+        finally:
+            increment.unpersist()
+
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off all that has arrived since the last run, then return the result."""
         self.start(stream).awaitTermination()

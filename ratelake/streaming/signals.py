@@ -1,22 +1,30 @@
 """Live tables that depend on all quotes of a coin: candles, sessions, alerts and changes.
 
-A late quote can change a candle, a session or an alert. These jobs therefore log the distinct
-quotes by day, and work out again from that log the groups that an increment touches.
+A late quote can change a candle, a session or an alert, so these jobs log the distinct quotes. An
+increment reads back only the hours that it touches and appends its results. Only a late quote makes
+a job look further back, and then only for its own coin.
 """
 
-from pyspark.sql import DataFrame
+from abc import abstractmethod
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.analytics import intraday
 from ratelake.analytics.exploration import only_coins
-from ratelake.functions.utc import hour_start, utc_day
+from ratelake.analytics.returns import priced
+from ratelake.functions.utc import HOUR_SECONDS, slot_number, utc_day
 from ratelake.operators import timeline
 from ratelake.operators.calendar import history
+from ratelake.operators.ranking import latest
 from ratelake.plans.lake import Lake
 from ratelake.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, extend, record
 from ratelake.session import scratch_folder
-from ratelake.sources.tables import Day, distinct_days
-from ratelake.streaming.boards import keep_closing_quotes
+from ratelake.sources import files
+from ratelake.sources.tables import Day, DayTable, distinct_days
+from ratelake.streaming.boards import QUOTE_ORDER
 from ratelake.streaming.runner import StreamJob
 
 ALERT_MOVE = 0.1
@@ -28,10 +36,33 @@ PRICED_QUOTE = extend(TIMED_QUOTE, rate=DOUBLE)
 _COIN_DAY = ["name", "dt_partition"]
 
 
+@dataclass(frozen=True)
+class Reach:
+    """The days of an increment, and a filter on `timestamp` for each one's first to last hour.
+
+    The days prune folders, and the filter lets Parquet skip the files of earlier increments.
+    """
+
+    days: list[Day]
+    hours: Column
+
+    @classmethod
+    def of(cls, increment: DataFrame) -> "Reach":
+        hour, time = slot_number("timestamp", HOUR_SECONDS), F.col("timestamp")
+        spans = increment.groupBy(utc_day("timestamp")).agg(F.min(hour), F.max(hour) + 1).collect()
+
+        def start(number: int) -> Column:
+            return F.timestamp_seconds(F.lit(int(number) * HOUR_SECONDS))
+
+        within = [(time >= start(first)) & (time < start(end)) for _, first, end in spans]
+        return cls(sorted(day for day, _, _ in spans), _any_of(within))
+
+
 class QuoteLogJob(StreamJob):
     """A job that keeps its own log of distinct quotes, by default the priced ones."""
 
     log_schema = PRICED_QUOTE
+    rereads_increment = True
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
@@ -40,74 +71,105 @@ class QuoteLogJob(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return intraday.priced_deliveries(stream).withColumn("dt_partition", utc_day("timestamp"))
 
-    def remember(self, increment: DataFrame) -> list[Day]:
-        """Add the increment's new quotes to the log; return the days of all its quotes."""
-        days = distinct_days(increment)
-        self.log.append_new(increment.distinct(), "quote_id", days)
-        return days
+    def remember(self, increment: DataFrame) -> Reach:
+        """Add the increment's new quotes to the log."""
+        reach = Reach.of(increment)
+        self.log.append_new(increment.distinct(), "quote_id", reach.days, near=reach.hours)
+        return reach
+
+
+class SlotJob(QuoteLogJob):
+    """Keeps a summary of each coin and slot of time; slots divide the hour.
+
+    An increment appends a new version of the slots that it touches. The log only grows, so the
+    version with the most `quotes` is the current one, and appending it twice does no harm.
+    """
+
+    slot_seconds: int
+    slot_time: str
+    versions: DayTable
 
+    @abstractmethod
+    def summarise(self, quotes: DataFrame) -> DataFrame:
+        """One row per coin and slot, with `quotes` and, as `slot_time`, an instant in the slot."""
 
-class HourlyCandles(QuoteLogJob):
-    """Keep `live.hourly_candles`: open, high, low and close per coin and UTC hour."""
+    def apply(self, increment: DataFrame) -> None:
+        logged_days = set(self.log.days())
+        reach = self.remember(increment)
+        quotes = self.log.read(reach.days).where(reach.hours)
+        if not logged_days.isdisjoint(reach.days):
+            slot = slot_number("timestamp", self.slot_seconds).alias("slot")
+            touched = increment.select("name", slot).distinct()
+            quotes = quotes.select("*", slot).join(touched, ["name", "slot"], "left_semi")
+        summaries = self.summarise(quotes)
+        self.versions.append(summaries.withColumn("dt_partition", utc_day(self.slot_time)))
+
+    def current(self, days: Sequence[Day] | None = None) -> DataFrame:
+        """The current version of every slot, on `days` or on all."""
+        slot = slot_number(self.slot_time, self.slot_seconds).alias("slot")
+        versions = self.versions.read(days).select("*", slot)
+        return latest(versions, ["name", "slot"], ["quotes"]).drop("slot")
+
+    def compact(self, days: Sequence[Day]) -> None:
+        """Rewrite `days` without their outdated versions, while the job is not running."""
+        self.versions.finish_rewrite()
+        self.versions.rewrite(self.current(days), days)
+
+
+class HourlyCandles(SlotJob):
+    """Keep `live.candle_versions`: open, high, low and close per coin and UTC hour."""
 
     name = "hourly_candles"
+    slot_seconds, slot_time = HOUR_SECONDS, "hour_start"
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
         prices = dict.fromkeys(("open", "high", "low", "close"), DOUBLE)
         schema = record(name=STRING, hour_start=TIMESTAMP, **prices, quotes=LONG, dt_partition=DATE)
-        self.candles = lake.day_table("live", "hourly_candles", schema)
+        self.versions = lake.day_table("live", "candle_versions", schema)
 
-    def apply(self, increment: DataFrame) -> None:
-        days = self.remember(increment)
-        candles = intraday.hourly_candles(self.log.read(days))
-        touched = increment.select("name", hour_start("timestamp").alias("hour_start")).distinct()
-        self.candles.refresh_groups(
-            candles.withColumn("dt_partition", utc_day("hour_start")), touched, days
-        )
+    def summarise(self, quotes: DataFrame) -> DataFrame:
+        return intraday.hourly_candles(quotes)
 
     def result(self) -> DataFrame:
-        return self.candles.read().drop("dt_partition")
+        return self.current().drop("dt_partition")
 
 
-class QuoteSessions(QuoteLogJob):
+class QuoteSessions(SlotJob):
     """Track the stretches in which a coin was quoted without a pause of over half an hour.
 
-    `live.session_parts` holds the sessions cut at midnight, so a late quote changes one day of it
-    even if it joins sessions that last for weeks. Reading puts the parts together.
+    `live.session_slots` holds the sessions cut at every half hour, so a late quote changes one slot
+    even if it joins sessions that last for weeks. Reading puts the slots together.
     """
 
     name = "quote_sessions"
     log_schema = TIMED_QUOTE
+    slot_seconds, slot_time = SESSION_PAUSE_SECONDS, "first_at"
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
         schema = record(
             name=STRING, first_at=TIMESTAMP, last_at=TIMESTAMP, quotes=LONG, dt_partition=DATE
         )
-        self.parts = lake.day_table("live", "session_parts", schema)
+        self.versions = lake.day_table("live", "session_slots", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         timed = stream.select("quote_id", "name", "timestamp").dropna(subset=["timestamp"])
         return timed.withColumn("dt_partition", utc_day("timestamp"))
 
-    def apply(self, increment: DataFrame) -> None:
-        days = self.remember(increment)
-        stretches = timeline.unbroken_stretches(self.log.read(days), SESSION_PAUSE_SECONDS)
-        dated = stretches.withColumn("dt_partition", utc_day("first_at"))
-        parts = timeline.join_stretches(dated, _COIN_DAY, SESSION_PAUSE_SECONDS)
-        self.parts.refresh_groups(parts, increment.select(_COIN_DAY).distinct(), days)
+    def summarise(self, quotes: DataFrame) -> DataFrame:
+        return timeline.unbroken_stretches(quotes, SESSION_PAUSE_SECONDS)
 
     def result(self) -> DataFrame:
-        return timeline.join_stretches(self.parts.read(), ["name"], SESSION_PAUSE_SECONDS)
+        return timeline.join_stretches(self.current(), ["name"], SESSION_PAUSE_SECONDS)
 
 
 class MoveAlerts(QuoteLogJob):
     """Keep `live.move_alerts`: the quotes that differ from the coin's previous one by over 10%.
 
-    A late quote can add, change or withdraw alerts on its own day and on the next day with a quote
-    of its coin. A table of each coin's closing quotes finds that day, and gives every day its
-    starting point without reading the days before.
+    Quotes that come in order need only their coin's last quote. A late one can add, change or
+    withdraw alerts on its own day and on the next day with a quote of its coin. The closing quotes
+    that every increment leaves find that day, and give each day its starting point.
     """
 
     name = "move_alerts"
@@ -115,20 +177,38 @@ class MoveAlerts(QuoteLogJob):
     def __init__(self, lake: Lake):
         super().__init__(lake)
         schema = extend(PRICED_QUOTE, previous_quote_id=LONG, previous_rate=DOUBLE, move=DOUBLE)
+        self.last = lake.table("state", "last_rates", PRICED_QUOTE)
         self.closes = lake.day_table("state", "closing_rates", PRICED_QUOTE)
         self.alerts = lake.day_table("live", "move_alerts", schema)
 
     def apply(self, increment: DataFrame) -> None:
-        keep_closing_quotes(self.closes, increment, self.remember(increment))
+        # The last quotes are replaced at the very end. An increment that is applied again after
+        # that looks late, and repairing it changes nothing.
+        last = self.last.stored()
+        if last is None and (closes := self.closes.stored()) is not None:
+            last = latest(closes, ["name"], QUOTE_ORDER)
+        reach = self.remember(increment)
         with scratch_folder(self.lake.spark) as scratch:
-            affected = scratch.keep(self._affected(increment))
-            days = distinct_days(affected)
-            groups = affected.select(_COIN_DAY)
-            starts = affected.where(F.col("start").isNotNull()).select("start.*")
-            # Only the affected groups are sure to follow their true predecessors in this chain.
-            chain = self.log.read(days).unionByName(starts)
-            alerts = self._large_moves(chain).join(groups, _COIN_DAY, "left_semi")
-            self.alerts.refresh_groups(alerts, groups, days)
+            newest = scratch.keep(latest(increment, _COIN_DAY, QUOTE_ORDER))
+            self.closes.append(newest)
+            chain = increment.distinct()
+            if last is not None:
+                late = scratch.keep(self._late_coins(increment, last))
+                if not late.isEmpty():
+                    self._repair(
+                        scratch.keep(self._affected(newest.join(late, "name", "left_semi")))
+                    )
+                starts = last.join(newest, "name", "left_semi")
+                chain = chain.unionByName(starts).join(late, "name", "left_anti")
+                newest = newest.unionByName(last)
+            self.alerts.append_new(self._large_moves(chain), "quote_id", reach.days, reach.hours)
+            self.last.rewrite(latest(newest, ["name"], QUOTE_ORDER))
+
+    @staticmethod
+    def _late_coins(increment: DataFrame, last: DataFrame) -> DataFrame:
+        place = F.struct(*QUOTE_ORDER)
+        earliest = increment.groupBy("name").agg(F.min(place).alias("earliest"))
+        return earliest.join(last, "name").where(F.col("earliest") <= place).select("name")
 
     @staticmethod
     def _large_moves(quotes: DataFrame) -> DataFrame:
@@ -141,14 +221,14 @@ class MoveAlerts(QuoteLogJob):
         )
         return moves.where(F.abs("move") > ALERT_MOVE)
 
-    def _affected(self, increment: DataFrame) -> DataFrame:
+    def _affected(self, touched: DataFrame) -> DataFrame:
         """The coins and days to work out again. `start` is the close of the coin's preceding day,
         unless that day is among them itself."""
         in_order = history(*_COIN_DAY)
-        touched = increment.select(_COIN_DAY).distinct().withColumn("touched", F.lit(True))
+        touched = touched.select(*_COIN_DAY, F.lit(True).alias("touched"))
+        closes = self.closes.read().join(touched, "name", "left_semi")
         return (
-            self.closes.read()
-            .join(touched, "name", "left_semi")
+            latest(closes, _COIN_DAY, QUOTE_ORDER)
             .join(touched, _COIN_DAY, "left")
             .withColumn("affected", F.coalesce("touched", F.lag("touched").over(in_order)))
             .withColumn(
@@ -162,33 +242,70 @@ class MoveAlerts(QuoteLogJob):
             .select(*_COIN_DAY, "start")
         )
 
+    def _repair(self, affected: DataFrame) -> None:
+        days, groups = distinct_days(affected), affected.select(_COIN_DAY)
+        starts = affected.where(F.col("start").isNotNull()).select("start.*")
+        chain = self.log.read(days).join(groups, _COIN_DAY, "left_semi").unionByName(starts)
+        # The starts themselves do not follow their true predecessors in this chain.
+        alerts = self._large_moves(chain).join(groups, _COIN_DAY, "left_semi")
+        self.alerts.refresh_groups(alerts, groups, days)
+
     def result(self) -> DataFrame:
         return self.alerts.read().drop("dt_partition")
 
 
 class ChangeSinceClose(StreamJob):
     """Write each priced quote once to `live.quote_changes`, with its change since the coin's last
-    close in `refined`, by default the lake's refined table."""
+    close in `refined`, by default the lake's refined table.
+
+    `state.last_closes` has each coin's newest close, and is rebuilt when the refined files change.
+    The history itself is read only for coins with a quote that is not newer than that close.
+    """
 
     name = "change_since_close"
+    rereads_increment = True
 
     def __init__(self, lake: Lake, refined: DataFrame | None = None):
         super().__init__(lake)
         self.refined = refined
+        close = record(coin_name=STRING, date=DATE, exchange_rate=DOUBLE)
         schema = extend(PRICED_QUOTE, close_date=DATE, close_rate=DOUBLE, perc_diff=DOUBLE)
+        self.last_closes = lake.table("state", "last_closes", close)
         self.changes = lake.day_table("live", "quote_changes", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return intraday.priced_deliveries(stream)
 
     def apply(self, increment: DataFrame) -> None:
-        days = distinct_days(increment, utc_day("timestamp"))
+        reach = Reach.of(increment)
         refined = self.lake.refined_rates.read() if self.refined is None else self.refined
-        earlier = refined.where(F.col("dt_partition") < max(days, default=None))
-        # A small increment's tickers are broadcast, and the other coins' history is not shuffled.
-        quoted = only_coins(earlier, increment.select(F.col("name").alias("coin_name")).distinct())
-        changes = intraday.change_since_close(increment.distinct(), quoted)
-        self.changes.append_new(changes, "quote_id", days)
+        closes = self._last_closes(refined)
+        quoted = increment.groupBy(F.col("name").alias("coin_name")).agg(
+            F.min(utc_day("timestamp")).alias("first_day")
+        )
+        late = quoted.join(closes, "coin_name").where(F.col("first_day") <= F.col("date"))
+        if not late.isEmpty():
+            earlier = refined.where(F.col("dt_partition") < max(reach.days))
+            closes = closes.unionByName(only_coins(earlier, late).select(closes.columns))
+        changes = intraday.change_since_close(increment.distinct(), only_coins(closes, quoted))
+        self.changes.append_new(changes, "quote_id", reach.days, reach.hours)
+
+    def _last_closes(self, refined: DataFrame) -> DataFrame:
+        path = f"{self.last_closes.path}_source.json"
+        paths = files.behind(refined)
+        source = {"files": files.version_of(paths)}
+        if not paths or files.read_note(self.lake.spark, path) != source:
+            self.last_closes.replace(latest(priced(refined), ["coin_name"], ["date"]))
+            files.write_note(self.lake.spark, path, source)
+        return self.last_closes.read()
 
     def result(self) -> DataFrame:
         return self.changes.read().drop("dt_partition")
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """Joined as a balanced tree, so that years of days do not make an expression too deep."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:])

@@ -16,7 +16,16 @@ from ratelake.sources.tables import Table
 from ratelake.streaming import boards, loads, signals
 from ratelake.streaming.runner import arriving_files
 from tests import awkward
-from tests.builders import arrow_table, at, jan, quote
+from tests.builders import (
+    arrow_table,
+    at,
+    data_files,
+    jan,
+    quote,
+    refined_frame,
+    refined_row,
+    spoil,
+)
 from tests.support import Stop, assert_rows, assert_same, run_sql, run_together
 
 JOBS = {
@@ -137,6 +146,50 @@ def test_a_late_quote_joins_sessions_across_midnight(lake, tmp_path):
     assert_rows(catch_up(job, tmp_path, quote(3, "A", at(jan(2)))), [("A", before, after, 3)])
 
 
+@pytest.mark.parametrize(
+    "kind",
+    [signals.HourlyCandles, signals.QuoteSessions, signals.MoveAlerts, signals.ChangeSinceClose],
+    ids=lambda kind: kind.name,
+)
+def test_an_increment_in_order_reads_no_earlier_day_and_rewrites_no_day(
+    spark, lake, tmp_path, kind
+):
+    lake.refined_rates.replace(refined_frame(spark, [refined_row("A", jan(0), 50)]))
+    job = kind(lake)
+    backlog = [quote(n, "AB"[n % 2], at(jan(1), 8 * n), 100 + 50 * n) for n in range(5)]
+    catch_up(job, tmp_path, *backlog)
+    by_day = {file for file in data_files(lake.root) if "dt_partition=" in str(file)}
+    spoil(file for file in by_day if str(jan(2)) not in str(file))
+
+    deliver(tmp_path, [quote(9, "A", at(jan(2), 8.25), 600)])
+    job.start(arriving_files(spark, str(tmp_path), RAW_QUOTES)).awaitTermination()
+    assert by_day <= data_files(lake.root)
+    if kind is signals.MoveAlerts:
+        today = job.alerts.read([jan(2)]).where("quote_id = 9 AND previous_quote_id = 4")
+    elif kind is signals.ChangeSinceClose:
+        today = job.changes.read([jan(2)]).where("quote_id = 9 AND close_rate = 50")
+    else:
+        today = job.current([jan(2)]).where("name = 'A' AND quotes = 2")
+    assert today.count() == 1
+
+
+def test_compacting_keeps_only_the_current_version_of_a_candle(lake, tmp_path):
+    job = signals.HourlyCandles(lake)
+    for number in (1, 2):
+        catch_up(job, tmp_path, quote(number, "A", at(jan(1), seconds=number), number))
+    assert job.versions.read().count() == 2
+    job.compact([jan(1)])
+    assert_rows(job.versions.read(), [("A", at(jan(1)), 1.0, 2.0, 1.0, 2.0, 2, jan(1))])
+
+
+def test_a_newly_refined_day_becomes_the_last_close(spark, lake, tmp_path):
+    job = signals.ChangeSinceClose(lake)
+    for day in (1, 2):
+        lake.refined_rates.replace(refined_frame(spark, [refined_row("A", jan(day), day)]))
+        changes = catch_up(job, tmp_path, quote(day, "A", at(jan(3), day)))
+    assert_rows(changes.select("quote_id", "close_rate"), [(1, 1.0), (2, 2.0)])
+
+
 def test_a_falling_cap_lets_the_eleventh_coin_into_the_top_ten(lake, tmp_path):
     job = boards.DailyTopTen(lake)
     catch_up(job, tmp_path, *(quote(n, f"C{n:02}", at(jan(1)), cap=n * 1e9) for n in range(1, 12)))
