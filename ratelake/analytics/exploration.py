@@ -18,14 +18,23 @@ TOP = 10
 
 Coins = DataFrame | Sequence[str]
 
-# Every coin's open, close and return on the days from :first_date to :last_date. The lower bound
-# comes after the window, so that the first day still finds its open.
+# Every coin's open, close and return on the days from :first_date to :last_date. The history before
+# them is condensed to each coin's last row, in which the first day finds its open.
 OPEN_CLOSE_SQL = """
-WITH consecutive AS (
+WITH needed AS (
+  SELECT date, coin_name, exchange_rate
+  FROM IDENTIFIER(:refined)
+  WHERE dt_partition BETWEEN :first_date AND :last_date
+  UNION ALL
+  SELECT max(date), coin_name, max_by(exchange_rate, date)
+  FROM IDENTIFIER(:refined)
+  WHERE dt_partition < :first_date
+  GROUP BY coin_name
+),
+consecutive AS (
   SELECT date, coin_name, exchange_rate AS close,
          lag(exchange_rate) OVER (PARTITION BY coin_name ORDER BY date) AS open
-  FROM IDENTIFIER(:refined)
-  WHERE dt_partition <= :last_date
+  FROM needed
 )
 SELECT date, coin_name, open, close, try_divide(close - open, open) AS perc_diff
 FROM consecutive

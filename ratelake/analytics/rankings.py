@@ -9,6 +9,7 @@ from ratelake.analytics.exploration import TOP
 from ratelake.analytics.returns import daily_returns
 from ratelake.operators.calendar import calendar
 from ratelake.operators.ranking import largest_first, top_per_group
+from ratelake.session import materialize
 
 RANKED_MEASURES = ("market_cap", "supply_ammount", "volume_exchanged", "exchange_rate")
 
@@ -43,7 +44,8 @@ def top_turnover(refined: DataFrame, n: int = TOP) -> DataFrame:
     no day is ever sorted. There are at most 2n movers a day, few enough to broadcast.
     """
     caps = refined.where(F.col("market_cap").isNotNull()).select("date", "coin_name", "market_cap")
-    movers = _movers(top_per_group(caps, ["date"], largest_first("market_cap"), n), refined)
+    leaders = top_per_group(caps, ["date"], largest_first("market_cap"), n)
+    movers = materialize(_movers(leaders, refined))
 
     entered = F.col("movement") == "entered"
     outside_day = F.when(entered, F.col("previous_date")).otherwise(F.col("date"))

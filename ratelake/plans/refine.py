@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.functions.utc import utc_day
@@ -14,11 +14,13 @@ from ratelake.plans import transforms
 from ratelake.plans.lake import Lake
 from ratelake.plans.progress import Progress
 from ratelake.schemas import REFINED_RATES
+from ratelake.sources import files
 from ratelake.sources.tables import (
     Day,
     DayTable,
     Staged,
     distinct_days,
+    files_by_day,
     is_partitioned_by,
     on_days,
     within,
@@ -68,9 +70,18 @@ def backfill(
     raw folder that holds rows of it, so any split of the range into runs gives the same table.
     """
     raw, by_day = _open_raw(lake, raw_table)
-    day = F.when(F.col("dt_partition").isNotNull(), utc_day("date"))
+    day = _refined_day()
     folder_in_range = within("dt_partition", start, end) | F.col("dt_partition").isNull()
     wanted = raw.where(within(day, start, end) | (day.isNull() & folder_in_range))
+    if raw_table is None:
+        # Ingestion files every row under its own day.
+        wanted = wanted.where(folder_in_range)
+    elif by_day and (start or end) and (index := _days_by_folder(lake, raw_table)) is not None:
+        first, last = start or date.min, end or date.max
+        holders = [
+            folder for folder, days in index.items() if any(first <= d <= last for d in days)
+        ]
+        wanted = wanted.where(folder_in_range | on_days("dt_partition", holders))
 
     folders_of: dict[Day, set[Day]] = defaultdict(set)
     rows_of: dict[Day, int] = defaultdict(int)
@@ -93,6 +104,35 @@ def backfill(
     return Backfill(unfinished, skipped, sum(rows_of.values()), rows_of[None])
 
 
+def _refined_day() -> Column:
+    return F.when(F.col("dt_partition").isNotNull(), utc_day("date"))
+
+
+def _days_by_folder(lake: Lake, raw_table: str) -> dict[Day, list[date]] | None:
+    """The refined days that each folder of a raw table from elsewhere holds rows of.
+
+    A note keeps them with the names of each folder's files, so only new and changed folders are
+    opened, and it can be lost without harm. None if the folders are not named after their days.
+    """
+    raw, path = lake.spark.table(raw_table), lake.path("state", "raw_days", f"{raw_table}.json")
+    folders = files_by_day(raw, "dt_partition")
+    if folders is None:
+        return None
+    versions = {folder: files.version_of(paths) for folder, paths in folders.items()}
+    noted = files.read_note(lake.spark, path)
+    changed = [folder for folder, version in versions.items() if version not in noted]
+    if changed:
+        opened = raw.where(on_days("dt_partition", changed)).groupBy("dt_partition")
+        found = dict(opened.agg(F.collect_set(_refined_day().cast("string"))).collect())
+        noted |= {versions[folder]: found.get(folder, []) for folder in changed}
+        files.write_note(
+            lake.spark, path, {version: noted[version] for version in versions.values()}
+        )
+    return {
+        folder: [*map(date.fromisoformat, noted[version])] for folder, version in versions.items()
+    }
+
+
 def undated_rates(lake: Lake, raw: DataFrame) -> DayTable:
     """Where a backfill puts the rows of `raw` that belong to no day."""
     return lake.day_table("quarantine", "undated_rates", raw.schema)

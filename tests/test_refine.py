@@ -19,6 +19,7 @@ from tests.builders import (
     quote,
     quotes_frame,
     refined_frame,
+    spoil,
 )
 from tests.support import assert_rows, assert_same, run_sql, stop_at
 
@@ -64,6 +65,23 @@ def test_backfills_by_day_in_any_order_equal_one_backfill(spark, lake, raw_table
     assert refine.undated_rates(lake, raw).read().count() == raw.count() - len(expected)
 
 
+def test_a_days_backfill_opens_only_the_folders_that_hold_that_day(spark, lake):
+    def filed_under(day, quote_id, own_day):
+        return quote(quote_id, f"C{quote_id}", at(jan(own_day))) | {"dt_partition": jan(day)}
+
+    def backfilled():
+        refine.backfill(lake, jan(2), jan(2), table.name)
+        return lake.refined_rates.read().select("coin_name")
+
+    table = lake.raw_quotes
+    rows = [filed_under(1, 1, 1), filed_under(2, 2, 2), filed_under(3, 3, 2), filed_under(4, 4, 4)]
+    table.replace(quotes_frame(spark, rows))
+    assert_rows(backfilled(), [("C2",), ("C3",)])
+    spoil(file for file in data_files(table.path) if str(jan(1)) in str(file))
+    table.append(quotes_frame(spark, [filed_under(4, 5, 2)]))
+    assert_rows(backfilled(), [("C2",), ("C3",), ("C5",)])
+
+
 def test_a_stopped_backfill_loads_only_the_unfinished_days(
     lake, raw_table, awkward_dataset, monkeypatch
 ):
