@@ -12,13 +12,13 @@ share theirs and form a segment, so the suffix array falls apart into one bucket
 Hashes only choose buckets; a repeat is always established on the bytes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelake.llm.batches import map_groups, map_rows
@@ -159,20 +159,22 @@ def _into_bands(segments: DataFrame, min_length: int, places: int) -> DataFrame:
     band_start = F.col("band") * places
     first, last = F.least(lead, band_start + places - 1), F.greatest(nearest, band_start)
     anchor = F.substring("bytes", lead - band_start + 1, min_length - places + 1)
-    return segments.withColumn("band", F.explode(bands)).select(
+    # Within a lambda, `lead` would mean the new column of that name, so the skip is worked out first.
+    banded = segments.withColumn("band", F.explode(bands)).withColumn("skip", lead - first)
+    return banded.select(
         "row_key",
         F.xxhash64("bucket", "band", anchor).alias("bucket"),
         (first - band_start).alias("lead"),
-        F.substring("bytes", lead - first + 1, first - last + min_length).alias("bytes"),
-        F.transform("starts", lambda start: start + lead - first).alias("starts"),
+        F.substring("bytes", F.col("skip") + 1, first - last + min_length).alias("bytes"),
+        F.transform("starts", lambda start: start + F.col("skip")).alias("starts"),
     )
 
 
-def _segment_key():
+def _segment_key() -> Column:
     return digest("bucket", "lead", "bytes").alias("key")
 
 
-def _scan(segments: DataFrame, function, schema: str) -> DataFrame:
+def _scan(segments: DataFrame, function: Callable, schema: str) -> DataFrame:
     distinct = segments.groupBy("bucket", "lead", "bytes").agg(F.sum(F.size("starts")).alias("n"))
     return map_groups(distinct.select("*", _segment_key()), ["bucket"], ["key"], function, schema)
 
