@@ -115,7 +115,7 @@ def _link_neighbours(
     paged = (
         ranked.join(nodes.select("node", "vector"), "node")
         .withColumn("page", F.explode(F.sequence(F.greatest(pages[0], F.lit(0)), pages[1])))
-        .drop("key")
+        .drop("key", "rank")
     )
     compare = partial(_compare_windows, threshold, window)
     return map_groups(paged, ["pass", "length", "page"], ["offset"], compare, "node binary, parent binary")

@@ -17,22 +17,25 @@ def with_offsets(
     weight: Column,
     folder: ScratchFolder | None = None,
 ) -> DataFrame:
-    """Add `offset`: the total `weight` of the rows that precede each row in its group.
+    """Add the total `weight`, as `offset`, and the number, as `rank`, of the rows that precede each
+    row in its group.
 
     The rows are cut into ranges, and only the ranges' totals meet, so no task sees a whole group.
-    `rows` is read twice, first to choose the ranges. Group columns must not be null.
+    Those totals are one for each shuffle task and group, so the groups must be few; their columns
+    must not be null. `rows` is read twice, first to choose the ranges.
     """
     ranged = rows.repartitionByRange(shuffle_width(rows.sparkSession), *groups, *order)
-    ranged = store(ranged.withColumns({"_range": F.spark_partition_id(), "_weight": weight}), folder)
+    ranged = store(ranged.withColumns({"_range": F.spark_partition_id(), "offset": weight}), folder)
+    ranged, keys, sums = ranged.withColumn("rank", F.lit(1)), [*groups, "_range"], ("offset", "rank")
 
-    def before(keys: Sequence[str], by: Sequence[str]) -> Column:
-        earlier = Window.partitionBy(*keys).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum("_weight").over(earlier), F.lit(0))
+    def before(name: str, within: Sequence[str], by: Sequence[str]) -> Column:
+        earlier = Window.partitionBy(*within).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(name).over(earlier), F.lit(0))
 
-    totals = ranged.groupBy(*groups, "_range").agg(F.sum("_weight").alias("_weight"))
-    starts = totals.select(*groups, "_range", before(groups, ["_range"]).alias("_start"))
+    totals = ranged.groupBy(keys).agg(*(F.sum(name).alias(name) for name in sums)).coalesce(1)
+    starts = totals.select(*keys, *(before(name, groups, ["_range"]).alias(f"_{name}") for name in sums))
     return (
-        ranged.join(starts, [*groups, "_range"])
-        .withColumn("offset", F.col("_start") + before([*groups, "_range"], order))
-        .drop("_range", "_weight", "_start")
+        ranged.join(F.broadcast(starts), keys)
+        .withColumns({name: F.col(f"_{name}") + before(name, keys, order) for name in sums})
+        .drop("_range", "_offset", "_rank")
     )

@@ -1,24 +1,32 @@
 """Shards of equal size that keep linked documents together, by balanced label propagation.
 
-In each round every linked document looks for the shard that most of its neighbours are in, and the
-moves with the highest gain are let through up to a quota for each pair of shards (Ugander and
-Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs", 2013). Documents without
-links then fill every shard up to the same size. All of it is DataFrame operations.
+In each round a join tells every linked document where its neighbours are, and it asks to move to the
+shard with the most of them. The moves with the highest gain are let through, up to a quota for each
+pair of shards (Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs",
+2013). Documents without links then fill every shard up to the same size.
+
+All of it is DataFrame operations. The driver sees only a histogram of the wishes for each pair of
+shards, which suits up to a few hundred shards.
 """
 
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from ratelake.llm.frames import digest, store, unpack
 from ratelake.llm.ordering import with_offsets
-from ratelake.operators.skew import look_up, with_group_totals
 from ratelake.session import scratch_folder
 from ratelake.sources.files import ScratchFolder
 
-# Moves alternate between two directions, so progress has ended after two rounds without any.
-_PATIENCE = 2
+# A wish's place in its queue: one of a few classes of gain, and within the class a lot.
+_GAIN_CLASSES = 6
+_LOTS = 16
+# Propagation ends when a round could not save this share of the edges that are still cut.
+_LEAST_PROGRESS = 0.01
 
 
 def assign_shards(
@@ -33,126 +41,171 @@ def assign_shards(
 
     `links` has two columns of ids. A row's size is its text's UTF-8 bytes plus one, and each shard's
     total is within the largest size of an even share. Balance comes first: a group that outgrows a
-    shard is split. Slots follow a hash of the rows, so a shard reads in shuffled order.
+    shard is split.
 
     A null text is empty. Rows with one id move together, but each has a slot of its own. Rows with
-    a null id have no links; links to null or unknown ids, repeated links and loops are ignored, as
-    are other columns. Ties are decided by hashes, so the same input gives the same result.
+    a null id have no links. A repeated link weighs more; loops and links to null or unknown ids are
+    ignored, as are other columns. Hashes decide ties, so the same input gives the same result.
     """
-    data = F.coalesce("data", F.lit(b""))
+    data, seen = F.coalesce("data", F.lit(b"")), Observation()
     rows = unpack(documents, id_col, text_col).select(
-        "row_key", "doc_id", (F.length(data).cast("long") + 1).alias("size"), F.crc32(data).alias("text_crc32")
+        "row_key",
+        "doc_id",
+        (F.length(data).cast("long") + 1).alias("size"),
+        F.crc32(data).alias("text_crc32"),
     )
     with scratch_folder(rows.sparkSession) as folder:
-        rows = store(rows, folder)
-        share = (rows.agg(F.sum("size")).first()[0] or 0) / shards
-        labels = _propagate(rows, links, shards, share, max_rounds, folder)
-        placed = _even_out(rows, labels, shards, share, folder)
-        slotted = with_offsets(placed, ["shard"], ["row_key"], F.lit(1))
-    return slotted.select("doc_id", "size", "text_crc32", "shard", F.col("offset").alias("slot"))
+        rows = store(rows.observe(seen, F.sum("size").alias("total")), folder)
+        share = (seen.get.get("total") or 1) / shards
+        labels, loads = _propagate(rows, links, shards, share, max_rounds, folder)
+        placed = store(_even_out(rows.join(labels, "doc_id", "left"), loads, share, folder))
+    first_ranks = dict(placed.groupBy("shard").agg(F.min("rank")).coalesce(1).collect())
+    first_rank = _numbers(first_ranks.get(shard, 0) for shard in range(shards))[F.col("shard")]
+    return placed.select("doc_id", "size", "text_crc32", "shard", (F.col("rank") - first_rank).alias("slot"))
 
 
 def equal_text_links(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Link every document to the least id that has the same text: one link for each copy."""
     rows = unpack(documents, id_col, text_col).where(F.col("doc_id").isNotNull())
     texts = store(rows.select("doc_id", digest(F.coalesce("data", F.lit(b""))).alias("text")))
-    grouped = with_group_totals(texts, ["text"], "doc_id", first=(F.min, "doc_id"))
-    return grouped.where(F.col("doc_id") != F.col("first")).select("doc_id", "first")
+    groups = texts.groupBy("text").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    # Stored, the groups join as a table of their own, and Spark can split a large one among tasks.
+    copies = texts.join(store(groups.where(F.col("first") < F.col("last"))), "text")
+    return copies.where(F.col("doc_id") != F.col("first")).select("doc_id", "first")
+
+
+@dataclass(frozen=True)
+class _Moves:
+    """For each pair of shards, how many places of its queue move, and what they gain together."""
+
+    direction: str
+    admitted: dict[tuple[int, int], int]
+    gain: int
 
 
 def _propagate(
     rows: DataFrame, links: DataFrame, shards: int, share: float, max_rounds: int, folder: ScratchFolder
-) -> DataFrame:
-    """The `shard` of each linked id, and its `ties` there, from the round with the least cut."""
+) -> tuple[DataFrame, list[int]]:
+    """From the round with the least cut: each linked id's `shard` and `anchor`, and the loads."""
     links = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     ends = (F.struct(F.col(x).alias("doc_id"), F.col(y).alias("neighbour")) for x, y in ("ab", "ba"))
-    edges = store(links.select(F.inline(F.array(*ends))).distinct(), folder)
-    labels = (
-        rows.groupBy("doc_id")
-        .agg(F.sum("size").alias("size"))
-        .join(edges.select("doc_id").distinct(), "doc_id")
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id"), shards).cast("int"))
-    )
+    edges = store(links.select(F.inline(F.array(*ends))), folder)
+    linked = rows.join(edges, "doc_id", "left_semi").groupBy("doc_id").agg(F.sum("size").alias("size"))
+    labels = store(linked.withColumn("shard", F.pmod(F.xxhash64("doc_id"), shards).cast("int")), folder)
 
-    best, least_cut, idle = None, None, 0
+    best = None
     for number in range(max_rounds + 1):
-        wishes = store(_wishes(store(labels, folder), edges, downwards=number % 2 == 0), folder)
-        cut = wishes.agg(F.sum("cut")).first()[0] or 0
-        idle += 1
-        if best is None or cut < least_cut:
-            best, least_cut, idle = wishes, cut, 0
-        if cut == 0 or idle == _PATIENCE or number == max_rounds:
+        wishes = store(_wishes(labels, edges, shards, number), folder)
+        sums = (F.sum(name).alias(name) for name in ("size", "cut", "gain"))
+        cells = wishes.groupBy("shard", "target", "place", "lesser", "greater").agg(*sums)
+        cells = cells.coalesce(1).collect()
+        cut, loads = sum(cell.cut for cell in cells), [0] * shards
+        for cell in cells:
+            loads[cell.shard] += cell.size
+        if best is None or cut < best[0]:
+            best = cut, wishes.select("doc_id", "shard", "anchor"), loads
+
+        # Nodes follow only lesser ids or only greater ones, or two would swap places for ever.
+        options = (_admit(cells, direction, loads, share) for direction in ("lesser", "greater"))
+        moves = max(options, key=lambda option: option.gain)
+        if 2 * moves.gain <= _LEAST_PROGRESS * cut:
             break
-        labels = _move(wishes, share, folder)
-    return best.select("doc_id", "shard", "ties")
+        limits = _numbers(moves.admitted.get(divmod(pair, shards), 0) for pair in range(shards**2))
+        goes = F.col(moves.direction) & (F.col("place") < limits[F.col("shard") * shards + F.col("target")])
+        shard = F.when(goes, F.col("target")).otherwise(F.col("shard"))
+        labels = wishes.select("doc_id", "size", shard.alias("shard"))
+    return best[1:]
 
 
-def _wishes(labels: DataFrame, edges: DataFrame, downwards: bool) -> DataFrame:
-    """Add each node's `ties` in its shard, `cut` edges, best `target` and the `gain` of moving.
+def _wishes(labels: DataFrame, edges: DataFrame, shards: int, number: int) -> DataFrame:
+    """Add each node's `cut` edges and its `anchor`, the least id among it and its neighbours.
 
-    A node follows only lesser ids in one round and only greater ones in the next, so two linked
-    nodes do not swap places for ever.
+    A node that can gain by moving also gets the `target`, the `gain`, its `place` in the queue, and
+    whether it would follow `lesser` and `greater` ids there.
     """
-    theirs = labels.select(F.col("doc_id").alias("neighbour"), F.col("shard").alias("target"))
-    leads = F.col("neighbour") < F.col("doc_id") if downwards else F.col("neighbour") > F.col("doc_id")
-    votes = (
-        look_up(edges, ["neighbour"], "doc_id", lambda asked: asked.join(theirs, "neighbour"))
-        .where(F.col("target").isNotNull())
-        .groupBy("doc_id", "target")
-        .agg(F.count("*").alias("votes"), F.bool_or(leads).alias("leads"))
-    )
-    at_home = F.col("target") == F.col("shard")
-    offer = F.struct("votes", F.xxhash64("doc_id", "target").alias("lot"), "target")
-    tallied = labels.join(votes, "doc_id", "left").groupBy("doc_id", "size", "shard").agg(
-        F.sum(F.when(at_home, F.col("votes")).otherwise(0)).alias("ties"),
-        F.sum(F.when(~at_home, F.col("votes")).otherwise(0)).alias("cut"),
-        F.max(F.when(~at_home & F.col("leads"), offer)).alias("offer"),
+    theirs = labels.select(F.col("doc_id").alias("neighbour"), F.col("shard").alias("there"))
+    heard = edges.join(theirs, "neighbour").unionByName(labels, allowMissingColumns=True)
+
+    def votes(side: Column) -> Column:
+        return F.array(*(F.count_if(side & (F.col("there") == shard)) for shard in range(shards)))
+
+    is_lesser = F.col("neighbour") < F.col("doc_id")
+    tallies = heard.groupBy("doc_id").agg(
+        F.max("size").alias("size"),
+        F.max("shard").alias("shard"),
+        F.min(F.least("doc_id", "neighbour")).alias("anchor"),
+        F.count("there").alias("degree"),
+        votes(is_lesser).alias("below"),
+        votes(~is_lesser).alias("above"),
     )
-    gain = F.col("offer.votes") - F.col("ties")
-    return tallied.withColumns({"target": F.col("offer.target"), "gain": gain}).drop("offer")
-
-
-def _move(wishes: DataFrame, share: float, folder: ScratchFolder) -> DataFrame:
-    """Let the best moves through: as many bytes as come back, plus a part of the target's room."""
-    pair = ["shard", "target"]
-    movers = wishes.where(F.col("gain") > 0).withColumn("rank", -F.col("gain") / F.col("size"))
-    flows = movers.groupBy(pair).agg(F.sum("size").alias("wanted"))
-    back = flows.toDF("target", "shard", "back")
-    loads = wishes.groupBy("shard").agg(F.sum("size")).toDF("target", "load")
-    swapped = F.least("wanted", F.coalesce("back", F.lit(0)))
-    surplus = F.col("wanted") - swapped
-    room = F.greatest(share - F.col("load"), F.lit(0))
-    part = F.try_divide(surplus, F.sum(surplus).over(Window.partitionBy("target")))
-    quotas = flows.join(back, pair, "left").join(loads, "target")
-    quotas = quotas.select(*pair, (swapped + room * F.coalesce(part, F.lit(0))).alias("quota"))
-
-    queued = with_offsets(movers, pair, ["rank", "doc_id"], F.col("size"), folder)
-    admitted = (
-        look_up(queued, pair, "doc_id", lambda asked: asked.join(quotas, pair))
-        .where(F.col("offset") + F.col("size") <= F.col("quota"))
-        .select("doc_id", F.col("target").alias("moved_to"))
-    )
-    return wishes.join(admitted, "doc_id", "left").select(
-        "doc_id", "size", F.coalesce("moved_to", "shard").alias("shard")
+
+    def offer(count: Column, shard: Column) -> Column:
+        lot = F.xxhash64("anchor", shard)
+        return F.struct((count + F.col("above")[shard]).alias("votes"), lot, shard.alias("shard"))
+
+    ties = F.col("below")[F.col("shard")] + F.col("above")[F.col("shard")]
+    gain, target = F.col("best.votes") - ties, F.col("best.shard")
+    gain_class = F.greatest(_GAIN_CLASSES - 1 - F.floor(F.log2(gain)), F.lit(0))
+    wish = {
+        "target": target,
+        "gain": gain,
+        "place": gain_class * _LOTS + F.pmod(F.xxhash64("doc_id", F.lit(number)), _LOTS),
+        "lesser": F.col("below")[target] > 0,
+        "greater": F.col("above")[target] > 0,
+    }
+    return (
+        tallies.where(F.col("shard").isNotNull())
+        .withColumn("best", F.array_max(F.transform("below", offer)))
+        .withColumns({name: F.when(gain > 0, value) for name, value in wish.items()})
+        .select("doc_id", "size", "shard", "anchor", (F.col("degree") - ties).alias("cut"), *wish)
     )
 
 
-def _even_out(
-    rows: DataFrame, labels: DataFrame, shards: int, share: float, folder: ScratchFolder
-) -> DataFrame:
-    """Keep the most closely tied rows of each shard up to its share, and fill up with the rest."""
-    labelled = look_up(rows, ["doc_id"], "row_key", lambda asked: asked.join(labels, "doc_id"))
-    labelled = store(labelled.withColumn("looseness", -F.col("ties")), folder)
-    linked = labelled.where(F.col("shard").isNotNull())
-    linked = store(with_offsets(linked, ["shard"], ["looseness", "row_key"], F.col("size"), folder), folder)
-    fits = F.col("offset") + F.col("size") <= share
-    kept = linked.where(fits).select(*rows.columns, "shard")
-    free = labelled.where(F.col("shard").isNull()).select(rows.columns)
-    free = free.unionByName(linked.where(~fits).select(rows.columns)).withColumn("pool", F.lit(0))
-
-    loads = dict(kept.groupBy("shard").agg(F.sum("size")).collect())
-    borders = list(accumulate(share - loads.get(shard, 0) for shard in range(shards - 1)))
+def _admit(cells: Sequence[Row], direction: str, loads: Sequence[int], share: float) -> _Moves:
+    """Serve the queues in order of place. A queue may send as many bytes as want to come back, and
+    beyond those what its target has room for."""
+    sizes, gains, wanted = Counter(), Counter(), Counter()
+    for cell in (cell for cell in cells if cell[direction]):
+        sizes[cell.place, cell.shard, cell.target] += cell.size
+        gains[cell.place, cell.shard, cell.target] += cell.gain
+        wanted[cell.shard, cell.target] += cell.size
+    swaps = {(source, target): min(size, wanted[target, source]) for (source, target), size in wanted.items()}
+    rooms = [max(share - load, 0) for load in loads]
+
+    admitted, closed, gain = {}, set(), 0
+    for (place, source, target), size in sorted(sizes.items()):
+        swapped = min(size, swaps[source, target])
+        if (source, target) in closed or size - swapped > rooms[target]:
+            closed.add((source, target))
+            continue
+        swaps[source, target] -= swapped
+        rooms[target] -= size - swapped
+        admitted[source, target] = place + 1
+        gain += gains[place, source, target]
+    return _Moves(direction, admitted, gain)
+
+
+def _even_out(rows: DataFrame, loads: Sequence[int], share: float, folder: ScratchFolder) -> DataFrame:
+    """Line all rows up, shard by shard, and cut the line at exactly even shares; add their `rank`.
+
+    Rows without links are drawn into the shards in proportion to the room there. They stand at both
+    ends of each, where the cuts fall, and the linked rows between them in order of anchor.
+    """
+    rooms = [max(share - load, 0) for load in loads]
+    borders = _numbers(int(2**31 * total / (sum(rooms) or 1)) for total in accumulate(rooms[:-1]))
+    draw = F.pmod(F.xxhash64("row_key"), 2**31)
+    is_free = F.col("shard").isNull()
+    lined_up = rows.withColumns(
+        {
+            "stretch": F.coalesce("shard", F.size(F.filter(borders, lambda border: border <= draw))),
+            "side": F.when(is_free, draw % 2 * 2).otherwise(1),
+        }
+    )
+    lined_up = with_offsets(lined_up, [], ["stretch", "side", "anchor", "row_key"], F.col("size"), folder)
     middle = F.col("offset") + F.col("size") / 2
-    passed = F.filter(F.lit(borders).cast("array<double>"), lambda border: border <= middle)
-    filled = with_offsets(free, ["pool"], ["row_key"], F.col("size"), folder)
-    return store(kept.unionByName(filled.select(*rows.columns, F.size(passed).alias("shard"))), folder)
+    shard = F.least(F.floor(middle / share), F.lit(len(loads) - 1)).cast("int")
+    return lined_up.select("doc_id", "size", "text_crc32", shard.alias("shard"), "rank")
+
+
+def _numbers(values: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(map(str, values))})").cast("array<long>")
