@@ -15,7 +15,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.llm.batches import map_rows
@@ -23,7 +23,6 @@ from ratelake.llm.frames import digest, repack, store, unpack
 from ratelake.llm.ordering import with_offsets
 from ratelake.llm.text import HASH_BASE, fold
 from ratelake.llm.wand import InvertedIndex
-from ratelake.operators.skew import look_up
 from ratelake.session import scratch_folder
 from ratelake.sources.files import ScratchFolder
 
@@ -31,9 +30,7 @@ from ratelake.sources.files import ScratchFolder
 INDEX_WORDS = 1_000_000
 TERM_WORDS = 3
 K1, B = 1.2, 0.75
-_MATCHES = (
-    "matches array<struct<item long, score double, question_overlap double, answer_overlap double>>"
-)
+_MATCH_LIST = "array<struct<item long, score double, question_overlap double, answer_overlap double>>"
 
 
 @dataclass(frozen=True)
@@ -103,10 +100,11 @@ def _leaks(rows: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     """The `leaks` of each contaminated `row_key`."""
     with scratch_folder(rows.sparkSession) as folder:
         items = _number_items(items, folder)
-        postings = store(_postings(items), folder)
-        longest, last_part = items.agg(F.max("length"), F.max("part")).first()
+        totals = F.count("*"), F.avg("length"), F.max("length"), F.max("part")
+        n_items, mean_length, longest, last_part = items.agg(*totals).first()
+        postings = store(_postings(items, n_items, mean_length or 1), folder)
 
-        found = [rows.sparkSession.createDataFrame([], f"row_key binary, {_MATCHES}")]
+        found = [rows.select("row_key", F.lit(None).cast(_MATCH_LIST).alias("matches")).limit(0)]
         for part in range(last_part + 1 if longest else 0):
             in_part = F.col("part") == part
             shared = rows.sparkSession.sparkContext.broadcast(
@@ -116,13 +114,12 @@ def _leaks(rows: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
                 }
             )
             scan = _scanner(shared, longest, rule)
-            matches = map_rows(rows, scan, ["data"], _MATCHES, keep=["row_key"])
+            matches = map_rows(rows, scan, ["data"], f"matches {_MATCH_LIST}", keep=["row_key"])
             found.append(store(matches.where(F.size("matches") > 0), folder))
             shared.destroy()
 
         matches = reduce(DataFrame.unionByName, found).select("row_key", F.inline("matches"))
-        names = items.select("item", "item_id")
-        named = look_up(matches, ["item"], "row_key", lambda asked: asked.join(names, "item"))
+        named = matches.join(items.select("item", "item_id"), "item")
         leak = F.struct("item_id", "score", "question_overlap", "answer_overlap")
         return store(named.groupBy("row_key").agg(F.sort_array(F.collect_set(leak)).alias("leaks")))
 
@@ -132,32 +129,25 @@ def _number_items(items: DataFrame, folder: ScratchFolder) -> DataFrame:
 
     def hashed(question: bytes | None, answer: bytes | None) -> tuple:
         parts = _word_hashes(question), _word_hashes(answer)
-        return *parts, _grams(np.concatenate(parts), TERM_WORDS)
+        return *parts, *np.unique(_grams(np.concatenate(parts), TERM_WORDS), return_counts=True)
 
     texts = items.select("item_id", *(F.col(c).cast("binary").alias(c) for c in ("question", "answer")))
     texts = texts.distinct().withColumn("key", digest("item_id", "question", F.lit(0), "answer"))
-    outputs = "question array<long>, answer array<long>, terms array<long>"
+    outputs = "question array<long>, answer array<long>, term array<long>, tf array<long>"
     words = map_rows(texts, hashed, ["question", "answer"], outputs, keep=["item_id", "key"])
-    words = words.where(F.size("terms") > 0).withColumns(
-        {"length": F.size("question") + F.size("answer"), "all": F.lit(0)}
-    )
-    placed = with_offsets(store(words, folder), ["all"], ["key"], F.col("length"), folder)
-    numbered = placed.withColumns({"item": F.col("offset"), "part": F.floor(F.col("offset") / INDEX_WORDS)})
+    words = words.where(F.size("term") > 0).withColumn("length", F.size("question") + F.size("answer"))
+    placed = with_offsets(store(words, folder), [], ["key"], F.col("length"), folder)
+    numbered = placed.withColumns({"item": F.col("rank"), "part": F.floor(F.col("offset") / INDEX_WORDS)})
     return store(numbered, folder)
 
 
-def _postings(items: DataFrame) -> DataFrame:
-    """Each item's BM25 weight for each of its terms, as a share of its own total."""
-    n_items, mean_length = items.agg(F.count("*"), F.coalesce(F.avg("length"), F.lit(1))).first()
-    counts = items.select("part", "item", "length", F.explode("terms").alias("term"))
-    counts = counts.groupBy("part", "item", "length", "term").agg(F.count("*").alias("tf"))
+def _postings(items: DataFrame, n_items: int, mean_length: float) -> DataFrame:
+    """Each item's BM25 `weight` for each of its terms."""
+    counts = items.select("part", "item", "length", F.inline(F.arrays_zip("term", "tf")))
     holders = counts.groupBy("term").agg(F.count("*").alias("df"))
     idf = F.log1p((n_items - F.col("df") + 0.5) / (F.col("df") + 0.5))
     saturation = F.col("tf") * (K1 + 1) / (F.col("tf") + K1 * (1 - B + B * F.col("length") / mean_length))
-    weighted = look_up(counts, ["term"], "item", lambda asked: asked.join(holders, "term"))
-    weighted = weighted.withColumn("weight", idf * saturation)
-    own_total = F.sum("weight").over(Window.partitionBy("item"))
-    return weighted.select("part", "term", "item", (F.col("weight") / own_total).alias("weight"))
+    return counts.join(holders, "term").select("part", "term", "item", (idf * saturation).alias("weight"))
 
 
 def _scanner(shared, stride: int, rule: LeakRule) -> Callable[[bytes | None], tuple[list[tuple]]]:
@@ -177,7 +167,9 @@ class _Searcher:
     def __init__(self, postings: pa.Table, items: pa.Table, stride: int, rule: LeakRule):
         self._index = None
         if len(postings):
-            self._index = InvertedIndex(*(postings[c].to_numpy() for c in ("term", "item", "weight")))
+            terms, numbers, weights = (postings[name].to_numpy() for name in ("term", "item", "weight"))
+            own = numbers - numbers.min()
+            self._index = InvertedIndex(terms, numbers, weights / np.bincount(own, weights)[own])
         self._rows = {item: row for row, item in enumerate(items["item"].to_pylist())}
         self._parts = items["question"], items["answer"]
         self._stride, self._rule = stride, rule

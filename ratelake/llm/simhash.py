@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from ratelake.llm.batches import map_groups, map_rows
 from ratelake.llm.frames import repack, store, unpack
 from ratelake.operators.components import label_components, merge_roots
-from ratelake.operators.skew import look_up
 from ratelake.session import scratch_folder
+from ratelake.sources.files import ScratchFolder
 
 SEED = 42
 # A trie with more fingerprints is cut into parts of this size, which are joined two at a time.
@@ -44,8 +44,14 @@ def find_near_duplicates(
     fingerprint zero and link like any other. Repeated rows all appear, in one component. Texts of
     any length are hashed whole, and other columns are ignored.
     """
-    labelled = _label(unpack(documents, id_col, text_col), shingle_words, max_distance)
-    return labelled.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
+    hashed = _fingerprints(unpack(documents, id_col, text_col), shingle_words)
+    with scratch_folder(documents.sparkSession) as folder:
+        members = store(_components(hashed, max_distance, folder), folder)
+        leaders = store(_leaders(members), folder)
+        labels = members.drop("leader").join(leaders, "component")
+        labels = store(labels.select("fingerprint", F.col("leader.doc_id").alias("component_id")))
+    # Both joins are between stored tables, so Spark splits a large group of copies among tasks.
+    return hashed.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -61,9 +67,10 @@ def drop_near_duplicates(
     ids, and of repeated rows one stays.
     """
     rows = unpack(documents, id_col, text_col)
-    labelled = _label(rows, shingle_words, max_distance)
-    leaders = labelled.where(F.col("row_key") == F.col("leader.row_key")).select("row_key")
-    kept = rows.dropDuplicates(["row_key"]).join(leaders.distinct(), "row_key", "left_semi")
+    with scratch_folder(documents.sparkSession) as folder:
+        members = _components(_fingerprints(rows, shingle_words, folder), max_distance, folder)
+        leaders = store(_leaders(members).select("leader.row_key"))
+    kept = rows.dropDuplicates(["row_key"]).join(leaders, "row_key", "left_semi")
     return repack(kept, documents, text_col)
 
 
@@ -112,27 +119,23 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
-def _label(rows: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's fingerprint, and the id and row key of its component's `leader`."""
-
+def _fingerprints(rows: DataFrame, shingle_words: int, folder: ScratchFolder | None = None) -> DataFrame:
     def hashed(data: bytes | None) -> tuple[int]:
         return (_signed(fingerprint(data, shingle_words)),)
 
-    rows = store(map_rows(rows, hashed, ["data"], "fingerprint long", keep=["row_key", "doc_id"]))
+    return store(map_rows(rows, hashed, ["data"], "fingerprint long", keep=["row_key", "doc_id"]), folder)
+
+
+def _components(hashed: DataFrame, max_distance: int, folder: ScratchFolder) -> DataFrame:
+    """Each distinct fingerprint with its `component` and the first of its rows as `leader`."""
     rank = F.struct(F.col("doc_id").isNull().alias("is_unnamed"), "doc_id", "row_key")
-    with scratch_folder(rows.sparkSession) as folder:
-        distinct = store(rows.groupBy("fingerprint").agg(F.min(rank).alias("leader")), folder)
-        links = store(link_fingerprints(distinct, max_distance), folder)
-        members = store(label_components(distinct, "fingerprint", links), folder)
-        leaders = members.groupBy("component").agg(F.min("leader").alias("leader"))
-        labels = look_up(
-            members.drop("leader"),
-            ["component"],
-            "fingerprint",
-            lambda asked: asked.join(leaders, "component"),
-        )
-        labels = store(labels.drop("component"))
-    return look_up(rows, ["fingerprint"], "row_key", lambda asked: asked.join(labels, "fingerprint"))
+    distinct = store(hashed.groupBy("fingerprint").agg(F.min(rank).alias("leader")), folder)
+    links = store(link_fingerprints(distinct, max_distance), folder)
+    return label_components(distinct, "fingerprint", links)
+
+
+def _leaders(members: DataFrame) -> DataFrame:
+    return members.groupBy("component").agg(F.min("leader").alias("leader"))
 
 
 def _join_tries(budget: int, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
