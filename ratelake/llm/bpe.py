@@ -38,15 +38,17 @@ def encode(
     """Give each row its `doc_id`, `n_tokens` and `token_ids`, and on request their `decoded` text.
 
     The ids are exactly those that the `tokenizers` library gives the whole text with the definition
-    at `tokenizer_path`, without added special tokens, truncation or padding. `chunk_bytes`, the mean
-    length of a chunk, changes only how much work is saved. A null text is empty and has no tokens.
-    Repeated rows and null ids all appear, and other columns are ignored.
+    at `tokenizer_path`, without added special tokens, truncation or padding. `chunk_bytes`, the
+    mean length of a chunk, changes only how much work is saved. A null text is empty and has no
+    tokens. Repeated rows and null ids all appear, and other columns are ignored.
     """
     spark = documents.sparkSession
     codec = per_worker(spark, Codec, tokenizer_path)
     rows = unpack(documents, id_col, text_col)
     # Texts are shuffled to meet their chunks; this halves what Spark's own codec would write.
-    packed = map_rows(rows, _compress, ["data"], "packed binary, size int", keep=["row_key", "doc_id"])
+    packed = map_rows(
+        rows, _compress, ["data"], "packed binary, size int", keep=["row_key", "doc_id"]
+    )
 
     with scratch_folder(spark) as folder:
         cut = partial(_cut_chunks, RollingHash(_HASHED_BYTES), chunk_bytes)
@@ -59,9 +61,13 @@ def encode(
             .agg(F.collect_set(F.struct("start", "end", "ids")).alias("known"))
         )
 
-    def assemble(texts: list[bytes], sizes: list[int], reused: list[list | None]) -> Iterator[tuple]:
+    def assemble(
+        texts: list[bytes], sizes: list[int], reused: list[list | None]
+    ) -> Iterator[tuple]:
         documents = [[*_pieces(*row)] for row in zip(map(_decompress, texts, sizes), reused)]
-        own = iter(codec().encode_all([text for doc in documents for text, ids in doc if ids is None]))
+        own = iter(
+            codec().encode_all([text for doc in documents for text, ids in doc if ids is None])
+        )
         for pieces in documents:
             pieces = [(text, next(own) if ids is None else ids) for text, ids in pieces]
             ids = pieces[0][1] if len(pieces) == 1 else join_pieces(codec(), pieces)
@@ -69,7 +75,9 @@ def encode(
             yield (len(ids), ids, codec().decode(ids)) if with_decoded else (len(ids), ids)
 
     outputs = "n_tokens long, token_ids array<int>" + ", decoded string" * with_decoded
-    return _map_packed(packed.join(known, "row_key", "left"), assemble, "known", outputs, ["doc_id"])
+    return _map_packed(
+        packed.join(known, "row_key", "left"), assemble, "known", outputs, ["doc_id"]
+    )
 
 
 def decode(
@@ -135,11 +143,15 @@ def _encode_shared(chunks: DataFrame, packed: DataFrame, codec: Callable[[], Cod
     return _map_packed(holders, encoded, "wanted", outputs, []).select(F.inline("encoded"))
 
 
-def _map_packed(rows: DataFrame, function: Callable, spans: str, outputs: str, keep: list[str]) -> DataFrame:
+def _map_packed(
+    rows: DataFrame, function: Callable, spans: str, outputs: str, keep: list[str]
+) -> DataFrame:
     def sizes(batch: pa.RecordBatch) -> np.ndarray:
         return batch["size"].to_numpy()
 
-    return map_slices(rows, function, ["packed", "size", spans], outputs, keep, sizes, _BYTES_AT_ONCE)
+    return map_slices(
+        rows, function, ["packed", "size", spans], outputs, keep, sizes, _BYTES_AT_ONCE
+    )
 
 
 def _pieces(data: bytes, reused: list[dict] | None) -> Iterator[tuple[str, bytes | None]]:
@@ -155,7 +167,7 @@ def _pieces(data: bytes, reused: list[dict] | None) -> Iterator[tuple[str, bytes
 
 
 def _cut_chunks(hasher: RollingHash, chunk_bytes: int, data: bytes | None) -> tuple[list[tuple]]:
-    """Cut between characters, where the hash of the next bytes is low, into chunks not too short."""
+    """Cut between characters where the hash of the next bytes is low, but not too often."""
     data, cuts = _valid(data), [0]
     shortest = max(1, chunk_bytes // 4)
     limit = np.uint64(((1 << 64) - 1) // max(1, chunk_bytes - shortest))

@@ -50,8 +50,9 @@ class Codec:
     """Gives the ids and texts of the `tokenizers` library, without special tokens being added.
 
     Ids are packed as arrays of `id_type`. The tokenizer must cut its input before spaces, as
-    byte-level and word-end BPE do. The library spends most of its time on tracking offsets, so for a
-    lower-casing word-end BPE the distinct plain words of a batch go through a `MergeTable` instead.
+    byte-level and word-end BPE do. The library spends most of its time on tracking offsets, so for
+    a lower-casing word-end BPE the distinct plain words of a batch go through a `MergeTable`
+    instead.
     """
 
     def __init__(self, definition: bytes):
@@ -74,7 +75,8 @@ class Codec:
 
     def encode(self, text: str) -> bytes:
         """The ids of one short text."""
-        return self._remembered(text) if len(text) <= _LONGEST_REMEMBERED else self._by_library(text)
+        is_short = len(text) <= _LONGEST_REMEMBERED
+        return self._remembered(text) if is_short else self._by_library(text)
 
     def encode_all(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each of many texts."""
@@ -86,11 +88,9 @@ class Codec:
         stems = pc.if_else(is_plain, pc.ascii_rtrim(words.dictionary, _SIGNS), "")
         rests = pc.if_else(is_plain, pc.utf8_ltrim(words.dictionary, _LETTERS), words.dictionary)
         stems, rests = pc.utf8_lower(stems).dictionary_encode(), rests.dictionary_encode()
-        ids = pc.binary_join_element_wise(
-            self._merges.encode(stems.dictionary).take(stems.indices),
-            pa.array(map(self.encode, rests.dictionary.to_pylist()), pa.binary()).take(rests.indices),
-            b"",
-        )
+        stem_ids = self._merges.encode(stems.dictionary).take(stems.indices)
+        rest_ids = pa.array(map(self.encode, rests.dictionary.to_pylist()), pa.binary())
+        ids = pc.binary_join_element_wise(stem_ids, rest_ids.take(rests.indices), b"")
         by_text = pa.ListArray.from_arrays(split.offsets, ids.take(words.indices))
         return pc.binary_join(by_text, b"").to_pylist()
 

@@ -30,7 +30,9 @@ from ratelake.sources.files import ScratchFolder
 INDEX_WORDS = 1_000_000
 TERM_WORDS = 3
 K1, B = 1.2, 0.75
-_MATCH_LIST = "array<struct<item long, score double, question_overlap double, answer_overlap double>>"
+_MATCH_LIST = (
+    "array<struct<item long, score double, question_overlap double, answer_overlap double>>"
+)
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,8 @@ class LeakRule:
 
     A word of an item is found if it lies in a run of `run_words` words that the passage also has;
     in a shorter question or answer, if all of that is there. An item has leaked if `item_share` of
-    its words are found, or `part_share` of its question's or its answer's and at least `part_words`.
+    its words are found, or `part_share` of its question's or its answer's and at least
+    `part_words`.
     """
 
     min_score: float = 0.15
@@ -55,9 +58,13 @@ def split_items(items: DataFrame, id_col: str = "item_id", text_col: str = "text
     A single sentence is a question without an answer.
     """
     text = F.regexp_replace(F.col(text_col), r"\s+\z", "")
-    question = F.coalesce(F.nullif(F.regexp_extract(text, r"(?s)\A(.*[.?!\n])\s", 1), F.lit("")), text)
+    question = F.coalesce(
+        F.nullif(F.regexp_extract(text, r"(?s)\A(.*[.?!\n])\s", 1), F.lit("")), text
+    )
     answer = F.substring(text, F.length(question) + 1, F.length(text))
-    return items.select(F.col(id_col).alias("item_id"), question.alias("question"), answer.alias("answer"))
+    return items.select(
+        F.col(id_col).alias("item_id"), question.alias("question"), answer.alias("answer")
+    )
 
 
 def find_leaks(
@@ -80,7 +87,9 @@ def find_leaks(
     rows = unpack(documents, id_col, text_col)
     joined = rows.select("row_key", "doc_id").join(_leaks(rows, items, rule), "row_key", "left")
     return joined.select(
-        "doc_id", F.col("leaks").isNotNull().alias("contaminated"), F.coalesce("leaks", F.array()).alias("leaks")
+        "doc_id",
+        F.col("leaks").isNotNull().alias("contaminated"),
+        F.coalesce("leaks", F.array()).alias("leaks"),
     )
 
 
@@ -125,19 +134,25 @@ def _leaks(rows: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 def _number_items(items: DataFrame, folder: ScratchFolder) -> DataFrame:
-    """The distinct items as hashed words and terms, with a number, `item`, and their index `part`."""
+    """The distinct items as hashed words and terms, numbered as `item` and dealt to a `part`."""
 
     def hashed(question: bytes | None, answer: bytes | None) -> tuple:
         parts = _word_hashes(question), _word_hashes(answer)
         return *parts, *np.unique(_grams(np.concatenate(parts), TERM_WORDS), return_counts=True)
 
-    texts = items.select("item_id", *(F.col(c).cast("binary").alias(c) for c in ("question", "answer")))
+    texts = items.select(
+        "item_id", *(F.col(c).cast("binary").alias(c) for c in ("question", "answer"))
+    )
     texts = texts.distinct().withColumn("key", digest("item_id", "question", F.lit(0), "answer"))
     outputs = "question array<long>, answer array<long>, term array<long>, tf array<long>"
     words = map_rows(texts, hashed, ["question", "answer"], outputs, keep=["item_id", "key"])
-    words = words.where(F.size("term") > 0).withColumn("length", F.size("question") + F.size("answer"))
+    words = words.where(F.size("term") > 0).withColumn(
+        "length", F.size("question") + F.size("answer")
+    )
     placed = with_offsets(store(words, folder), [], ["key"], F.col("length"), folder)
-    numbered = placed.withColumns({"item": F.col("rank"), "part": F.floor(F.col("offset") / INDEX_WORDS)})
+    numbered = placed.withColumns(
+        {"item": F.col("rank"), "part": F.floor(F.col("offset") / INDEX_WORDS)}
+    )
     return store(numbered, folder)
 
 
@@ -146,8 +161,11 @@ def _postings(items: DataFrame, n_items: int, mean_length: float) -> DataFrame:
     counts = items.select("part", "item", "length", F.inline(F.arrays_zip("term", "tf")))
     holders = counts.groupBy("term").agg(F.count("*").alias("df"))
     idf = F.log1p((n_items - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    saturation = F.col("tf") * (K1 + 1) / (F.col("tf") + K1 * (1 - B + B * F.col("length") / mean_length))
-    return counts.join(holders, "term").select("part", "term", "item", (idf * saturation).alias("weight"))
+    damping = K1 * (1 - B + B * F.col("length") / mean_length)
+    saturation = F.col("tf") * (K1 + 1) / (F.col("tf") + damping)
+    return counts.join(holders, "term").select(
+        "part", "term", "item", (idf * saturation).alias("weight")
+    )
 
 
 def _scanner(shared, stride: int, rule: LeakRule) -> Callable[[bytes | None], tuple[list[tuple]]]:
@@ -155,7 +173,8 @@ def _scanner(shared, stride: int, rule: LeakRule) -> Callable[[bytes | None], tu
         held = shared.value
         if "searcher" not in held:
             held["searcher"] = _Searcher(held["postings"], held["items"], stride, rule)
-        best = {match[0]: match for match in sorted(held["searcher"].leaks(_word_hashes(data)), key=lambda m: m[1])}
+        matches = sorted(held["searcher"].leaks(_word_hashes(data)), key=lambda match: match[1])
+        best = {match[0]: match for match in matches}
         return (list(best.values()),)
 
     return scan
@@ -167,7 +186,9 @@ class _Searcher:
     def __init__(self, postings: pa.Table, items: pa.Table, stride: int, rule: LeakRule):
         self._index = None
         if len(postings):
-            terms, numbers, weights = (postings[name].to_numpy() for name in ("term", "item", "weight"))
+            terms, numbers, weights = (
+                postings[name].to_numpy() for name in ("term", "item", "weight")
+            )
             own = numbers - numbers.min()
             self._index = InvertedIndex(terms, numbers, weights / np.bincount(own, weights)[own])
         self._rows = {item: row for row, item in enumerate(items["item"].to_pylist())}

@@ -118,7 +118,9 @@ def _link_neighbours(
         .drop("key", "rank")
     )
     compare = partial(_compare_windows, threshold, window)
-    return map_groups(paged, ["pass", "length", "page"], ["offset"], compare, "node binary, parent binary")
+    return map_groups(
+        paged, ["pass", "length", "page"], ["offset"], compare, "node binary, parent binary"
+    )
 
 
 def _count_links(members: DataFrame, threshold: float, folder: ScratchFolder) -> DataFrame:
@@ -156,7 +158,9 @@ def _count_links(members: DataFrame, threshold: float, folder: ScratchFolder) ->
         .select("component", "low", "high", "tile", "node", "copies", "unit")
     )
     compare = partial(_compare_tiles, threshold)
-    found = map_groups(tiles, ["component", "low", "high"], ["tile"], compare, "node binary, n long")
+    found = map_groups(
+        tiles, ["component", "low", "high"], ["tile"], compare, "node binary, n long"
+    )
     found = found.groupBy("node").agg(F.sum("n").alias("n"))
     # Either way a node's own copies are counted once, and with them the row itself.
     n_links = F.coalesce("n", F.lit(0)) + in_core * F.col("core_copies") - 1
@@ -173,7 +177,9 @@ def _mark_core(units: DataFrame, threshold: float) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("centre"),
         F.sqrt(F.sum(F.col("sum") * F.col("sum"))).alias("norm"),
     )
-    dot = F.aggregate(F.zip_with("unit", "centre", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    dot = F.aggregate(
+        F.zip_with("unit", "centre", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b
+    )
     half_angle = math.cos(math.acos(threshold) / 2) + 1e-9
     return (
         look_up(units, ["component"], "node", lambda asked: asked.join(centres, "component"))
@@ -221,9 +227,13 @@ def _compare_windows(
         yield pa.record_batch({"node": nodes.take(children), "parent": nodes.take(root[children])})
 
 
-def _compare_tiles(threshold: float, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _compare_tiles(
+    threshold: float, batch: pa.RecordBatch, bounds: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """For each node, the copies of the nodes in the partner tile that it links with."""
-    tiles, lows, highs, copies = (batch[name].to_numpy() for name in ("tile", "low", "high", "copies"))
+    tiles, lows, highs, copies = (
+        batch[name].to_numpy() for name in ("tile", "low", "high", "copies")
+    )
     counts = np.zeros(len(batch), np.int64)
     for start, end in pairwise(bounds):
         units, weights = _matrix(batch["unit"][start:end]), copies[start:end]

@@ -24,13 +24,13 @@ DEFAULT_TEMPLATES = (
     Template(
         "BSD-3-Clause",
         """Redistribution and use in source and binary forms, with or without modification, are
-        permitted provided that the following conditions are met: Redistributions of source code must
-        retain the above copyright notice, this list of conditions and the following disclaimer.
-        Redistributions in binary form must reproduce the above copyright notice, this list of
-        conditions and the following disclaimer in the documentation and/or other materials provided
-        with the distribution. Neither the name of the copyright holder nor the names of its
-        contributors may be used to endorse or promote products derived from this software without
-        specific prior written permission.""",
+        permitted provided that the following conditions are met: Redistributions of source code
+        must retain the above copyright notice, this list of conditions and the following
+        disclaimer. Redistributions in binary form must reproduce the above copyright notice, this
+        list of conditions and the following disclaimer in the documentation and/or other materials
+        provided with the distribution. Neither the name of the copyright holder nor the names of
+        its contributors may be used to endorse or promote products derived from this software
+        without specific prior written permission.""",
     ),
     Template("CC-BY-4.0", "Licensed under CC BY 4.0."),
     Template(
@@ -40,8 +40,8 @@ DEFAULT_TEMPLATES = (
     Template("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     Template(
         "CC-BY-NC-4.0",
-        """This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International
-        License.""",
+        """This work is licensed under a Creative Commons Attribution-NonCommercial 4.0
+        International License.""",
     ),
     Template("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     Template(
@@ -53,16 +53,16 @@ DEFAULT_TEMPLATES = (
     Template("GPL-2.0", "Licensed under the GNU General Public License, version 2."),
     Template(
         "GPL-2.0",
-        """This program is free software; you can redistribute it and/or modify it under the terms of
-        the GNU General Public License as published by the Free Software Foundation; either version 2
-        of the License, or (at your option) any later version.""",
+        """This program is free software; you can redistribute it and/or modify it under the terms
+        of the GNU General Public License as published by the Free Software Foundation; either
+        version 2 of the License, or (at your option) any later version.""",
     ),
     Template("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
     Template(
         "GPL-3.0",
-        """This program is free software: you can redistribute it and/or modify it under the terms of
-        the GNU General Public License as published by the Free Software Foundation, either version 3
-        of the License, or (at your option) any later version.""",
+        """This program is free software: you can redistribute it and/or modify it under the terms
+        of the GNU General Public License as published by the Free Software Foundation, either
+        version 3 of the License, or (at your option) any later version.""",
     ),
     Template("LicenseRef-Proprietary", "All rights reserved."),
     Template("MIT", "Licensed under the MIT License."),
@@ -70,12 +70,12 @@ DEFAULT_TEMPLATES = (
     Template(
         "MIT",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this
-        software and associated documentation files (the "Software"), to deal in the Software without
-        restriction, including without limitation the rights to use, copy, modify, merge, publish,
-        distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
-        Software is furnished to do so, subject to the following conditions: The above copyright
-        notice and this permission notice shall be included in all copies or substantial portions of
-        the Software.""",
+        software and associated documentation files (the "Software"), to deal in the Software
+        without restriction, including without limitation the rights to use, copy, modify, merge,
+        publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
+        to whom the Software is furnished to do so, subject to the following conditions: The above
+        copyright notice and this permission notice shall be included in all copies or substantial
+        portions of the Software.""",
     ),
     Template(
         "MPL-2.0",

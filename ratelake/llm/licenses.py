@@ -45,7 +45,9 @@ def scan_licenses(
     ids all appear, and other columns are ignored. The templates travel with the job.
     """
     rows = files.select(
-        F.col(id_col).alias("doc_id"), F.col(path_col).alias("path"), F.col(text_col).cast("binary").alias("data")
+        F.col(id_col).alias("doc_id"),
+        F.col(path_col).alias("path"),
+        F.col(text_col).cast("binary").alias("data"),
     ).withColumn("is_license_file", F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False)))
     matcher = _Matcher(templates, _inverse_frequencies(rows, templates), threshold)
     outputs = "evidence double, similarity double, license string"
@@ -54,8 +56,12 @@ def scan_licenses(
 
     own = F.struct("evidence", "similarity", "license", F.col("path").alias("license_path"))
     # Every directory ends in a slash, and the root is the empty text.
-    scanned = scanned.withColumns({"own": own, "directory": F.regexp_extract("path", r"(?s)\A(.*/)", 1)})
-    declared = scanned.where("is_license_file").groupBy("directory").agg(F.max("own").alias("above"))
+    scanned = scanned.withColumns(
+        {"own": own, "directory": F.regexp_extract("path", r"(?s)\A(.*/)", 1)}
+    )
+    declared = scanned.where("is_license_file").groupBy("directory").agg(
+        F.max("own").alias("above")
+    )
     nearest = _nearest_ancestors(scanned.select("directory").distinct(), declared)
     joined = look_up(scanned, ["directory"], "path", lambda asked: asked.join(nearest, "directory"))
 
@@ -86,8 +92,12 @@ def _inverse_frequencies(rows: DataFrame, templates: Sequence[Template]) -> dict
     def known(data: bytes | None) -> tuple[list[bytes]]:
         return ([b"", *vocabulary.intersection(fold(data).split())],)
 
-    words = map_rows(rows, known, ["data"], "words array<binary>").select(F.explode("words").alias("word"))
-    in_files = Counter({bytes(word): count for word, count in words.groupBy("word").count().collect()})
+    words = map_rows(rows, known, ["data"], "words array<binary>").select(
+        F.explode("words").alias("word")
+    )
+    in_files = Counter(
+        {bytes(word): count for word, count in words.groupBy("word").count().collect()}
+    )
     total = in_files[b""] + len(templates)
     return {word: math.log1p(total / (in_files[word] + in_templates[word])) for word in vocabulary}
 
@@ -100,7 +110,9 @@ def _nearest_ancestors(directories: DataFrame, declared: DataFrame) -> DataFrame
     ancestors = ancestors.withColumn("ancestor", F.when(F.col("depth") > 0, prefix).otherwise(""))
     declared = declared.withColumnRenamed("directory", "ancestor")
     return (
-        look_up(ancestors, ["ancestor"], "directory", lambda asked: asked.join(declared, "ancestor"))
+        look_up(
+            ancestors, ["ancestor"], "directory", lambda asked: asked.join(declared, "ancestor")
+        )
         .where(F.col("above").isNotNull())
         .groupBy("directory")
         .agg(F.max_by("above", "depth").alias("above"))
@@ -108,7 +120,7 @@ def _nearest_ancestors(directories: DataFrame, declared: DataFrame) -> DataFrame
 
 
 class _Matcher:
-    """Finds the template that a text's best notice resembles, by an inverted list of their words."""
+    """Finds the template that a text's best notice resembles, by an inverted list of words."""
 
     def __init__(self, templates: Sequence[Template], idf: Mapping[bytes, float], threshold: float):
         self._idf, self._threshold = idf, threshold
@@ -131,7 +143,11 @@ class _Matcher:
 
     def __call__(self, data: bytes | None, is_license_file: bool) -> tuple:
         lines = [line.split() for line in fold(data).splitlines()]
-        matches = [match for words in self._passages(lines, is_license_file) for match in self._match(words)]
+        matches = [
+            match
+            for words in self._passages(lines, is_license_file)
+            for match in self._match(words)
+        ]
         return max(matches, default=(None, None, UNKNOWN if is_license_file else None))
 
     def _passages(self, lines: list[list[bytes]], whole: bool) -> Iterator[list[bytes]]:
@@ -164,7 +180,9 @@ class _Matcher:
                 cosines[number] += weight * vector[word] / norm
         for number, cosine in cosines.most_common(1):
             if cosine >= self._threshold:
-                yield cosine * self._norms[number], min(round(cosine, 9), 1.0), self._licenses[number]
+                yield (
+                    cosine * self._norms[number], min(round(cosine, 9), 1.0), self._licenses[number]
+                )
 
     def _vector(self, words: list[bytes]) -> tuple[dict[bytes, float], float]:
         """Sublinear TF times IDF, and its norm. A word of no template has their mean IDF."""

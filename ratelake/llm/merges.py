@@ -66,4 +66,5 @@ class MergeTable:
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left.astype(np.uint32) << 16 | right
         places = np.searchsorted(self._pairs, pairs)
-        return np.where(self._pairs[places] == pairs, self._ranks[places], _NO_MERGE).astype(np.uint16)
+        ranks = np.where(self._pairs[places] == pairs, self._ranks[places], _NO_MERGE)
+        return ranks.astype(np.uint16)

@@ -26,14 +26,18 @@ def with_offsets(
     """
     ranged = rows.repartitionByRange(shuffle_width(rows.sparkSession), *groups, *order)
     ranged = store(ranged.withColumns({"_range": F.spark_partition_id(), "offset": weight}), folder)
-    ranged, keys, sums = ranged.withColumn("rank", F.lit(1)), [*groups, "_range"], ("offset", "rank")
+    ranged = ranged.withColumn("rank", F.lit(1))
+    keys, sums = [*groups, "_range"], ("offset", "rank")
 
     def before(name: str, within: Sequence[str], by: Sequence[str]) -> Column:
-        earlier = Window.partitionBy(*within).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(*within).orderBy(*by)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(name).over(earlier), F.lit(0))
 
     totals = ranged.groupBy(keys).agg(*(F.sum(name).alias(name) for name in sums)).coalesce(1)
-    starts = totals.select(*keys, *(before(name, groups, ["_range"]).alias(f"_{name}") for name in sums))
+    starts = totals.select(
+        *keys, *(before(name, groups, ["_range"]).alias(f"_{name}") for name in sums)
+    )
     return (
         ranged.join(F.broadcast(starts), keys)
         .withColumns({name: F.col(f"_{name}") + before(name, keys, order) for name in sums})

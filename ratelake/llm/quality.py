@@ -40,7 +40,7 @@ _LEAST_VARIANCE = 1e-4
 
 @dataclass(frozen=True)
 class QualityModel:
-    """For labels 0 and 1: the mean, the inverse Cholesky factor, and the log density at the mean."""
+    """For labels 0 and 1: the mean, the inverse Cholesky factor and the highest log density."""
 
     means: np.ndarray
     whiteners: np.ndarray
@@ -69,9 +69,13 @@ def fit(
     both classes; null ids and other labels are ignored. With fewer than two examples of either
     class nothing can be learnt, and the model scores every text 1.
     """
-    marks = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label"))
+    marks = labels.select(
+        F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label")
+    )
     rows = unpack(documents, id_col, text_col)
-    measured = map_rows(rows, lambda data: (statistics(data),), ["data"], "x array<double>", keep=["doc_id"])
+    measured = map_rows(
+        rows, lambda data: (statistics(data),), ["data"], "x array<double>", keep=["doc_id"]
+    )
     size = len(STATISTICS)
     terms = [F.lit(1.0), *(F.col("x")[place] for place in range(size))]
     upper = np.triu_indices(size + 1)
@@ -136,9 +140,15 @@ def statistics(data: bytes | None) -> np.ndarray:
     words, lines = data.split(), [line for line in data.splitlines() if line]
     counts = np.zeros(256, np.int64)
     for start in range(0, len(data), 1 << 20):
-        counts += np.bincount(np.frombuffer(data[start : start + (1 << 20)], np.uint8), minlength=256)
+        counts += np.bincount(
+            np.frombuffer(data[start : start + (1 << 20)], np.uint8), minlength=256
+        )
     distinct = set(words)
-    of_bytes = [counts[_SYMBOLS].sum(), counts[ord("A") : ord("Z") + 1].sum(), counts[ord("0") : ord("9") + 1].sum()]
+    of_bytes = [
+        counts[_SYMBOLS].sum(),
+        counts[ord("A") : ord("Z") + 1].sum(),
+        counts[ord("0") : ord("9") + 1].sum(),
+    ]
     n_bytes, n_words = len(data) + 6 * _PRIOR_WORDS, len(words) + _PRIOR_WORDS
     shares = [
         *(count / n_bytes for count in of_bytes),

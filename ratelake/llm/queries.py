@@ -43,7 +43,9 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
-def fit_quality_model(spark: SparkSession, data_dir: str, documents: DataFrame) -> quality.QualityModel:
+def fit_quality_model(
+    spark: SparkSession, data_dir: str, documents: DataFrame
+) -> quality.QualityModel:
     """A model of `documents`, learnt from the labels that are not held out."""
     labels = read_table(spark, data_dir, "labels")
     return quality.fit(documents, labels.where(~is_held_out(F.col("doc_id"))))
@@ -59,7 +61,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint in hexadecimal, and its component at up to four differing bits."""
+    """Each document's hexadecimal fingerprint, and its component at up to 4 differing bits."""
     found = simhash.find_near_duplicates(read_table(spark, data_dir, "documents"))
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
@@ -98,10 +100,11 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of word-end BPE tokens, and digests of their ids and decoded text."""
     documents = read_table(spark, data_dir, "documents")
+    decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return bpe.encode(documents, tokenizer_file(WORD_BPE), with_decoded=True).select(
         "doc_id",
         "n_tokens",
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decimal_ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -60,7 +60,9 @@ def drop_repeats(
     Texts without repeats stay as they are, null and empty ones included.
     """
     rows = _with_spans(unpack(documents, id_col, text_col), min_length)
-    rows = map_rows(rows, _cut_text, ["data", "spans"], "data binary, gone boolean", keep=["others"])
+    rows = map_rows(
+        rows, _cut_text, ["data", "spans"], "data binary, gone boolean", keep=["others"]
+    )
     return repack(rows.where(~F.col("gone")), documents, text_col)
 
 
@@ -159,7 +161,7 @@ def _into_bands(segments: DataFrame, min_length: int, places: int) -> DataFrame:
     band_start = F.col("band") * places
     first, last = F.least(lead, band_start + places - 1), F.greatest(nearest, band_start)
     anchor = F.substring("bytes", lead - band_start + 1, min_length - places + 1)
-    # Within a lambda, `lead` would mean the new column of that name, so the skip is worked out first.
+    # Within a lambda, `lead` would mean the new column of that name, so the skip comes first.
     banded = segments.withColumn("band", F.explode(bands)).withColumn("skip", lead - first)
     return banded.select(
         "row_key",
@@ -237,10 +239,14 @@ def _cut_segments(hasher: RollingHash, data: bytes, wanted: list[int]) -> tuple[
     return ([(*segment, places) for segment, places in segments.items()],)
 
 
-def _levels(min_length: int, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[int, Level]]:
+def _levels(
+    min_length: int, batch: pa.RecordBatch, bounds: np.ndarray
+) -> Iterator[tuple[int, Level]]:
     segments, leads, counts = (batch[name].to_pylist() for name in ("bytes", "lead", "n"))
     for low, high in pairwise(bounds.tolist()):
-        for level in maximal_repeats(segments[low:high], leads[low:high], counts[low:high], min_length):
+        for level in maximal_repeats(
+            segments[low:high], leads[low:high], counts[low:high], min_length
+        ):
             yield low, level
 
 
@@ -259,7 +265,9 @@ def _cover(min_length: int, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterat
     yield covered.filter(before >= 0)
 
 
-def _list_repeats(min_length: int, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _list_repeats(
+    min_length: int, batch: pa.RecordBatch, bounds: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """One row for each repeat and segment. A repeat is named by its place in its first segment."""
     keys, leads = batch["key"].to_pylist(), batch["lead"].to_pylist()
     schema = pa.schema({"key": "binary", "piece": "binary", "skip": "int32", "length": "int32"})
@@ -274,7 +282,9 @@ def _list_repeats(min_length: int, batch: pa.RecordBatch, bounds: np.ndarray) ->
 
 def _cut(data: bytes | None, spans: list[dict] | None) -> tuple[int, int, list[list[int]], bytes]:
     data, runs = data or b"", []
-    ranges = ((at + span["low"], at + span["high"]) for span in spans or () for at in span["starts"])
+    ranges = (
+        (at + span["low"], at + span["high"]) for span in spans or () for at in span["starts"]
+    )
     for start, end in sorted(ranges):
         if runs and start <= runs[-1][1]:
             runs[-1] = runs[-1][0], max(runs[-1][1], end)

@@ -1,9 +1,9 @@
 """Shards of equal size that keep linked documents together, by balanced label propagation.
 
-In each round a join tells every linked document where its neighbours are, and it asks to move to the
-shard with the most of them. The moves with the highest gain are let through, up to a quota for each
-pair of shards (Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs",
-2013). Documents without links then fill every shard up to the same size.
+In each round a join tells every linked document where its neighbours are, and it asks to move to
+the shard with the most of them. The moves with the highest gain are let through, up to a quota for
+each pair of shards (Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive
+Graphs", 2013). Documents without links then fill every shard up to the same size.
 
 All of it is DataFrame operations. The driver sees only a histogram of the wishes for each pair of
 shards, which suits up to a few hundred shards.
@@ -39,9 +39,9 @@ def assign_shards(
 ) -> DataFrame:
     """Give each row its `doc_id`, `size`, `text_crc32`, `shard` and gapless `slot` in that shard.
 
-    `links` has two columns of ids. A row's size is its text's UTF-8 bytes plus one, and each shard's
-    total is within the largest size of an even share. Balance comes first: a group that outgrows a
-    shard is split.
+    `links` has two columns of ids. A row's size is its text's UTF-8 bytes plus one, and each
+    shard's total is within the largest size of an even share. Balance comes first: a group that
+    outgrows a shard is split.
 
     A null text is empty. Rows with one id move together, but each has a slot of its own. Rows with
     a null id have no links. A repeated link weighs more; loops and links to null or unknown ids are
@@ -61,14 +61,20 @@ def assign_shards(
         placed = store(_even_out(rows.join(labels, "doc_id", "left"), loads, share, folder))
     first_ranks = dict(placed.groupBy("shard").agg(F.min("rank")).coalesce(1).collect())
     first_rank = _numbers(first_ranks.get(shard, 0) for shard in range(shards))[F.col("shard")]
-    return placed.select("doc_id", "size", "text_crc32", "shard", (F.col("rank") - first_rank).alias("slot"))
+    return placed.select(
+        "doc_id", "size", "text_crc32", "shard", (F.col("rank") - first_rank).alias("slot")
+    )
 
 
-def equal_text_links(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def equal_text_links(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """Link every document to the least id that has the same text: one link for each copy."""
     rows = unpack(documents, id_col, text_col).where(F.col("doc_id").isNotNull())
     texts = store(rows.select("doc_id", digest(F.coalesce("data", F.lit(b""))).alias("text")))
-    groups = texts.groupBy("text").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    groups = texts.groupBy("text").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    )
     # Stored, the groups join as a table of their own, and Spark can split a large one among tasks.
     copies = texts.join(store(groups.where(F.col("first") < F.col("last"))), "text")
     return copies.where(F.col("doc_id") != F.col("first")).select("doc_id", "first")
@@ -84,14 +90,25 @@ class _Moves:
 
 
 def _propagate(
-    rows: DataFrame, links: DataFrame, shards: int, share: float, max_rounds: int, folder: ScratchFolder
+    rows: DataFrame,
+    links: DataFrame,
+    shards: int,
+    share: float,
+    max_rounds: int,
+    folder: ScratchFolder,
 ) -> tuple[DataFrame, list[int]]:
     """From the round with the least cut: each linked id's `shard` and `anchor`, and the loads."""
     links = links.toDF("a", "b").where(F.col("a") != F.col("b"))
-    ends = (F.struct(F.col(x).alias("doc_id"), F.col(y).alias("neighbour")) for x, y in ("ab", "ba"))
+    ends = (
+        F.struct(F.col(x).alias("doc_id"), F.col(y).alias("neighbour")) for x, y in ("ab", "ba")
+    )
     edges = store(links.select(F.inline(F.array(*ends))), folder)
-    linked = rows.join(edges, "doc_id", "left_semi").groupBy("doc_id").agg(F.sum("size").alias("size"))
-    labels = store(linked.withColumn("shard", F.pmod(F.xxhash64("doc_id"), shards).cast("int")), folder)
+    linked = rows.join(edges, "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.sum("size").alias("size")
+    )
+    labels = store(
+        linked.withColumn("shard", F.pmod(F.xxhash64("doc_id"), shards).cast("int")), folder
+    )
 
     best = None
     for number in range(max_rounds + 1):
@@ -111,7 +128,9 @@ def _propagate(
         if 2 * moves.gain <= _LEAST_PROGRESS * cut:
             break
         limits = _numbers(moves.admitted.get(divmod(pair, shards), 0) for pair in range(shards**2))
-        goes = F.col(moves.direction) & (F.col("place") < limits[F.col("shard") * shards + F.col("target")])
+        goes = F.col(moves.direction) & (
+            F.col("place") < limits[F.col("shard") * shards + F.col("target")]
+        )
         shard = F.when(goes, F.col("target")).otherwise(F.col("shard"))
         labels = wishes.select("doc_id", "size", shard.alias("shard"))
     return best[1:]
@@ -169,7 +188,10 @@ def _admit(cells: Sequence[Row], direction: str, loads: Sequence[int], share: fl
         sizes[cell.place, cell.shard, cell.target] += cell.size
         gains[cell.place, cell.shard, cell.target] += cell.gain
         wanted[cell.shard, cell.target] += cell.size
-    swaps = {(source, target): min(size, wanted[target, source]) for (source, target), size in wanted.items()}
+    swaps = {
+        (source, target): min(size, wanted[target, source])
+        for (source, target), size in wanted.items()
+    }
     rooms = [max(share - load, 0) for load in loads]
 
     admitted, closed, gain = {}, set(), 0
@@ -185,7 +207,9 @@ def _admit(cells: Sequence[Row], direction: str, loads: Sequence[int], share: fl
     return _Moves(direction, admitted, gain)
 
 
-def _even_out(rows: DataFrame, loads: Sequence[int], share: float, folder: ScratchFolder) -> DataFrame:
+def _even_out(
+    rows: DataFrame, loads: Sequence[int], share: float, folder: ScratchFolder
+) -> DataFrame:
     """Line all rows up, shard by shard, and cut the line at exactly even shares; add their `rank`.
 
     Rows without links are drawn into the shards in proportion to the room there. They stand at both
@@ -197,11 +221,15 @@ def _even_out(rows: DataFrame, loads: Sequence[int], share: float, folder: Scrat
     is_free = F.col("shard").isNull()
     lined_up = rows.withColumns(
         {
-            "stretch": F.coalesce("shard", F.size(F.filter(borders, lambda border: border <= draw))),
+            "stretch": F.coalesce(
+                "shard", F.size(F.filter(borders, lambda border: border <= draw))
+            ),
             "side": F.when(is_free, draw % 2 * 2).otherwise(1),
         }
     )
-    lined_up = with_offsets(lined_up, [], ["stretch", "side", "anchor", "row_key"], F.col("size"), folder)
+    lined_up = with_offsets(
+        lined_up, [], ["stretch", "side", "anchor", "row_key"], F.col("size"), folder
+    )
     middle = F.col("offset") + F.col("size") / 2
     shard = F.least(F.floor(middle / share), F.lit(len(loads) - 1)).cast("int")
     return lined_up.select("doc_id", "size", "text_crc32", shard.alias("shard"), "rank")

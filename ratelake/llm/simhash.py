@@ -99,7 +99,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     blocks = [(1 << high) - (1 << low) for low, high in pairwise(cuts)]
     masks = F.array(*(F.lit(_signed(a | b)).cast("long") for a, b in combinations(blocks, 2)))
     entries = fingerprints.select("fingerprint", F.explode(masks).alias("mask")).select(
-        "fingerprint", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("trie")
+        "fingerprint",
+        F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("trie"),
     )
     large = entries.groupBy("trie").count().where(F.col("count") > TRIE_SIZE)
     parts = F.coalesce(F.ceil(F.col("count") / TRIE_SIZE), F.lit(1))
@@ -119,11 +120,15 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
-def _fingerprints(rows: DataFrame, shingle_words: int, folder: ScratchFolder | None = None) -> DataFrame:
+def _fingerprints(
+    rows: DataFrame, shingle_words: int, folder: ScratchFolder | None = None
+) -> DataFrame:
     def hashed(data: bytes | None) -> tuple[int]:
         return (_signed(fingerprint(data, shingle_words)),)
 
-    return store(map_rows(rows, hashed, ["data"], "fingerprint long", keep=["row_key", "doc_id"]), folder)
+    return store(
+        map_rows(rows, hashed, ["data"], "fingerprint long", keep=["row_key", "doc_id"]), folder
+    )
 
 
 def _components(hashed: DataFrame, max_distance: int, folder: ScratchFolder) -> DataFrame:
@@ -142,7 +147,7 @@ def _join_tries(budget: int, batch: pa.RecordBatch, bounds: np.ndarray) -> Itera
     keys = batch["fingerprint"].to_numpy()
     path, free, left, right = _build_tries(keys.view(np.uint64), bounds)
     root = np.arange(len(keys))
-    # A node paired with itself leads only to the pair of its two children, so the walk starts there.
+    # A node paired with itself leads only to the pair of its children, so the walk starts there.
     pending = [(left[free > 0], right[free > 0])]
     while pending:
         one, other = pending.pop()

@@ -76,12 +76,16 @@ def count_by_field(
         parts = [*(text + separator for text in texts[:-1]), texts[-1]]
         return "".join(parts), np.cumsum([0, *map(len, parts)]).tolist()
 
-    rows = records.select(F.col(id_col).alias("doc_id"), F.array(*map(_text, fields)).alias("texts"))
+    rows = records.select(
+        F.col(id_col).alias("doc_id"), F.array(*map(_text, fields)).alias("texts")
+    )
     counted = _count(rows, ["texts"], joined, ranks_path, rule)
     return counted.withColumn("field", F.lit(list(fields))[F.col("section")])
 
 
-def allocate(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray, rule: str) -> tuple[np.ndarray, np.ndarray]:
+def allocate(
+    starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray, rule: str
+) -> tuple[np.ndarray, np.ndarray]:
     """Each token's section, and whether it touches several; sections lie between the `bounds`."""
     first = np.searchsorted(bounds, starts, side="right") - 1
     last = np.searchsorted(bounds, ends, side="left") - 1
@@ -106,7 +110,10 @@ def _count(rows: DataFrame, inputs: list[str], lay_out, ranks_path: str, rule: s
     def counted(*values: object) -> tuple[int, list[tuple]]:
         text, bounds = lay_out(*values)
         owner, crossing = allocate(*encoder().spans(text), np.array(bounds), rule)
-        counts = (np.bincount(part, minlength=len(bounds) - 1).tolist() for part in (owner, owner[crossing]))
+        counts = (
+            np.bincount(part, minlength=len(bounds) - 1).tolist()
+            for part in (owner, owner[crossing])
+        )
         sections = zip(pairwise(bounds), *counts)
         return len(owner), [(number, *span, n, k) for number, (span, n, k) in enumerate(sections)]
 
@@ -141,4 +148,6 @@ class _SpanEncoder:
         return ends - begun - self._inside[ids], ends
 
     def _build(self, pattern: str) -> tiktoken.Encoding:
-        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "ranks", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
+        )

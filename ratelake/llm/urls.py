@@ -98,9 +98,8 @@ class _Judge:
         hits = self._hits(unquote(url).lower())
         strict, soft = sorted(self._strict & {*hits}), sorted({*hits} - self._strict)
         weight = float(sum(self._soft[term] for term in soft))
-        is_suspect = (
-            len(soft) >= self._vocabulary.min_soft_terms and weight >= self._vocabulary.min_soft_weight
-        )
+        vocabulary = self._vocabulary
+        is_suspect = len(soft) >= vocabulary.min_soft_terms and weight >= vocabulary.min_soft_weight
         rule = self._longest_rule(host, path)
         verdict = rule.verdict if rule else "block" if strict or is_suspect else "allow"
         return rule and rule.host + rule.path, verdict, strict, soft, weight, len(hits)
@@ -116,7 +115,8 @@ class _Judge:
     def _longest_rule(self, host: str, path: str) -> Rule | None:
         labels = host.rsplit(".", self._most_labels)
         domains = (".".join(labels[skip:]) for skip in range(len(labels)))
-        fitting = (
-            rule for domain in domains for rule in self._rules.get(domain, ()) if path.startswith(rule.path)
+        rules = (rule for domain in domains for rule in self._rules.get(domain, ()))
+        fitting = (rule for rule in rules if path.startswith(rule.path))
+        return max(
+            fitting, key=lambda r: (len(r.host + r.path), len(r.host), r.verdict), default=None
         )
-        return max(fitting, key=lambda r: (len(r.host + r.path), len(r.host), r.verdict), default=None)

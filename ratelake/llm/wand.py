@@ -37,7 +37,9 @@ class InvertedIndex:
     def search(self, query: Iterable[int], threshold: float) -> dict[int, float]:
         """All items whose weights for the distinct term numbers `query` reach `threshold`."""
         items, found = self._items, {}
-        cursors = [_Cursor(self._starts[t], self._starts[t + 1], self.term_maxima[t]) for t in query]
+        cursors = [
+            _Cursor(self._starts[t], self._starts[t + 1], self.term_maxima[t]) for t in query
+        ]
         while cursors := sorted((c for c in cursors if c.at < c.end), key=lambda c: items[c.at]):
             # The pivot is the first item that the terms up to it could lift to the threshold.
             bound = 0.0

@@ -49,7 +49,7 @@ def test_each_stage_removes_its_planted_case_and_nothing_clean(spark, tmp_path):
     assert ordered(docs) == ordered((i, text, len(text), *CLASHING) for i, text in expected)
 
 
-@pytest.mark.parametrize("stage, rows_left", zip(range(1, 5), (8, 10, 12, 12)))
+@pytest.mark.parametrize("stage, rows_left", [(1, 8), (2, 10), (3, 12), (4, 12)])
 def test_later_stages_take_odd_rows(spark, tmp_path, stage, rows_left):
     folder = write_corpus(spark, tmp_path, odd_rows())
     docs = spark.read.parquet(f"{folder}/documents.parquet")
