@@ -119,8 +119,9 @@ def _repeated_segments(rows: DataFrame, min_length: int, folder: ScratchFolder)
     anchors = map_rows(rows, partial(_count_anchors, hasher), ["data"], listed, keep=["row_key"])
     anchors = store(anchors, folder).select("row_key", F.inline(F.arrays_zip("anchors", "counts")))
     repeated = anchors.groupBy("anchors").agg(F.sum("counts").alias("n")).where(F.col("n") > 1)
+    # Stored, the anchors join as a table of their own, and Spark can split a frequent one.
     wanted = (
-        anchors.join(repeated, "anchors", "left_semi")
+        anchors.join(store(repeated.drop("n"), folder), "anchors", "left_semi")
         .groupBy("row_key")
         .agg(F.collect_set("anchors").alias("wanted"))
     )

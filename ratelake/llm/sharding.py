@@ -103,9 +103,8 @@ def _propagate(
         F.struct(F.col(x).alias("doc_id"), F.col(y).alias("neighbour")) for x, y in ("ab", "ba")
     )
     edges = store(links.select(F.inline(F.array(*ends))), folder)
-    linked = rows.join(edges, "doc_id", "left_semi").groupBy("doc_id").agg(
-        F.sum("size").alias("size")
-    )
+    nodes = rows.groupBy("doc_id").agg(F.sum("size").alias("size"))
+    linked = nodes.join(edges.select("doc_id").distinct(), "doc_id")
     labels = store(
         linked.withColumn("shard", F.pmod(F.xxhash64("doc_id"), shards).cast("int")), folder
     )
