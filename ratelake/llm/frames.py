@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from ratelake.session import materialize, setting
 from ratelake.sources.files import ScratchFolder
 
+BATCH_BYTES = 4 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def digest(*values: Column | str) -> Column:
@@ -44,7 +46,9 @@ def store(rows: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:
     """Write a step to the shared folder, free its shuffle files at once and return a scan.
 
     Spark would otherwise keep them until the next garbage collection, so a job would need the disk
-    of all its steps together instead of that of its largest.
+    of all its steps together instead of that of its largest. Rows reach Python in batches of
+    `BATCH_BYTES`, because an executor holds several copies of each batch outside its heap.
     """
-    with setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+    spark = rows.sparkSession
+    with setting(spark, _RELEASE_SHUFFLES, "true"), setting(spark, _BATCH_LIMIT, f"{BATCH_BYTES}b"):
         return materialize(rows, folder)

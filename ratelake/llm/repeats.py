@@ -34,7 +34,7 @@ BUCKET_SIZE = 10_000
 _BANDS = 8
 _PLACE_BITS = np.uint64(24)
 _SEGMENTS = "segments array<struct<bucket long, lead int, bytes binary, starts array<int>>>"
-_CUT = "n_bytes long, n_removed long, spans array<struct<start int, end int>>, kept binary"
+_SPANS = "spans array<struct<start int, end int>>"
 
 
 def cut_repeats(
@@ -48,7 +48,15 @@ def cut_repeats(
     ids. Texts of any length are searched whole, and other columns are ignored.
     """
     rows = _with_spans(unpack(documents, id_col, text_col), min_length)
-    return map_rows(rows, _cut, ["data", "spans"], _CUT, keep=["doc_id"])
+    rows = rows.withColumn("data", F.coalesce("data", F.lit(b"")))
+    n_removed = F.aggregate("spans", F.lit(0), lambda n, span: n + span["end"] - span["start"])
+    return rows.select(
+        "doc_id",
+        F.length("data").cast("long").alias("n_bytes"),
+        n_removed.cast("long").alias("n_removed"),
+        "spans",
+        _outside_spans(whole_characters=False).alias("kept"),
+    )
 
 
 def drop_repeats(
@@ -60,10 +68,9 @@ def drop_repeats(
     Texts without repeats stay as they are, null and empty ones included.
     """
     rows = _with_spans(unpack(documents, id_col, text_col), min_length)
-    rows = map_rows(
-        rows, _cut_text, ["data", "spans"], "data binary, gone boolean", keep=["others"]
-    )
-    return repack(rows.where(~F.col("gone")), documents, text_col)
+    rows = rows.withColumn("data", _outside_spans(whole_characters=True))
+    stays = (F.size("spans") == 0) | F.col("data").cast("string").rlike(r"(?U)\S")
+    return repack(rows.where(stays), documents, text_col)
 
 
 def find_repeats(
@@ -93,18 +100,47 @@ def find_repeats(
 
 
 def _with_spans(rows: DataFrame, min_length: int) -> DataFrame:
-    """Add `spans`, the possibly overlapping byte ranges that repeats cover, or null."""
+    """Add `spans`, the maximal byte ranges that repeats cover, in order."""
     with scratch_folder(rows.sparkSession) as folder:
         segments = _repeated_segments(rows, min_length, folder)
         covered = _scan(segments, partial(_cover, min_length), "key binary, low int, high int")
-        spans = (
+        ranges = (
             segments.select("row_key", _segment_key(), "starts")
             .join(covered, "key")
             .groupBy("row_key")
-            .agg(F.collect_set(F.struct("starts", "low", "high")).alias("spans"))
+            .agg(F.collect_set(F.struct("starts", "low", "high")).alias("ranges"))
         )
-        spans = store(spans)
-    return rows.join(spans, "row_key", "left")
+        spans = store(map_rows(ranges, _merge_ranges, ["ranges"], _SPANS, keep=["row_key"]))
+    return rows.join(spans, "row_key", "left").withColumn("spans", F.coalesce("spans", F.array()))
+
+
+def _outside_spans(whole_characters: bool) -> Column:
+    """The bytes of `data` outside its `spans`, on request without parts of characters."""
+    starts = F.concat(F.array(F.lit(0)), F.col("spans")["end"])
+    ends = F.concat(F.col("spans")["start"], F.array(F.length("data")))
+
+    def joined(data: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            if whole_characters:
+                start, end = _character_border(data, start, 1), _character_border(data, end, -1)
+            return F.substring(data, start + 1, end - start).cast("string")
+
+        return F.array_join(F.zip_with(starts, ends, between), "").cast("binary")
+
+    # As a lambda's variable, a text is read from its row once and not copied for every span.
+    return F.when(F.size("spans") > 0, F.transform(F.array("data"), joined)[0]).otherwise(
+        F.col("data")
+    )
+
+
+def _character_border(data: Column, at: Column, step: int) -> Column:
+    """The first place from `at`, in the direction of `step`, that is not inside a character."""
+    places = [at + step * distance for distance in range(4)]
+    borders = (
+        F.when(~F.substring(data, place + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf")), place)
+        for place in places
+    )
+    return F.coalesce(*borders, at)
 
 
 def _repeated_segments(rows: DataFrame, min_length: int, folder: ScratchFolder) -> DataFrame:
@@ -281,24 +317,12 @@ def _list_repeats(
         yield pa.record_batch(list(zip(*listed)), schema=schema)
 
 
-def _cut(data: bytes | None, spans: list[dict] | None) -> tuple[int, int, list[list[int]], bytes]:
-    data, runs = data or b"", []
-    ranges = (
-        (at + span["low"], at + span["high"]) for span in spans or () for at in span["starts"]
-    )
-    for start, end in sorted(ranges):
+def _merge_ranges(ranges: list[dict]) -> tuple[list[tuple[int, int]]]:
+    covered = ((at + one["low"], at + one["high"]) for one in ranges for at in one["starts"])
+    runs = []
+    for start, end in sorted(covered):
         if runs and start <= runs[-1][1]:
             runs[-1] = runs[-1][0], max(runs[-1][1], end)
         else:
             runs.append((start, end))
-    gaps = pairwise([(0, 0), *runs, (len(data), len(data))])
-    kept = b"".join(data[before[1] : after[0]] for before, after in gaps)
-    return len(data), len(data) - len(kept), runs, kept
-
-
-def _cut_text(data: bytes | None, spans: list[dict] | None) -> tuple[bytes | None, bool]:
-    if not spans:
-        return data, False
-    gaps = pairwise([(0, 0), *_cut(data, spans)[2], (len(data), len(data))])
-    text = "".join(data[before[1] : after[0]].decode(errors="ignore") for before, after in gaps)
-    return text.encode(), not text.strip()
+    return (runs,)

@@ -125,5 +125,24 @@ def test_cut_documents_keep_their_columns_and_whole_characters(spark):
     assert ordered(cut) == ordered((*row, *CLASHING) for row in expected)
 
 
+def test_wide_characters_go_whole_at_either_end_and_blank_rests_go(spark):
+    passage = prose("shared", 100)
+    # The repeat takes the last byte of the sign before it and three bytes of the one after it.
+    rows = [(1, f"é😀{passage}😀漢"), (2, f"è🙀{passage}😁字"), (3, f"\u3000\n{passage}\t")]
+    cut = repeats.drop_repeats(frame(spark, rows)).select("doc_id", "text")
+    assert ordered(cut) == [(1, "é漢"), (2, "è字")]
+
+
+def test_a_text_with_thousands_of_spans_is_cut_exactly(spark):
+    passage = prose("shared", 10)
+    assert_exact(spark, [(1, "".join(f"{passage}{n}|{-n}" for n in range(3_000)))], len(passage))
+
+
+@pytest.mark.parametrize("operator", [repeats.cut_repeats, repeats.drop_repeats])
+def test_the_last_pass_over_the_texts_needs_no_python(spark, capsys, operator):
+    operator(frame(spark, [(1, "ab" * 500)])).explain()
+    assert "Arrow" not in capsys.readouterr().out
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert repeats.cut_repeats(frame(spark, [])).collect() == []
