@@ -10,7 +10,7 @@ from ratelake.operators.calendar import history, last_day, number_runs, with_cal
 from ratelake.plans.lake import Lake
 from ratelake.schemas import BOOLEAN, DATE, STRING, record
 from ratelake.sources import files
-from ratelake.sources.tables import Table, distinct_days, on_days
+from ratelake.sources.tables import DayTable, Table, distinct_days, on_days
 
 # `last_seen` is the last snapshot that showed the version; it tells how far the table is loaded.
 VERSIONS = record(
@@ -31,15 +31,18 @@ CURRENT_COINS = record(
 )
 
 
-def apply_snapshots(lake: Lake, snapshots: DataFrame) -> Table:
+def apply_snapshots(lake: Lake, snapshots: DataFrame) -> DayTable:
     """Carry `refined.coin_versions` forward through the snapshots it has not seen yet.
 
     A version lasts while a ticker stays listed with the same attributes; `valid_to` is the first
     snapshot that no longer shows it. Snapshots that were applied before are passed over. A new one
     that is older than the newest applied changes versions that have closed, so the table is then
     rebuilt; that raises a ValueError unless `snapshots` holds all the applied ones too.
+
+    The table has a folder for each `valid_to`, so a snapshot in order adds the versions that it
+    closes and rewrites only the open ones.
     """
-    table = lake.table("refined", "coin_versions", VERSIONS)
+    table = lake.day_table("refined", "coin_versions", VERSIONS, "ticker", by="valid_to")
     sightings = listings(snapshots).withColumn("valid_from", F.col("snapshot_date"))
     stored, given = table.stored(), set(distinct_days(snapshots)) - {None}
     note = f"{table.path}_snapshots.json"
@@ -52,18 +55,22 @@ def apply_snapshots(lake: Lake, snapshots: DataFrame) -> Table:
         )
 
     if late or not applied:
-        versions = _versions(sightings)
+        versions, replaced = _versions(sightings), table.days()
     else:
         # The open versions stand in for the newest snapshot that was applied.
-        still_open = stored.where("is_current").withColumnRenamed("last_seen", "snapshot_date")
+        still_open = stored.where(F.col("valid_to").isNull())
+        still_open = still_open.withColumnRenamed("last_seen", "snapshot_date")
         unseen = sightings.where(on_days("snapshot_date", given - applied))
-        continued = _versions(still_open.select(sightings.columns).unionByName(unseen))
-        versions = stored.where(~F.col("is_current")).unionByName(continued)
+        versions = _versions(still_open.select(sightings.columns).unionByName(unseen))
+        replaced = [None]
     # A stop must leave no day noted that the table lacks. Days after its newest are not believed,
     # so they can be noted beforehand; late days only afterwards.
     files.write_note(lake.spark, note, {"days": sorted(map(str, applied | given - late))})
     if stored is None or given - applied:
-        table.rewrite(versions)
+        # Even a first load is staged, because a part of its folders would pass for the whole.
+        staged = table.stage(versions)
+        table.publish(staged, replaced)
+        staged.folder.remove()
     if late:
         files.write_note(lake.spark, note, {"days": sorted(map(str, given))})
     return table

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratelake.plans import dimension
 from ratelake.queries import coins_sql
 from ratelake.sources.dataset import read_snapshots
-from ratelake.sources.tables import Table, distinct_days, on_days
+from ratelake.sources.tables import DayTable, distinct_days, on_days
 from tests.builders import jan, listing, snapshots_frame
 from tests.support import assert_rows, assert_same, run_sql, stop_at
 
@@ -36,13 +36,35 @@ def test_snapshots_applied_one_by_one_and_twice_give_the_same_versions(
     for day in days[:-1]:
         dimension.apply_snapshots(lake, snapshots.where(F.col("dt_partition") == day))
     newest = snapshots.where(F.col("dt_partition") == days[-1])
-    with stop_at(monkeypatch, Table, "_overwrite"):
+    with stop_at(monkeypatch, DayTable, "_overwrite"):
         dimension.apply_snapshots(lake, newest)
     for _ in range(2):
         versions = dimension.apply_snapshots(lake, newest).read().drop("last_seen")
         assert_same(versions, run_sql(awkward_dataset, coins_sql.COIN_DIMENSION_HISTORY))
 
 
+def test_a_snapshot_in_order_leaves_the_files_of_closed_versions_alone(spark, lake):
+    def apply(*days):
+        rows = [listing("A", jan(day), name=f"Name {day}") for day in days]
+        return dimension.apply_snapshots(lake, snapshots_frame(spark, rows))
+
+    closed = set(apply(1, 2, 3).stored([jan(2), jan(3)]).inputFiles())
+    versions = apply(4)
+    assert len(closed) == 2 and closed < set(versions.stored().inputFiles())
+    expected = [(jan(1), jan(2)), (jan(2), jan(3)), (jan(3), jan(4)), (jan(4), None)]
+    assert_rows(versions.read().select("valid_from", "valid_to"), expected)
+
+
+def test_a_rebuild_empties_the_days_on_which_no_version_ends_any_more(spark, lake):
+    def apply(*days):
+        rows = [listing("A", jan(day), name="Old" if day == 1 else "New") for day in days]
+        return dimension.apply_snapshots(lake, snapshots_frame(spark, rows))
+
+    apply(1, 3)
+    versions = apply(1, 2, 3).read().select("valid_from", "valid_to", "display_name")
+    assert_rows(versions, [(jan(1), jan(2), "Old"), (jan(2), None, "New")])
+
+
 def test_a_late_snapshot_rebuilds_the_versions_or_is_refused(spark, lake):
     def apply(*days):
         rows = [listing("A", jan(day), name="Other" if day == 3 else "Same") for day in days]
