@@ -33,11 +33,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 400 bytes or more that occurs twice, and bring `n_chars` up to date.
+    """Cut repeated passages of over 50 words or at least 400 bytes, and update `n_chars`.
 
     A document of which nothing is left goes. Null, empty and unrepeated texts stay as they are.
     """
-    cut = repeats.drop_repeats(docs, min_length=400)
+    cut = repeats.drop_repeats(docs, min_length=400, min_words=51)
     if "n_chars" not in cut.columns:
         return cut
     length = F.length("text").cast(cut.schema["n_chars"].dataType)

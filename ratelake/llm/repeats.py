@@ -31,6 +31,8 @@ from ratelake.sources.files import ScratchFolder
 
 # A bucket with more distinct segments is split by longer anchors until it is no larger.
 BUCKET_SIZE = 10_000
+# Bytes that a word and its space are taken to have at least, on average. Prose has about six.
+WORD_BYTES = 4
 _BANDS = 8
 _PLACE_BITS = np.uint64(24)
 _SEGMENTS = "segments array<struct<bucket long, lead int, bytes binary, starts array<int>>>"
@@ -60,14 +62,27 @@ def cut_repeats(
 
 
 def drop_repeats(
-    documents: DataFrame, min_length: int = 400, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame,
+    min_length: int = 400,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_words: int | None = None,
 ) -> DataFrame:
     """The documents, with all their columns, without the bytes that `cut_repeats` removes.
 
+    With `min_words`, passages of short words go as well: the search is for repeats of `WORD_BYTES`
+    times that many bytes, and a stretch that they cover is cut if it has `min_words` words or
+    `min_length` bytes. Words are runs without ASCII white space, and a part of one counts.
+
     A character that is cut in part goes whole, and a document that the cuts leave blank goes too.
     Texts without repeats stay as they are, null and empty ones included.
     """
-    rows = _with_spans(unpack(documents, id_col, text_col), min_length)
+    rows = unpack(documents, id_col, text_col)
+    if min_words is None:
+        rows = _with_spans(rows, min_length)
+    else:
+        rows = _with_spans(rows, min(min_length, WORD_BYTES * min_words))
+        rows = rows.withColumn("spans", _long_spans(min_length, min_words))
     rows = rows.withColumn("data", _outside_spans(whole_characters=True))
     stays = (F.size("spans") == 0) | F.col("data").cast("string").rlike(r"(?U)\S")
     return repack(rows.where(stays), documents, text_col)
@@ -114,6 +129,18 @@ def _with_spans(rows: DataFrame, min_length: int) -> DataFrame:
     return rows.join(spans, "row_key", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
+def _long_spans(min_length: int, min_words: int) -> Column:
+    """Those `spans` of `data` that have `min_length` bytes or `min_words` words."""
+
+    def is_long(data: Column, span: Column) -> Column:
+        length = span["end"] - span["start"]
+        text = F.substring(data, span["start"] + 1, length).cast("string")
+        return (length >= min_length) | (F.regexp_count(text, F.lit(r"\S+")) >= min_words)
+
+    chosen = F.transform(F.array("data"), lambda data: F.filter("spans", partial(is_long, data)))
+    return F.when(F.size("spans") > 0, chosen[0]).otherwise(F.col("spans"))
+
+
 def _outside_spans(whole_characters: bool) -> Column:
     """The bytes of `data` outside its `spans`, on request without parts of characters."""
     starts = F.concat(F.array(F.lit(0)), F.col("spans")["end"])

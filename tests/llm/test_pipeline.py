@@ -49,6 +49,15 @@ def test_each_stage_removes_its_planted_case_and_nothing_clean(spark, tmp_path):
     assert ordered(docs) == ordered((i, text, len(text), *CLASHING) for i, text in expected)
 
 
+def test_a_repeated_passage_of_51_words_goes_though_it_is_under_400_bytes(spark, tmp_path):
+    passage = prose("short", 51)
+    assert len(passage.encode()) < 400
+    folder = write_corpus(spark, tmp_path, [(1, f"one:{passage}!"), (2, f"two;{passage}?")])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, folder)
+    assert ordered(cut.select("doc_id", "text", "n_chars")) == [(1, "one:!", 5), (2, "two;?", 5)]
+
+
 @pytest.mark.parametrize("stage, rows_left", [(1, 8), (2, 10), (3, 12), (4, 12)])
 def test_later_stages_take_odd_rows(spark, tmp_path, stage, rows_left):
     folder = write_corpus(spark, tmp_path, odd_rows())

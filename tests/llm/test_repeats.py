@@ -133,6 +133,25 @@ def test_wide_characters_go_whole_at_either_end_and_blank_rests_go(spark):
     assert ordered(cut) == [(1, "é漢"), (2, "è字")]
 
 
+def test_a_passage_goes_if_it_has_enough_words_or_enough_bytes(spark):
+    def words(letter, count):
+        return " ".join(f"{letter}{number:03}" for number in range(count))
+
+    unspaced = "".join(map(chr, range(0x4E00, 0x4E00 + 140)))
+    passages = [words("a", 51), words("b", 50), unspaced, unspaced[::-1][:130]]
+    pairs = [
+        (10 * number + copy, f"{sign}{passage}{sign}")
+        for number, passage in enumerate(passages)
+        for copy, sign in enumerate("<>")
+    ]
+    both = (40, f"({passages[1]}) [{passages[0]}]")
+    odd = [row for row in odd_rows() if row[0] != 905]
+    cut = repeats.drop_repeats(frame(spark, [*pairs, both, *odd]), min_words=51)
+    emptied = [(0, "<<"), (1, ">>"), (20, "<<"), (21, ">>"), (40, f"({passages[1]}) []")]
+    expected = [*emptied, *pairs[2:4], *pairs[6:], *odd]
+    assert ordered(cut) == ordered((*row, *CLASHING) for row in expected)
+
+
 def test_a_text_with_thousands_of_spans_is_cut_exactly(spark):
     passage = prose("shared", 10)
     assert_exact(spark, [(1, "".join(f"{passage}{n}|{-n}" for n in range(3_000)))], len(passage))
