@@ -1,9 +1,13 @@
 """Near-duplicate vectors by sorted passes over random projections.
 
-Each pass sorts the distinct vectors by the signs of 63 random projections, read as one number, and
+Each pass sorts the distinct vectors by the signs of 64 random projections, read as one number, and
 compares every vector with the next few (Charikar, "Similarity Estimation Techniques from Rounding
 Algorithms", 2002). The pairs that pass the cosine test are united across passes into components.
 
+The passes sort sketches of 128 further signs, not the vectors. A vector is fetched for the cosine
+test only if its window holds a close sketch from another component, so what earlier passes have
+linked costs nothing more. Passes run a few at a time, which bounds the disk that they need.
+
 A window cannot see all of a dense cluster, so links are then counted exactly inside each component.
 Its core, the vectors within half the allowed angle of its centre, are all linked by the triangle
 inequality; only pairs with a vector of the fringe are computed, in tiles of bounded size.
@@ -11,27 +15,34 @@ inequality; only pairs with a vector of the fringe are computed, in tiles of bou
 
 import math
 from collections.abc import Iterator
-from functools import partial
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.llm.batches import map_groups, map_rows
 from ratelake.llm.frames import digest, store
-from ratelake.llm.ordering import with_offsets
 from ratelake.operators.components import label_components, merge_roots
 from ratelake.operators.skew import look_up, with_group_totals
-from ratelake.session import scratch_folder
+from ratelake.session import scratch_folder, scratch_scope
 from ratelake.sources.files import ScratchFolder
 
 # Vectors in one page of a sorted pass, and in one tile of the exact count.
 PAGE_SIZE = 1024
 TILE_SIZE = 512
-_KEY_BITS = 63
+PASSES_AT_ONCE = 8
+# The first passes run apart. They link most of each dense cluster, which later ones then skip.
+_FIRST_PASSES = 2
 _LEAST_PASSES = 8
+_KEY_BITS = 64
+_SKETCH = ("sketch_low", "sketch_high")
+_SIGNS = "node binary, length int, sketch_low long, sketch_high long, keys array<long>"
+_SUSPECTS = "pass int, length int, node binary, page long, place int"
 _ROWS_AT_ONCE = 128
 
 
@@ -48,7 +59,8 @@ def find_near_duplicates(
 
     Vectors link if their cosine, in double precision, is at least `threshold`. The number of passes
     is chosen so that a lone pair right at the threshold is found with about the chance `recall`;
-    closer pairs are found more surely. `component_id` is the least id that links lead to, and the
+    closer pairs are found more surely. A window ends where a task's part of the order does, so the
+    rare misses can differ between runs. `component_id` is the least id that links lead to, and the
     rows with that id are kept.
 
     Null, empty and zero vectors, and those with a null or non-finite component, link with nothing;
@@ -57,6 +69,8 @@ def find_near_duplicates(
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
+    if not 0 < recall < 1 or window < 1:
+        raise ValueError("recall must lie between 0 and 1, and window must be positive")
     rows = embeddings.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("vector"))
     rows = rows.withColumn("node", F.when(_is_usable(F.col("vector")), digest("vector")))
 
@@ -67,8 +81,7 @@ def find_near_duplicates(
             F.min("vec_id").alias("component_id"),
         )
         nodes = store(nodes, folder)
-        passes = passes_for(nodes.count(), threshold, window, recall)
-        links = store(_link_neighbours(nodes, threshold, window, passes, seed, folder), folder)
+        links = _link_neighbours(nodes, threshold, window, recall, seed, folder)
         ends = links.select(F.explode(F.array("node", "parent")).alias("node"))
         members = label_components(nodes.join(ends, "node", "left_semi"), "node", links)
         counted = _count_links(members, threshold, folder)
@@ -94,32 +107,58 @@ def passes_for(vectors: int, threshold: float, window: int, recall: float) -> in
     return max(_LEAST_PASSES, math.ceil(math.log(1 - recall) / math.log(1 - found)))
 
 
+def sketch_budget(threshold: float, recall: float) -> int:
+    """The differing bits that a pair at the threshold exceeds with a tenth of the allowed risk."""
+    bits, differs = len(_SKETCH) * _KEY_BITS, math.acos(threshold) / math.pi
+    chances = (math.comb(bits, n) * differs**n * (1 - differs) ** (bits - n) for n in range(bits))
+    return sum(total < 1 - (1 - recall) / 10 for total in accumulate(chances))
+
+
 def _is_usable(vector: Column) -> Column:
     is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     return is_finite & F.exists(vector, lambda x: x != 0)
 
 
 def _link_neighbours(
-    nodes: DataFrame, threshold: float, window: int, passes: int, seed: int, folder: ScratchFolder
+    nodes: DataFrame, threshold: float, window: int, recall: float, seed: int, folder: ScratchFolder
 ) -> DataFrame:
     """Spanning forests of the verified pairs that lie within `window` places in some pass."""
-    keyed = map_rows(
-        nodes, _SortKeys(passes, seed), ["vector"], "length int, keys array<long>", keep=["node"]
-    )
-    keyed = store(keyed, folder).select("node", "length", F.posexplode("keys").alias("pass", "key"))
-    ranked = with_offsets(keyed, ["pass", "length"], ["key", "node"], F.lit(1), folder)
-
-    # The first `window` vectors of a page also end the page before it, so no window is cut.
-    size = max(PAGE_SIZE, window)
-    pages = [F.floor((F.col("offset") - shift) / size) for shift in (window, 0)]
-    paged = (
-        ranked.join(nodes.select("node", "vector"), "node")
-        .withColumn("page", F.explode(F.sequence(F.greatest(pages[0], F.lit(0)), pages[1])))
-        .drop("key", "rank")
-    )
+    vectors = nodes.select("node", "vector")
+    passes = passes_for(nodes.count(), threshold, window, recall)
+    budget = sketch_budget(threshold, recall)
     compare = partial(_compare_windows, threshold, window)
-    return map_groups(
-        paged, ["pass", "length", "page"], ["offset"], compare, "node binary, parent binary"
+    found: list[DataFrame] = []
+    for first, end in pairwise([0, *range(_FIRST_PASSES, passes, PASSES_AT_ONCE), passes]):
+        with scratch_scope():
+            signs = store(vectors.mapInArrow(partial(_project, seed, range(first, end)), _SIGNS))
+            if found:
+                signs = label_components(signs, "node", reduce(DataFrame.unionByName, found))
+            else:
+                signs = signs.withColumn("component", F.col("node"))
+            paged = store(_suspects(signs, window, budget)).join(vectors, "node")
+            page = ["task", "page", "pass", "length"]
+            links = map_groups(paged, page, ["place"], compare, "node binary, parent binary")
+            found.append(store(links, folder))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _suspects(signs: DataFrame, window: int, budget: int) -> DataFrame:
+    """The nodes that may gain a link in some pass, by `task`, `page` and `place` in its order."""
+    entries = signs.select(
+        "node",
+        "length",
+        *_SKETCH,
+        F.xxhash64("component").alias("component"),
+        F.posexplode("keys").alias("pass", "key"),
+    )
+    # Equal keys are cut into ranges too, so a dense cluster spreads over the tasks.
+    order = ["pass", "length", "key", *_SKETCH, "node"]
+    return (
+        entries.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .drop("key")
+        .mapInArrow(partial(_screen_windows, PAGE_SIZE, window, budget), _SUSPECTS)
+        .withColumn("task", F.spark_partition_id())
     )
 
 
@@ -188,19 +227,62 @@ def _mark_core(units: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-class _SortKeys:
-    """A vector's length, and for each pass the signs of its random projections as one number."""
-
-    def __init__(self, passes: int, seed: int):
-        self._passes, self._seed = passes, seed
-        self._planes = np.zeros((0, 0))
-
-    def __call__(self, vector: list[float]) -> tuple[int, np.ndarray]:
-        if self._planes.shape[1] != len(vector):
-            shape = self._passes * _KEY_BITS, len(vector)
-            self._planes = np.random.default_rng(self._seed).standard_normal(shape)
-        signs = self._planes @ _unit(np.array(vector)) > 0
-        return len(vector), signs.reshape(self._passes, _KEY_BITS) @ (1 << np.arange(_KEY_BITS))
+def _project(
+    seed: int, passes: range, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each vector's length and the signs of its projections: its sketch, and a key per pass."""
+    words = [*range(len(_SKETCH)), *(len(_SKETCH) + number for number in passes)]
+    for batch in batches:
+        lengths = pc.list_value_length(batch["vector"]).to_numpy()
+        for length in np.unique(lengths):
+            part = batch.filter(lengths == length)
+            draws = (np.random.default_rng([seed, word]) for word in words)
+            planes = np.vstack([draw.standard_normal((_KEY_BITS, length)) for draw in draws])
+            signs = _unit(_matrix(part["vector"])) @ planes.T > 0
+            sketch, keys = np.hsplit(np.packbits(signs, axis=1).view(np.int64), [len(_SKETCH)])
+            offsets = np.arange(len(part) + 1, dtype=np.int32) * len(passes)
+            yield pa.record_batch(
+                {
+                    "node": part["node"],
+                    "length": np.full(len(part), length, np.int32),
+                    **dict(zip(_SKETCH, sketch.T)),
+                    "keys": pa.ListArray.from_arrays(offsets, keys.ravel()),
+                }
+            )
+
+
+def _pages(batches: Iterator[pa.RecordBatch], size: int, overlap: int) -> Iterator[pa.RecordBatch]:
+    """Pages of `size` rows, each followed by the first `overlap` rows after it."""
+    rest = []
+    for batch in batches:
+        batch = pa.concat_batches([*rest, batch])
+        while len(batch) >= size + overlap:
+            yield batch.slice(0, size + overlap)
+            batch = batch.slice(size)
+        rest = [batch]
+    yield from rest
+
+
+def _screen_windows(
+    page_size: int, window: int, budget: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The rows with a sketch of another component within `window` places and `budget` bits."""
+    for number, page in enumerate(_pages(batches, page_size, window)):
+        # Row `i` is set against the `window` rows after it; past the end stands the last row again.
+        ahead = {
+            name: sliding_window_view(np.pad(page[name].to_numpy(), (0, window), "edge"), window + 1)
+            for name in (*_SKETCH, "component")
+        }
+        differing = sum(
+            np.bitwise_count((ahead[name] ^ ahead[name][:, :1]).view(np.uint64)) for name in _SKETCH
+        )
+        is_apart = ahead["component"] != ahead["component"][:, :1]
+        one, step = np.nonzero((differing <= budget) & is_apart)
+        if len(one):
+            places = np.union1d(one, np.minimum(one + step, len(page) - 1)).astype(np.int32)
+            chosen = page.select(["pass", "length", "node"]).take(places)
+            chosen = chosen.append_column("page", pa.array(np.full(len(places), number)))
+            yield chosen.append_column("place", pa.array(places))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ratelake.llm import embeddings
@@ -72,5 +73,34 @@ def test_more_vectors_get_more_passes():
     assert passes == sorted(set(passes))
 
 
+def test_lone_pairs_just_above_the_threshold_are_found_among_many_vectors(spark):
+    draw = np.random.default_rng(1)
+    vectors = draw.standard_normal((12_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    first, aside = vectors[:2_000], vectors[2_000:4_000]
+    aside -= (aside * first).sum(axis=1, keepdims=True) * first
+    aside *= math.sqrt(1 - 0.9501**2) / np.linalg.norm(aside, axis=1, keepdims=True)
+    aside += 0.9501 * first
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)})
+    found = embeddings.find_near_duplicates(spark.createDataFrame(table)).where("NOT kept").collect()
+    assert {(row.vec_id - row.component_id, row.n_links) for row in found} == {(2_000, 1)}
+    assert len(found) >= 0.995 * 2_000
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7, 100])
+def test_only_close_sketches_of_different_components_are_suspects(batch_rows):
+    draw = np.random.default_rng(2)
+    low, high = draw.integers(-(2**63), 2**63, (2, 60))
+    components = np.arange(60)
+    # Across a page's end, as far apart as the window allows, one too far, linked already, and last.
+    for one, other in [(8, 11), (20, 24), (30, 35), (40, 41), (58, 59)]:
+        low[other], high[other] = low[one] ^ 0b111, high[one]
+    components[41] = components[40]
+    columns = {"sketch_low": low, "sketch_high": high, "component": components}
+    rows = pa.table({"pass": [0] * 60, "length": [2] * 60, "node": range(60), **columns})
+    pages = embeddings._screen_windows(10, 4, 3, rows.to_batches(batch_rows))
+    assert {tuple(page["node"].to_pylist()) for page in pages} == {(8, 11), (20, 24), (58, 59)}
+
+
 def test_an_empty_table_has_no_links(spark):
     assert embeddings.find_near_duplicates(frame(spark, [], VECTORS)).collect() == []
