@@ -11,10 +11,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ratelake.llm.frames import BATCH_BYTES, BATCH_LIMIT
+
 SLICE_BYTES = 1 << 20
 _ROW_BYTES = 256
 
 
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str | StructType,
+) -> DataFrame:
+    """`mapInArrow` on batches of `BATCH_BYTES`, with a task's free memory given back at its end.
+
+    An executor holds several copies of each batch outside its heap, and keeps its Python workers
+    between tasks. Spark reads the limit only when the caller runs the result, so it stays set in
+    the session; a limit that the session already has is left alone.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(BATCH_LIMIT, None) is None:
+        conf.set(BATCH_LIMIT, f"{BATCH_BYTES}b")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_rows(
     rows: DataFrame,
     function: Callable[..., tuple],
@@ -49,7 +74,7 @@ def map_slices(
                 computed = map(pa.array, zip(*results), kinds)
                 yield pa.record_batch([*(part[name] for name in keep), *computed], names)
 
-    return rows.select(*dict.fromkeys([*keep, *inputs])).mapInArrow(run, schema)
+    return map_batches(rows.select(*dict.fromkeys([*keep, *inputs])), run, schema)
 
 
 def map_groups(
@@ -75,7 +100,7 @@ def map_groups(
         for batch in unfinished:
             yield from function(batch, np.array([0, len(batch)]))
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys, *order), run, schema)
 
 
 def _group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:

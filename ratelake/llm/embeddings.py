@@ -25,7 +25,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratelake.llm.batches import map_groups, map_rows
+from ratelake.llm.batches import map_batches, map_groups, map_rows
 from ratelake.llm.frames import digest, store
 from ratelake.operators.components import label_components, merge_roots
 from ratelake.operators.skew import look_up, with_group_totals
@@ -130,7 +130,7 @@ def _link_neighbours(
     found: list[DataFrame] = []
     for first, end in pairwise([0, *range(_FIRST_PASSES, passes, PASSES_AT_ONCE), passes]):
         with scratch_scope():
-            signs = store(vectors.mapInArrow(partial(_project, seed, range(first, end)), _SIGNS))
+            signs = store(map_batches(vectors, partial(_project, seed, range(first, end)), _SIGNS))
             if found:
                 signs = label_components(signs, "node", reduce(DataFrame.unionByName, found))
             else:
@@ -153,13 +153,9 @@ def _suspects(signs: DataFrame, window: int, budget: int) -> DataFrame:
     )
     # Equal keys are cut into ranges too, so a dense cluster spreads over the tasks.
     order = ["pass", "length", "key", *_SKETCH, "node"]
-    return (
-        entries.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .drop("key")
-        .mapInArrow(partial(_screen_windows, PAGE_SIZE, window, budget), _SUSPECTS)
-        .withColumn("task", F.spark_partition_id())
-    )
+    ordered = entries.repartitionByRange(*order).sortWithinPartitions(*order).drop("key")
+    screen = partial(_screen_windows, PAGE_SIZE, window, budget)
+    return map_batches(ordered, screen, _SUSPECTS).withColumn("task", F.spark_partition_id())
 
 
 def _count_links(members: DataFrame, threshold: float, folder: ScratchFolder) -> DataFrame:
@@ -269,10 +265,8 @@ def _screen_windows(
     """The rows with a sketch of another component within `window` places and `budget` bits."""
     for number, page in enumerate(_pages(batches, page_size, window)):
         # Row `i` is set against the `window` rows after it; past the end stands the last row again.
-        ahead = {
-            name: sliding_window_view(np.pad(page[name].to_numpy(), (0, window), "edge"), window + 1)
-            for name in (*_SKETCH, "component")
-        }
+        padded = {name: np.pad(page[name], (0, window), "edge") for name in (*_SKETCH, "component")}
+        ahead = {name: sliding_window_view(values, window + 1) for name, values in padded.items()}
         differing = sum(
             np.bitwise_count((ahead[name] ^ ahead[name][:, :1]).view(np.uint64)) for name in _SKETCH
         )

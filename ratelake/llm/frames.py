@@ -8,7 +8,7 @@ from ratelake.sources.files import ScratchFolder
 
 BATCH_BYTES = 4 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def digest(*values: Column | str) -> Column:
@@ -50,5 +50,5 @@ def store(rows: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:
     `BATCH_BYTES`, because an executor holds several copies of each batch outside its heap.
     """
     spark = rows.sparkSession
-    with setting(spark, _RELEASE_SHUFFLES, "true"), setting(spark, _BATCH_LIMIT, f"{BATCH_BYTES}b"):
+    with setting(spark, _RELEASE_SHUFFLES, "true"), setting(spark, BATCH_LIMIT, f"{BATCH_BYTES}b"):
         return materialize(rows, folder)

@@ -82,7 +82,8 @@ def test_lone_pairs_just_above_the_threshold_are_found_among_many_vectors(spark)
     aside *= math.sqrt(1 - 0.9501**2) / np.linalg.norm(aside, axis=1, keepdims=True)
     aside += 0.9501 * first
     table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)})
-    found = embeddings.find_near_duplicates(spark.createDataFrame(table)).where("NOT kept").collect()
+    labelled = embeddings.find_near_duplicates(spark.createDataFrame(table))
+    found = labelled.where("NOT kept").collect()
     assert {(row.vec_id - row.component_id, row.n_links) for row in found} == {(2_000, 1)}
     assert len(found) >= 0.995 * 2_000
 
