@@ -1,9 +1,13 @@
 """Near-duplicate vectors by sorted passes over random projections.
 
-Each pass sorts the distinct vectors by the signs of 64 random projections, read as one number, and
+Each pass sorts the distinct vectors by the signs of random projections, read as one number, and
 compares every vector with the next few (Charikar, "Similarity Estimation Techniques from Rounding
 Algorithms", 2002). The pairs that pass the cosine test are united across passes into components.
 
+Vectors with the same leading signs form a bucket, and a bucket too large for the window is compared
+exactly, in tiles. The chance to find a pair thus depends on its angle alone, not on what lies
+around it. A sample chooses the number of signs; that decides the cost, but not the recall.
+
 The passes sort sketches of 128 further signs, not the vectors. A vector is fetched for the cosine
 test only if its window holds a close sketch from another component, so what earlier passes have
 linked costs nothing more. Passes run a few at a time, which bounds the disk that they need.
@@ -36,14 +40,19 @@ from ratelake.sources.files import ScratchFolder
 PAGE_SIZE = 1024
 TILE_SIZE = 512
 PASSES_AT_ONCE = 8
-# The first passes run apart. They link most of each dense cluster, which later ones then skip.
+SAMPLE_SIZE = 1024
+# The first passes come on top. They link most of each dense cluster, which later ones then skip.
 _FIRST_PASSES = 2
 _LEAST_PASSES = 8
 _KEY_BITS = 64
 _SKETCH = ("sketch_low", "sketch_high")
 _SIGNS = "node binary, length int, sketch_low long, sketch_high long, keys array<long>"
 _SUSPECTS = "pass int, length int, node binary, page long, place int"
+_LINKS = "node binary, parent binary"
+_BUCKET = ("pass", "length", "key")
 _ROWS_AT_ONCE = 128
+# What it costs to bring a vector to a tile, in units of sorting its sketch once.
+_FETCH_COST = 2
 
 
 def find_near_duplicates(
@@ -58,10 +67,10 @@ def find_near_duplicates(
     """Give each row its `vec_id`, `n_links`, `component_id` and whether it is `kept`.
 
     Vectors link if their cosine, in double precision, is at least `threshold`. The number of passes
-    is chosen so that a lone pair right at the threshold is found with about the chance `recall`;
-    closer pairs are found more surely. A window ends where a task's part of the order does, so the
-    rare misses can differ between runs. `component_id` is the least id that links lead to, and the
-    rows with that id are kept.
+    is chosen so that a pair right at the threshold is found with at least the chance `recall`,
+    however crowded its surroundings; closer pairs are found more surely. The rare misses can differ
+    between runs. `component_id` is the least id that links lead to, and the rows with that id are
+    kept.
 
     Null, empty and zero vectors, and those with a null or non-finite component, link with nothing;
     nor do vectors of different lengths. Equal vectors, repeated rows included, always link. A null
@@ -101,10 +110,13 @@ def find_near_duplicates(
 
 
 def passes_for(vectors: int, threshold: float, window: int, recall: float) -> int:
-    """A pair shares a window once it agrees on enough leading bits to leave that few vectors."""
+    """The passes that bring a pair into one of `vectors / window` buckets at least once.
+
+    A tenth of the allowed risk is left to the sketches.
+    """
     bit_agrees = 1 - math.acos(threshold) / math.pi
     found = bit_agrees ** math.log2(max(vectors / window, 2))
-    return max(_LEAST_PASSES, math.ceil(math.log(1 - recall) / math.log(1 - found)))
+    return max(_LEAST_PASSES, math.ceil(math.log(0.9 * (1 - recall)) / math.log1p(-found)))
 
 
 def sketch_budget(threshold: float, recall: float) -> int:
@@ -122,28 +134,54 @@ def _is_usable(vector: Column) -> Column:
 def _link_neighbours(
     nodes: DataFrame, threshold: float, window: int, recall: float, seed: int, folder: ScratchFolder
 ) -> DataFrame:
-    """Spanning forests of the verified pairs that lie within `window` places in some pass."""
+    """Spanning forests of the verified pairs that share a bucket or a window in some pass."""
     vectors = nodes.select("node", "vector")
-    passes = passes_for(nodes.count(), threshold, window, recall)
+    bits = _bucket_bits(vectors, threshold, window, recall)
+    passes = _FIRST_PASSES + passes_for(window << bits, threshold, window, recall)
     budget = sketch_budget(threshold, recall)
-    compare = partial(_compare_windows, threshold, window)
+    link_windows = partial(_link_windows, vectors, threshold, window, budget)
     found: list[DataFrame] = []
     for first, end in pairwise([0, *range(_FIRST_PASSES, passes, PASSES_AT_ONCE), passes]):
         with scratch_scope():
             signs = store(map_batches(vectors, partial(_project, seed, range(first, end)), _SIGNS))
             if found:
                 signs = label_components(signs, "node", reduce(DataFrame.unionByName, found))
+                entries = _entries(store(signs), bits)
+                crowds = store(_crowded_buckets(entries, window))
+                sparse = entries.join(crowds, list(_BUCKET), "left_anti")
+                links = link_windows(sparse.repartition(*_BUCKET))
+                links = links.unionByName(_link_crowds(vectors, threshold, entries, crowds))
             else:
-                signs = signs.withColumn("component", F.col("node"))
-            paged = store(_suspects(signs, window, budget)).join(vectors, "node")
-            page = ["task", "page", "pass", "length"]
-            links = map_groups(paged, page, ["place"], compare, "node binary, parent binary")
+                entries = _entries(signs.withColumn("component", F.col("node")), _KEY_BITS)
+                # Equal keys are cut into ranges too, so a dense cluster spreads over the tasks.
+                links = link_windows(entries.repartitionByRange(*_BUCKET, *_SKETCH, "node"))
             found.append(store(links, folder))
     return reduce(DataFrame.unionByName, found)
 
 
-def _suspects(signs: DataFrame, window: int, budget: int) -> DataFrame:
-    """The nodes that may gain a link in some pass, by `task`, `page` and `place` in its order."""
+def _bucket_bits(vectors: DataFrame, threshold: float, window: int, recall: float) -> int:
+    """The cheapest number of signs for a bucket: more leave fewer crowds, but need more passes."""
+    sample = vectors.orderBy("node").limit(SAMPLE_SIZE).toArrow()["vector"].combine_chunks()
+    lengths = pc.list_value_length(sample).to_numpy()
+    # The pairs of the sample by their angle. Linked ones end in one component and cost little.
+    pairs, angles = np.histogram([], 256, (0, math.pi))
+    for length in np.unique(lengths):
+        units = _unit(_matrix(sample.filter(lengths == length)))
+        cosines = units @ units.T
+        pairs += np.histogram(np.arccos(cosines[cosines < threshold].clip(-1)), angles)[0]
+    others = pairs * vectors.count() / max(len(sample), 1) ** 2
+    bit_agrees = 1 - (angles[:-1] + angles[1:]) / 2 / math.pi
+
+    def cost(bits: int) -> float:
+        mates = others @ bit_agrees**bits
+        fetches = min(mates / window, 1) + mates / TILE_SIZE
+        return passes_for(window << bits, threshold, window, recall) * (1 + _FETCH_COST * fetches)
+
+    return min(range(1, _KEY_BITS + 1), key=cost)
+
+
+def _entries(signs: DataFrame, bits: int) -> DataFrame:
+    """A row for each node and `pass`, whose `key` is the leading `bits` signs."""
     entries = signs.select(
         "node",
         "length",
@@ -151,11 +189,68 @@ def _suspects(signs: DataFrame, window: int, budget: int) -> DataFrame:
         F.xxhash64("component").alias("component"),
         F.posexplode("keys").alias("pass", "key"),
     )
-    # Equal keys are cut into ranges too, so a dense cluster spreads over the tasks.
-    order = ["pass", "length", "key", *_SKETCH, "node"]
-    ordered = entries.repartitionByRange(*order).sortWithinPartitions(*order).drop("key")
+    return entries.withColumn("key", F.shiftright("key", _KEY_BITS - bits))
+
+
+def _link_windows(
+    vectors: DataFrame, threshold: float, window: int, budget: int, entries: DataFrame
+) -> DataFrame:
+    """Links between the entries that lie within `window` places in the order of their task."""
+    ordered = entries.sortWithinPartitions(*_BUCKET, *_SKETCH, "node").drop("key")
     screen = partial(_screen_windows, PAGE_SIZE, window, budget)
-    return map_batches(ordered, screen, _SUSPECTS).withColumn("task", F.spark_partition_id())
+    suspects = map_batches(ordered, screen, _SUSPECTS).withColumn("task", F.spark_partition_id())
+    paged = store(suspects).join(vectors, "node")
+    compare = partial(_compare_windows, threshold, window)
+    return map_groups(paged, ["task", "page", "pass", "length"], ["place"], compare, _LINKS)
+
+
+def _crowded_buckets(entries: DataFrame, window: int) -> DataFrame:
+    """The buckets that a window cannot span. The `core` of each is its `largest` component."""
+    parts = entries.groupBy(*_BUCKET, "component").agg(F.count("*").alias("n"))
+    buckets = parts.groupBy(*_BUCKET).agg(
+        F.max(F.struct("n", "component"))["component"].alias("largest"),
+        F.max("n").alias("core"),
+        (F.sum("n") - F.max("n")).alias("fringe"),
+    )
+    return buckets.where(F.col("core") + F.col("fringe") > window + 1)
+
+
+def _link_crowds(
+    vectors: DataFrame, threshold: float, entries: DataFrame, crowds: DataFrame
+) -> DataFrame:
+    """Links that join all components with a linked pair in one of the `crowds`."""
+    members = entries.drop(*_SKETCH).join(crowds.where(F.col("fringe") > 0), list(_BUCKET))
+    # A small core is not worth a tile of its own.
+    is_small = F.col("core") + F.col("fringe") <= TILE_SIZE
+    members = members.withColumns(
+        {
+            "in_core": ~is_small & (F.col("component") == F.col("largest")),
+            "core": F.when(is_small, 0).otherwise(F.col("core")),
+            "fringe": F.col("fringe") + F.when(is_small, F.col("core")).otherwise(0),
+        }
+    )
+    group = [*_BUCKET, "low", "high"]
+    tiles = _into_tiles(members.join(vectors, "node"))
+    tiles = tiles.select(*group, "tile", "node", "component", "vector")
+    return map_groups(tiles, group, ["tile"], partial(_link_tiles, threshold), _LINKS)
+
+
+def _into_tiles(members: DataFrame) -> DataFrame:
+    """Each node's `tile`, once for every pair of tiles, `low` and `high`, that it takes part in.
+
+    `core` and `fringe` are the sizes of the two parts of a node's group, and `in_core` is its part.
+    """
+    # Tiles of the fringe are numbered first. They meet all tiles, and those of the core only them.
+    fringe_tiles, core_tiles = (F.ceil(F.col(part) / TILE_SIZE) for part in ("fringe", "core"))
+    spread = F.xxhash64("node")
+    tile = F.when(F.col("in_core"), fringe_tiles + F.pmod(spread, core_tiles))
+    partners = F.sequence(F.lit(0), fringe_tiles + (~F.col("in_core")).cast("int") * core_tiles - 1)
+    return (
+        members.where(F.col("fringe") > 0)
+        .withColumn("tile", tile.otherwise(F.pmod(spread, fringe_tiles)))
+        .withColumn("partner", F.explode(partners))
+        .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
+    )
 
 
 def _count_links(members: DataFrame, threshold: float, folder: ScratchFolder) -> DataFrame:
@@ -180,18 +275,7 @@ def _count_links(members: DataFrame, threshold: float, folder: ScratchFolder) ->
     )
     sized = store(sized, folder)
 
-    # Tiles of the fringe are numbered first. They meet all tiles, and those of the core only them.
-    fringe_tiles, core_tiles = (F.ceil(F.col(part) / TILE_SIZE) for part in ("fringe", "core"))
-    spread = F.xxhash64("node")
-    tile = F.when(F.col("in_core"), fringe_tiles + F.pmod(spread, core_tiles))
-    partners = F.sequence(F.lit(0), fringe_tiles + (1 - in_core) * core_tiles - 1)
-    tiles = (
-        sized.where(F.col("fringe") > 0)
-        .withColumn("tile", tile.otherwise(F.pmod(spread, fringe_tiles)))
-        .withColumn("partner", F.explode(partners))
-        .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-        .select("component", "low", "high", "tile", "node", "copies", "unit")
-    )
+    tiles = _into_tiles(sized).select("component", "low", "high", "tile", "node", "copies", "unit")
     compare = partial(_compare_tiles, threshold)
     found = map_groups(
         tiles, ["component", "low", "high"], ["tile"], compare, "node binary, n long"
@@ -303,6 +387,30 @@ def _compare_windows(
         yield pa.record_batch({"node": nodes.take(children), "parent": nodes.take(root[children])})
 
 
+def _link_tiles(
+    threshold: float, batch: pa.RecordBatch, bounds: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """For each pair of tiles, a spanning forest of its links between different components."""
+    tiles, lows, highs, components = (
+        batch[name].to_numpy() for name in ("tile", "low", "high", "component")
+    )
+    parents = np.arange(len(batch))
+    for start, end in pairwise(bounds):
+        units = _unit(_matrix(batch["vector"][start:end]))
+        cut = np.count_nonzero(tiles[start:end] == lows[start])
+        skip = 0 if lows[start] == highs[start] else cut
+        one, other = np.nonzero(units[:cut] @ units[skip:].T >= threshold)
+        if len(one):
+            # The first node of each component stands for it.
+            _, firsts, own = np.unique(components[start:end], True, True)
+            leader = firsts[own]
+            root = merge_roots(np.arange(len(units)), leader[one], leader[other + skip])
+            parents[start:end] = root + start
+    children = np.flatnonzero(parents != np.arange(len(batch)))
+    nodes = batch["node"]
+    yield pa.record_batch({"node": nodes.take(children), "parent": nodes.take(parents[children])})
+
+
 def _compare_tiles(
     threshold: float, batch: pa.RecordBatch, bounds: np.ndarray
 ) -> Iterator[pa.RecordBatch]:

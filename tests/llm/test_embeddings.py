@@ -88,6 +88,42 @@ def test_lone_pairs_just_above_the_threshold_are_found_among_many_vectors(spark)
     assert len(found) >= 0.995 * 2_000
 
 
+def turned_aside(draw, vectors, cosine):
+    """For each unit vector another at the given cosine, in a random direction."""
+    aside = draw.standard_normal(vectors.shape)
+    aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return cosine * vectors + math.sqrt(1 - cosine**2) * aside
+
+
+def components_of(spark, vectors, window):
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)})
+    labelled = embeddings.find_near_duplicates(spark.createDataFrame(table), window=window)
+    return labelled.toArrow().sort_by("vec_id")["component_id"].to_numpy()
+
+
+@pytest.mark.parametrize("rows, window", [(30_000, 64), (6_000, 8)])
+def test_pairs_are_found_in_a_loose_cluster_with_a_third_of_the_rows(spark, rows, window):
+    draw = np.random.default_rng(3)
+    crowd = turned_aside(draw, np.tile(np.eye(64)[0], (rows // 3, 1)), math.sqrt(0.8))
+    partners = turned_aside(draw, crowd[:1_000], 0.951)
+    others = draw.standard_normal((rows - len(crowd) - len(partners), 64))
+    components = components_of(spark, np.vstack([partners, crowd, others]), window)
+    assert np.count_nonzero(components[:1_000] == components[1_000:2_000]) >= 995
+
+
+def test_a_link_to_a_single_member_of_a_dense_cluster_is_found(spark):
+    draw = np.random.default_rng(4)
+    centre = np.tile(np.eye(64)[0], (3_000, 1))
+    cluster = turned_aside(draw, centre, math.cos(0.03))
+    # Each outsider lies straight beyond one member, too far from all the others.
+    beyond = (cluster[:50] - math.cos(0.03) * centre[:50]) / math.sin(0.03)
+    angle = 0.03 + math.acos(0.951)
+    outsiders = math.cos(angle) * centre[:50] + math.sin(angle) * beyond
+    assert set((outsiders @ cluster.T >= 0.95).sum(axis=1)) == {1}
+    assert set(components_of(spark, np.vstack([cluster, outsiders]), 8)) == {0}
+
+
 @pytest.mark.parametrize("batch_rows", [1, 7, 100])
 def test_only_close_sketches_of_different_components_are_suspects(batch_rows):
     draw = np.random.default_rng(2)
