@@ -31,10 +31,12 @@ from ratelake.sources.files import ScratchFolder
 
 # A bucket with more distinct segments is split by longer anchors until it is no larger.
 BUCKET_SIZE = 10_000
-# Bytes that a word and its space are taken to have at least, on average. Prose has about six.
+# Where a word and its space take fewer bytes on average, text is dense. Prose has about six.
 WORD_BYTES = 4
 _BANDS = 8
 _PLACE_BITS = np.uint64(24)
+_IS_WORD_BYTE = np.array([not bytes([byte]).isspace() for byte in range(256)])
+_STRETCHES = "stretches array<struct<offset int, data binary>>"
 _SEGMENTS = "segments array<struct<bucket long, lead int, bytes binary, starts array<int>>>"
 _SPANS = "spans array<struct<start int, end int>>"
 
@@ -70,9 +72,10 @@ def drop_repeats(
 ) -> DataFrame:
     """The documents, with all their columns, without the bytes that `cut_repeats` removes.
 
-    With `min_words`, passages of short words go as well: the search is for repeats of `WORD_BYTES`
-    times that many bytes, and a stretch that they cover is cut if it has `min_words` words or
-    `min_length` bytes. Words are runs without ASCII white space, and a part of one counts.
+    With `min_words`, every repeated passage of that many words goes as well, however few bytes it
+    has. The search is for repeats of `WORD_BYTES` times that many bytes and, in denser text, for
+    the shortest that can hold the words. A stretch that they cover is cut if it has `min_words`
+    words or `min_length` bytes. Words are runs without ASCII white space, and a part of one counts.
 
     A character that is cut in part goes whole, and a document that the cuts leave blank goes too.
     Texts without repeats stay as they are, null and empty ones included.
@@ -81,7 +84,7 @@ def drop_repeats(
     if min_words is None:
         rows = _with_spans(rows, min_length)
     else:
-        rows = _with_spans(rows, min(min_length, WORD_BYTES * min_words))
+        rows = _with_spans(rows, min(min_length, WORD_BYTES * min_words), min_words)
         rows = rows.withColumn("spans", _long_spans(min_length, min_words))
     rows = rows.withColumn("data", _outside_spans(whole_characters=True))
     stays = (F.size("spans") == 0) | F.col("data").cast("string").rlike(r"(?U)\S")
@@ -114,21 +117,60 @@ def find_repeats(
     )
 
 
-def _with_spans(rows: DataFrame, min_length: int) -> DataFrame:
-    """Add `spans`, the maximal byte ranges that repeats cover, in order."""
+def _with_spans(rows: DataFrame, min_length: int, min_words: int | None = None) -> DataFrame:
+    """Add `spans`, the maximal byte ranges that repeats cover, in order.
+
+    With `min_words`, shorter repeats count where that many words take under `min_length` bytes.
+    """
     with scratch_folder(rows.sparkSession) as folder:
-        segments = _repeated_segments(rows, min_length, folder)
-        covered = _scan(segments, partial(_cover, min_length), "key binary, low int, high int")
-        ranges = (
-            segments.select("row_key", _segment_key(), "starts")
-            .join(covered, "key")
-            .groupBy("row_key")
-            .agg(F.collect_set(F.struct("starts", "low", "high")).alias("ranges"))
+        covered = _covered(rows, min_length, folder)
+        if min_words is not None and 2 * min_words - 1 < min_length:
+            covered = covered.unionByName(_covered_in_dense(rows, min_length, min_words, folder))
+        ranges = covered.groupBy("row_key").agg(
+            F.collect_set(F.struct("starts", "low", "high")).alias("ranges")
         )
         spans = store(map_rows(ranges, _merge_ranges, ["ranges"], _SPANS, keep=["row_key"]))
     return rows.join(spans, "row_key", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
+def _covered(rows: DataFrame, min_length: int, folder: ScratchFolder) -> DataFrame:
+    """By `row_key`: repeats cover the bytes from `low` to `high` after each of the `starts`."""
+    segments = _repeated_segments(rows, min_length, folder)
+    covered = _scan(segments, partial(_cover, min_length), "key binary, low int, high int")
+    return segments.select("row_key", _segment_key(), "starts").join(covered, "key").drop("key")
+
+
+def _covered_in_dense(
+    rows: DataFrame, min_length: int, min_words: int, folder: ScratchFolder
+) -> DataFrame:
+    """Like `_covered`, for repeats in dense stretches, down to words of a single byte."""
+    dense = partial(_dense_stretches, min_length - 1, min_words)
+    stretches = map_rows(rows, dense, ["data"], _STRETCHES, keep=["row_key"])
+    stretches = stretches.select("row_key", F.inline("stretches"))
+    stretches = stretches.select(F.struct("row_key", "offset").alias("row_key"), "data")
+    return _covered(store(stretches, folder), 2 * min_words - 1, folder).select(
+        "row_key.row_key",
+        "starts",
+        *((F.col(end) + F.col("row_key.offset")).alias(end) for end in ("low", "high")),
+    )
+
+
+def _dense_stretches(width: int, min_words: int, data: bytes | None) -> tuple[list[tuple]]:
+    """The offset and bytes of each stretch covered by windows of `width` with `min_words` words."""
+    in_word = _IS_WORD_BYTE[np.frombuffer(data or b"", np.uint8)]
+    edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
+    # The shortest passages run from the last byte of one word to the first byte of another.
+    ends = edges[::2][min_words - 1 :] + 1
+    starts = edges[1::2][: len(ends)] - 1
+    fits = ends - starts <= width
+    if not fits.any():
+        return ([],)
+    lows, highs = (ends[fits] - width).clip(0), starts[fits] + width
+    apart = lows[1:] > highs[:-1]
+    bounds = zip(lows[np.r_[True, apart]].tolist(), highs[np.r_[apart, True]].tolist())
+    return ([(low, data[low:high]) for low, high in bounds],)
+
+
 def _long_spans(min_length: int, min_words: int) -> Column:
     """Those `spans` of `data` that have `min_length` bytes or `min_words` words."""
 

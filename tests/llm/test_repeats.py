@@ -152,6 +152,24 @@ def test_a_passage_goes_if_it_has_enough_words_or_enough_bytes(spark):
     assert ordered(cut) == ordered((*row, *CLASHING) for row in expected)
 
 
+def test_a_passage_of_enough_words_goes_however_short_they_are(spark):
+    draw = random.Random(0)
+    # 51 words in 101 bytes and in 203 bytes, and 50 words in 149 bytes.
+    digits, hundreds, tens = (
+        " ".join(str(draw.randrange(10 ** (size - 1), 10**size)) for _ in range(count))
+        for size, count in [(1, 51), (3, 51), (2, 50)]
+    )
+    before, between = prose("before", 90), prose("between", 90)
+    # Two short repeats side by side in prose do not make one long passage.
+    one, other = (" ".join(f"{letter}{n:04}" for n in range(30)) for letter in "ab")
+    staying = [(4, f"<{tens}<"), (5, f">{tens}>"), (6, f"{one} {other}")]
+    staying += [(7, f"{one} 7"), (8, f"8 {other}")]
+    rows = [(1, f"{before}<{digits}<{between}({hundreds})"), (2, f">{digits}>"), (3, hundreds)]
+    cut = repeats.drop_repeats(frame(spark, [*rows, *staying]), min_words=51)
+    expected = [(1, f"{before}<<{between}()"), (2, ">>"), *staying]
+    assert ordered(cut.select("doc_id", "text")) == ordered(expected)
+
+
 def test_a_text_with_thousands_of_spans_is_cut_exactly(spark):
     passage = prose("shared", 10)
     assert_exact(spark, [(1, "".join(f"{passage}{n}|{-n}" for n in range(3_000)))], len(passage))
