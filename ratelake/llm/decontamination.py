@@ -2,15 +2,17 @@
 
 The items are indexed by their word trigrams, with BM25 weights scaled so that an item's own text
 scores 1. Every passage of every document is a query. Block-max WAND returns all items that reach
-`min_score`, and each is then checked for how much of its question and answer the passage holds.
+their threshold, and each is then checked for how much of its question and answer the passage holds.
+An item's threshold is `min_score`, or less if a leak of it can score less, so retrieval loses none.
 
 The index is broadcast in parts of bounded size and the corpus scanned once per part, so the texts
 are never shuffled to find the leaks.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ from ratelake.sources.files import ScratchFolder
 INDEX_WORDS = 1_000_000
 TERM_WORDS = 3
 K1, B = 1.2, 0.75
+_ROUNDING_MARGIN = 1 + 1e-9
 _MATCH_LIST = (
     "array<struct<item long, score double, question_overlap double, answer_overlap double>>"
 )
@@ -51,6 +54,16 @@ class LeakRule:
     part_share: float = 0.8
     part_words: int = 13
 
+    @property
+    def term_words(self) -> int:
+        return min(TERM_WORDS, self.run_words)
+
+    def accepts(self, found: Sequence[int], sizes: Sequence[int]) -> bool:
+        """Whether so many found words of a question and an answer of these sizes are a leak."""
+        return sum(found) >= self.item_share * sum(sizes) or any(
+            n >= max(self.part_share * size, self.part_words) for n, size in zip(found, sizes)
+        )
+
 
 def split_items(items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """Read items that are one text: its last sentence is the `answer`, the rest the `question`.
@@ -108,7 +121,7 @@ def drop_leaks(
 def _leaks(rows: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     """The `leaks` of each contaminated `row_key`."""
     with scratch_folder(rows.sparkSession) as folder:
-        items = _number_items(items, folder)
+        items = _number_items(items, rule, folder)
         totals = F.count("*"), F.avg("length"), F.max("length"), F.max("part")
         n_items, mean_length, longest, last_part = items.agg(*totals).first()
         postings = store(_postings(items, n_items, mean_length or 1), folder)
@@ -133,12 +146,14 @@ def _leaks(rows: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
         return store(named.groupBy("row_key").agg(F.sort_array(F.collect_set(leak)).alias("leaks")))
 
 
-def _number_items(items: DataFrame, folder: ScratchFolder) -> DataFrame:
+def _number_items(items: DataFrame, rule: LeakRule, folder: ScratchFolder) -> DataFrame:
     """The distinct items as hashed words and terms, numbered as `item` and dealt to a `part`."""
 
     def hashed(question: bytes | None, answer: bytes | None) -> tuple:
         parts = _word_hashes(question), _word_hashes(answer)
-        return *parts, *np.unique(_grams(np.concatenate(parts), TERM_WORDS), return_counts=True)
+        terms = [_grams(np.concatenate(parts), rule.term_words)]
+        terms += (_grams(part, len(part)) for part in _short_leaks(parts, rule))
+        return *parts, *np.unique(np.concatenate(terms), return_counts=True)
 
     texts = items.select(
         "item_id", *(F.col(c).cast("binary").alias(c) for c in ("question", "answer"))
@@ -146,9 +161,8 @@ def _number_items(items: DataFrame, folder: ScratchFolder) -> DataFrame:
     texts = texts.distinct().withColumn("key", digest("item_id", "question", F.lit(0), "answer"))
     outputs = "question array<long>, answer array<long>, term array<long>, tf array<long>"
     words = map_rows(texts, hashed, ["question", "answer"], outputs, keep=["item_id", "key"])
-    words = words.where(F.size("term") > 0).withColumn(
-        "length", F.size("question") + F.size("answer")
-    )
+    words = words.withColumn("length", F.size("question") + F.size("answer"))
+    words = words.where(F.col("length") >= TERM_WORDS)
     placed = with_offsets(store(words, folder), [], ["key"], F.col("length"), folder)
     numbered = placed.withColumns(
         {"item": F.col("rank"), "part": F.floor(F.col("offset") / INDEX_WORDS)}
@@ -164,7 +178,7 @@ def _postings(items: DataFrame, n_items: int, mean_length: float) -> DataFrame:
     damping = K1 * (1 - B + B * F.col("length") / mean_length)
     saturation = F.col("tf") * (K1 + 1) / (F.col("tf") + damping)
     return counts.join(holders, "term").select(
-        "part", "term", "item", (idf * saturation).alias("weight")
+        "part", "term", "item", "tf", (idf * saturation).alias("weight")
     )
 
 
@@ -184,21 +198,32 @@ class _Searcher:
     """One part of the index. Passages are two strides long and begin at every stride."""
 
     def __init__(self, postings: pa.Table, items: pa.Table, stride: int, rule: LeakRule):
-        self._index = None
-        if len(postings):
-            terms, numbers, weights = (
-                postings[name].to_numpy() for name in ("term", "item", "weight")
-            )
-            own = numbers - numbers.min()
-            self._index = InvertedIndex(terms, numbers, weights / np.bincount(own, weights)[own])
         self._rows = {item: row for row, item in enumerate(items["item"].to_pylist())}
         self._parts = items["question"], items["answer"]
         self._stride, self._rule = stride, rule
+        self._index, self._boosts, self._term_sizes = None, {}, {rule.term_words}
+        if not len(postings):
+            return
+        postings = postings.sort_by([("item", "ascending"), ("term", "ascending")])
+        terms, numbers, counts, weights = (
+            postings[name].to_numpy() for name in ("term", "item", "tf", "weight")
+        )
+        # WAND has one threshold for all, so an item that needs a lower one gets greater weights.
+        boosted = np.empty(len(weights))
+        for low, high in pairwise([*np.unique(numbers, return_index=True)[1], len(numbers)]):
+            item, own = int(numbers[low]), weights[low:high] / weights[low:high].sum()
+            parts = self._words(item)
+            least = _least_score(parts, terms[low:high], own / counts[low:high], rule)
+            self._boosts[item] = max(1.0, rule.min_score / float(least) * _ROUNDING_MARGIN)
+            self._term_sizes.update(map(len, _short_leaks(parts, rule)))
+            boosted[low:high] = own * self._boosts[item]
+        self._index = InvertedIndex(terms, numbers, boosted)
 
     def leaks(self, words: np.ndarray) -> Iterator[tuple]:
         if self._index is None:
             return
-        places, terms = self._index.locate(_grams(words, TERM_WORDS))
+        known = np.hstack([self._index.locate(_grams(words, size)) for size in self._term_sizes])
+        places, terms = known[:, known[0].argsort()]
         # WAND's first test, for all passages at once: can their terms reach the threshold at all?
         bounds = np.bincount(places // self._stride, self._index.term_maxima[terms])
         bounds = bounds + np.r_[bounds[1:], 0]
@@ -208,23 +233,55 @@ class _Searcher:
             for item, score in self._index.search(query, self._rule.min_score).items():
                 overlaps = self._verify(item, words[start:end])
                 if overlaps:
-                    yield item, round(score, 9), *overlaps
+                    yield item, round(score / self._boosts[item], 9), *overlaps
+
+    def _words(self, item: int) -> list[np.ndarray]:
+        return [part[self._rows[item]].values.to_numpy() for part in self._parts]
 
     def _verify(self, item: int, passage: np.ndarray) -> list[float | None] | None:
         """The shares of the question and of the answer in the passage, if they make a leak."""
         rule, found, sizes = self._rule, [], []
-        for part in self._parts:
-            words = part[self._rows[item]].values.to_numpy()
+        for words in self._words(item):
             run = min(rule.run_words, len(words))
             hits = np.isin(_grams(words, run), _grams(passage, run)) if run else None
             found.append(np.count_nonzero(np.convolve(hits, np.ones(run))) if run else 0)
             sizes.append(len(words))
-        is_leak = sum(found) >= rule.item_share * sum(sizes) or any(
-            n >= max(rule.part_share * size, rule.part_words) for n, size in zip(found, sizes)
-        )
+        is_leak = rule.accepts(found, sizes)
         return [n / size if size else None for n, size in zip(found, sizes)] if is_leak else None
 
 
+def _short_leaks(parts: Sequence[np.ndarray], rule: LeakRule) -> list[np.ndarray]:
+    """The parts that are shorter than a term, if they alone make a leak."""
+    found = [len(part) if len(part) < rule.term_words else 0 for part in parts]
+    is_leak = rule.accepts(found, [len(part) for part in parts])
+    return [part for part, n in zip(parts, found) if n and is_leak]
+
+
+def _least_score(
+    parts: Sequence[np.ndarray], terms: np.ndarray, shares: np.ndarray, rule: LeakRule
+) -> float:
+    """A score that every leak of an item reaches, be it of the question, the answer or both.
+
+    `shares` are the weights of single occurrences of its sorted `terms`. Words found in runs bring
+    a known number of terms with them, and at worst those are the lightest.
+    """
+    terms_per_word = (rule.run_words - rule.term_words + 1) / rule.run_words
+
+    def lightest(among: Sequence[np.ndarray], words: float) -> float:
+        long = [part for part in among if len(part) >= rule.run_words]
+        in_runs = words - sum(len(part) for part in among if len(part) < rule.run_words)
+        if not long or in_runs <= 0:
+            return 0.0
+        own = np.concatenate([_grams(part, rule.term_words) for part in long])
+        return np.sort(shares[np.searchsorted(terms, own)])[: int(in_runs * terms_per_word)].sum()
+
+    scores = [lightest(parts, rule.item_share * sum(map(len, parts)))]
+    for part in parts:
+        if len(part) >= rule.part_words:
+            scores.append(lightest([part], max(rule.part_share * len(part), rule.part_words)))
+    return max(min(scores), shares.min())
+
+
 def _word_hashes(data: bytes | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, fold(data).split()), np.uint64).view(np.int64)
 

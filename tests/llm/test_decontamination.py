@@ -64,6 +64,22 @@ def test_planted_items_are_found_however_the_index_is_split(spark, monkeypatch,
     assert {score for doc_id, _, score, *_ in leaks if doc_id in (1, 2)} == {1.0}
 
 
+def test_every_passage_that_the_rule_accepts_is_retrieved(spark):
+    # Made-up items: a long one, many with a common opening of little weight, and a tiny one.
+    answer, opening = prose("short answer", 13), prose("opening", 24)
+    items = [
+        (0, prose("long question", 200), answer),
+        *((n, f"{opening} {prose(f'rest {n}', 6)}", prose(f"end {n}", 30)) for n in range(1, 41)),
+        (41, "Largest moon?", "Big Ganymede"),
+    ]
+    rows = [(1, f"{prose(1, 50)} {answer}"), (2, opening), (3, "the largest moon")]
+    rows += [(4, answer.rsplit(maxsplit=1)[0]), (5, opening.rsplit(maxsplit=1)[0])]
+    found = decontamination.find_leaks(frame(spark, rows), frame(spark, items, ITEMS)).collect()
+    leaks = {row.doc_id: [leak.item_id for leak in row.leaks] for row in found}
+    assert leaks == {1: [0], 2: list(range(1, 41)), 3: [41], 4: [], 5: []}
+    assert all(leak.score < 0.15 for row in found if row.doc_id < 3 for leak in row.leaks)
+
+
 def test_clean_rows_stay_with_all_their_columns(spark):
     kept = decontamination.drop_leaks(frame(spark, ROWS), frame(spark, BENCHMARK, ITEMS))
     assert ordered(kept) == ordered((*row, *CLASHING) for row in [*ROWS[5:7], *odd_rows()])
