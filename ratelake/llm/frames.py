@@ -42,6 +42,21 @@ def repack(rows: DataFrame, like: DataFrame, text_col: str) -> DataFrame:
     return rows.select(columns).toDF(*like.columns)
 
 
+def one_row_each(rows: DataFrame, chosen: DataFrame, listed: DataFrame) -> DataFrame:
+    """One of the unpacked `rows` for each `row_key` in `chosen`.
+
+    `listed` is a narrow table with the `row_key` of every row. It tells which rows are repeated, so
+    that only their texts have to be merged.
+    """
+    repeated = listed.groupBy("row_key").count().where(F.col("count") > 1)
+    repeated = store(repeated.join(chosen, "row_key", "left_semi"))
+    if repeated.isEmpty():
+        return rows.join(chosen, "row_key", "left_semi")
+    single = rows.join(chosen.join(repeated, "row_key", "left_anti"), "row_key", "left_semi")
+    merged = rows.dropDuplicates(["row_key"]).join(repeated, "row_key", "left_semi")
+    return single.unionByName(merged)
+
+
 def store(rows: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:
     """Write a step to the shared folder, free its shuffle files at once and return a scan.
 
