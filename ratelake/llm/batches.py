@@ -103,6 +103,23 @@ def map_groups(
     return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys, *order), run, schema)
 
 
+def to_matrix(vectors: pa.Array) -> np.ndarray:
+    """Lists of one length and without nulls as the rows of a matrix of doubles."""
+    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+
+
+def from_matrix(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as lists."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def spread_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every number in the half-open ranges: which range it belongs to, and the number."""
+    sizes = ends - starts
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    return owners, np.arange(len(owners)) + (ends - sizes.cumsum())[owners]
+
+
 def _group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     changes = np.zeros(len(batch) - 1, bool)
     for key in keys:
