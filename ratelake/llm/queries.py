@@ -12,12 +12,15 @@ from ratelake.llm import (
     bpe,
     decontamination,
     embeddings,
+    exact,
     quality,
     repeats,
     sharding,
     simhash,
+    spelling,
     token_counts,
     urls,
+    whitening,
 )
 from ratelake.llm.codec import tokenizer_file
 
@@ -129,3 +132,38 @@ def paragraph_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The byte-level BPE tokens of each paragraph, as they fall when the whole text is encoded."""
     documents = read_table(spark, data_dir, "documents")
     return token_counts.count_by_section(documents, tokenizer_file(BYTE_BPE))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of six letters and five occurrences or more, with its usual spelling."""
+    documents = read_table(spark, data_dir, "documents")
+    return spelling.group_variants(spelling.split_words(documents, min_length=6))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the one that stays of those that equal it but for white space."""
+    return exact.find_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row for each vector and each of its 32 leading whitened components.
+
+    The vectors are first put on an integer grid of 1/64, around 1,000,000. `deviation` is the exact
+    squared distance from their mean, times the square of their number `n`.
+    """
+    on_grid = whitening.quantize(F.col("embedding"), scale=64, offset=1_000_000)
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", on_grid.alias("embedding"))
+    result = whitening.whiten(vectors, components=32)
+    entries = whitening.with_deviation(result.rows).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")
+    )
+    explained = F.lit(result.model.explained.tolist()).cast("array<double>")
+    return entries.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(result.model.weight).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(result.identity_error).alias("identity_error"),
+    )
