@@ -35,6 +35,11 @@ def unpack(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def row_rank() -> Column:
+    """The order of unpacked rows: by id, with null ids last, and by `row_key` among equal ids."""
+    return F.struct(F.col("doc_id").isNull().alias("is_unnamed"), "doc_id", "row_key")
+
+
 def repack(rows: DataFrame, like: DataFrame, text_col: str) -> DataFrame:
     """Turn unpacked rows back into the columns of `like`, with `data` as the text."""
     columns = [F.col(f"others.c{place}") for place in range(len(like.columns))]

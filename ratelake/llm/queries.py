@@ -76,13 +76,22 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document repeats of 400 bytes or more take, and a digest of the rest."""
-    return repeats.cut_repeats(read_table(spark, data_dir, "documents")).select(
+    """How much of each document repeats of 400 bytes or more take, and a digest of the rest.
+
+    The last three columns also count shorter repeats of over 50 words: whether the document has a
+    `repeated` passage, where the `passages` lie, and the `text` without them.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    return repeats.cut_repeats(documents, min_length=400, min_words=51).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "spans",
+        (F.size("passages") > 0).alias("repeated"),
+        "passages",
+        "text",
     )
 
 

@@ -1,48 +1,64 @@
 """Exact removal of repeated passages, by a suffix array that Spark builds in buckets.
 
-Every window of `min_length` bytes has an anchor: its substring of a quarter of that length with
-the least hash. Equal windows have the same anchor at the same place. Neighbouring windows mostly
-share theirs and form a segment, so the suffix array falls apart into one bucket per anchor.
-
-1. Count the anchors. Text whose anchor occurs once holds no repeat and goes no further.
-2. Cut out the other segments, merge equal ones and split buckets that are still too large.
-3. In each bucket, sort the suffixes and scan their interval tree for maximal repeats.
-4. Carry the repeats back to every occurrence of their segments.
+1. Cut the texts that may hold a repeat into segments and deal those into buckets (`segments`).
+2. In each bucket, sort the suffixes and scan their interval tree for maximal repeats
+   (`interval_tree`).
+3. Carry the repeats back to every occurrence of their segments, and cut them out (`spans`).
 
 Hashes only choose buckets; a repeat is always established on the bytes.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratelake.llm.batches import map_groups, map_rows
+from ratelake.llm import spans
+from ratelake.llm.batches import map_rows
 from ratelake.llm.frames import digest, repack, store, unpack
 from ratelake.llm.interval_tree import Level, maximal_repeats
-from ratelake.llm.text import RollingHash
-from ratelake.operators.skew import with_group_totals
+from ratelake.llm.segments import Buckets, Search, shared_anchors
+from ratelake.operators.skew import look_up, with_group_totals
 from ratelake.session import scratch_folder
 from ratelake.sources.files import ScratchFolder
 
-# A bucket with more distinct segments is split by longer anchors until it is no larger.
-BUCKET_SIZE = 10_000
 # Where a word and its space take fewer bytes on average, text is dense. Prose has about six.
 WORD_BYTES = 4
-_BANDS = 8
-_PLACE_BITS = np.uint64(24)
-_IS_WORD_BYTE = np.array([not bytes([byte]).isspace() for byte in range(256)])
-_STRETCHES = "stretches array<struct<offset int, data binary>>"
-_SEGMENTS = "segments array<struct<bucket long, lead int, bytes binary, starts array<int>>>"
-_SPANS = "spans array<struct<start int, end int>>"
+# An earlier text is compared with one of whose anchors it is the first to hold this share.
+_CANDIDATE_SHARE = 0.2
+_COVERED = (
+    "key binary, low int, high int, first_row binary, first_start int, first_low int, first_high int"
+)
+
+
+@dataclass(frozen=True)
+class TrimRule:
+    """What `trim_passages` takes out of a corpus.
+
+    A passage is a repeat of `min_words` words or `min_length` bytes. Two texts are near copies if
+    their sets of shingles of `shingle_words` words have a Jaccard index of `similarity` or more. A
+    text keeps the passages that it is the first to hold if repeats make up over `keep_first_above`
+    of it: 0 spares every first occurrence, and 1 none.
+    """
+
+    min_words: int = 51
+    min_length: int = 400
+    shingle_words: int = 5
+    similarity: float = 0.8
+    keep_first_above: float = 0.5
 
 
 def cut_repeats(
-    documents: DataFrame, min_length: int = 400, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame,
+    min_length: int = 400,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_words: int | None = None,
 ) -> DataFrame:
     """Remove every byte within a string of `min_length` bytes that also starts somewhere else.
 
@@ -50,17 +66,29 @@ def cut_repeats(
     and the `kept` bytes. All occurrences go, overlapping ones and those within one text too, and no
     match crosses two texts. A null text is empty. Repeated rows repeat each other, whatever their
     ids. Texts of any length are searched whole, and other columns are ignored.
+
+    With `min_words`, two columns follow: `passages`, the ranges that `drop_repeats` would cut, and
+    the `text` without their words, which unlike `kept` is fit to be read.
     """
-    rows = _with_spans(unpack(documents, id_col, text_col), min_length)
-    rows = rows.withColumn("data", F.coalesce("data", F.lit(b"")))
-    n_removed = F.aggregate("spans", F.lit(0), lambda n, span: n + span["end"] - span["start"])
-    return rows.select(
+    rows, search = unpack(documents, id_col, text_col), _search(min_length, min_words, exact=True)
+    data, covered = F.coalesce("data", F.lit(b"")), spans.span(F.col("start"), F.col("end"))
+    with scratch_folder(rows.sparkSession) as folder:
+        holders = rows.join(shared_anchors(rows, search, folder), "row_key")
+        exact = F.when(F.col("min_length") == min_length, covered)
+        found = store(_runs(_covered(holders, search, folder), spans=exact, passages=covered))
+    rows = _with_runs(rows, found)
+    columns = [
         "doc_id",
-        F.length("data").cast("long").alias("n_bytes"),
-        n_removed.cast("long").alias("n_removed"),
+        F.length(data).cast("long").alias("n_bytes"),
+        spans.total_length(F.col("spans")).cast("long").alias("n_removed"),
         "spans",
-        _outside_spans(whole_characters=False).alias("kept"),
-    )
+        spans.without_bytes(data, F.col("spans")).alias("kept"),
+    ]
+    if min_words is None:
+        return rows.select(columns)
+    passages = spans.long_enough(data, F.col("passages"), min_length, min_words)
+    text = spans.without_words(data, F.col("passages")).cast("string")
+    return rows.withColumn("passages", passages).select(*columns, "passages", text.alias("text"))
 
 
 def drop_repeats(
@@ -80,17 +108,65 @@ def drop_repeats(
     A character that is cut in part goes whole, and a document that the cuts leave blank goes too.
     Texts without repeats stay as they are, null and empty ones included.
     """
-    rows = unpack(documents, id_col, text_col)
-    if min_words is None:
-        rows = _with_spans(rows, min_length)
-    else:
-        rows = _with_spans(rows, min(min_length, WORD_BYTES * min_words), min_words)
-        rows = rows.withColumn("spans", _long_spans(min_length, min_words))
-    rows = rows.withColumn("data", _outside_spans(whole_characters=True))
-    stays = (F.size("spans") == 0) | F.col("data").cast("string").rlike(r"(?U)\S")
+    rows, search = unpack(documents, id_col, text_col), _search(min_length, min_words)
+    data, cuts = F.col("data"), F.col("spans")
+    with scratch_folder(rows.sparkSession) as folder:
+        holders = rows.join(shared_anchors(rows, search, folder), "row_key")
+        covered = spans.span(F.col("start"), F.col("end"))
+        rows = _with_runs(rows, store(_runs(_covered(holders, search, folder), spans=covered)))
+    if min_words is not None:
+        rows = rows.withColumn("spans", spans.long_enough(data, cuts, min_length, min_words))
+    rows = rows.withColumn("data", spans.without_characters(data, cuts))
+    stays = (F.size(cuts) == 0) | data.cast("string").rlike(r"(?U)\S")
     return repack(rows.where(stays), documents, text_col)
 
 
+def trim_passages(
+    documents: DataFrame,
+    rule: TrimRule = TrimRule(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """The documents, with all their columns, without repeated passages but with whole originals.
+
+    Cutting every occurrence suits boilerplate, but would leave only scraps of two versions of one
+    text. So the texts that meet in the suffix array's buckets are compared first, and a near copy of
+    an earlier one goes as a whole. The others lose the passages of `drop_repeats`, but for those
+    that the rule spares, and go too if that takes `similarity` of their bytes. Cuts fall between
+    words and leave a line break.
+
+    Earlier means a lesser id; null ids come last, and a hash of the text decides between equal ids.
+    Repeated rows repeat each other and share their fate. Null, empty and unrepeated texts stay as
+    they are, and texts of any length are searched whole.
+    """
+    rows, search = unpack(documents, id_col, text_col), _search(rule.min_length, rule.min_words)
+    data, cuts = F.col("data"), F.col("spans")
+
+    def share(covered: str) -> Column:
+        return spans.total_length(F.col(covered)) / F.length(data)
+
+    with scratch_folder(rows.sparkSession) as folder:
+        shared = shared_anchors(rows, search, folder)
+        holders = store(rows.select("row_key", "data").join(shared, "row_key"), folder)
+        copies = store(_near_copies(shared, holders, rule, folder), folder)
+        holders = holders.join(copies, "row_key", "left_anti")
+        found = _runs(
+            _covered(holders, search, folder),
+            every=spans.span(F.col("start"), F.col("end")),
+            later=F.col("later"),
+        )
+        chosen = F.when(share("every") > rule.keep_first_above, F.col("later"))
+        passages = spans.long_enough(
+            data, chosen.otherwise(F.col("every")), rule.min_length, rule.min_words
+        )
+        found = holders.join(store(found, folder), "row_key").withColumn("spans", passages)
+        found = found.select("row_key", cuts, (share("spans") >= rule.similarity).alias("goes"))
+        gone = copies.withColumn("goes", F.lit(True))
+        found = store(found.unionByName(gone, allowMissingColumns=True).distinct())
+    rows = rows.join(found, "row_key", "left").where(~F.coalesce("goes", F.lit(False)))
+    return repack(rows.withColumn("data", spans.without_words(data, cuts)), documents, text_col)
+
+
 def find_repeats(
     documents: DataFrame, min_length: int = 400, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -101,12 +177,11 @@ def find_repeats(
     a long stretch inside a repeat has further occurrences, the parts on either side of it therefore
     stay apart. Odd rows count as in `cut_repeats`.
     """
-    rows = unpack(documents, id_col, text_col)
+    rows, search = unpack(documents, id_col, text_col), Search(min_length)
     with scratch_folder(rows.sparkSession) as folder:
-        segments = _repeated_segments(rows, min_length, folder)
-        schema = "key binary, piece binary, skip int, length int"
-        pieces = _scan(segments, partial(_list_repeats, min_length), schema)
-        places = segments.select("row_key", _segment_key(), F.explode("starts").alias("start"))
+        buckets = Buckets(rows.join(shared_anchors(rows, search, folder), "row_key"), search, folder)
+        pieces = buckets.scan(_list_repeats, "key binary, piece binary, skip int, length int")
+        places = buckets.places.select("row_key", "key", F.explode("starts").alias("start"))
         found = places.join(pieces, "key").select(
             "piece", "length", "row_key", (F.col("start") + F.col("skip")).alias("start")
         )
@@ -117,174 +192,76 @@ def find_repeats(
     )
 
 
-def _with_spans(rows: DataFrame, min_length: int, min_words: int | None = None) -> DataFrame:
-    """Add `spans`, the maximal byte ranges that repeats cover, in order.
-
-    With `min_words`, shorter repeats count where that many words take under `min_length` bytes.
-    """
-    with scratch_folder(rows.sparkSession) as folder:
-        covered = _covered(rows, min_length, folder)
-        if min_words is not None and 2 * min_words - 1 < min_length:
-            covered = covered.unionByName(_covered_in_dense(rows, min_length, min_words, folder))
-        ranges = covered.groupBy("row_key").agg(
-            F.collect_set(F.struct("starts", "low", "high")).alias("ranges")
-        )
-        spans = store(map_rows(ranges, _merge_ranges, ["ranges"], _SPANS, keep=["row_key"]))
-    return rows.join(spans, "row_key", "left").withColumn("spans", F.coalesce("spans", F.array()))
-
-
-def _covered(rows: DataFrame, min_length: int, folder: ScratchFolder) -> DataFrame:
-    """By `row_key`: repeats cover the bytes from `low` to `high` after each of the `starts`."""
-    segments = _repeated_segments(rows, min_length, folder)
-    covered = _scan(segments, partial(_cover, min_length), "key binary, low int, high int")
-    return segments.select("row_key", _segment_key(), "starts").join(covered, "key").drop("key")
-
-
-def _covered_in_dense(
-    rows: DataFrame, min_length: int, min_words: int, folder: ScratchFolder
-) -> DataFrame:
-    """Like `_covered`, for repeats in dense stretches, down to words of a single byte."""
-    dense = partial(_dense_stretches, min_length - 1, min_words)
-    stretches = map_rows(rows, dense, ["data"], _STRETCHES, keep=["row_key"])
-    stretches = stretches.select("row_key", F.inline("stretches"))
-    stretches = stretches.select(F.struct("row_key", "offset").alias("row_key"), "data")
-    return _covered(store(stretches, folder), 2 * min_words - 1, folder).select(
-        "row_key.row_key",
-        "starts",
-        *((F.col(end) + F.col("row_key.offset")).alias(end) for end in ("low", "high")),
+def _search(min_length: int, min_words: int | None, exact: bool = False) -> Search:
+    """With `exact`, repeats of `min_length` are also told from runs of shorter ones."""
+    if min_words is None:
+        return Search(min_length)
+    return Search(min(min_length, WORD_BYTES * min_words), min_words, min_length if exact else None)
+
+
+def _covered(holders: DataFrame, search: Search, folder: ScratchFolder) -> DataFrame:
+    """By `row_key`: repeats of `min_length` cover the bytes from `start` to `end`, and those that
+    have occurred before cover the span `later`, if any."""
+    buckets = Buckets(holders, search, folder)
+    covered = buckets.places.join(store(buckets.scan(_cover, _COVERED), folder), "key")
+    at = F.col("at")
+    start, end, first_start, first_end = (
+        at + F.col(edge) for edge in ("low", "high", "first_low", "first_high")
+    )
+    is_first = (F.col("row_key") == F.col("first_row")) & (at == F.col("first_start"))
+    later = F.when(~is_first, spans.span(start, end))
+    later = later.when(first_start < first_end, spans.span(first_start, first_end))
+    return covered.withColumn("at", F.explode("starts")).select(
+        "row_key", "min_length", start.alias("start"), end.alias("end"), later.alias("later")
     )
 
 
-def _dense_stretches(width: int, min_words: int, data: bytes | None) -> tuple[list[tuple]]:
-    """The offset and bytes of each stretch covered by windows of `width` with `min_words` words."""
-    in_word = _IS_WORD_BYTE[np.frombuffer(data or b"", np.uint8)]
-    edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
-    # The shortest passages run from the last byte of one word to the first byte of another.
-    ends = edges[::2][min_words - 1 :] + 1
-    starts = edges[1::2][: len(ends)] - 1
-    fits = ends - starts <= width
-    if not fits.any():
-        return ([],)
-    lows, highs = (ends[fits] - width).clip(0), starts[fits] + width
-    apart = lows[1:] > highs[:-1]
-    bounds = zip(lows[np.r_[True, apart]].tolist(), highs[np.r_[apart, True]].tolist())
-    return ([(low, data[low:high]) for low, high in bounds],)
-
-
-def _long_spans(min_length: int, min_words: int) -> Column:
-    """Those `spans` of `data` that have `min_length` bytes or `min_words` words."""
-
-    def is_long(data: Column, span: Column) -> Column:
-        length = span["end"] - span["start"]
-        text = F.substring(data, span["start"] + 1, length).cast("string")
-        return (length >= min_length) | (F.regexp_count(text, F.lit(r"\S+")) >= min_words)
-
-    chosen = F.transform(F.array("data"), lambda data: F.filter("spans", partial(is_long, data)))
-    return F.when(F.size("spans") > 0, chosen[0]).otherwise(F.col("spans"))
-
-
-def _outside_spans(whole_characters: bool) -> Column:
-    """The bytes of `data` outside its `spans`, on request without parts of characters."""
-    starts = F.concat(F.array(F.lit(0)), F.col("spans")["end"])
-    ends = F.concat(F.col("spans")["start"], F.array(F.length("data")))
-
-    def joined(data: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            if whole_characters:
-                start, end = _character_border(data, start, 1), _character_border(data, end, -1)
-            return F.substring(data, start + 1, end - start).cast("string")
-
-        return F.array_join(F.zip_with(starts, ends, between), "").cast("binary")
-
-    # As a lambda's variable, a text is read from its row once and not copied for every span.
-    return F.when(F.size("spans") > 0, F.transform(F.array("data"), joined)[0]).otherwise(
-        F.col("data")
-    )
+def _runs(covered: DataFrame, **kinds: Column) -> DataFrame:
+    """For each `row_key` and each kind of span, the maximal runs that such spans cover."""
+    runs = (spans.merged(F.collect_set(span)).alias(kind) for kind, span in kinds.items())
+    return covered.groupBy("row_key").agg(*runs)
 
 
-def _character_border(data: Column, at: Column, step: int) -> Column:
-    """The first place from `at`, in the direction of `step`, that is not inside a character."""
-    places = [at + step * distance for distance in range(4)]
-    borders = (
-        F.when(~F.substring(data, place + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf")), place)
-        for place in places
-    )
-    return F.coalesce(*borders, at)
-
-
-def _repeated_segments(rows: DataFrame, min_length: int, folder: ScratchFolder) -> DataFrame:
-    """Each row's distinct segments whose anchor occurs again, in buckets of bounded size."""
-    if not 1 <= min_length <= 1 << 20:
-        raise ValueError("min_length must lie between 1 and 1,048,576")
-    width = max(1, min_length // 4)
-    slack = min_length - width
-    hasher = RollingHash(width, overlap=slack)
-
-    listed = "anchors array<long>, counts array<long>"
-    anchors = map_rows(rows, partial(_count_anchors, hasher), ["data"], listed, keep=["row_key"])
-    anchors = store(anchors, folder).select("row_key", F.inline(F.arrays_zip("anchors", "counts")))
-    repeated = anchors.groupBy("anchors").agg(F.sum("counts").alias("n")).where(F.col("n") > 1)
-    # Stored, the anchors join as a table of their own, and Spark can split a frequent one.
-    wanted = (
-        anchors.join(store(repeated.drop("n"), folder), "anchors", "left_semi")
-        .groupBy("row_key")
-        .agg(F.collect_set("anchors").alias("wanted"))
-    )
-    holders = rows.join(store(wanted, folder), "row_key")
-    cut = partial(_cut_segments, hasher)
-    segments = map_rows(holders, cut, ["data", "wanted"], _SEGMENTS, keep=["row_key"])
-    segments = store(segments.select("row_key", F.inline("segments")), folder)
-    return _split_large_buckets(segments, min_length, slack + 1, folder)
+def _with_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    kinds = {kind: F.coalesce(kind, F.array()) for kind in runs.drop("row_key").columns}
+    return rows.join(runs, "row_key", "left").withColumns(kinds)
 
 
-def _split_large_buckets(
-    segments: DataFrame, min_length: int, places: int, folder: ScratchFolder
+def _near_copies(
+    shared: DataFrame, holders: DataFrame, rule: TrimRule, folder: ScratchFolder
 ) -> DataFrame:
-    """Split buckets, in whose windows the anchor has one of `places` places, until all are small.
+    """The `row_key` of each text that is a near copy of the first holder of some of its buckets.
 
-    Windows that have the anchor within one band of places share a longer stretch, which becomes
-    their anchor. Once a band is a single place, that is the whole window, and a bucket one segment.
+    A bucket thus yields one candidate for each of its texts, never all pairs.
     """
-    settled = []
-    while places > 1:
-        sizes = segments.groupBy("bucket").agg(F.count_distinct(_segment_key()).alias("size"))
-        large = store(sizes.where(F.col("size") > BUCKET_SIZE).select("bucket"), folder)
-        if large.isEmpty():
-            break
-        settled.append(segments.join(large, "bucket", "left_anti"))
-        places = -(-places // _BANDS)
-        crowded = segments.join(large, "bucket", "left_semi")
-        segments = store(_into_bands(crowded, min_length, places), folder)
-    for part in settled:
-        segments = segments.unionByName(part)
-    return segments
-
-
-def _into_bands(segments: DataFrame, min_length: int, places: int) -> DataFrame:
-    lead = F.col("lead")
-    nearest = lead - (F.length("bytes") - min_length)
-    bands = F.sequence((nearest / places).cast("int"), (lead / places).cast("int"))
-    band_start = F.col("band") * places
-    first, last = F.least(lead, band_start + places - 1), F.greatest(nearest, band_start)
-    anchor = F.substring("bytes", lead - band_start + 1, min_length - places + 1)
-    # Within a lambda, `lead` would mean the new column of that name, so the skip comes first.
-    banded = segments.withColumn("band", F.explode(bands)).withColumn("skip", lead - first)
-    return banded.select(
-        "row_key",
-        F.xxhash64("bucket", "band", anchor).alias("bucket"),
-        (first - band_start).alias("lead"),
-        F.substring("bytes", F.col("skip") + 1, first - last + min_length).alias("bytes"),
-        F.transform("starts", lambda start: start + F.col("skip")).alias("starts"),
+    anchors = shared.withColumn("anchors", F.explode("anchors"))
+    firsts = anchors.groupBy("anchors").agg(F.min("rank")["row_key"].alias("original"))
+    candidates = (
+        anchors.join(store(firsts, folder), "anchors")
+        .where(F.col("row_key") != F.col("original"))
+        .groupBy("row_key", "original", "n_anchors")
+        .count()
+        .where(F.col("count") >= _CANDIDATE_SHARE * F.col("n_anchors"))
     )
+    candidates = store(candidates.select("row_key", "original"), folder)
+    texts = holders.select("row_key", "data").distinct()
+    originals = texts.toDF("original", "original_data")
+    pairs = look_up(candidates, ["original"], "row_key", lambda ids: ids.join(originals, "original"))
 
+    def is_near(one: bytes, other: bytes) -> tuple[bool]:
+        ones, others = (_shingles(text, rule.shingle_words) for text in (one, other))
+        common = len(ones & others)
+        return (common / (len(ones) + len(others) - common) >= rule.similarity,)
 
-def _segment_key() -> Column:
-    return digest("bucket", "lead", "bytes").alias("key")
+    inputs = ["data", "original_data"]
+    compared = map_rows(pairs.join(texts, "row_key"), is_near, inputs, "near boolean", ["row_key"])
+    return compared.where("near").select("row_key")
 
 
-def _scan(segments: DataFrame, function: Callable, schema: str) -> DataFrame:
-    distinct = segments.groupBy("bucket", "lead", "bytes").agg(F.sum(F.size("starts")).alias("n"))
-    return map_groups(distinct.select("*", _segment_key()), ["bucket"], ["key"], function, schema)
+def _shingles(data: bytes, size: int) -> set[tuple[bytes, ...]]:
+    """The runs of `size` words, with A-Z in lower case. A shorter text is one run."""
+    words = data.lower().split()
+    return set(zip(*(islice(words, skip, None) for skip in range(size)))) or {tuple(words)}
 
 
 def _join_pieces(found: DataFrame, folder: ScratchFolder) -> DataFrame:
@@ -313,85 +290,55 @@ def _join_pieces(found: DataFrame, folder: ScratchFolder) -> DataFrame:
     )
 
 
-def _segment_bounds(hasher: RollingHash, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each segment of a text: its first window, and its anchor's position and hash."""
-    found, previous = [np.zeros((3, 0), np.int64)], -1
-    for start, hashes in hasher.blocks(data):
-        least = hashes >> _PLACE_BITS << _PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
-        reach = 1
-        while reach <= hasher.overlap:
-            step = min(reach, hasher.overlap + 1 - reach)
-            least = np.minimum(least[:-step], least[step:])
-            reach += step
-        windows = np.r_[0, np.flatnonzero(least[1:] != least[:-1]) + 1]
-        anchors = least[windows].view(np.int64) & (1 << int(_PLACE_BITS)) - 1
-        block = np.stack([windows + start, anchors + start, hashes[anchors].view(np.int64)])
-        found.append(block[:, 1:] if block[1, 0] == previous else block)
-        previous = block[1, -1]
-    return tuple(np.concatenate(found, axis=1))
-
-
-def _count_anchors(hasher: RollingHash, data: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(_segment_bounds(hasher, data or b"")[2], return_counts=True)
-
-
-def _cut_segments(hasher: RollingHash, data: bytes, wanted: list[int]) -> tuple[list[tuple]]:
-    starts, anchors, buckets = _segment_bounds(hasher, data)
-    ends = np.r_[starts[1:] + hasher.width + hasher.overlap - 1, len(data)]
-    chosen = np.stack([buckets, anchors - starts, starts, ends])[:, np.isin(buckets, wanted)]
-    segments: dict[tuple, list[int]] = {}
-    for bucket, lead, start, end in zip(*chosen.tolist()):
-        segments.setdefault((bucket, lead, data[start:end]), []).append(start)
-    return ([(*segment, places) for segment, places in segments.items()],)
-
-
 def _levels(
-    min_length: int, batch: pa.RecordBatch, bounds: np.ndarray
+    batch: pa.RecordBatch, bounds: np.ndarray, counts: Sequence[int]
 ) -> Iterator[tuple[int, Level]]:
-    segments, leads, counts = (batch[name].to_pylist() for name in ("bytes", "lead", "n"))
+    segments, leads, lengths = (batch[name].to_pylist() for name in ("bytes", "lead", "min_length"))
     for low, high in pairwise(bounds.tolist()):
         for level in maximal_repeats(
-            segments[low:high], leads[low:high], counts[low:high], min_length
+            segments[low:high], leads[low:high], counts[low:high], lengths[low]
         ):
             yield low, level
 
 
-def _cover(min_length: int, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The range of each segment that repeats cover. It is one range, as all hold the anchor."""
-    before, after = np.full(len(batch), -1, np.int32), np.zeros(len(batch), np.int32)
-    for base, (depth, suffixes, repeats) in _levels(min_length, batch, bounds):
-        longest = np.zeros(len(suffixes), np.int32)
+def _cover(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The range of each segment that repeats cover, and that which repeats of earlier segments
+    cover in its first occurrence. Each is one range, as all repeats hold the anchor."""
+    before, after = np.zeros((2, 2, len(batch)), np.int32)
+    for base, (depth, suffixes, repeats) in _levels(batch, bounds, [1] * len(batch)):
+        members, longest = np.add(suffixes, base), np.zeros((2, len(suffixes)), np.int32)
         for length, first, end in reversed(repeats):
-            longest[first:end] = length
-        members = np.add(suffixes, base)[longest > 0]
-        before[members] = np.maximum(before[members], depth)
-        after[members] = np.maximum(after[members], longest[longest > 0] - depth)
-    leads = batch["lead"].to_numpy()
-    covered = pa.record_batch({"key": batch["key"], "low": leads - before, "high": leads + after})
-    yield covered.filter(before >= 0)
-
-
-def _list_repeats(
-    min_length: int, batch: pa.RecordBatch, bounds: np.ndarray
-) -> Iterator[pa.RecordBatch]:
+            earliest = first + members[first:end].argmin()
+            spared = longest[1, earliest]
+            longest[:, first:end] = length
+            longest[1, earliest] = spared
+        before[:, members] = np.maximum(before[:, members], depth * (longest > 0))
+        after[:, members] = np.maximum(after[:, members], longest - depth)
+    leads, first = batch["lead"].to_numpy(), batch["first"]
+    lows, highs = leads - before, leads + after
+    has_copies = batch["n"].to_numpy() > 1
+    lows[0, has_copies] = 0
+    highs[0, has_copies] = pc.binary_length(batch["bytes"]).to_numpy()[has_copies]
+    covered = {
+        "key": batch["key"],
+        "low": lows[0],
+        "high": highs[0],
+        "first_row": first.field("rank").field("row_key"),
+        "first_start": first.field("anchor_at").to_numpy() - leads,
+        "first_low": lows[1],
+        "first_high": highs[1],
+    }
+    yield pa.record_batch(covered).filter(lows[0] < highs[0])
+
+
+def _list_repeats(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row for each repeat and segment. A repeat is named by its place in its first segment."""
-    keys, leads = batch["key"].to_pylist(), batch["lead"].to_pylist()
+    keys, leads, counts = (batch[name].to_pylist() for name in ("key", "lead", "n"))
     schema = pa.schema({"key": "binary", "piece": "binary", "skip": "int32", "length": "int32"})
-    for base, (depth, suffixes, repeats) in _levels(min_length, batch, bounds):
+    for base, (depth, suffixes, repeats) in _levels(batch, bounds, counts):
         listed = []
         for length, first, end in repeats:
             piece = keys[base + suffixes[first]] + b"%d:%d" % (depth, length)
             members = (base + number for number in suffixes[first:end])
             listed += ((keys[member], piece, leads[member] - depth, length) for member in members)
         yield pa.record_batch(list(zip(*listed)), schema=schema)
-
-
-def _merge_ranges(ranges: list[dict]) -> tuple[list[tuple[int, int]]]:
-    covered = ((at + one["low"], at + one["high"]) for one in ranges for at in one["starts"])
-    runs = []
-    for start, end in sorted(covered):
-        if runs and start <= runs[-1][1]:
-            runs[-1] = runs[-1][0], max(runs[-1][1], end)
-        else:
-            runs.append((start, end))
-    return (runs,)

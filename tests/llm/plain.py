@@ -1,6 +1,8 @@
 """The operators' definitions in plain Python, for comparison."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import groupby
 
 
 def spelling_variants(
@@ -20,3 +22,28 @@ def spelling_variants(
         while forms[root]:
             root = forms[root]
         yield word, forms[word], root, n, len(near[word]), words.get(forms[word])
+
+
+def repeats(rows: list[tuple], length: int) -> Iterator[tuple]:
+    """Counts every string of `length` bytes."""
+    texts = [(text or "").encode() for _, text in rows]
+    counts = Counter(t[at : at + length] for t in texts for at in range(len(t) - length + 1))
+    for (doc_id, _), text in zip(rows, texts):
+        gone = bytearray(len(text))
+        for at in range(len(text) - length + 1):
+            if counts[text[at : at + length]] > 1:
+                gone[at : at + length] = b"\1" * length
+        runs = (
+            list(run) for removed, run in groupby(range(len(text)), gone.__getitem__) if removed
+        )
+        kept = bytes(byte for byte, removed in zip(text, gone) if not removed)
+        yield doc_id, len(text), sum(gone), [(run[0], run[-1] + 1) for run in runs], kept
+
+
+def shingle_similarity(one: str, other: str) -> float:
+    """The Jaccard index of the texts' sets of five words in a row."""
+    ones, others = (
+        {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+        for words in (one.lower().split(), other.lower().split())
+    )
+    return len(ones & others) / len(ones | others)

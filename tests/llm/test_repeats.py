@@ -1,38 +1,26 @@
 import random
-from collections import Counter
-from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ratelake.llm import repeats
+from ratelake.llm import repeats, segments
+from ratelake.llm.frames import unpack
 from ratelake.llm.interval_tree import maximal_repeats
+from ratelake.session import scratch_folder
+from tests.llm import plain
 from tests.llm.corpus import CLASHING, frame, odd_rows, ordered, prose
 
 
-def by_brute_force(rows, length):
-    texts = [(text or "").encode() for _, text in rows]
-    counts = Counter(t[at : at + length] for t in texts for at in range(len(t) - length + 1))
-    for (doc_id, _), text in zip(rows, texts):
-        gone = bytearray(len(text))
-        for at in range(len(text) - length + 1):
-            if counts[text[at : at + length]] > 1:
-                gone[at : at + length] = b"\1" * length
-        runs = (
-            list(run) for removed, run in groupby(range(len(text)), gone.__getitem__) if removed
-        )
-        kept = bytes(byte for byte, removed in zip(text, gone) if not removed)
-        yield doc_id, len(text), sum(gone), [(run[0], run[-1] + 1) for run in runs], kept
-
-
 def assert_exact(spark, rows, length):
     found = repeats.cut_repeats(frame(spark, rows), length).collect()
-    plain = (
+    as_tuples = (
         (i, n, removed, list(map(tuple, spans)), bytes(kept))
         for i, n, removed, spans, kept in found
     )
-    assert ordered(plain) == ordered(by_brute_force(rows, length))
+    assert ordered(as_tuples) == ordered(plain.repeats(rows, length))
 
 
 def test_removal_equals_brute_force_at_the_usual_length(spark):
@@ -59,7 +47,7 @@ def test_removal_equals_brute_force_at_the_usual_length(spark):
 def test_removal_equals_brute_force_however_buckets_are_split(
     spark, monkeypatch, length, bucket_size
 ):
-    monkeypatch.setattr(repeats, "BUCKET_SIZE", bucket_size)
+    monkeypatch.setattr(segments, "BUCKET_SIZE", bucket_size)
     draw = random.Random(length)
     common = "".join(draw.choices("abé", k=40))
 
@@ -175,7 +163,124 @@ def test_a_text_with_thousands_of_spans_is_cut_exactly(spark):
     assert_exact(spark, [(1, "".join(f"{passage}{n}|{-n}" for n in range(3_000)))], len(passage))
 
 
-@pytest.mark.parametrize("operator", [repeats.cut_repeats, repeats.drop_repeats])
+@pytest.mark.parametrize("bucket_size", [10_000, 3])
+def test_searching_for_short_passages_too_leaves_the_long_repeats_exact(
+    spark, monkeypatch, bucket_size
+):
+    monkeypatch.setattr(segments, "BUCKET_SIZE", bucket_size)
+    draw, common = random.Random(1), prose("common", 60).split()
+    rows = [
+        (n, " ".join(w if draw.random() < 0.9 else draw.choice("a b c") for w in common[n % 9 :]))
+        for n in range(40)
+    ]
+    found = repeats.cut_repeats(frame(spark, rows), 70, min_words=6).collect()
+    assert ordered((*row[:3], bytes(row.kept)) for row in found) == ordered(
+        (*row[:3], row[4]) for row in plain.repeats(rows, 70)
+    )
+    assert all(sum(end - start for start, end in row.passages) >= row.n_removed for row in found)
+
+
+def test_no_bucket_exceeds_half_of_a_fair_share(spark):
+    # A third of the texts have one line, which is a little longer than a repeat must be.
+    line = prose("line", 8)
+    texts = [f"{prose(n, 6)} {line if n % 3 == 0 else n} {prose(-n - 0.5, 6)}" for n in range(3_000)]
+    rows, search = unpack(frame(spark, list(enumerate(texts))), "doc_id", "text"), segments.Search(40)
+
+    def sizes(_, bounds):
+        yield pa.record_batch({"size": np.diff(bounds)})
+
+    with scratch_folder(spark) as folder:
+        holders = rows.join(segments.shared_anchors(rows, search, folder), "row_key")
+        buckets = segments.Buckets(holders, search, folder)
+        found = [row.size for row in buckets.scan(sizes, "size long").collect()]
+        assert max(found) <= buckets.places.count() / 8 / 2 < 1_000
+    assert_exact(spark, list(enumerate(texts)), 40)
+
+
+def edited(text, *places):
+    return " ".join("edit" if at in places else word for at, word in enumerate(text.split(" ")))
+
+
+def trimmed(spark, rows, **settings):
+    found = repeats.trim_passages(frame(spark, rows), repeats.TrimRule(**settings))
+    assert found.columns == ["doc_id", "text", *CLASHING]
+    return ordered(found.select("doc_id", "text"))
+
+
+def test_of_near_copies_the_first_stays_whole_and_the_others_go(spark):
+    text, other = prose("original", 400), prose("other", 400)
+    # The second pair is alike enough, though no 51 words in a row are the same.
+    rows = [(7, text), (8, edited(text, 20, 100, 180, 260, 340)), (None, edited(text, 5))]
+    rows += [(1, edited(other, *range(40, 400, 48))), (2, other)]
+    assert trimmed(spark, rows) == [rows[3], rows[0]]
+
+
+def test_near_copies_are_found_down_to_the_least_similarity(spark):
+    draw, rows, near = random.Random(2), [], set()
+    for number in range(0, 400, 2):
+        size = draw.randint(60, 600)
+        text = prose(number, size)
+        copy = edited(text, *draw.sample(range(size), draw.randint(1, size // 30)))
+        rows += [(number, text), (number + 1, copy)]
+        if plain.shingle_similarity(text, copy) >= 0.8:
+            near.add(number + 1)
+    kept = dict(trimmed(spark, rows))
+    assert len(near) > 100 and not near & kept.keys()
+    assert all(kept[number - 1] == rows[number - 1][1] for number in near)
+    assert all(len(kept[number]) > 0.45 * len(text) for number, text in rows[::2])
+
+
+def test_boilerplate_goes_everywhere_but_a_quoted_text_stays_with_its_first_holder(spark):
+    footer, article = prose("footer", 60), prose("article", 300)
+    own = [f"{n}{prose(n, 150)}{n}" for n in range(5)]
+    rows = [(n, f"{own[n]} {footer}") for n in (0, 1)]
+    rows += [(2, f"{article} {own[2]}"), (3, f"{own[3]} {article} {own[4]}"), (4, article[:-300])]
+    assert trimmed(spark, rows) == [(0, own[0]), (1, own[1]), rows[2], (3, f"{own[3]}\n{own[4]}")]
+    assert trimmed(spark, rows, keep_first_above=0)[:2] == [rows[0], (1, own[1])]
+
+
+@pytest.mark.parametrize("bucket_size", [10_000, 3])
+def test_spans_that_occurred_before_equal_brute_force(spark, monkeypatch, bucket_size):
+    monkeypatch.setattr(segments, "BUCKET_SIZE", bucket_size)
+    draw = random.Random(3)
+    texts = ["".join(draw.choices("ab", k=draw.randint(0, 60))) for _ in range(60)]
+    seen, expected = set(), set()
+    for number, text in enumerate(texts):
+        for at in range(len(text) - 11):
+            if text[at : at + 12] in seen:
+                expected.update((number, place) for place in range(at, at + 12))
+            seen.add(text[at : at + 12])
+    rows, search = unpack(frame(spark, list(enumerate(texts))), "doc_id", "text"), segments.Search(12)
+    with scratch_folder(spark) as folder:
+        holders = rows.join(segments.shared_anchors(rows, search, folder), "row_key")
+        covered = repeats._covered(holders, search, folder).join(rows, "row_key")
+        found = covered.select("doc_id", "later.*").dropna().collect()
+    assert {(number, at) for number, start, end in found for at in range(start, end)} == expected
+
+
+def test_a_cut_neither_shortens_a_word_nor_joins_two(spark):
+    passage = prose("shared", 80)
+    first, *_, last = passage.split()
+    unspaced = "".join(map(chr, range(0x4E00, 0x4E00 + 140)))
+    one, other = prose(1, 100), prose(2, 100)
+    rows = [(1, f"{one} re{passage}é {one[::-1]}"), (2, f"{other} de{passage}è")]
+    rows += [(3, f"{prose(3, 90)}前{unspaced}後"), (4, f"{prose(4, 90)}上{unspaced}下")]
+    assert trimmed(spark, rows) == [
+        (1, f"{one} re{first}\n{last}é {one[::-1]}"),
+        (2, f"{other} de{first}\n{last}è"),
+        (3, f"{prose(3, 90)}前\n後"),
+        (4, f"{prose(4, 90)}上\n下"),
+    ]
+
+
+def test_trimming_leaves_odd_rows_as_they_are(spark):
+    assert trimmed(spark, odd_rows()) == ordered(odd_rows())
+    assert trimmed(spark, []) == []
+
+
+@pytest.mark.parametrize(
+    "operator", [repeats.cut_repeats, repeats.drop_repeats, repeats.trim_passages]
+)
 def test_the_last_pass_over_the_texts_needs_no_python(spark, capsys, operator):
     operator(frame(spark, [(1, "ab" * 500)])).explain()
     assert "Arrow" not in capsys.readouterr().out
