@@ -1,79 +1,51 @@
 """Finding benchmark items in training text: BM25 retrieval, then a check of the overlap.
 
 The items are indexed by their word trigrams, with BM25 weights scaled so that an item's own text
-scores 1. Every passage of every document is a query. Block-max WAND returns all items that reach
-their threshold, and each is then checked for how much of its question and answer the passage holds.
-An item's threshold is `min_score`, or less if a leak of it can score less, so retrieval loses none.
+scores 1. Items of similar length share an index, and every passage of every document, cut to suit
+that length, is a query to it. Block-max WAND returns all items that reach their threshold, and each
+is then checked for how much of its question and answer lies close together in the passage. An item's
+threshold is `min_score`, or less if a leak of it can score less. Retrieval therefore loses no leak,
+and a verdict depends on the text and the item alone.
 
 The index is broadcast in parts of bounded size and the corpus scanned once per part, so the texts
 are never shuffled to find the leaks.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.llm.batches import map_rows
 from ratelake.llm.frames import digest, repack, store, unpack
 from ratelake.llm.ordering import with_offsets
-from ratelake.llm.text import HASH_BASE, fold
-from ratelake.llm.wand import InvertedIndex
+from ratelake.llm.overlap import LeakRule, best_overlap, grams, word_hashes
+from ratelake.llm.wand import InvertedIndex, TermFilter
 from ratelake.session import scratch_folder
 from ratelake.sources.files import ScratchFolder
 
 # Words of items in one broadcast part of the index, which takes about 40 bytes a word.
 INDEX_WORDS = 1_000_000
-TERM_WORDS = 3
 K1, B = 1.2, 0.75
+_LEAST_STRIDE = 128
 _ROUNDING_MARGIN = 1 + 1e-9
 _MATCH_LIST = (
     "array<struct<item long, score double, question_overlap double, answer_overlap double>>"
 )
 
 
-@dataclass(frozen=True)
-class LeakRule:
-    """When a retrieved item counts as leaked.
-
-    A word of an item is found if it lies in a run of `run_words` words that the passage also has;
-    in a shorter question or answer, if all of that is there. An item has leaked if `item_share` of
-    its words are found, or `part_share` of its question's or its answer's and at least
-    `part_words`.
-    """
-
-    min_score: float = 0.15
-    run_words: int = 5
-    item_share: float = 0.5
-    part_share: float = 0.8
-    part_words: int = 13
-
-    @property
-    def term_words(self) -> int:
-        return min(TERM_WORDS, self.run_words)
-
-    def accepts(self, found: Sequence[int], sizes: Sequence[int]) -> bool:
-        """Whether so many found words of a question and an answer of these sizes are a leak."""
-        return sum(found) >= self.item_share * sum(sizes) or any(
-            n >= max(self.part_share * size, self.part_words) for n, size in zip(found, sizes)
-        )
-
-
 def split_items(items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """Read items that are one text: its last sentence is the `answer`, the rest the `question`.
 
     A single sentence is a question without an answer.
     """
     text = F.regexp_replace(F.col(text_col), r"\s+\z", "")
-    question = F.coalesce(
-        F.nullif(F.regexp_extract(text, r"(?s)\A(.*[.?!\n])\s", 1), F.lit("")), text
-    )
+    before_last = F.regexp_extract(text, r"(?s)\A.*([.?!\n](?=\s)|[。？！](?=.))", 0)
+    question = F.coalesce(F.nullif(before_last, F.lit("")), text)
     answer = F.substring(text, F.length(question) + 1, F.length(text))
     return items.select(
         F.col(id_col).alias("item_id"), question.alias("question"), answer.alias("answer")
@@ -90,12 +62,14 @@ def find_leaks(
     """Give each row its `doc_id`, whether it is `contaminated`, and its `leaks` in order of item.
 
     `items` has the columns `item_id`, `question` and `answer`. A leak is an `item_id` with the
-    `score`, `question_overlap` and `answer_overlap` of its best passage; an overlap is null where
-    the item lacks that part. Case, punctuation and spacing do not matter. Passages overlap by the
-    length of the longest item and cover texts of any length.
-
-    Null and empty texts are clean, and items of fewer than three words never match. Repeated items
-    count once. Repeated rows and null ids all appear, and other columns are ignored.
+    `question_overlap` and `answer_overlap` of the stretch that holds most of its words, and the BM25
+    `score` of the passage around that. Ties go to the stretch with more of the question, then to the
+    higher score. An overlap is null where the item lacks that part. Case, punctuation and spacing do
+    not matter, and texts and items of any length are searched whole.
+
+    Null and empty texts are clean. Every item with a word is sought, so one that is a single common
+    word will be found almost everywhere. Repeated items count once. Repeated rows and null ids all
+    appear, and other columns are ignored.
     """
     rows = unpack(documents, id_col, text_col)
     joined = rows.select("row_key", "doc_id").join(_leaks(rows, items, rule), "row_key", "left")
@@ -122,12 +96,12 @@ def _leaks(rows: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     """The `leaks` of each contaminated `row_key`."""
     with scratch_folder(rows.sparkSession) as folder:
         items = _number_items(items, rule, folder)
-        totals = F.count("*"), F.avg("length"), F.max("length"), F.max("part")
-        n_items, mean_length, longest, last_part = items.agg(*totals).first()
+        totals = F.count("*"), F.avg("length"), F.max("part") + 1
+        n_items, mean_length, parts = items.agg(*totals).first()
         postings = store(_postings(items, n_items, mean_length or 1), folder)
 
         found = [rows.select("row_key", F.lit(None).cast(_MATCH_LIST).alias("matches")).limit(0)]
-        for part in range(last_part + 1 if longest else 0):
+        for part in range(parts or 0):
             in_part = F.col("part") == part
             shared = rows.sparkSession.sparkContext.broadcast(
                 {
@@ -135,7 +109,7 @@ def _leaks(rows: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
                     "items": items.where(in_part).select("item", "question", "answer").toArrow(),
                 }
             )
-            scan = _scanner(shared, longest, rule)
+            scan = _scanner(shared, rule)
             matches = map_rows(rows, scan, ["data"], f"matches {_MATCH_LIST}", keep=["row_key"])
             found.append(store(matches.where(F.size("matches") > 0), folder))
             shared.destroy()
@@ -150,9 +124,9 @@ def _number_items(items: DataFrame, rule: LeakRule, folder: ScratchFolder) -> Da
     """The distinct items as hashed words and terms, numbered as `item` and dealt to a `part`."""
 
     def hashed(question: bytes | None, answer: bytes | None) -> tuple:
-        parts = _word_hashes(question), _word_hashes(answer)
-        terms = [_grams(np.concatenate(parts), rule.term_words)]
-        terms += (_grams(part, len(part)) for part in _short_leaks(parts, rule))
+        parts = word_hashes(question), word_hashes(answer)
+        terms = [grams(np.concatenate(parts), rule.term_words)]
+        terms += (grams(part, len(part)) for part in _short_leaks(parts, rule))
         return *parts, *np.unique(np.concatenate(terms), return_counts=True)
 
     texts = items.select(
@@ -162,7 +136,7 @@ def _number_items(items: DataFrame, rule: LeakRule, folder: ScratchFolder) -> Da
     outputs = "question array<long>, answer array<long>, term array<long>, tf array<long>"
     words = map_rows(texts, hashed, ["question", "answer"], outputs, keep=["item_id", "key"])
     words = words.withColumn("length", F.size("question") + F.size("answer"))
-    words = words.where(F.col("length") >= TERM_WORDS)
+    words = words.where(F.col("length") > 0)
     placed = with_offsets(store(words, folder), [], ["key"], F.col("length"), folder)
     numbered = placed.withColumns(
         {"item": F.col("rank"), "part": F.floor(F.col("offset") / INDEX_WORDS)}
@@ -182,34 +156,33 @@ def _postings(items: DataFrame, n_items: int, mean_length: float) -> DataFrame:
     )
 
 
-def _scanner(shared, stride: int, rule: LeakRule) -> Callable[[bytes | None], tuple[list[tuple]]]:
+def _scanner(shared, rule: LeakRule) -> Callable[[bytes | None], tuple[list[tuple]]]:
     def scan(data: bytes | None) -> tuple[list[tuple]]:
         held = shared.value
         if "searcher" not in held:
-            held["searcher"] = _Searcher(held["postings"], held["items"], stride, rule)
-        matches = sorted(held["searcher"].leaks(_word_hashes(data)), key=lambda match: match[1])
-        best = {match[0]: match for match in matches}
-        return (list(best.values()),)
+            held["searcher"] = _Searcher(held["postings"], held["items"], rule)
+        return (held["searcher"].leaks(word_hashes(data)),)
 
     return scan
 
 
 class _Searcher:
-    """One part of the index. Passages are two strides long and begin at every stride."""
+    """One part of the index, with the items grouped by their stride.
 
-    def __init__(self, postings: pa.Table, items: pa.Table, stride: int, rule: LeakRule):
+    That is a power of two, and at least the stretch within which the item must lie. Passages are
+    two strides long and begin at every stride, so one of them holds any such stretch.
+    """
+
+    def __init__(self, postings: pa.Table, items: pa.Table, rule: LeakRule):
         self._rows = {item: row for row, item in enumerate(items["item"].to_pylist())}
-        self._parts = items["question"], items["answer"]
-        self._stride, self._rule = stride, rule
-        self._index, self._boosts, self._term_sizes = None, {}, {rule.term_words}
-        if not len(postings):
-            return
+        self._parts, self._rule = (items["question"], items["answer"]), rule
+        self._boosts, self._term_sizes = {}, {rule.term_words}
         postings = postings.sort_by([("item", "ascending"), ("term", "ascending")])
         terms, numbers, counts, weights = (
             postings[name].to_numpy() for name in ("term", "item", "tf", "weight")
         )
         # WAND has one threshold for all, so an item that needs a lower one gets greater weights.
-        boosted = np.empty(len(weights))
+        boosted, strides = np.empty(len(weights)), np.empty(len(weights), np.int64)
         for low, high in pairwise([*np.unique(numbers, return_index=True)[1], len(numbers)]):
             item, own = int(numbers[low]), weights[low:high] / weights[low:high].sum()
             parts = self._words(item)
@@ -217,38 +190,46 @@ class _Searcher:
             self._boosts[item] = max(1.0, rule.min_score / float(least) * _ROUNDING_MARGIN)
             self._term_sizes.update(map(len, _short_leaks(parts, rule)))
             boosted[low:high] = own * self._boosts[item]
-        self._index = InvertedIndex(terms, numbers, boosted)
-
-    def leaks(self, words: np.ndarray) -> Iterator[tuple]:
-        if self._index is None:
+            reach = max(rule.reach(sum(map(len, parts))), _LEAST_STRIDE)
+            strides[low:high] = 1 << (reach - 1).bit_length()
+        self._terms = TermFilter(terms)
+        self._indexes = {
+            stride: InvertedIndex(*(x[strides == stride] for x in (terms, numbers, boosted)))
+            for stride in np.unique(strides).tolist()
+        }
+
+    def leaks(self, words: np.ndarray) -> list[tuple]:
+        """Each leaked item with its score and the found shares of its question and its answer."""
+        best: dict[int, tuple] = {}
+        for item, score, passage in self._retrieve(words):
+            if found := best_overlap(self._words(item), passage, self._rule):
+                best[item] = max(best.get(item, ()), (sum(found), found, score))
+        return [
+            (item, score, *(n / len(p) if len(p) else None for n, p in zip(found, self._words(item))))
+            for item, (_, found, score) in best.items()
+        ]
+
+    def _retrieve(self, words: np.ndarray) -> Iterator[tuple[int, float, np.ndarray]]:
+        """Each item that a passage retrieves, with the score and the passage."""
+        likely = np.hstack([self._terms.select(grams(words, size)) for size in self._term_sizes])
+        if not likely.size:
             return
-        known = np.hstack([self._index.locate(_grams(words, size)) for size in self._term_sizes])
-        places, terms = known[:, known[0].argsort()]
-        # WAND's first test, for all passages at once: can their terms reach the threshold at all?
-        bounds = np.bincount(places // self._stride, self._index.term_maxima[terms])
-        bounds = bounds + np.r_[bounds[1:], 0]
-        for start in np.flatnonzero(bounds >= self._rule.min_score) * self._stride:
-            end = start + 2 * self._stride
-            query = set(terms[slice(*np.searchsorted(places, [start, end]))].tolist())
-            for item, score in self._index.search(query, self._rule.min_score).items():
-                overlaps = self._verify(item, words[start:end])
-                if overlaps:
-                    yield item, round(score / self._boosts[item], 9), *overlaps
+        likely_places, likely_terms = likely[:, likely[0].argsort()]
+        for stride, index in self._indexes.items():
+            known, terms = index.locate(likely_terms)
+            places = likely_places[known]
+            # WAND's first test, for all passages at once: can their terms reach the threshold?
+            bounds = np.bincount(places // stride, index.term_maxima[terms])
+            bounds[:-1] += bounds[1:]
+            for start in np.flatnonzero(bounds >= self._rule.min_score) * stride:
+                end = start + 2 * stride
+                query = set(terms[slice(*np.searchsorted(places, [start, end]))].tolist())
+                for item, score in index.search(query, self._rule.min_score).items():
+                    yield item, round(score / self._boosts[item], 9), words[start:end]
 
     def _words(self, item: int) -> list[np.ndarray]:
         return [part[self._rows[item]].values.to_numpy() for part in self._parts]
 
-    def _verify(self, item: int, passage: np.ndarray) -> list[float | None] | None:
-        """The shares of the question and of the answer in the passage, if they make a leak."""
-        rule, found, sizes = self._rule, [], []
-        for words in self._words(item):
-            run = min(rule.run_words, len(words))
-            hits = np.isin(_grams(words, run), _grams(passage, run)) if run else None
-            found.append(np.count_nonzero(np.convolve(hits, np.ones(run))) if run else 0)
-            sizes.append(len(words))
-        is_leak = rule.accepts(found, sizes)
-        return [n / size if size else None for n, size in zip(found, sizes)] if is_leak else None
-
 
 def _short_leaks(parts: Sequence[np.ndarray], rule: LeakRule) -> list[np.ndarray]:
     """The parts that are shorter than a term, if they alone make a leak."""
@@ -272,24 +253,11 @@ def _least_score(
         in_runs = words - sum(len(part) for part in among if len(part) < rule.run_words)
         if not long or in_runs <= 0:
             return 0.0
-        own = np.concatenate([_grams(part, rule.term_words) for part in long])
+        own = np.concatenate([grams(part, rule.term_words) for part in long])
         return np.sort(shares[np.searchsorted(terms, own)])[: int(in_runs * terms_per_word)].sum()
 
-    scores = [lightest(parts, rule.item_share * sum(map(len, parts)))]
+    scores = [lightest(parts, rule.needed_of_item(sum(map(len, parts))))]
     for part in parts:
-        if len(part) >= rule.part_words:
-            scores.append(lightest([part], max(rule.part_share * len(part), rule.part_words)))
+        if len(part) >= rule.needed_of_part(len(part)):
+            scores.append(lightest([part], rule.needed_of_part(len(part))))
     return max(min(scores), shares.min())
-
-
-def _word_hashes(data: bytes | None) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, fold(data).split()), np.uint64).view(np.int64)
-
-
-def _grams(words: np.ndarray, size: int) -> np.ndarray:
-    """A hash of each run of `size` hashed words."""
-    count = max(0, len(words) - size + 1)
-    hashes = words[:count]
-    for shift in range(1, size):
-        hashes = hashes * (HASH_BASE >> 1 | 1) + words[shift : shift + count]
-    return hashes

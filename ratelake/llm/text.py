@@ -9,6 +9,13 @@ import numpy as np
 _ASCII_SIGNS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # In UTF-8: the signs and spaces of Latin-1, of General Punctuation and of CJK Punctuation.
 _OTHER_SIGNS = re.compile(rb"\xc2[\x80-\xbf]|\xe2[\x80\x81].|\xe3\x80.", re.DOTALL)
+# The Unicode blocks of scripts that are written without spaces: Thai, Lao, Tibetan and Myanmar;
+# Khmer; Hiragana and Katakana; and the Han ideographs.
+_UNSPACED = re.compile(
+    "[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+)
+_FULL_WIDTH_TO_ASCII = {code + 0xFEE0: code for code in range(ord("!"), ord("~") + 1)}
+_NARROW_BYTES = bytes(range(0xE0))
 
 # Any odd number with well-mixed bits; this is 2^64 divided by the golden ratio.
 HASH_BASE = 0x9E3779B97F4A7C15
@@ -23,6 +30,14 @@ def fold(data: bytes | None) -> bytes:
     return lower
 
 
+def words_of(data: bytes | None) -> list[bytes]:
+    """The words of the `fold`ed text. In a script without spaces, every character is a word."""
+    if data and data.translate(None, _NARROW_BYTES):
+        text = data.decode(errors="replace").translate(_FULL_WIDTH_TO_ASCII)
+        data = _UNSPACED.sub(r" \g<0> ", text).encode()
+    return fold(data).split()
+
+
 class RollingHash:
     """Polynomial hashes, modulo 2^64, of all strings of `width` bytes in a text.
 

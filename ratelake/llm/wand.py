@@ -13,6 +13,21 @@ import numpy as np
 BLOCK_SIZE = 32
 
 
+class TermFilter:
+    """A table by the leading bits of hashed terms, which rules out most others in one step."""
+
+    _BITS = 24
+
+    def __init__(self, terms: np.ndarray):
+        self._table = np.zeros(1 << self._BITS, bool)
+        self._table[terms >> 64 - self._BITS] = True
+
+    def select(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all known terms and of a few others, and the terms there."""
+        places = np.flatnonzero(self._table[terms >> 64 - self._BITS])
+        return places, terms[places]
+
+
 class InvertedIndex:
     """Postings of (term, item, weight), sorted by term and item, with maxima by term and block.
 

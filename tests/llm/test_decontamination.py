@@ -1,7 +1,10 @@
+import random
+
 import numpy as np
 import pytest
 
 from ratelake.llm import decontamination
+from ratelake.llm.overlap import LeakRule
 from ratelake.llm.wand import InvertedIndex
 from tests.llm.corpus import CLASHING, frame, odd_rows, ordered, prose
 
@@ -58,6 +61,7 @@ def test_planted_items_are_found_however_the_index_is_split(spark, monkeypatch,
             (3, 2, 29 / 30, 1.0),
             (4, 3, 1.0, 0.0),
             (4, None, 1.0, None),
+            (903, 8, 1.0, None),
             (None, 5, 1.0, 0.0),
         ]
     )
@@ -72,7 +76,7 @@ def test_every_passage_that_the_rule_accepts_is_retrieved(spark):
         *((n, f"{opening} {prose(f'rest {n}', 6)}", prose(f"end {n}", 30)) for n in range(1, 41)),
         (41, "Largest moon?", "Big Ganymede"),
     ]
-    rows = [(1, f"{prose(1, 50)} {answer}"), (2, opening), (3, "the largest moon")]
+    rows = [(1, f"{prose(1, 50)} {answer}"), (2, opening), (3, "big Ganymede, the largest moon")]
     rows += [(4, answer.rsplit(maxsplit=1)[0]), (5, opening.rsplit(maxsplit=1)[0])]
     found = decontamination.find_leaks(frame(spark, rows), frame(spark, items, ITEMS)).collect()
     leaks = {row.doc_id: [leak.item_id for leak in row.leaks] for row in found}
@@ -80,16 +84,120 @@ def test_every_passage_that_the_rule_accepts_is_retrieved(spark):
     assert all(leak.score < 0.15 for row in found if row.doc_id < 3 for leak in row.leaks)
 
 
+def leaked_items(spark, texts, items):
+    """For each text, the numbers of the items that it holds."""
+    benchmark = frame(spark, [(number, *item) for number, item in enumerate(items)], ITEMS)
+    found = decontamination.find_leaks(frame(spark, list(enumerate(texts))), benchmark)
+    return [[leak.item_id for leak in row.leaks] for row in found.orderBy("doc_id").collect()]
+
+
+def by_brute_force(words, parts, rule):
+    """The found shares of the question and the answer in the best of all windows, if it leaks."""
+
+    def found(part, window):
+        run = min(rule.run_words, len(part))
+        runs = {tuple(window[at : at + run]) for at in range(len(window))}
+        starts = (at for at in range(len(part) - run + 1) if tuple(part[at : at + run]) in runs)
+        return len({at + step for at in starts for step in range(run)})
+
+    def is_leak(counts):
+        return sum(counts) >= min(size, max(rule.item_share * size, rule.min_words)) or any(
+            n >= max(rule.part_share * len(part), rule.min_words) for n, part in zip(counts, parts)
+        )
+
+    size = sum(map(len, parts))
+    windows = (words[at : at + 2 * size + rule.slack_words] for at in range(len(words)))
+    leaks = filter(is_leak, ([found(part, window) for part in parts] for window in windows))
+    best = max(leaks, key=lambda counts: (sum(counts), counts), default=None)
+    return size and best and [n / len(part) if part else None for n, part in zip(best, parts)]
+
+
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(run_words=2, min_words=4, slack_words=0)])
+def test_leaks_equal_a_check_of_every_window_against_every_item(spark, rule):
+    draw = random.Random(0)
+
+    def words(*sizes):
+        return [f"w{draw.randrange(400)}" for _ in range(draw.choice(sizes))]
+
+    def with_pieces(item):
+        pieces = []
+        for part in draw.choices(item, k=4):
+            start, end = sorted(draw.choice([edge, draw.randint(0, len(part))]) for edge in (0, 99))
+            pieces += [*words(0, 1, 3, 20, 70), *part[start:end]]
+        return pieces
+
+    items = [(words(0, 2, 4, 7, 16, 30, 70), words(0, 1, 2, 4, 15)) for _ in range(25)]
+    texts = [with_pieces(draw.choice(items)) + with_pieces(draw.choice(items)) for _ in range(30)]
+    found = decontamination.find_leaks(
+        frame(spark, [(number, " ".join(text)) for number, text in enumerate(texts)]),
+        frame(spark, [(number, *map(" ".join, item)) for number, item in enumerate(items)], ITEMS),
+        rule,
+    )
+    expected = [
+        (doc_id, item_id, *shares)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (shares := by_brute_force(text, item, rule))
+    ]
+    leaks = [(row.doc_id, leak[0], *leak[2:]) for row in found.collect() for leak in row.leaks]
+    assert ordered(leaks) == ordered(expected) and len(expected) > 25
+
+
+def test_a_long_item_changes_no_verdict_on_another(spark):
+    words = prose("question", 24).split()
+    texts = [
+        f" {prose('between', gap)} ".join(" ".join(words[at : at + 8]) for at in (0, 8, 16))
+        for gap in (150, 5)
+    ]
+    items = [(" ".join(words), None), (prose("unrelated", 1_000), None)]
+    assert leaked_items(spark, texts, items) == leaked_items(spark, texts, items[:1]) == [[], [0]]
+
+
+def test_items_in_scripts_without_spaces_are_found(spark):
+    items = [("太阳系中最大的卫星是哪一颗？", "木卫三"), ("日本でいちばん高い山は何ですか。", "富士山")]
+    texts = [
+        "今天的问题是太阳系中最大的卫星是哪一颗?答案是木卫三。",
+        "クイズ：日本でいちばん高い山は何ですか",
+        "木卫三是一颗卫星，富士山是一座山。",
+    ]
+    assert leaked_items(spark, texts, items) == [[0], [1], []]
+
+
+def test_a_short_item_leaks_only_as_a_whole(spark):
+    items = [("Which of the following is a mammal?", "Whale"), ("Largest moon?", "It is")]
+    texts = [
+        "Please say which of the following is your home address",
+        "the weather today it is fine",
+        "Q: Which of the following is a mammal? (a) shark (b) whale",
+        f"Which of the following is a mammal? {prose('far', 100)} A whale.",
+        "It is the largest moon.",
+    ]
+    assert leaked_items(spark, texts, items) == [[], [], [0], [], [1]]
+
+
+def test_of_two_stretches_with_as_many_words_that_with_the_question_counts(spark):
+    question, answer, gap = prose("q", 20), prose("a", 20), prose("gap", 400)
+    rows = [(1, f"{answer} {gap} {question}"), (2, f"{question} {gap} {answer}")]
+    items = frame(spark, [(1, question, answer)], ITEMS)
+    found = decontamination.find_leaks(frame(spark, rows), items).collect()
+    assert [leak[2:] for row in found for leak in row.leaks] == [(1.0, 0.0)] * 2
+
+
 def test_clean_rows_stay_with_all_their_columns(spark):
     kept = decontamination.drop_leaks(frame(spark, ROWS), frame(spark, BENCHMARK, ITEMS))
-    assert ordered(kept) == ordered((*row, *CLASHING) for row in [*ROWS[5:7], *odd_rows()])
+    clean = [*ROWS[5:7], *(row for row in odd_rows() if row[1] != "one")]
+    assert ordered(kept) == ordered((*row, *CLASHING) for row in clean)
 
 
 def test_the_last_sentence_of_an_item_is_its_answer(spark):
     rows = [(1, "Two and two. How many?\nFour.\n"), (2, "Just one sentence."), (3, None)]
+    rows.append((4, "几个？四个。"))
     split = decontamination.split_items(frame(spark, rows, "item_id long, text string"))
     assert ordered(split) == [
-        (1, "Two and two. How many?", "\nFour."), (2, "Just one sentence.", ""), (3, None, None)
+        (1, "Two and two. How many?", "\nFour."),
+        (2, "Just one sentence.", ""),
+        (3, None, None),
+        (4, "几个？", "四个。"),
     ]
 
 
