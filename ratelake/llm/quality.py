@@ -2,11 +2,13 @@
 
 Each class is a Gaussian over the transformed statistics. Its covariance is shrunk towards the
 pooled one and towards a diagonal (Friedman, "Regularized Discriminant Analysis", 1989), so rare
-classes and constant statistics do no harm. Spark sums the moments of all labelled rows; only they
-reach the driver, where each covariance is factored once.
+classes and constant statistics do no harm. Only the texts of a bounded sample of the labelled
+documents are measured for the fit. Spark sums their moments, and the driver factors each covariance
+once.
 """
 
 import string
+import warnings
 from dataclasses import dataclass
 from itertools import islice
 from operator import eq
@@ -16,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.llm.batches import map_rows
-from ratelake.llm.frames import repack, unpack
+from ratelake.llm.frames import repack, store, unpack
+from ratelake.session import scratch_folder
 
 STATISTICS = (
     "length",
@@ -38,13 +41,21 @@ _SIGNS = [sign.encode() for sign in string.punctuation]
 _LEAST_VARIANCE = 1e-4
 
 
+class UnfittedModelWarning(UserWarning):
+    """There were too few labels to learn from, so no text is told from another."""
+
+
 @dataclass(frozen=True)
 class QualityModel:
-    """For labels 0 and 1: the mean, the inverse Cholesky factor and the highest log density."""
+    """For labels 0 and 1: the mean, the inverse Cholesky factor and the highest log density.
+
+    A model that is not `fitted` has learnt nothing and gives every text the chance 1.
+    """
 
     means: np.ndarray
     whiteners: np.ndarray
     peaks: np.ndarray
+    fitted: bool = True
 
     def probability(self, statistics: np.ndarray) -> float:
         """The chance of label 1, from the difference of the two Mahalanobis log densities."""
@@ -61,40 +72,55 @@ def fit(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
+    max_examples: int = 20_000,
 ) -> QualityModel:
-    """Learn from all documents whose id has a label of 0 or 1 in `labels`.
+    """Learn from the documents whose id has a label of 0 or 1 in `labels`.
+
+    Of each class, at most `max_examples` ids are drawn by their hash, and only their texts are
+    measured. The shares of the classes come from all labelled ids among the documents. `pooling` is
+    the weight of the pooled covariance in each class's own, and `shrinkage` that of the statistics'
+    overall variances.
 
-    `pooling` is the weight of the pooled covariance in each class's own, and `shrinkage` that of
-    the statistics' overall variances. A repeated label counts once, and an id with both labels in
-    both classes; null ids and other labels are ignored. With fewer than two examples of either
-    class nothing can be learnt, and the model scores every text 1.
+    A repeated label counts once, and an id with both labels in both classes; null ids and other
+    labels are ignored. With fewer than two examples of either class nothing can be learnt: the model
+    is then not `fitted`, and an `UnfittedModelWarning` says so.
     """
     marks = labels.select(
         F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label")
     )
-    rows = unpack(documents, id_col, text_col)
-    measured = map_rows(
-        rows, lambda data: (statistics(data),), ["data"], "x array<double>", keep=["doc_id"]
-    )
-    size = len(STATISTICS)
+    marks = marks.where(F.col("label").isin(0, 1))
+    rows, size = unpack(documents, id_col, text_col), len(STATISTICS)
     terms = [F.lit(1.0), *(F.col("x")[place] for place in range(size))]
-    upper = np.triu_indices(size + 1)
-    sums = (
-        measured.join(marks.where(F.col("label").isin(0, 1)).distinct(), "doc_id")
-        .groupBy("label")
-        .agg(F.array(*(F.sum(terms[i] * terms[j]) for i, j in zip(*upper))))
-    )
-    moments = np.zeros((2, size + 1, size + 1))
-    for label, values in sums.collect():
-        moments[label][upper] = moments[label].T[upper] = values
-    return model_from_moments(moments, pooling, shrinkage)
+    upper, moments = np.triu_indices(size + 1), np.zeros((2, size + 1, size + 1))
+    with scratch_folder(rows.sparkSession) as folder:
+        marks = store(marks.join(rows, "doc_id", "left_semi").distinct(), folder)
+        totals = np.array(marks.agg(*(F.count_if(F.col("label") == k) for k in (0, 1))).first())
+        bad, good = (_draw(marks, label, totals[label], max_examples) for label in (0, 1))
+        examples = rows.join(F.broadcast(bad.union(good)), "doc_id")
+        measured = map_rows(
+            examples, lambda data: (statistics(data),), ["data"], "x array<double>", keep=["label"]
+        )
+        sums = F.array(*(F.sum(terms[i] * terms[j]) for i, j in zip(*upper)))
+        for label, values in measured.groupBy("label").agg(sums).collect():
+            moments[label][upper] = moments[label].T[upper] = values
+    if moments[:, 0, 0].min() < 2:
+        counts = f"{totals[0]} bad and {totals[1]} good documents"
+        warnings.warn(f"{counts} are too few; every text will pass.", UnfittedModelWarning, 2)
+        peaks = np.array([-np.inf, 0])
+        return QualityModel(np.zeros((2, size)), np.zeros((2, size, size)), peaks, fitted=False)
+    return _model(moments * (totals / moments[:, 0, 0])[:, None, None], pooling, shrinkage)
+
 
+def _draw(marks: DataFrame, label: int, total: int, most: int) -> DataFrame:
+    """The `most` marks of a class with the least hashes. Only about twice as many are sorted."""
+    lot = F.pmod(F.xxhash64("doc_id"), 1 << 53) / (1 << 53)
+    likely = marks.where((F.col("label") == label) & (lot * int(total) < 2 * most + 100))
+    return likely.orderBy(lot).limit(most)
 
-def model_from_moments(moments: np.ndarray, pooling: float, shrinkage: float) -> QualityModel:
+
+def _model(moments: np.ndarray, pooling: float, shrinkage: float) -> QualityModel:
     """A model from each class's sum of the outer products of (1, statistics)."""
     counts, size = moments[:, 0, 0], moments.shape[1] - 1
-    if counts.min() < 2:
-        return QualityModel(np.zeros((2, size)), np.zeros((2, size, size)), np.array([-np.inf, 0]))
 
     def covariance(moment: np.ndarray) -> np.ndarray:
         mean = moment[0, 1:] / moment[0, 0]
@@ -129,7 +155,12 @@ def keep_good(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows, with all their columns, whose `score` is at least `threshold`."""
+    """The rows, with all their columns, whose `score` is at least `threshold`.
+
+    A model that is not fitted drops only blank texts, with an `UnfittedModelWarning`.
+    """
+    if not model.fitted:
+        warnings.warn("The model is not fitted; only blank texts go.", UnfittedModelWarning, 2)
     scored = _scored(unpack(documents, id_col, text_col), model, ["others", "data"])
     return repack(scored.where(F.col("score") >= threshold), documents, text_col)
 

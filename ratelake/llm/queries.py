@@ -122,13 +122,18 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance of being good, by a model that never saw the held-out labels."""
+    """Each document's chance of being good, by a model that never saw the held-out labels.
+
+    `fitted` is false if there were too few labels; the scores then mean nothing.
+    """
     documents = read_table(spark, data_dir, "documents")
-    return quality.score(documents, fit_quality_model(spark, data_dir, documents)).select(
+    model = fit_quality_model(spark, data_dir, documents)
+    return quality.score(documents, model).select(
         "doc_id",
         is_held_out(F.col("doc_id")).alias("held_out"),
         "score",
         (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+        F.lit(model.fitted).alias("fitted"),
     )
 
 

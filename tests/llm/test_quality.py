@@ -55,14 +55,41 @@ def test_odd_rows_are_all_scored_and_blank_ones_rejected(spark, model):
     assert len(good) >= 5 and ordered(quality.keep_good(documents, model)) == ordered(good)
 
 
-def test_without_labels_of_both_kinds_every_text_passes(spark):
-    model = quality.fit(frame(spark, ROWS), frame(spark, [(1, 1), (2, 1)], LABELS))
-    assert {row.score for row in quality.score(frame(spark, ROWS), model).collect()} == {1.0}
+def test_without_labels_of_both_kinds_every_text_passes_with_a_warning(spark, model):
+    documents = frame(spark, ROWS)
+    with pytest.warns(quality.UnfittedModelWarning, match="0 bad and 2 good"):
+        unfitted = quality.fit(documents, frame(spark, [(1, 1), (2, 1)], LABELS))
+    assert model.fitted and not unfitted.fitted
+    assert {row.score for row in quality.score(documents, unfitted).collect()} == {1.0}
+    with pytest.warns(quality.UnfittedModelWarning):
+        assert quality.keep_good(documents, unfitted).count() == len(ROWS)
+
+
+def test_only_a_bounded_sample_of_labelled_texts_is_measured(spark, monkeypatch):
+    measured, statistics = spark.sparkContext.accumulator(0), quality.statistics
+    labelled = {text.encode() for _, text in ROWS[:100]}
+
+    def counting(data):
+        if data not in labelled:
+            raise ValueError("a text without a label was measured")
+        measured.add(1)
+        return statistics(data)
+
+    # Most labels are of other documents, and must not use up the sample.
+    labels = [(number, int(number % 4 > 0)) for number in [*range(100), *range(1_000, 5_000)]]
+    with monkeypatch.context() as patch:
+        patch.setattr(quality, "statistics", counting)
+        model = quality.fit(frame(spark, ROWS), frame(spark, labels, LABELS), max_examples=30)
+    assert measured.value == 25 + 30
+    kept = quality.keep_good(frame(spark, ROWS[100:]), model).collect()
+    assert {row.doc_id for row in kept} == {number for number in range(100, 200) if number % 4}
 
 
 def test_an_empty_table_has_no_scores(spark):
     nothing = frame(spark, [])
-    assert quality.score(nothing, quality.fit(nothing, frame(spark, [], LABELS))).collect() == []
+    with pytest.warns(quality.UnfittedModelWarning):
+        model = quality.fit(nothing, frame(spark, [], LABELS))
+    assert quality.score(nothing, model).collect() == []
 
 
 def test_held_out_labels_are_predicted(spark):
