@@ -1,71 +1,82 @@
 """The licence of every file in a tree: its own notice, or else that of the nearest licence file.
 
-Notices are recognised by the cosine of sparse TF-IDF vectors. Document frequencies come from all
-files, so words that are common in the corpus count for little. Licences then pass down the tree by
-a join of every directory's ancestors to the directories that hold a licence file.
+Notices are recognised by the cosine of sparse TF-IDF vectors (`notices`). Document frequencies come
+from all files, so words that are common in the corpus count for little. Licences then pass down the
+tree by a join of every directory's ancestors to the directories that hold a licence file.
 """
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.llm.batches import map_rows
 from ratelake.llm.frames import store
-from ratelake.llm.license_templates import DEFAULT_TEMPLATES, Template
-from ratelake.llm.text import fold
+from ratelake.llm.license_templates import Template, default_templates
+from ratelake.llm.notices import Matcher, terms_in
 from ratelake.operators.skew import look_up
 
-LICENSE_FILE = r"(?i)(^|/)(un)?(licen[sc]e|copying)([-_][^/.]*)?(\.(txt|md|rst))?$"
-UNKNOWN = "NOASSERTION"
-# Lines that belong to one notice lie at most this far apart.
-_LINE_GAP = 2
+# The names of licence files: LICENSE, MIT-LICENSE, LICENSE-GPL-2.0.txt, COPYING.LESSER and the like.
+_SHORT_NAME = "(a?gpl|lgpl|lesser|lib|mit|bsd|apache|mpl)"
+LICENSE_FILE = (
+    rf"(?i)(^|/)({_SHORT_NAME}[-_])?(un)?(licen[sc]e|copying)\d?"
+    rf"(([-_]|\.\d|\.{_SHORT_NAME})[^/.]*+)*+(\.(txt|md|rst))?$"
+)
 
 
 def scan_licenses(
     files: DataFrame,
-    templates: Sequence[Template] = DEFAULT_TEMPLATES,
+    templates: Sequence[Template] | None = None,
     threshold: float = 0.75,
     id_col: str = "doc_id",
     path_col: str = "path",
     text_col: str = "text",
 ) -> DataFrame:
-    """Give each row its `doc_id`, `path`, `license`, `similarity`, `origin` and `license_path`.
+    """Give each row its `doc_id`, `path`, `license`, `similarity`, `origin`, `license_path` and
+    whether the licence is `disputed`.
 
     A file's own notice counts wherever it stands in the text; its `origin` is `header`, or
-    `license_file` in a file named like LICENSE or COPYING. Other files have `inherited` the licence
-    of the nearest directory above them with such a file, or have `none` and nulls. A licence file
-    that resembles no template gives NOASSERTION, so a licence further up does not show through it.
-    Of several notices or licence files the one that matches the most wording wins, then the most
-    similar, then the last by name. `license_path` names the file that decided.
-
-    Null and empty texts have no notice, and a null path inherits nothing. Repeated rows and null
-    ids all appear, and other columns are ignored. The templates travel with the job.
+    `license_file` in a file named like LICENSE or COPYING. An SPDX tag is taken at its word. Other
+    files have `inherited` the licence of the nearest directory above them with such a file, or have
+    `none` and nulls. "All rights reserved" in a header counts only where nothing is inherited.
+
+    NOASSERTION stands for a notice that is not clearly one licence's, and for a licence file that
+    resembles no template, so a licence further up does not show through. Of several notices or
+    licence files the one that matches the most wording wins, then the most similar, then the last by
+    name. `license_path` names the file that decided; an inherited licence is `disputed` if a licence
+    file beside that one says something else.
+
+    Null and empty texts have no notice, texts of any length are read whole, and a null path inherits
+    nothing. Repeated rows and null ids all appear, and other columns are ignored. The `templates`,
+    by default the `default_templates`, travel with the job.
     """
+    templates = default_templates() if templates is None else templates
     rows = files.select(
         F.col(id_col).alias("doc_id"),
         F.col(path_col).alias("path"),
         F.col(text_col).cast("binary").alias("data"),
     ).withColumn("is_license_file", F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False)))
-    matcher = _Matcher(templates, _inverse_frequencies(rows, templates), threshold)
+    matcher = Matcher(templates, _inverse_frequencies(rows, templates), threshold)
     outputs = "evidence double, similarity double, license string"
     keep = ["doc_id", "path", "is_license_file"]
     scanned = store(map_rows(rows, matcher, ["data", "is_license_file"], outputs, keep=keep))
 
     own = F.struct("evidence", "similarity", "license", F.col("path").alias("license_path"))
+    own = own.withField("disputed", F.lit(False))
     # Every directory ends in a slash, and the root is the empty text.
     scanned = scanned.withColumns(
         {"own": own, "directory": F.regexp_extract("path", r"(?s)\A(.*/)", 1)}
     )
     declared = scanned.where("is_license_file").groupBy("directory").agg(
-        F.max("own").alias("above")
+        F.max("own").withField("disputed", F.min("license") != F.max("license")).alias("above")
     )
     nearest = _nearest_ancestors(scanned.select("directory").distinct(), declared)
     joined = look_up(scanned, ["directory"], "path", lambda asked: asked.join(nearest, "directory"))
 
-    has_own = F.col("license").isNotNull()
+    is_grant = F.col("is_license_file") | (F.col("evidence") > 0)
+    has_own = F.col("license").isNotNull() & (is_grant | F.col("above").isNull())
     decided = F.when(has_own, F.col("own")).otherwise(F.col("above"))
     origin = (
         F.when(F.col("is_license_file"), "license_file")
@@ -80,17 +91,19 @@ def scan_licenses(
         decided["similarity"].alias("similarity"),
         origin.alias("origin"),
         decided["license_path"].alias("license_path"),
+        decided["disputed"].alias("disputed"),
     )
 
 
 def _inverse_frequencies(rows: DataFrame, templates: Sequence[Template]) -> dict[bytes, float]:
-    """The IDF of the templates' words, among all files and the templates themselves."""
-    in_templates = Counter(word for t in templates for word in set(fold(t.text.encode()).split()))
+    """The IDF of the templates' terms, among all files and the families of licences."""
+    wording = {(t.family, term) for t in templates for term in terms_in(t.text.encode())}
+    in_templates = Counter(term for _, term in wording)
     vocabulary = frozenset(in_templates)
 
     # The empty word stands in every file, and so counts them.
     def known(data: bytes | None) -> tuple[list[bytes]]:
-        return ([b"", *vocabulary.intersection(fold(data).split())],)
+        return ([b"", *vocabulary.intersection(terms_in(data))],)
 
     words = map_rows(rows, known, ["data"], "words array<binary>").select(
         F.explode("words").alias("word")
@@ -98,7 +111,7 @@ def _inverse_frequencies(rows: DataFrame, templates: Sequence[Template]) -> dict
     in_files = Counter(
         {bytes(word): count for word, count in words.groupBy("word").count().collect()}
     )
-    total = in_files[b""] + len(templates)
+    total = in_files[b""] + len({template.family for template in templates})
     return {word: math.log1p(total / (in_files[word] + in_templates[word])) for word in vocabulary}
 
 
@@ -117,77 +130,3 @@ def _nearest_ancestors(directories: DataFrame, declared: DataFrame) -> DataFrame
         .groupBy("directory")
         .agg(F.max_by("above", "depth").alias("above"))
     )
-
-
-class _Matcher:
-    """Finds the template that a text's best notice resembles, by an inverted list of words."""
-
-    def __init__(self, templates: Sequence[Template], idf: Mapping[bytes, float], threshold: float):
-        self._idf, self._threshold = idf, threshold
-        self._unknown_idf = sum(idf.values()) / max(1, len(idf))
-        self._licenses = [template.license for template in templates]
-        self._norms: list[float] = []
-        self._postings: dict[bytes, list[tuple[int, float]]] = {}
-        # Any passage that reaches the threshold holds one of these: a template's other words are
-        # together too light to reach it.
-        self._cues: set[bytes] = set()
-        for number, template in enumerate(templates):
-            vector, norm = self._vector(fold(template.text.encode()).split())
-            self._norms.append(norm)
-            light = 0.0
-            for word in sorted(vector, key=lambda word: (vector[word], word)):
-                self._postings.setdefault(word, []).append((number, vector[word] / norm))
-                light += (vector[word] / norm) ** 2
-                if light >= threshold**2:
-                    self._cues.add(word)
-
-    def __call__(self, data: bytes | None, is_license_file: bool) -> tuple:
-        lines = [line.split() for line in fold(data).splitlines()]
-        matches = [
-            match
-            for words in self._passages(lines, is_license_file)
-            for match in self._match(words)
-        ]
-        return max(matches, default=(None, None, UNKNOWN if is_license_file else None))
-
-    def _passages(self, lines: list[list[bytes]], whole: bool) -> Iterator[list[bytes]]:
-        """Each line with a cue, the paragraph around it, and each run of such lines."""
-        cued = [number for number, words in enumerate(lines) if not self._cues.isdisjoint(words)]
-        spans = {(0, len(lines))} if whole else set()
-        run_start = paragraph_end = 0
-        for place, number in enumerate(cued):
-            if place == 0 or number - cued[place - 1] > _LINE_GAP:
-                run_start = number
-            if place + 1 == len(cued) or cued[place + 1] - number > _LINE_GAP:
-                spans.add((run_start, number + 1))
-            if number >= paragraph_end:
-                start = paragraph_end = number
-                while start > 0 and lines[start - 1]:
-                    start -= 1
-                while paragraph_end < len(lines) and lines[paragraph_end]:
-                    paragraph_end += 1
-                spans.add((start, paragraph_end))
-            spans.add((number, number + 1))
-        for start, end in spans:
-            yield [word for line in lines[start:end] for word in line]
-
-    def _match(self, words: list[bytes]) -> Iterator[tuple[float, float, str]]:
-        """The most similar template, if it is similar enough, with the weight of its wording."""
-        vector, norm = self._vector(words)
-        cosines: Counter[int] = Counter()
-        for word in sorted(vector.keys() & self._postings.keys()):
-            for number, weight in self._postings[word]:
-                cosines[number] += weight * vector[word] / norm
-        for number, cosine in cosines.most_common(1):
-            if cosine >= self._threshold:
-                yield (
-                    cosine * self._norms[number], min(round(cosine, 9), 1.0), self._licenses[number]
-                )
-
-    def _vector(self, words: list[bytes]) -> tuple[dict[bytes, float], float]:
-        """Sublinear TF times IDF, and its norm. A word of no template has their mean IDF."""
-        vector = {
-            word: (1 + math.log(count)) * self._idf.get(word, self._unknown_idf)
-            for word, count in Counter(words).items()
-        }
-        return vector, math.hypot(*vector.values())

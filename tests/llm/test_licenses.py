@@ -1,17 +1,20 @@
 import math
+import random
 import textwrap
+from collections import Counter
 
+import numpy as np
 import pytest
 
-from ratelake.llm.license_templates import DEFAULT_TEMPLATES, Template
+from ratelake.llm.license_templates import Template, default_templates
 from ratelake.llm.licenses import scan_licenses
+from ratelake.llm.notices import terms_in
 from tests.llm.corpus import frame, ordered, prose
 
 FILES = "doc_id long, path string, text string"
-LONGEST = {
-    t.license: " ".join(t.text.split())
-    for t in sorted(DEFAULT_TEMPLATES, key=lambda t: len(t.text))
-}
+BY_LENGTH = sorted(default_templates(), key=lambda template: len(template.text))
+FULL = {t.license: t.text for t in BY_LENGTH}
+LONGEST = {t.license: " ".join(t.text.split()) for t in BY_LENGTH if len(t.text) < 2_000}
 
 
 def as_comment(text):
@@ -66,7 +69,138 @@ def test_notices_are_recognised_and_the_nearest_licence_file_is_inherited(spark)
     ]
     rows = [*enumerate(tree), (1, tree[1]), (None, tree[0])]
     found = scan_licenses(frame(spark, [(i, *file[:2]) for i, file in rows], FILES))
-    assert ordered(found.drop("similarity")) == ordered((i, file[0], *file[2:]) for i, file in rows)
+    expected = ((i, file[0], *file[2:]) for i, file in rows)
+    assert ordered(found.drop("similarity", "disputed")) == ordered(expected)
+
+
+def licenses_of(spark, files, others=0):
+    """The licence of each of the files, in a tree with so many other files of plain prose."""
+    filler = {f"other/{n}": f"This is the work of a {prose(n, 9)}" for n in range(others)}
+    rows = [(number, *file) for number, file in enumerate((files | filler).items())]
+    found = scan_licenses(frame(spark, rows, FILES)).collect()
+    return {row.path: row.license for row in found if row.path in files}
+
+
+# Notices as they are written in the wild, not as the templates have them. The holders are made up.
+CREATIVE = "This article is licensed under the Creative Commons {} License."
+GNU = """Example is free software: you can redistribute it and/or modify it under the terms of the
+GNU {} Public License as published by the Free Software Foundation, version {}."""
+HEADERS = [
+    ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+    ("Text licensed under CC-BY-ND 3.0", "CC-BY-ND-3.0"),
+    (CREATIVE.format("Attribution-NonCommercial-ShareAlike 4.0 International"), "CC-BY-NC-SA-4.0"),
+    (CREATIVE.format("Attribution-NoDerivatives 4.0 International"), "CC-BY-ND-4.0"),
+    (CREATIVE.format("Attribution Non-Commercial No Derivatives 3.0"), "CC-BY-NC-ND-3.0"),
+    (CREATIVE.format("Attribution 4.0"), "CC-BY-4.0"),
+    (CREATIVE.format("Attribution 2.5"), "NOASSERTION"),
+    ("See http://creativecommons.org/licenses/by-nc/4.0/", "CC-BY-NC-4.0"),
+    (GNU.format("Affero General", 3), "AGPL-3.0"),
+    (GNU.format("Lesser General", 2.1), "LGPL-2.1"),
+    (GNU.format("Lesser General", 3), "LGPL-3.0"),
+    (GNU.format("General", 2), "GPL-2.0"),
+    (GNU.format("General", "unknown"), "NOASSERTION"),
+    ("Released under the GPLv3.", "GPL-3.0"),
+    ("SPDX-License-Identifier: GPL-2.0", "GPL-2.0"),
+    ("SPDX-License-Identifier: (EUPL-1.2 OR GPL-2.0+) */", "(EUPL-1.2 OR GPL-2.0+)"),
+    (f"{LONGEST['MIT']} The Software shall be used for Good, not Evil.", "NOASSERTION"),
+    (f"{LONGEST['Apache-2.0']} Not for commercial use.", "NOASSERTION"),
+    (f"All rights reserved. {LONGEST['BSD-2-Clause']}", "BSD-2-Clause"),
+    ("Unauthorized copying of this file is strictly prohibited.", "LicenseRef-Proprietary"),
+]
+
+
+@pytest.mark.parametrize("others", [0, 3_000])
+def test_a_header_gets_its_own_licence_and_never_a_siblings(spark, others):
+    files = {f"p/{n}.py": as_comment(text) + "\nimport os\n" for n, (text, _) in enumerate(HEADERS)}
+    found = licenses_of(spark, files | {"p/LICENSE": FULL["MIT"]}, others)
+    assert [(text, found[path]) for path, (text, _) in zip(files, HEADERS)] == HEADERS
+
+
+@pytest.mark.parametrize("others", [0, 3_000])
+def test_every_template_is_told_from_all_others(spark, others):
+    expected, files = {}, {}
+    for number, template in enumerate(default_templates()):
+        text = template.text if len(template.text) > 2_000 else as_comment(template.text)
+        for path in (f"{number}/LICENSE", f"code/{number}.c"):
+            files[path], expected[path] = f"Copyright 2020 Ana Example\n\n{text}", template.license
+    assert licenses_of(spark, files, others) == expected
+
+
+def test_a_full_text_that_was_changed_is_not_taken_for_the_original(spark):
+    # The Affero licence is the GPL under another name, without the last paragraph on libraries.
+    affero = FULL["GPL-3.0"].rpartition("\n\n")[0].replace("GNU General", "GNU Affero General")
+    files = {
+        "a/LICENSE": affero.replace("GNU GENERAL", "GNU AFFERO GENERAL"),
+        "b/LICENSE": f"Commons Clause License Condition v1.0\n\n{FULL['Apache-2.0']}",
+        "c/LICENSE": f"All rights reserved.\n\n{prose('own terms', 200)}",
+        "d/LICENSE": "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: GPL-2.0",
+    }
+    found = licenses_of(spark, files)
+    assert [found[path] for path in files] == ["AGPL-3.0", *["NOASSERTION"] * 3]
+
+
+def test_licence_files_are_known_by_their_usual_names(spark):
+    names = ["COPYING.LESSER", "LICENSE-GPL-2.0.txt", "MIT-LICENSE", "licence.md", "COPYING3.LIB"]
+    others = ["license.py", "license_test.go", "licenses.json", "LICENSE-2.0.c", "nolicense"]
+    files = {"LICENSE": FULL["MIT"]}
+    for name in names + others:
+        files |= {f"{name}/{name}": FULL["LGPL-3.0"], f"{name}/main.c": ""}
+    found = licenses_of(spark, files)
+    assert [found[f"{name}/main.c"] for name in names + others] == ["LGPL-3.0"] * 5 + ["MIT"] * 5
+
+
+def test_a_reservation_never_beats_a_grant(spark):
+    header = "// Copyright 2020 The Example Authors.\n// All rights reserved.\n\npackage main"
+    rows = [
+        (1, "p/LICENSE", FULL["BSD-3-Clause"]),
+        (2, "p/main.go", header),
+        (3, "q/main.go", header),
+        (4, "r/COPYING", "All rights reserved."),
+        (5, "r/LICENSE", "Licensed under the ISC License."),
+        (6, "r/main.go", ""),
+    ]
+    found = scan_licenses(frame(spark, rows, FILES)).where("path LIKE '%.go'")
+    assert ordered(found.select("doc_id", "license", "origin", "disputed")) == [
+        (2, "BSD-3-Clause", "inherited", False),
+        (3, "LicenseRef-Proprietary", "header", False),
+        (6, "ISC", "inherited", True),
+    ]
+
+
+def test_the_scan_equals_a_dense_cosine_and_a_walk_up_the_tree(spark):
+    draw, templates = random.Random(0), default_templates()
+    folders = {"".join(f"{draw.choice('ab')}/" for _ in range(draw.randint(1, 6))) for _ in range(70)}
+    files = {f"{folder}main.c": prose(folder, 20) for folder in sorted(folders)}
+    for folder, template in zip(draw.sample(sorted(folders), 18), reversed(BY_LENGTH)):
+        files[f"{folder}LICENSE"] = " ".join(w for w in template.text.split() if draw.random() < 0.99)
+
+    texts = [Counter(terms_in(text.encode())) for text in files.values()]
+    wordings = [Counter(terms_in(template.text.encode())) for template in templates]
+    uses = {(t.family, term) for t, wording in zip(templates, wordings) for term in wording}
+    holders = Counter(term for _, term in uses)
+    total = len(files) + len({family for family, _ in uses})
+    idf = {
+        term: math.log1p(total / (n + sum(term in text for text in texts)))
+        for term, n in holders.items()
+    }
+    terms = list(set().union(*texts, *wordings))
+    usual = np.mean([idf[term] for wording in wordings for term in wording])
+    weights = np.array([idf.get(term, usual) for term in terms])
+
+    def units(counts):
+        tf = np.array([[count[term] for term in terms] for count in counts])
+        vectors = (tf > 0) * (1 + np.log(tf.clip(1))) * weights
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    cosines = dict(zip(files, units(texts) @ units(wordings).T))
+    rows = [(number, *file) for number, file in enumerate(files.items())]
+    for row in scan_licenses(frame(spark, rows, FILES)).collect():
+        above = [f"{row.path[:end]}LICENSE" for end in range(row.path.rfind("/") + 1, -1, -2)]
+        nearest = next((path for path in above if path in files), None)
+        assert row.license_path == nearest
+        if nearest:
+            assert row.license == templates[cosines[nearest].argmax()].license
+            assert row.similarity == pytest.approx(cosines[nearest].max())
 
 
 def test_similarity_is_the_cosine_with_frequencies_from_all_files(spark):
