@@ -153,6 +153,11 @@ class DayTable(Table):
         labels = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
         return sort_days(map(_day, labels))
 
+    def writes(self, day: Day) -> int:
+        """How many writes have left files in a day's folder. Spark names those of one write alike."""
+        names = files.child_names(self.spark, self._folder(day))
+        return len({re.sub(r"^part-\d+-|[-.]c\d+\..*", "", name) for name in names})
+
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The table, or some days of it, as every other user of the catalog sees it."""
         rows = super().read().select(self.schema.names)

@@ -2,18 +2,19 @@
 
 A late quote can change a candle, a session or an alert, so these jobs log the distinct quotes. An
 increment reads back only the hours that it touches and appends its results. Only a late quote makes
-a job look further back, and then only for its own coin.
+a job look further, and then only as far as its own coin's neighbouring days.
 """
 
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.analytics import intraday
-from ratelake.analytics.exploration import only_coins
 from ratelake.analytics.returns import priced
 from ratelake.functions.utc import HOUR_SECONDS, slot_number, utc_day
 from ratelake.operators import timeline
@@ -23,12 +24,16 @@ from ratelake.plans.lake import Lake
 from ratelake.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, extend, record
 from ratelake.session import scratch_folder
 from ratelake.sources import files
-from ratelake.sources.tables import Day, DayTable, distinct_days
+from ratelake.sources.files import ScratchFolder
+from ratelake.sources.tables import Day, DayTable, distinct_days, files_by_day, on_days
 from ratelake.streaming.boards import QUOTE_ORDER
+from ratelake.streaming.nearby import AHEAD, BACK, nearest_rows
 from ratelake.streaming.runner import StreamJob
 
 ALERT_MOVE = 0.1
 SESSION_PAUSE_SECONDS = 1_800
+# A day's closing quotes are merged once more increments than this have added to them.
+MAX_APPENDS = 8
 
 TIMED_QUOTE = record(quote_id=LONG, name=STRING, timestamp=TIMESTAMP, dt_partition=DATE)
 PRICED_QUOTE = extend(TIMED_QUOTE, rate=DOUBLE)
@@ -169,7 +174,8 @@ class MoveAlerts(QuoteLogJob):
 
     Quotes that come in order need only their coin's last quote. A late one can add, change or
     withdraw alerts on its own day and on the next day with a quote of its coin. The closing quotes
-    that every increment leaves find that day, and give each day its starting point.
+    that every increment leaves find that day, and give each day its starting point. They are stored
+    by day, sorted by coin and merged from time to time, so a late quote opens few files.
     """
 
     name = "move_alerts"
@@ -177,38 +183,43 @@ class MoveAlerts(QuoteLogJob):
     def __init__(self, lake: Lake):
         super().__init__(lake)
         schema = extend(PRICED_QUOTE, previous_quote_id=LONG, previous_rate=DOUBLE, move=DOUBLE)
-        self.last = lake.table("state", "last_rates", PRICED_QUOTE)
-        self.closes = lake.day_table("state", "closing_rates", PRICED_QUOTE)
+        self.last = lake.table("state", "last_quotes", extend(PRICED_QUOTE, first_day=DATE))
+        self.closes = lake.day_table("state", "closing_rates", PRICED_QUOTE, "name")
         self.alerts = lake.day_table("live", "move_alerts", schema)
 
     def apply(self, increment: DataFrame) -> None:
         # The last quotes are replaced at the very end. An increment that is applied again after
         # that looks late, and repairing it changes nothing.
         last = self.last.stored()
-        if last is None and (closes := self.closes.stored()) is not None:
-            last = latest(closes, ["name"], QUOTE_ORDER)
         reach = self.remember(increment)
         with scratch_folder(self.lake.spark) as scratch:
+            if last is None and (closes := self.closes.stored()) is not None:
+                last = scratch.keep(_last_rows(closes, None, QUOTE_ORDER))
             newest = scratch.keep(latest(increment, _COIN_DAY, QUOTE_ORDER))
-            self.closes.append(newest)
+            self._add_closes(newest)
             chain = increment.distinct()
             if last is not None:
                 late = scratch.keep(self._late_coins(increment, last))
                 if not late.isEmpty():
-                    self._repair(
-                        scratch.keep(self._affected(newest.join(late, "name", "left_semi")))
-                    )
-                starts = last.join(newest, "name", "left_semi")
+                    self._repair(scratch.keep(self._affected(newest.join(late, "name"), scratch)))
+                starts = last.join(newest, "name", "left_semi").drop("first_day")
                 chain = chain.unionByName(starts).join(late, "name", "left_anti")
-                newest = newest.unionByName(last)
             self.alerts.append_new(self._large_moves(chain), "quote_id", reach.days, reach.hours)
-            self.last.rewrite(latest(newest, ["name"], QUOTE_ORDER))
+            self.last.rewrite(_last_rows(newest, last, QUOTE_ORDER))
+
+    def _add_closes(self, newest: DataFrame) -> None:
+        earlier = set(self.closes.days())
+        grown = earlier.intersection(self.closes.append(newest))
+        if days := sorted(day for day in grown if self.closes.writes(day) > MAX_APPENDS):
+            self.closes.rewrite(latest(self.closes.stored(days), _COIN_DAY, QUOTE_ORDER), days)
 
     @staticmethod
     def _late_coins(increment: DataFrame, last: DataFrame) -> DataFrame:
+        """The coins with a quote before their last, and their `first_day` and `last_day` so far."""
         place = F.struct(*QUOTE_ORDER)
         earliest = increment.groupBy("name").agg(F.min(place).alias("earliest"))
-        return earliest.join(last, "name").where(F.col("earliest") <= place).select("name")
+        late = earliest.join(last, "name").where(F.col("earliest") <= place)
+        return late.select("name", "first_day", F.col("dt_partition").alias("last_day"))
 
     @staticmethod
     def _large_moves(quotes: DataFrame) -> DataFrame:
@@ -221,12 +232,15 @@ class MoveAlerts(QuoteLogJob):
         )
         return moves.where(F.abs("move") > ALERT_MOVE)
 
-    def _affected(self, touched: DataFrame) -> DataFrame:
+    def _affected(self, touched: DataFrame, scratch: ScratchFolder) -> DataFrame:
         """The coins and days to work out again. `start` is the close of the coin's preceding day,
         unless that day is among them itself."""
-        in_order = history(*_COIN_DAY)
+        in_order, days, day = history(*_COIN_DAY), self.closes.days(), F.col("dt_partition")
+        closes = touched.select(PRICED_QUOTE.names)
+        for side, has_day in ((BACK, day > F.col("first_day")), (AHEAD, day < F.col("last_day"))):
+            nearest = nearest_rows(touched.where(has_day), side, self.closes.read, days, scratch)
+            closes = closes.unionByName(nearest)
         touched = touched.select(*_COIN_DAY, F.lit(True).alias("touched"))
-        closes = self.closes.read().join(touched, "name", "left_semi")
         return (
             latest(closes, _COIN_DAY, QUOTE_ORDER)
             .join(touched, _COIN_DAY, "left")
@@ -258,8 +272,9 @@ class ChangeSinceClose(StreamJob):
     """Write each priced quote once to `live.quote_changes`, with its change since the coin's last
     close in `refined`, by default the lake's refined table.
 
-    `state.last_closes` has each coin's newest close, and is rebuilt when the refined files change.
-    The history itself is read only for coins with a quote that is not newer than that close.
+    `state.last_closes` has each coin's newest close. New refined days are merged into it, and it is
+    rebuilt if an old one changes. For a quote that is not newer than that close, the history is read
+    backwards from the quote's day, and only until its coin has a close.
     """
 
     name = "change_since_close"
@@ -268,7 +283,7 @@ class ChangeSinceClose(StreamJob):
     def __init__(self, lake: Lake, refined: DataFrame | None = None):
         super().__init__(lake)
         self.refined = refined
-        close = record(coin_name=STRING, date=DATE, exchange_rate=DOUBLE)
+        close = record(name=STRING, dt_partition=DATE, exchange_rate=DOUBLE, first_day=DATE)
         schema = extend(PRICED_QUOTE, close_date=DATE, close_rate=DOUBLE, perc_diff=DOUBLE)
         self.last_closes = lake.table("state", "last_closes", close)
         self.changes = lake.day_table("live", "quote_changes", schema)
@@ -279,30 +294,55 @@ class ChangeSinceClose(StreamJob):
     def apply(self, increment: DataFrame) -> None:
         reach = Reach.of(increment)
         refined = self.lake.refined_rates.read() if self.refined is None else self.refined
-        closes = self._last_closes(refined)
-        quoted = increment.groupBy(F.col("name").alias("coin_name")).agg(
-            F.min(utc_day("timestamp")).alias("first_day")
-        )
-        late = quoted.join(closes, "coin_name").where(F.col("first_day") <= F.col("date"))
-        if not late.isEmpty():
-            earlier = refined.where(F.col("dt_partition") < max(reach.days))
-            closes = closes.unionByName(only_coins(earlier, late).select(closes.columns))
-        changes = intraday.change_since_close(increment.distinct(), only_coins(closes, quoted))
-        self.changes.append_new(changes, "quote_id", reach.days, reach.hours)
+        last = self._last_closes(refined)
+        quoted = increment.select("name", utc_day("timestamp").alias("day")).distinct()
+        is_late = F.col("day").between(F.date_add("first_day", 1), F.col("dt_partition"))
+        late = quoted.join(last, "name").where(is_late)
+        closes = last.join(quoted, "name", "left_semi").drop("first_day")
+        with scratch_folder(self.lake.spark) as scratch:
+            late = scratch.keep(late.select("name", F.col("day").alias("dt_partition"), "first_day"))
+            first, end = late.agg(F.min("first_day"), F.max("dt_partition")).first()
+            if first:
+                days = [first + timedelta(number) for number in range((end - first).days)]
+                earlier = nearest_rows(late, BACK, partial(self._closes, refined), days, scratch)
+                closes = closes.unionByName(earlier)
+            closes = closes.withColumnsRenamed({"name": "coin_name", "dt_partition": "date"})
+            changes = intraday.change_since_close(increment.distinct(), closes)
+            self.changes.append_new(changes, "quote_id", reach.days, reach.hours)
+
+    @staticmethod
+    def _closes(refined: DataFrame, days: Sequence[Day] | None = None) -> DataFrame:
+        rows = refined if days is None else refined.where(on_days("dt_partition", days))
+        return priced(rows).select(F.col("coin_name").alias("name"), "dt_partition", "exchange_rate")
 
     def _last_closes(self, refined: DataFrame) -> DataFrame:
-        path = f"{self.last_closes.path}_source.json"
-        paths = files.behind(refined)
-        source = {"files": files.version_of(paths)}
-        if not paths or files.read_note(self.lake.spark, path) != source:
-            self.last_closes.replace(latest(priced(refined), ["coin_name"], ["date"]))
-            files.write_note(self.lake.spark, path, source)
+        spark, path = self.lake.spark, f"{self.last_closes.path}_source.json"
+        by_day = files_by_day(refined, "dt_partition") or {None: files.behind(refined)}
+        versions = {str(day): files.version_of(paths) for day, paths in by_day.items() if paths}
+        known = files.read_note(spark, path)
+        if not known or not known.items() <= versions.items():
+            files.write_note(spark, path, {})
+            self.last_closes.replace(_last_rows(self._closes(refined), None, ["dt_partition"]))
+        elif new_days := [day for day in by_day if str(day) not in known]:
+            closes = self._closes(refined, new_days)
+            self.last_closes.rewrite(_last_rows(closes, self.last_closes.stored(), ["dt_partition"]))
+        if known != versions:
+            files.write_note(spark, path, versions)
         return self.last_closes.read()
 
     def result(self) -> DataFrame:
         return self.changes.read().drop("dt_partition")
 
 
+def _last_rows(rows: DataFrame, last: DataFrame | None, order: Sequence[str]) -> DataFrame:
+    """Each coin's last row and its `first_day`, from a few `rows` a day and the `last` ones so far."""
+    rows = rows.withColumn("first_day", F.col("dt_partition"))
+    rows = rows if last is None else rows.unionByName(last)
+    newest = F.max_by(F.struct(*rows.drop("first_day").columns), F.struct(*order)).alias("newest")
+    coins = rows.groupBy("name").agg(newest, F.min("first_day").alias("first_day"))
+    return coins.select("newest.*", "first_day")
+
+
 def _any_of(conditions: Sequence[Column]) -> Column:
     """Joined as a balanced tree, so that years of days do not make an expression too deep."""
     if len(conditions) < 2:

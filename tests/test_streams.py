@@ -22,6 +22,7 @@ from tests.builders import (
     data_files,
     jan,
     quote,
+    quotes_frame,
     refined_frame,
     refined_row,
     spoil,
@@ -173,6 +174,72 @@ def test_an_increment_in_order_reads_no_earlier_day_and_rewrites_no_day(
     assert today.count() == 1
 
 
+def spoil_all_but(lake, days):
+    """Corrupt every file of the lake's other days."""
+    by_day = (file for file in data_files(lake.root) if "dt_partition=" in str(file))
+    spoil(file for file in by_day if not any(str(day) in str(file) for day in days))
+
+
+def apply(job, *rows):
+    job.apply(job.prepare(quotes_frame(job.lake.spark, rows)))
+
+
+@pytest.mark.parametrize("first_day", [10, -60])
+def test_a_late_quote_opens_only_the_days_around_it_however_long_the_history(lake, first_day):
+    job = signals.MoveAlerts(lake)
+    days_of = {"A": range(first_day, 31), "GAPS": (first_day, 17, 23, 30), "NEW": (21,)}
+    backlog = [(coin, day) for coin, days in days_of.items() for day in days]
+    apply(job, *(quote(n, coin, at(jan(day)), 100) for n, (coin, day) in enumerate(backlog)))
+
+    spoil_all_but(lake, list(map(jan, range(16, 25))))
+    apply(job, quote(901, "GAPS", at(jan(20)), 200), quote(902, "NEW", at(jan(20)), 200))
+    assert_rows(
+        job.result().select("name", "timestamp", "move"),
+        [("GAPS", at(jan(20)), 1.0), ("GAPS", at(jan(23)), -0.5), ("NEW", at(jan(21)), -0.5)],
+    )
+    near = list(map(jan, (19, 20, 21)))
+    spoil_all_but(lake, near)
+    apply(job, quote(903, "A", at(jan(20), 1), 200))
+    assert_rows(job.alerts.read(near).where("name = 'A'").select("move"), [(1.0,), (-0.5,)])
+
+
+def test_the_closes_of_a_day_are_merged_before_they_pile_up(lake, monkeypatch):
+    monkeypatch.setattr(signals, "MAX_APPENDS", 2)
+    job, writes = signals.MoveAlerts(lake), []
+    for number in range(4):
+        apply(job, quote(number, "AB"[number == 0], at(jan(1), number), 100 + number))
+        writes.append(job.closes.writes(jan(1)))
+    assert writes == [1, 2, 1, 2]
+    assert_rows(job.closes.read().select("quote_id"), [(0,), (2,), (3,)])
+
+
+@pytest.mark.parametrize("first_day", [10, -60])
+def test_a_late_quote_looks_back_only_to_its_coins_close(spark, lake, first_day):
+    days_of = {"A": range(first_day, 31), "GAPS": (first_day, 17, 30), "NEW": (20, 21)}
+    rows = [refined_row(coin, jan(day), 100 + day) for coin, days in days_of.items() for day in days]
+    lake.refined_rates.replace(refined_frame(spark, [*rows, refined_row("GAPS", jan(19), 0)]))
+    job = signals.ChangeSinceClose(lake)
+    apply(job, quote(0, "A", at(jan(31))))
+
+    spoil_all_but(lake, list(map(jan, range(16, 20))))
+    lake.refined_rates.replace(refined_frame(spark, [refined_row("A", jan(31), 131)]))
+    late = (quote(number, coin, at(jan(20))) for number, coin in enumerate(days_of, 1))
+    apply(job, *late, quote(4, "A", at(jan(32))))
+    assert_rows(
+        job.changes.read([jan(20), jan(32)]).select("quote_id", "close_rate"),
+        [(1, 119.0), (2, 117.0), (3, None), (4, 131.0)],
+    )
+
+
+def test_a_corrected_day_changes_the_last_close(spark, lake):
+    job = signals.ChangeSinceClose(lake)
+    lake.refined_rates.replace(refined_frame(spark, [refined_row("A", jan(1), 1)]))
+    for number, rate in enumerate((2, None)):
+        lake.refined_rates.replace(refined_frame(spark, [refined_row("A", jan(2), rate)]))
+        apply(job, quote(number, "A", at(jan(3), number)))
+    assert_rows(job.result().select("quote_id", "close_rate"), [(0, 2.0), (1, 1.0)])
+
+
 def test_compacting_keeps_only_the_current_version_of_a_candle(lake, tmp_path):
     job = signals.HourlyCandles(lake)
     for number in (1, 2):
