@@ -1,13 +1,13 @@
-"""The market as a whole: concentration, breadth, size classes, survival and indices."""
+"""The market as a whole: concentration, breadth, size classes, survival, indices and causes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelake.analytics.exploration import TOP
 from ratelake.analytics.returns import daily_returns
 from ratelake.functions.measures import not_negative, positive
 from ratelake.functions.utc import month_label, month_start
-from ratelake.operators.calendar import calendar, history, last_day
+from ratelake.operators.calendar import calendar, history, last_day, with_calendar
 from ratelake.operators.quantiles import MEDIAN, exact_quantiles
 from ratelake.operators.ranking import largest_first, top_per_group
 
@@ -46,6 +46,45 @@ def concentration(refined: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     )
 
 
+def cap_attribution(refined: DataFrame) -> DataFrame:
+    """Per date and `cause`: how many `coins` changed the market's total cap, and by how much.
+
+    A date is compared with the preceding one that has any cap. A coin on both contributes to `price`
+    and to `supply`. Any other brings its whole cap, as `new` or `returned`, or takes it away, as
+    `gone` or `paused`. A date's `amount_billion` therefore add up to the change of the total.
+    """
+    cap, supply, coin = F.col("market_cap"), F.col("supply_ammount"), history()
+    price = cap / supply
+    rows = with_calendar(refined.where((cap > 0) & (supply > 0)), "date").withColumns(
+        {
+            "seen_before": F.lag("date").over(coin),
+            "seen_next": F.lead("date").over(coin),
+            "by_price": F.lag(supply).over(coin) * (price - F.lag(price).over(coin)),
+            "by_supply": price * (supply - F.lag(supply).over(coin)),
+        }
+    )
+    before, after = F.col("seen_before"), F.col("seen_next")
+    stays = before == F.col("previous_day")
+    enters, leaves = ~before.eqNullSafe(F.col("previous_day")), ~after.eqNullSafe(F.col("next_day"))
+
+    def part(day: str, applies: Column, cause: Column | str, amount: Column) -> Column:
+        cause = F.when(applies, cause).alias("cause")
+        return F.struct(F.col(day).alias("date"), cause, amount.alias("amount"))
+
+    parts = F.array(
+        part("date", stays, "price", F.col("by_price")),
+        part("date", stays, "supply", F.col("by_supply")),
+        part("date", enters, F.when(before.isNull(), "new").otherwise("returned"), cap),
+        part("next_day", leaves, F.when(after.isNull(), "gone").otherwise("paused"), -cap),
+    )
+    return (
+        rows.select(F.inline(parts))
+        .where(F.col("cause").isNotNull())
+        .groupBy("date", "cause")
+        .agg(F.count("*").alias("coins"), (F.sum("amount") / 1e9).alias("amount_billion"))
+    )
+
+
 def breadth(refined: DataFrame) -> DataFrame:
     """Per date: rising, falling and unchanged coins, their exact median return, and the running
     sum of rising minus falling."""

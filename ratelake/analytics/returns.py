@@ -14,6 +14,12 @@ def priced(refined: DataFrame) -> DataFrame:
     return refined.where(F.col("exchange_rate") > 0)
 
 
+def within_range(refined: DataFrame) -> DataFrame:
+    """The priced rows whose rate lies between the day's low and high, as a slipped one does not."""
+    in_range = F.col("exchange_rate").between(F.col("lowest_rate"), F.col("highest_rate"))
+    return priced(refined).where(in_range)
+
+
 def daily_returns(refined: DataFrame) -> DataFrame:
     """The priced rows that follow a priced calendar day, with `previous_rate` and the change
     since then as `daily_return` and as `log_return`."""

@@ -6,9 +6,21 @@ from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratelake import schemas
-from ratelake.plans import dimension, ingest, maintenance, refine, scheduled, screening
+from ratelake.functions.utc import day_start
+from ratelake.plans import (
+    dimension,
+    ingest,
+    known_rates,
+    maintenance,
+    refine,
+    retention,
+    scheduled,
+    screening,
+    trusted,
+)
 from ratelake.plans.lake import Lake
 from ratelake.plans.report import write_report
 from ratelake.queries import all_queries
@@ -108,6 +120,29 @@ def compact(lake: Lake, arguments: Arguments) -> None:
     maintenance.compact(lake.raw_quotes, days=_days(arguments))
 
 
+def expire(lake: Lake, arguments: Arguments) -> None:
+    """Move old raw quotes to an archive, but for each coin's last quote of a day."""
+    _say("Archived", retention.expire(lake, arguments.before, arguments.archive))
+
+
+def trust(lake: Lake, arguments: Arguments) -> None:
+    """Publish refined days with their evident faults repaired, and log every changed value."""
+    _say("Published", trusted.publish(lake, lake.refined_rates.read(_days(arguments))))
+
+
+def remember(lake: Lake, arguments: Arguments) -> None:
+    """Add the raw quotes that arrived on some days to the history of what was known when."""
+    start, end = _range(arguments)
+    since, until = (day_start(F.lit(day)) for day in (start, end + timedelta(1)))
+    arrived = (F.col("loaded_at") >= since) & (F.col("loaded_at") < until)
+    _say("Revised", known_rates.apply_arrivals(lake, lake.raw_quotes.read().where(arrived)))
+
+
+def recall(lake: Lake, arguments: Arguments) -> None:
+    """Write the daily rates as they were known after a day's load."""
+    known_rates.as_known_after(lake, arguments.day).write.parquet(arguments.output)
+
+
 def update_dimensions(lake: Lake, arguments: Arguments) -> None:
     """Bring the current and the versioned coin dimension up to date with the raw snapshots."""
     snapshots = lake.raw_coins.read()
@@ -185,6 +220,16 @@ def build_parser() -> argparse.ArgumentParser:
     command("compact", compact)
     command("dimensions", update_dimensions)
     command("repair", repair, dated=False)
+    command("trust", trust)
+    command("remember", remember)
+
+    sub = command("recall", recall, dated=False)
+    sub.add_argument("--day", type=date.fromisoformat, required=True, help="the day of the load")
+    sub.add_argument("--output", required=True, help="a new folder for the rates as Parquet")
+
+    sub = command("expire", expire, dated=False)
+    sub.add_argument("--before", type=date.fromisoformat, required=True, help="first day to stay")
+    sub.add_argument("--archive", required=True, help="the archive table's folder")
 
     sub = command("report", report, dated=False)
     sub.add_argument("--day", type=date.fromisoformat, required=True, help="the ranking day")

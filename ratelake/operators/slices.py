@@ -92,3 +92,28 @@ def with_previous(
         .withColumn("previous", F.coalesce("previous", F.when(same_group, cut.dropFields(*keys))))
         .drop(SLICE, "_cut")
     )
+
+
+def with_position(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    draw_by: str,
+    slice_rows: int = SLICE_ROWS,
+) -> DataFrame:
+    """Add each row's `position` in its group, counted from 0, and the `group_size`.
+
+    This is `row_number` for groups of any size. A count for each group and slice is broadcast, so
+    the groups must be few, such as days; keys must not be null. `rows` is read three times.
+    """
+    sliced = Slices(rows, [*keys, *order], draw_by, slice_rows).assign(rows)
+    group, size = Window.partitionBy(*keys), F.col("count")
+    starts = sliced.groupBy(*keys, SLICE).count().select(
+        *keys,
+        SLICE,
+        (F.sum(size).over(group.orderBy(SLICE)) - size).alias("position"),
+        F.sum(size).over(group).alias("group_size"),
+    )
+    in_slice = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*order)) - 1
+    placed = sliced.join(F.broadcast(starts), [*keys, SLICE])
+    return placed.withColumn("position", F.col("position") + in_slice).drop(SLICE)

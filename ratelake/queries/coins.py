@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratelake.analytics import coins
+from ratelake.analytics import coins, events
 from ratelake.plans import dimension
 from ratelake.plans.lake import Lake
 from ratelake.sources.dataset import read_refined, read_snapshots
@@ -47,6 +47,12 @@ def lineage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return coins.lineage_history(read_refined(spark, data_dir), read_snapshots(spark, data_dir))
 
 
+def listing_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How coins fare against the market in the two weeks around a listing, delisting or rename."""
+    happenings = events.listing_events(read_snapshots(spark, data_dir))
+    return events.event_study(happenings, read_refined(spark, data_dir))
+
+
 def _load(spark: SparkSession, data_dir: str, job: Callable) -> DataFrame:
     """Run a dimension job for the backlog of snapshots, then again for the newest."""
     lake = Lake.scratch(spark)

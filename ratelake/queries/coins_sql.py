@@ -1,5 +1,7 @@
 """The coin dimensions and coin-list reports, stated in DuckDB SQL."""
 
+from ratelake.queries.shared_sql import IN_RANGE
+
 _LISTINGS = """
 listings AS (
   SELECT DISTINCT name AS ticker, dt_partition AS day, crypto_info.symbol AS symbol,
@@ -99,3 +101,31 @@ FROM refined_rates r LEFT JOIN ({TICKER_LINEAGE}) l ON l.ticker = r.coin_name
 QUALIFY row_number() OVER (PARTITION BY coalesce(l.current_ticker, r.coin_name), date
                            ORDER BY r.coin_name <> l.current_ticker, r.coin_name) = 1
 """
+
+LISTING_EVENT_STUDY = f"""
+WITH {_LISTINGS}, {IN_RANGE},
+spans AS (SELECT ticker, min(day) AS first_day, max(day) AS last_day FROM listings GROUP BY ALL),
+events(ticker, event, day) AS (
+  SELECT ticker, 'listed', day FROM spans JOIN snapshots ON day = first_day AND number > 1
+  UNION ALL
+  SELECT ticker, 'delisted', next_day FROM spans JOIN snapshots ON day = last_day
+  UNION ALL
+  SELECT new.ticker, 'renamed', new.day
+  FROM listings new JOIN snapshots USING (day)
+  JOIN listings old ON old.ticker = new.ticker AND old.day = previous_day
+  WHERE old.display_name <> new.display_name
+),
+excesses AS (
+  SELECT new.coin_name, new.date, new.exchange_rate / old.exchange_rate AS ratio,
+    ratio / median(ratio) OVER (PARTITION BY new.date) AS excess
+  FROM in_range new JOIN in_range old ON old.coin_name = new.coin_name AND old.date = new.date - 1
+),
+means AS (
+  SELECT event, CAST(date - day AS INT) AS offset_days, count(*) AS observations,
+    geomean(excess) AS excess_growth
+  FROM events JOIN excesses ON coin_name = ticker AND abs(date - day) <= 14
+  GROUP BY ALL
+)
+SELECT *, product(excess_growth) OVER (PARTITION BY event ORDER BY offset_days) AS cumulative_growth
+FROM means
+"""

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.analytics.coins import attribute_columns
-from ratelake.plans import ingest, maintenance, refine, scheduled
+from ratelake.functions.utc import utc_day
+from ratelake.plans import ingest, known_rates, maintenance, refine, retention, scheduled, trusted
 from ratelake.plans.lake import Lake
 from ratelake.queries import DEFAULT_DAY
-from ratelake.schemas import COIN_LIST, ENDPOINTS, RATES
+from ratelake.schemas import COIN_LIST, ENDPOINTS, MEASURE_SOURCES, RATES
 from ratelake.session import materialize
 from ratelake.sources.dataset import read_quotes, read_refined, read_responses, table_path
 from ratelake.sources.service import RecordedService
-from ratelake.sources.tables import on_days, write_days
+from ratelake.sources.tables import distinct_days, on_days, write_days
 
 
 def fetch_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +120,39 @@ def compact_raw_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_refined_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the history with its evident faults corrected or blanked; the trusted table."""
+    lake = Lake.scratch(spark)
+    trusted.publish(lake, read_refined(spark, data_dir))
+    return trusted.trusted_rates(lake).read()
+
+
+def point_in_time_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the backlog of loads and then the newest; every daily rate with when it was known."""
+    lake, quotes = Lake.scratch(spark), read_quotes(spark, data_dir)
+    load_day = utc_day("loaded_at")
+    is_newest = load_day.isin(distinct_days(quotes, load_day)[-1:])
+    for arrivals in (quotes.where(~is_newest), quotes.where(is_newest)):
+        known_rates.apply_arrivals(lake, arrivals)
+    history = known_rates.history(lake).read()
+    return history.select("coin_name", "date", "known_from", "known_to", "quote_id", *MEASURE_SOURCES)
+
+
+def expire_raw_rates(
+    spark: SparkSession, data_dir: str, cut_off: date = date(2023, 1, 16)
+) -> DataFrame:
+    """Store the raw quotes and archive the old intraday ones; where each quote lies afterwards."""
+    lake = Lake.scratch(spark)
+    archive_path = lake.path("archive", "quotes")
+    lake.raw_quotes.replace(read_quotes(spark, data_dir))
+    retention.expire(lake, cut_off, archive_path)
+    raw = lake.raw_quotes.read().withColumn("tier", F.lit("raw"))
+    archived = retention.archive_at(lake, archive_path).read().withColumn("tier", F.lit("archive"))
+    quote = ["name", "timestamp", "dt_partition"]
+    copies = raw.unionByName(archived).groupBy("quote_id", "tier", *quote, "rates.rate").count()
+    return copies.select("quote_id", "tier", F.col("count").alias("copies"), *quote, "rate")
+
+
 def _attach_quotes(lake: Lake, data_dir: str) -> str:
     return lake.attach("raw_rates", table_path(lake.spark, data_dir, "raw_rates"))
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratelake.analytics import comovement, market, rankings
+from ratelake.analytics import backtest, comovement, market, rankings
 from ratelake.queries import DEFAULT_DAY
 from ratelake.sources.dataset import read_refined
 
@@ -29,6 +29,16 @@ def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.concentration(read_refined(spark, data_dir))
 
 
+def market_cap_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's change of the total cap, split into prices, supplies and coins that come or go."""
+    return market.cap_attribution(read_refined(spark, data_dir))
+
+
+def backtest_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What weekly portfolios of past winners and losers would have earned after trading costs."""
+    return backtest.momentum(read_refined(spark, data_dir))
+
+
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rising and falling coins per day, and the advance-decline line."""
     return market.breadth(read_refined(spark, data_dir))

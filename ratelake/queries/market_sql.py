@@ -1,6 +1,6 @@
 """Rankings, market totals and co-movement, stated in DuckDB SQL."""
 
-from ratelake.queries.shared_sql import COHORT, DAY, RETURNS
+from ratelake.queries.shared_sql import COHORT, DAY, IN_RANGE, RETURNS
 
 _DAYS = """
 days AS (
@@ -185,3 +185,65 @@ SELECT coin_name,
        min(other) AS group_name, CAST(count(*) AS INT) AS group_size
 FROM reached r GROUP BY coin_name
 """
+
+MARKET_CAP_ATTRIBUTION = """
+WITH used AS (
+  SELECT coin_name, date, market_cap AS cap, supply_ammount AS supply, cap / supply AS price,
+    min(date) OVER coin AS first_date, max(date) OVER coin AS last_date
+  FROM refined_rates WHERE market_cap > 0 AND supply_ammount > 0
+  WINDOW coin AS (PARTITION BY coin_name)
+),
+steps AS (
+  SELECT date AS later, lag(date) OVER (ORDER BY date) AS earlier
+  FROM (SELECT DISTINCT date FROM used) QUALIFY earlier IS NOT NULL
+),
+pairs AS (
+  SELECT later AS date, a AS old, b AS new
+  FROM (SELECT * FROM steps JOIN used ON date = earlier) a
+  FULL JOIN (SELECT * FROM steps JOIN used ON date = later) b USING (later, coin_name)
+),
+parts(date, cause, amount) AS (
+  SELECT date, 'price', old.supply * (new.price - old.price) FROM pairs
+  UNION ALL SELECT date, 'supply', new.price * (new.supply - old.supply) FROM pairs
+  UNION ALL SELECT date, if(new.date = new.first_date, 'new', 'returned'), new.cap
+    FROM pairs WHERE old.cap IS NULL
+  UNION ALL SELECT date, if(old.date = old.last_date, 'gone', 'paused'), -old.cap
+    FROM pairs WHERE new.cap IS NULL
+)
+SELECT date, cause, count(*) AS coins, sum(amount) / 1e9 AS amount_billion
+FROM parts WHERE amount IS NOT NULL GROUP BY ALL
+"""
+
+BACKTEST_MOMENTUM = f"""
+WITH {IN_RANGE},
+trades AS (
+  SELECT trade_date, lag(trade_date) OVER in_order AS earlier, lead(trade_date) OVER in_order AS later
+  FROM (SELECT min(date) AS trade_date FROM in_range GROUP BY date_trunc('week', date))
+  WINDOW in_order AS (ORDER BY trade_date)
+),
+quoted AS (
+  SELECT *, trade_date - lookback_days AS start
+  FROM in_range JOIN trades ON date = trade_date, (VALUES (7), (28), (84)) periods(lookback_days)
+  WHERE later IS NOT NULL
+),
+members AS (
+  SELECT q.coin_name, lookback_days, trade_date, earlier, sold.exchange_rate / q.exchange_rate AS gain,
+    CAST(5 * (row_number() OVER (ranking ORDER BY q.exchange_rate / past.exchange_rate, q.coin_name)
+      - 1) // count(*) OVER ranking + 1 AS INT) AS quintile
+  FROM quoted q
+  ASOF JOIN in_range past ON past.coin_name = q.coin_name AND past.date <= q.start
+  ASOF JOIN in_range sold ON sold.coin_name = q.coin_name AND sold.date <= q.later
+  WINDOW ranking AS (PARTITION BY lookback_days, trade_date)
+),
+weeks AS (
+  SELECT m.lookback_days, m.quintile, m.trade_date, count(*) AS coins, avg(m.gain) AS growth,
+    avg(if(held.coin_name IS NULL, 1, 0)) AS turnover
+  FROM members m LEFT JOIN members held
+    ON (held.coin_name, held.lookback_days, held.quintile, held.trade_date)
+     = (m.coin_name, m.lookback_days, m.quintile, m.earlier)
+  GROUP BY ALL
+)
+SELECT *, product(growth * (1 - 2e-3 * turnover))
+  OVER (PARTITION BY lookback_days, quintile ORDER BY trade_date) AS equity
+FROM weeks
+"""

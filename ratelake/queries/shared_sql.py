@@ -144,6 +144,12 @@ open_close AS (
 
 PRICED = "priced AS (SELECT * FROM refined_rates WHERE exchange_rate > 0)"
 
+IN_RANGE = """
+in_range AS (
+  SELECT coin_name, date, exchange_rate FROM refined_rates
+  WHERE exchange_rate > 0 AND exchange_rate BETWEEN lowest_rate AND highest_rate
+)"""
+
 RETURNS = f"""{PRICED},
 returns AS (
   SELECT t.coin_name, t.date, t.exchange_rate AS rate, y.exchange_rate AS previous_rate,

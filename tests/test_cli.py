@@ -74,6 +74,19 @@ def test_the_jobs_on_raw_quotes(spark, lake, ratelake, tmp_path):
     assert_rows(spark.table(f"{lake.prefix}live.quote_changes").select("perc_diff"), [(1.0,)])
 
 
+def test_the_jobs_that_keep_and_repair_the_past(spark, lake, ratelake, tmp_path):
+    late = quote(2, "A", at(jan(9), 1), 30, high=4, low=2) | {"loaded_at": at(jan(10))}
+    lake.raw_quotes.replace(quotes_frame(spark, [quote(1, "A", at(jan(9)), 2), late]))
+    for command in ("upsert", "trust", "remember"):
+        ratelake(command, "--start", jan(9))
+    assert_rows(spark.table(f"{lake.prefix}trusted.repair_log").select("new_value"), [(3.0,)])
+
+    ratelake("recall", "--day", jan(10), "--output", tmp_path / "known")
+    assert_rows(spark.read.parquet(str(tmp_path / "known")).select("exchange_rate"), [(2.0,)])
+    ratelake("expire", "--before", jan(10), "--archive", tmp_path / "cold" / "quotes")
+    assert_rows(spark.table(f"{lake.prefix}archive.quotes").select("quote_id"), [(1,)])
+
+
 def test_a_query_writes_its_result(spark, awkward_dataset, tmp_path):
     output = str(tmp_path / "result")
     cli.main(["query", "top_cohort", "--data", awkward_dataset, "--output", output], spark)
