@@ -5,7 +5,7 @@
    (`interval_tree`).
 3. Carry the repeats back to every occurrence of their segments, and cut them out (`spans`).
 
-Hashes only choose buckets; a repeat is always established on the bytes.
+Short hashes only choose buckets; in there, a repeat is established on the bytes.
 """
 
 from collections.abc import Iterator, Sequence
@@ -22,7 +22,7 @@ from ratelake.llm import spans
 from ratelake.llm.batches import map_rows
 from ratelake.llm.frames import digest, repack, store, unpack
 from ratelake.llm.interval_tree import Level, maximal_repeats
-from ratelake.llm.segments import Buckets, Search, shared_anchors
+from ratelake.llm.segments import Buckets, Search, list_anchors, shared_anchors
 from ratelake.operators.skew import look_up, with_group_totals
 from ratelake.session import scratch_folder
 from ratelake.sources.files import ScratchFolder
@@ -73,9 +73,8 @@ def cut_repeats(
     rows, search = unpack(documents, id_col, text_col), _search(min_length, min_words, exact=True)
     data, covered = F.coalesce("data", F.lit(b"")), spans.span(F.col("start"), F.col("end"))
     with scratch_folder(rows.sparkSession) as folder:
-        holders = rows.join(shared_anchors(rows, search, folder), "row_key")
         exact = F.when(F.col("min_length") == min_length, covered)
-        found = store(_runs(_covered(holders, search, folder), spans=exact, passages=covered))
+        found = store(_runs(_occurrences(rows, search, folder), spans=exact, passages=covered))
     rows = _with_runs(rows, found)
     columns = [
         "doc_id",
@@ -111,9 +110,8 @@ def drop_repeats(
     rows, search = unpack(documents, id_col, text_col), _search(min_length, min_words)
     data, cuts = F.col("data"), F.col("spans")
     with scratch_folder(rows.sparkSession) as folder:
-        holders = rows.join(shared_anchors(rows, search, folder), "row_key")
         covered = spans.span(F.col("start"), F.col("end"))
-        rows = _with_runs(rows, store(_runs(_covered(holders, search, folder), spans=covered)))
+        rows = _with_runs(rows, store(_runs(_occurrences(rows, search, folder), spans=covered)))
     if min_words is not None:
         rows = rows.withColumn("spans", spans.long_enough(data, cuts, min_length, min_words))
     rows = rows.withColumn("data", spans.without_characters(data, cuts))
@@ -146,7 +144,7 @@ def trim_passages(
         return spans.total_length(F.col(covered)) / F.length(data)
 
     with scratch_folder(rows.sparkSession) as folder:
-        shared = shared_anchors(rows, search, folder)
+        shared = shared_anchors(list_anchors(rows, search, folder), folder)
         holders = store(rows.select("row_key", "data").join(shared, "row_key"), folder)
         copies = store(_near_copies(shared, holders, rule, folder), folder)
         holders = holders.join(copies, "row_key", "left_anti")
@@ -179,7 +177,8 @@ def find_repeats(
     """
     rows, search = unpack(documents, id_col, text_col), Search(min_length)
     with scratch_folder(rows.sparkSession) as folder:
-        buckets = Buckets(rows.join(shared_anchors(rows, search, folder), "row_key"), search, folder)
+        shared = shared_anchors(list_anchors(rows, search, folder), folder)
+        buckets = Buckets(rows.join(shared, "row_key"), search, folder)
         pieces = buckets.scan(_list_repeats, "key binary, piece binary, skip int, length int")
         places = buckets.places.select("row_key", "key", F.explode("starts").alias("start"))
         found = places.join(pieces, "key").select(
@@ -199,9 +198,29 @@ def _search(min_length: int, min_words: int | None, exact: bool = False) -> Sear
     return Search(min(min_length, WORD_BYTES * min_words), min_words, min_length if exact else None)
 
 
+def _occurrences(rows: DataFrame, search: Search, folder: ScratchFolder) -> DataFrame:
+    """By `row_key`: repeats of `min_length` cover the bytes from `start` to `end`.
+
+    A text with copies is one repeat as a whole, and only one of them is searched for the others' sake.
+    """
+    listed = list_anchors(rows, search, folder)
+    texts = listed.groupBy("text_key").agg(F.count("*").alias("n"), F.min("number").alias("first"))
+    copies = listed.join(store(texts.where(F.col("n") > 1), folder), "text_key")
+    copies = store(copies.select("number", "first", "row_key", "n_bytes"), folder)
+    distinct = listed.join(copies.where(F.col("number") > F.col("first")), "number", "left_anti")
+    holders = rows.join(shared_anchors(store(distinct, folder), folder), "row_key")
+    whole = copies.select(
+        "row_key",
+        F.explode(F.lit(sorted(search.lengths))).alias("min_length"),
+        F.lit(0).alias("start"),
+        F.col("n_bytes").alias("end"),
+    )
+    whole = whole.where(F.col("end") >= F.col("min_length"))
+    return _covered(holders, search, folder).drop("later").unionByName(whole)
+
+
 def _covered(holders: DataFrame, search: Search, folder: ScratchFolder) -> DataFrame:
-    """By `row_key`: repeats of `min_length` cover the bytes from `start` to `end`, and those that
-    have occurred before cover the span `later`, if any."""
+    """The `_occurrences` among `holders`, with the span `later`, if any, that has occurred before."""
     buckets = Buckets(holders, search, folder)
     covered = buckets.places.join(store(buckets.scan(_cover, _COVERED), folder), "key")
     at = F.col("at")

@@ -99,13 +99,20 @@ class Search:
         return {length: RollingHash(width, length - width) for length, width in widths.items()}
 
 
-def shared_anchors(rows: DataFrame, search: Search, folder: ScratchFolder) -> DataFrame:
-    """For each unpacked row that may hold a repeat: its `row_key`, its `rank`, its sorted `anchors`
-    that occur again, and the number of all its anchors, `n_anchors`. Repeated rows appear once."""
+def list_anchors(rows: DataFrame, search: Search, folder: ScratchFolder) -> DataFrame:
+    """For each unpacked row: a `number`, its `row_key` and `doc_id`, its text's `text_key` and
+    `n_bytes`, and its distinct `anchors` with their `counts`."""
+    rows = rows.withColumns({"text_key": digest("data"), "n_bytes": F.length("data")})
+    keep = ["row_key", "doc_id", "text_key", "n_bytes"]
     outputs = "anchors array<long>, counts array<long>"
-    listed = map_rows(rows, search.count_anchors, ["data"], outputs, keep=["row_key", "doc_id"])
+    listed = map_rows(rows, search.count_anchors, ["data"], outputs, keep)
     # There are dozens of anchors to a row, and a number is lighter to shuffle with them than a key.
-    listed = store(listed.withColumn("number", F.monotonically_increasing_id()), folder)
+    return store(listed.withColumn("number", F.monotonically_increasing_id()), folder)
+
+
+def shared_anchors(listed: DataFrame, folder: ScratchFolder) -> DataFrame:
+    """For each `listed` row that may hold a repeat: its `row_key`, its `rank`, its sorted `anchors`
+    that occur again, and the number of all its anchors, `n_anchors`. Repeated rows appear once."""
     anchors = listed.select("number", F.inline(F.arrays_zip("anchors", "counts")))
     repeated = anchors.groupBy("anchors").agg(F.sum("counts").alias("n")).where(F.col("n") > 1)
     # Stored, the anchors join as a table of their own, and Spark can split a frequent one.

@@ -38,6 +38,10 @@ def test_removal_equals_brute_force_at_the_usual_length(spark):
         (10, prose("halves", 100)[:300]),
         (11, prose("halves", 100)[300:600]),
         (12, prose("halves", 100)),
+        *((number, passage[::-1][:400]) for number in (13, 14)),
+        *((number, passage[::-1][500:899]) for number in (15, 16)),
+        *((number, prose("copied", 200)) for number in (17, 18, 19)),
+        (20, prose("copied", 200)[300:800]),
         *odd_rows(),
     ]
     assert_exact(spark, rows, 400)
@@ -190,7 +194,8 @@ def test_no_bucket_exceeds_half_of_a_fair_share(spark):
         yield pa.record_batch({"size": np.diff(bounds)})
 
     with scratch_folder(spark) as folder:
-        holders = rows.join(segments.shared_anchors(rows, search, folder), "row_key")
+        shared = segments.shared_anchors(segments.list_anchors(rows, search, folder), folder)
+        holders = rows.join(shared, "row_key")
         buckets = segments.Buckets(holders, search, folder)
         found = [row.size for row in buckets.scan(sizes, "size long").collect()]
         assert max(found) <= buckets.places.count() / 8 / 2 < 1_000
@@ -252,7 +257,8 @@ def test_spans_that_occurred_before_equal_brute_force(spark, monkeypatch, bucket
             seen.add(text[at : at + 12])
     rows, search = unpack(frame(spark, list(enumerate(texts))), "doc_id", "text"), segments.Search(12)
     with scratch_folder(spark) as folder:
-        holders = rows.join(segments.shared_anchors(rows, search, folder), "row_key")
+        shared = segments.shared_anchors(segments.list_anchors(rows, search, folder), folder)
+        holders = rows.join(shared, "row_key")
         covered = repeats._covered(holders, search, folder).join(rows, "row_key")
         found = covered.select("doc_id", "later.*").dropna().collect()
     assert {(number, at) for number, start, end in found for at in range(start, end)} == expected
