@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.llm.batches import map_groups, map_rows
-from ratelake.llm.frames import repack, store, unpack
+from ratelake.llm.frames import one_row_each, repack, row_rank, store, unpack
 from ratelake.operators.components import label_components, merge_roots
 from ratelake.session import scratch_folder
 from ratelake.sources.files import ScratchFolder
@@ -68,9 +68,9 @@ def drop_near_duplicates(
     """
     rows = unpack(documents, id_col, text_col)
     with scratch_folder(documents.sparkSession) as folder:
-        members = _components(_fingerprints(rows, shingle_words, folder), max_distance, folder)
-        leaders = store(_leaders(members).select("leader.row_key"))
-    kept = rows.dropDuplicates(["row_key"]).join(leaders, "row_key", "left_semi")
+        hashed = _fingerprints(rows, shingle_words, folder)
+        members = _components(hashed, max_distance, folder)
+        kept = one_row_each(rows, store(_leaders(members).select("leader.row_key")), hashed)
     return repack(kept, documents, text_col)
 
 
@@ -133,8 +133,7 @@ def _fingerprints(
 
 def _components(hashed: DataFrame, max_distance: int, folder: ScratchFolder) -> DataFrame:
     """Each distinct fingerprint with its `component` and the first of its rows as `leader`."""
-    rank = F.struct(F.col("doc_id").isNull().alias("is_unnamed"), "doc_id", "row_key")
-    distinct = store(hashed.groupBy("fingerprint").agg(F.min(rank).alias("leader")), folder)
+    distinct = store(hashed.groupBy("fingerprint").agg(F.min(row_rank()).alias("leader")), folder)
     links = store(link_fingerprints(distinct, max_distance), folder)
     return label_components(distinct, "fingerprint", links)
 

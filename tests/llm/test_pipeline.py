@@ -4,18 +4,22 @@ import pytest
 
 import corpus_pipeline
 from ratelake.llm.frames import store
+from ratelake.llm.quality import UnfittedModelWarning
 from tests.llm.corpus import CLASHING, frame, odd_rows, ordered, prose
 
 # A made-up corpus, with one planted case for each stage.
 ITEM, PASSAGE, ORIGINAL = prose("item", 36), prose("passage", 100), prose("original", 2_000)
+ARTICLE = prose("article", 400)
 CLEAN = [(number, prose(number, 30 + 40 * number)) for number in range(40)]
 JUNK = [(100 + number, prose(number, 60 + 9 * number).replace(" ", "$$$ ")) for number in range(20)]
 PLANTED = [
     (200, ORIGINAL),
     (201, ORIGINAL + " again"),
-    (202, f"{prose(202, 70)}!{PASSAGE}"),
-    (203, f"{PASSAGE}?{prose(203, 70)}"),
+    (202, f"{prose(202, 170)} {PASSAGE}"),
+    (203, f"{PASSAGE} {prose(203, 170)}"),
     (204, f"{prose(204, 70)} {ITEM}"),
+    (205, ARTICLE),
+    (206, " ".join("edit" if at % 80 == 40 else w for at, w in enumerate(ARTICLE.split(" ")))),
 ]
 DOCUMENTS = "doc_id long, text string, n_chars long"
 
@@ -44,21 +48,23 @@ def test_each_stage_removes_its_planted_case_and_nothing_clean(spark, tmp_path):
         gone.append(
             {row.doc_id for row in before.collect()} - {row.doc_id for row in docs.collect()}
         )
-    assert gone == [{number for number, _ in JUNK}, {201}, set(), {204}]
-    expected = [*CLEAN, PLANTED[0], (202, f"{prose(202, 70)}!"), (203, f"?{prose(203, 70)}")]
+    assert gone == [{number for number, _ in JUNK}, {201}, {206}, {204}]
+    expected = [*CLEAN, PLANTED[0], (202, prose(202, 170)), (203, prose(203, 170)), PLANTED[5]]
     assert ordered(docs) == ordered((i, text, len(text), *CLASHING) for i, text in expected)
 
 
 def test_a_repeated_passage_of_51_words_goes_though_it_is_under_400_bytes(spark, tmp_path):
     passage = prose("short", 51)
     assert len(passage.encode()) < 400
-    folder = write_corpus(spark, tmp_path, [(1, f"one:{passage}!"), (2, f"two;{passage}?")])
+    one, two = prose(1, 80), prose(2, 80)
+    folder = write_corpus(spark, tmp_path, [(1, f"{one} {passage} !"), (2, f"{passage}\t{two}")])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     cut = corpus_pipeline.cut_repeated_passages(spark, docs, folder)
-    assert ordered(cut.select("doc_id", "text", "n_chars")) == [(1, "one:!", 5), (2, "two;?", 5)]
+    expected = [(1, f"{one}\n!", len(one) + 2), (2, two, len(two))]
+    assert ordered(cut.select("doc_id", "text", "n_chars")) == expected
 
 
-@pytest.mark.parametrize("stage, rows_left", [(1, 8), (2, 10), (3, 12), (4, 12)])
+@pytest.mark.parametrize("stage, rows_left", [(1, 8), (2, 12), (3, 12), (4, 12)])
 def test_later_stages_take_odd_rows(spark, tmp_path, stage, rows_left):
     folder = write_corpus(spark, tmp_path, odd_rows())
     docs = spark.read.parquet(f"{folder}/documents.parquet")
@@ -67,6 +73,7 @@ def test_later_stages_take_odd_rows(spark, tmp_path, stage, rows_left):
 
 @pytest.mark.parametrize("rows, rows_left", [([], 0), (odd_rows(), 7)])
 def test_the_whole_run_takes_empty_and_odd_tables(spark, tmp_path, rows, rows_left):
-    tokens = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows))
+    with pytest.warns(UnfittedModelWarning):
+        tokens = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows))
     assert tokens.columns == ["doc_id", "n_tokens", "token_ids", "decoded"]
     assert [row.n_tokens > 0 for row in tokens.collect()] == [True] * rows_left
