@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder with
 the `labels` and `benchmark` tables. All but the last return the columns that they were given,
-whatever those are called, and an empty table passes through all of them.
+whatever those are called. Every stage reads texts of any length whole, and an empty table passes
+through all of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +19,17 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop the documents that the classifier rejects, null and blank ones among them.
 
     Repeated rows and null ids are judged like any other. Without labels of both kinds among the
-    documents, all others stay.
+    documents, all others stay and there is an `UnfittedModelWarning`.
     """
     model = queries.fit_quality_model(spark, sf_dir, docs)
     return quality.keep_good(docs, model, queries.QUALITY_THRESHOLD)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of near copies.
+    """Keep one row, that with the least id, of each group of fingerprints within four bits.
 
-    Repeated rows are one group, and so are null and blank texts. Null ids come last.
+    Repeated rows are one group, and so are null and blank texts. Null ids come last. Copies with
+    more than a few edits differ in more bits; the next stage takes those.
     """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
@@ -35,9 +37,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated passages of over 50 words or at least 400 bytes, and update `n_chars`.
 
-    A document of which nothing is left goes. Null, empty and unrepeated texts stay as they are.
+    A text that shares 80% of its five-word shingles with an earlier one goes as a whole and leaves
+    that one untouched. Cuts fall between words, and never take most of a text from the document
+    that has it first. Null, empty and unrepeated texts stay as they are, and repeated rows all stay
+    or all go.
     """
-    cut = repeats.drop_repeats(docs, min_length=400, min_words=51)
+    cut = repeats.trim_passages(docs)
     if "n_chars" not in cut.columns:
         return cut
     length = F.length("text").cast(cut.schema["n_chars"].dataType)
@@ -45,14 +50,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds a benchmark item. Null and empty texts are clean."""
+    """Drop every row that holds a benchmark item.
+
+    Null and empty texts are clean. Repeated rows and null ids are judged like any other.
+    """
     return decontamination.drop_leaks(docs, queries.benchmark_items(spark, sf_dir))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its `doc_id`, `n_tokens`, `token_ids` and their `decoded` text.
 
-    Null and empty texts have no tokens.
+    Null and empty texts have no tokens. Repeated rows and null ids all appear.
     """
     return bpe.encode(docs, tokenizer_file(queries.WORD_BPE), with_decoded=True)
 
