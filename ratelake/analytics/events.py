@@ -12,11 +12,12 @@ WINDOW_DAYS = 14
 
 
 def listing_events(snapshots: DataFrame) -> DataFrame:
-    """Each `coin_name`'s first listing, final delisting and renames, as `event` and `event_date`."""
+    """The `event` and `event_date` of each coin's first listing, final delisting and renames."""
     is_last = F.lead("event").over(history("ticker", "snapshot_date")).isNull()
     counts = F.col("event").isin("listed", "renamed") | (F.col("event") == "delisted") & is_last
     events = listing_changes(snapshots).withColumn("counts", counts).where("counts")
-    return events.select("ticker", "event", "snapshot_date").toDF("coin_name", "event", "event_date")
+    events = events.select("ticker", "event", "snapshot_date")
+    return events.toDF("coin_name", "event", "event_date")
 
 
 def excess_growth(refined: DataFrame) -> DataFrame:

@@ -49,9 +49,10 @@ def concentration(refined: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
 def cap_attribution(refined: DataFrame) -> DataFrame:
     """Per date and `cause`: how many `coins` changed the market's total cap, and by how much.
 
-    A date is compared with the preceding one that has any cap. A coin on both contributes to `price`
-    and to `supply`. Any other brings its whole cap, as `new` or `returned`, or takes it away, as
-    `gone` or `paused`. A date's `amount_billion` therefore add up to the change of the total.
+    A date is compared with the preceding one that has any cap. A coin on both contributes to
+    `price` and to `supply`. Any other brings its whole cap, as `new` or `returned`, or takes it
+    away, as `gone` or `paused`. A date's `amount_billion` therefore add up to the change of the
+    total.
     """
     cap, supply, coin = F.col("market_cap"), F.col("supply_ammount"), history()
     price = cap / supply

@@ -2,7 +2,8 @@
 
 A load is all that arrived on one UTC day. After it, a coin's known quote of a day is the latest one
 loaded so far. Each quote that was ever known has a row, valid from `known_from` up to but excluding
-`known_to`. The table is stored by the quotes' day, and a load rewrites only the days that it brings.
+`known_to`. The table is stored by the quotes' day, and a load rewrites only the days that it
+brings.
 """
 
 from datetime import date
@@ -28,7 +29,7 @@ def history(lake: Lake) -> DayTable:
 
 
 def apply_arrivals(lake: Lake, quotes: DataFrame) -> list[Day]:
-    """Add the raw `quotes` of one or more loads to the history, and return the days that they touch.
+    """Add the raw `quotes` of one or more loads to the history; return the days that they touch.
 
     Quotes without a timestamp are ignored. A quote that lost to another can never become known, so
     the stored rows stand for all earlier ones: loads may come in any order, and twice.

@@ -1,8 +1,8 @@
 """Retention for the raw quotes: old intraday quotes move to an archive, closing quotes stay.
 
 Repeated deliveries are identical rows, so a restart cannot tell from the archive alone whether it
-holds a row already. A move is therefore staged and noted first. Then the archive's days are replaced,
-and only then those of the raw table; the next run completes a move whose note it finds.
+holds a row already. A move is therefore staged and noted first. Then the archive's days are
+replaced, and only then those of the raw table; the next run completes a move whose note it finds.
 """
 
 from collections.abc import Sequence
@@ -28,7 +28,7 @@ def archive_at(lake: Lake, path: str) -> DayTable:
 
 
 def expire(lake: Lake, cut_off: date, archive_path: str) -> list[date]:
-    """Archive all quotes of the days before `cut_off` but each coin's last; return the days changed.
+    """Archive all but each coin's last quote of the days before `cut_off`; return changed days.
 
     Copies of a quote stay or move together, and rows without a day stay. A day is read only if its
     files have changed since it last expired, and rewritten only if something moves.
@@ -62,7 +62,9 @@ def _with_fates(quotes: DataFrame, archived: DataFrame | None) -> DataFrame:
     closing = latest(quotes, ["name", "dt_partition"], ["timestamp", "quote_id"])
     closing = closing.select("quote_id", F.lit(_STAYS).alias(_FATE))
     rows = quotes.join(closing, "quote_id", "left").fillna({_FATE: _MOVES})
-    return rows if archived is None else rows.unionByName(archived.withColumn(_FATE, F.lit(_ARCHIVED)))
+    if archived is None:
+        return rows
+    return rows.unionByName(archived.withColumn(_FATE, F.lit(_ARCHIVED)))
 
 
 def _complete(

@@ -49,11 +49,11 @@ def repair(refined: DataFrame) -> DataFrame:
     `repairs` names those that changed the row, or is null. `changes` lists each `measure` whose
     `new_value` differs from its `old_value`.
     """
-    rows = refined.withColumns({"_first": F.struct(*_MEASURES), "repairs": F.lit(None).cast(STRING)})
+    measures = F.struct(*_MEASURES)
+    rows = refined.withColumns({"_first": measures, "repairs": F.lit(None).cast(STRING)})
     for name, values in _REPAIRS.items():
-        rows = rows.withColumn("_before", F.struct(*_MEASURES)).withColumns(values())
-        changed = F.col("_before") != F.struct(*_MEASURES)
-        named = F.when(changed, F.concat_ws(",", "repairs", F.lit(name)))
+        rows = rows.withColumn("_before", measures).withColumns(values())
+        named = F.when(F.col("_before") != measures, F.concat_ws(",", "repairs", F.lit(name)))
         rows = rows.withColumn("repairs", named.otherwise(F.col("repairs")))
 
     def change(measure: str) -> Column:
@@ -79,7 +79,7 @@ def _order_extremes() -> dict[str, Column]:
 
 
 def _move_decimal_point() -> dict[str, Column]:
-    """A rate outside the day's band takes the one slip, if there is just one, that leads into it."""
+    """A rate outside the day's band is multiplied by a slip if exactly one leads into it."""
 
     def in_band(value: Column) -> Column:
         return value.between(BAND[0] * F.col("lowest_rate"), BAND[1] * F.col("highest_rate"))

@@ -134,8 +134,8 @@ def point_in_time_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     is_newest = load_day.isin(distinct_days(quotes, load_day)[-1:])
     for arrivals in (quotes.where(~is_newest), quotes.where(is_newest)):
         known_rates.apply_arrivals(lake, arrivals)
-    history = known_rates.history(lake).read()
-    return history.select("coin_name", "date", "known_from", "known_to", "quote_id", *MEASURE_SOURCES)
+    version = ["coin_name", "date", "known_from", "known_to", "quote_id"]
+    return known_rates.history(lake).read().select(*version, *MEASURE_SOURCES)
 
 
 def expire_raw_rates(

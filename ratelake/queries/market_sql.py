@@ -217,7 +217,8 @@ FROM parts WHERE amount IS NOT NULL GROUP BY ALL
 BACKTEST_MOMENTUM = f"""
 WITH {IN_RANGE},
 trades AS (
-  SELECT trade_date, lag(trade_date) OVER in_order AS earlier, lead(trade_date) OVER in_order AS later
+  SELECT trade_date, lag(trade_date) OVER in_order AS earlier,
+    lead(trade_date) OVER in_order AS later
   FROM (SELECT min(date) AS trade_date FROM in_range GROUP BY date_trunc('week', date))
   WINDOW in_order AS (ORDER BY trade_date)
 ),
@@ -227,7 +228,8 @@ quoted AS (
   WHERE later IS NOT NULL
 ),
 members AS (
-  SELECT q.coin_name, lookback_days, trade_date, earlier, sold.exchange_rate / q.exchange_rate AS gain,
+  SELECT q.coin_name, lookback_days, trade_date, earlier,
+    sold.exchange_rate / q.exchange_rate AS gain,
     CAST(5 * (row_number() OVER (ranking ORDER BY q.exchange_rate / past.exchange_rate, q.coin_name)
       - 1) // count(*) OVER ranking + 1 AS INT) AS quintile
   FROM quoted q

@@ -154,7 +154,7 @@ class DayTable(Table):
         return sort_days(map(_day, labels))
 
     def writes(self, day: Day) -> int:
-        """How many writes have left files in a day's folder. Spark names those of one write alike."""
+        """How many writes have left files in a day's folder. Spark names a write's files alike."""
         names = files.child_names(self.spark, self._folder(day))
         return len({re.sub(r"^part-\d+-|[-.]c\d+\..*", "", name) for name in names})
 

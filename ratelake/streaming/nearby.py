@@ -23,9 +23,9 @@ def nearest_rows(
     """Rows that include, for each `name` and `dt_partition` in `asked`, those of that coin's
     nearest other day in the `direction`.
 
-    `read` gives the rows on some of the table's `days`. The search takes one day, then four, sixteen
-    and so on, and goes on only for the coins that have had no row so far. It therefore reads at most
-    four times a coin's gap; do not ask for a coin that has no such day at all.
+    `read` gives the rows on some of the table's `days`. The search takes one day, then four,
+    sixteen and so on, and goes on only for the coins that have had no row so far. It therefore
+    reads at most four times a coin's gap; do not ask for a coin that has no such day at all.
     """
     found, searched, reach = [], 0, 1
     asked = asked.select(F.col("name").alias("coin"), F.col("dt_partition").alias("day"))

@@ -273,8 +273,8 @@ class ChangeSinceClose(StreamJob):
     close in `refined`, by default the lake's refined table.
 
     `state.last_closes` has each coin's newest close. New refined days are merged into it, and it is
-    rebuilt if an old one changes. For a quote that is not newer than that close, the history is read
-    backwards from the quote's day, and only until its coin has a close.
+    rebuilt if an old one changes. For a quote that is not newer than that close, the history is
+    read backwards from the quote's day, and only until its coin has a close.
     """
 
     name = "change_since_close"
@@ -297,10 +297,10 @@ class ChangeSinceClose(StreamJob):
         last = self._last_closes(refined)
         quoted = increment.select("name", utc_day("timestamp").alias("day")).distinct()
         is_late = F.col("day").between(F.date_add("first_day", 1), F.col("dt_partition"))
-        late = quoted.join(last, "name").where(is_late)
+        late = quoted.join(last, "name").where(is_late).withColumn("dt_partition", F.col("day"))
         closes = last.join(quoted, "name", "left_semi").drop("first_day")
         with scratch_folder(self.lake.spark) as scratch:
-            late = scratch.keep(late.select("name", F.col("day").alias("dt_partition"), "first_day"))
+            late = scratch.keep(late.select(*_COIN_DAY, "first_day"))
             first, end = late.agg(F.min("first_day"), F.max("dt_partition")).first()
             if first:
                 days = [first + timedelta(number) for number in range((end - first).days)]
@@ -313,7 +313,8 @@ class ChangeSinceClose(StreamJob):
     @staticmethod
     def _closes(refined: DataFrame, days: Sequence[Day] | None = None) -> DataFrame:
         rows = refined if days is None else refined.where(on_days("dt_partition", days))
-        return priced(rows).select(F.col("coin_name").alias("name"), "dt_partition", "exchange_rate")
+        rows = priced(rows).withColumnRenamed("coin_name", "name")
+        return rows.select(*_COIN_DAY, "exchange_rate")
 
     def _last_closes(self, refined: DataFrame) -> DataFrame:
         spark, path = self.lake.spark, f"{self.last_closes.path}_source.json"
@@ -324,8 +325,8 @@ class ChangeSinceClose(StreamJob):
             files.write_note(spark, path, {})
             self.last_closes.replace(_last_rows(self._closes(refined), None, ["dt_partition"]))
         elif new_days := [day for day in by_day if str(day) not in known]:
-            closes = self._closes(refined, new_days)
-            self.last_closes.rewrite(_last_rows(closes, self.last_closes.stored(), ["dt_partition"]))
+            closes, last = self._closes(refined, new_days), self.last_closes.stored()
+            self.last_closes.rewrite(_last_rows(closes, last, ["dt_partition"]))
         if known != versions:
             files.write_note(spark, path, versions)
         return self.last_closes.read()
@@ -335,7 +336,7 @@ class ChangeSinceClose(StreamJob):
 
 
 def _last_rows(rows: DataFrame, last: DataFrame | None, order: Sequence[str]) -> DataFrame:
-    """Each coin's last row and its `first_day`, from a few `rows` a day and the `last` ones so far."""
+    """Each coin's last row and its `first_day`, from new `rows` and the `last` ones so far."""
     rows = rows.withColumn("first_day", F.col("dt_partition"))
     rows = rows if last is None else rows.unionByName(last)
     newest = F.max_by(F.struct(*rows.drop("first_day").columns), F.struct(*order)).alias("newest")

@@ -57,7 +57,12 @@ def test_late_deliveries_to_an_expired_day_are_added_to_the_archive(spark, lake,
 
 @pytest.mark.parametrize(
     "stop",
-    [(DayTable, "replace"), (DayTable, "rewrite"), (DayTable, "register", 2), (files, "write_note", 4)],
+    [
+        (DayTable, "replace"),
+        (DayTable, "rewrite"),
+        (DayTable, "register", 2),
+        (files, "write_note", 4),
+    ],
     ids=["before the archive", "between the tables", "within the raw table", "at the very end"],
 )
 def test_a_restart_loses_and_doubles_no_row(spark, lake, archive, monkeypatch, stop):

@@ -216,7 +216,7 @@ def test_the_closes_of_a_day_are_merged_before_they_pile_up(lake, monkeypatch):
 @pytest.mark.parametrize("first_day", [10, -60])
 def test_a_late_quote_looks_back_only_to_its_coins_close(spark, lake, first_day):
     days_of = {"A": range(first_day, 31), "GAPS": (first_day, 17, 30), "NEW": (20, 21)}
-    rows = [refined_row(coin, jan(day), 100 + day) for coin, days in days_of.items() for day in days]
+    rows = [refined_row(coin, jan(day), 100 + day) for coin in days_of for day in days_of[coin]]
     lake.refined_rates.replace(refined_frame(spark, [*rows, refined_row("GAPS", jan(19), 0)]))
     job = signals.ChangeSinceClose(lake)
     apply(job, quote(0, "A", at(jan(31))))

@@ -87,7 +87,8 @@ def test_the_causes_add_up_to_the_change_of_the_total(spark):
     refined = read_refined(spark, shared_dataset("sf0.01"))
     used = refined.where("market_cap > 0 AND supply_ammount > 0")
     totals = [total for _, total in sorted(used.groupBy("date").sum("market_cap").collect())]
-    explained = sorted(market.cap_attribution(refined).groupBy("date").sum("amount_billion").collect())
+    causes = market.cap_attribution(refined)
+    explained = sorted(causes.groupBy("date").sum("amount_billion").collect())
     changes = [(later - earlier) / 1e9 for earlier, later in zip(totals, totals[1:])]
     assert [amount for _, amount in explained] == pytest.approx(changes, abs=1e-6)
 
@@ -98,7 +99,7 @@ def test_only_first_listings_final_delistings_and_true_renames_are_events(spark)
         "AWAY": {1: "a", 3: "b"},
         "NEW": {2: "a", 4: "a"},
     }
-    rows = [listing(coin, jan(day), name=name) for coin in names for day, name in names[coin].items()]
+    rows = [listing(c, jan(day), name=name) for c in names for day, name in names[c].items()]
     assert_rows(
         events.listing_events(snapshots_frame(spark, rows * 2)),
         [("OLD", "renamed", jan(4)), ("AWAY", "delisted", jan(4)), ("NEW", "listed", jan(2))],

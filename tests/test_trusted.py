@@ -34,7 +34,7 @@ def test_each_repair_works_on_the_result_of_the_one_before(spark, lake):
     trusted.publish(lake, refined_frame(spark, rows))
     assert_rows(
         trusted.trusted_rates(lake).read(),
-        [(coin, jan(1), *as_doubles(after), repairs) for coin, (_, after, repairs) in CASES.items()],
+        [(coin, jan(1), *as_doubles(new), repairs) for coin, (_, new, repairs) in CASES.items()],
     )
     changes = [
         (coin, jan(1), measure, *as_doubles((old, new)))
