@@ -11,10 +11,11 @@ from ratelake.sources.files import ScratchFolder
 
 # The library gives the same results in any session, but only adaptive execution splits a large day
 # among many writing tasks. Opening a file costs more than a small day's bytes, so many small days
-# need many tasks too.
+# need many tasks too. An executor holds several copies of each Arrow batch outside its heap.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    "spark.sql.execution.arrow.maxBytesPerBatch": f"{4 << 20}b",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
@@ -60,7 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ratelake-"))
     return context.getCheckpointDir()
