@@ -30,8 +30,8 @@ def marks_of(letters: np.ndarray) -> np.ndarray:
 class CountTree:
     """A tree over rows of marks, split at the count that halves a node best.
 
-    Its boxes are the tightest around its own vectors. With `covering` they are bounded by the splits
-    alone, so that any vector at all lies in exactly one leaf.
+    Its boxes are the tightest around its own vectors. With `covering` they are bounded by the
+    splits alone, so that any vector at all lies in exactly one leaf.
     """
 
     def __init__(self, marks: np.ndarray, leaf_size: int, covering: bool = False):

@@ -3,9 +3,9 @@
 The items are indexed by their word trigrams, with BM25 weights scaled so that an item's own text
 scores 1. Items of similar length share an index, and every passage of every document, cut to suit
 that length, is a query to it. Block-max WAND returns all items that reach their threshold, and each
-is then checked for how much of its question and answer lies close together in the passage. An item's
-threshold is `min_score`, or less if a leak of it can score less. Retrieval therefore loses no leak,
-and a verdict depends on the text and the item alone.
+is then checked for how much of its question and answer lies close together in the passage. An
+item's threshold is `min_score`, or less if a leak of it can score less. Retrieval therefore loses
+no leak, and a verdict depends on the text and the item alone.
 
 The index is broadcast in parts of bounded size and the corpus scanned once per part, so the texts
 are never shuffled to find the leaks.
@@ -62,10 +62,10 @@ def find_leaks(
     """Give each row its `doc_id`, whether it is `contaminated`, and its `leaks` in order of item.
 
     `items` has the columns `item_id`, `question` and `answer`. A leak is an `item_id` with the
-    `question_overlap` and `answer_overlap` of the stretch that holds most of its words, and the BM25
-    `score` of the passage around that. Ties go to the stretch with more of the question, then to the
-    higher score. An overlap is null where the item lacks that part. Case, punctuation and spacing do
-    not matter, and texts and items of any length are searched whole.
+    `question_overlap` and `answer_overlap` of the stretch that holds most of its words, and the
+    BM25 `score` of the passage around that. Ties go to the stretch with more of the question, then
+    to the higher score. An overlap is null where the item lacks that part. Case, punctuation and
+    spacing do not matter, and texts and items of any length are searched whole.
 
     Null and empty texts are clean. Every item with a word is sought, so one that is a single common
     word will be found almost everywhere. Repeated items count once. Repeated rows and null ids all
@@ -204,10 +204,10 @@ class _Searcher:
         for item, score, passage in self._retrieve(words):
             if found := best_overlap(self._words(item), passage, self._rule):
                 best[item] = max(best.get(item, ()), (sum(found), found, score))
-        return [
-            (item, score, *(n / len(p) if len(p) else None for n, p in zip(found, self._words(item))))
-            for item, (_, found, score) in best.items()
-        ]
+        return [(item, score, *self._shares(item, n)) for item, (_, n, score) in best.items()]
+
+    def _shares(self, item: int, found: Sequence[int]) -> list[float | None]:
+        return [n / len(part) if len(part) else None for n, part in zip(found, self._words(item))]
 
     def _retrieve(self, words: np.ndarray) -> Iterator[tuple[int, float, np.ndarray]]:
         """Each item that a passage retrieves, with the score and the passage."""

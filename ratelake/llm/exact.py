@@ -37,9 +37,9 @@ def find_duplicates(
     that of the rest. Of equal texts the one with the most code points stays, then that with the
     least id; `keep_id` is its id.
 
-    A null text is empty, so null, empty and blank texts form one group. Null ids come last. Repeated
-    rows all appear and count, and exactly one row of a group is kept. Texts of any length are
-    compared whole, and other columns are ignored.
+    A null text is empty, so null, empty and blank texts form one group. Null ids come last.
+    Repeated rows all appear and count, and exactly one row of a group is kept. Texts of any length
+    are compared whole, other columns are ignored, and an empty table gives no rows.
     """
     return _judge(unpack(documents, id_col, text_col), ignored).drop("row_key")
 
@@ -92,7 +92,7 @@ def _judge(rows: DataFrame, ignored: bytes) -> DataFrame:
 def _local_groups(rows: DataFrame, ignored: bytes) -> DataFrame:
     """One row for each distinct `content` of a batch. Its `winner`'s number names the `group`."""
     data = F.coalesce("data", F.lit(b""))
-    # The least member wins. Numbers differ between runs, so they are used only once they are stored.
+    # The least member wins. Numbers differ between runs, so only stored ones are used.
     member = F.struct(
         (-F.length(data.cast("string"))).alias("shortness"),
         F.col("doc_id").isNull().alias("is_unnamed"),

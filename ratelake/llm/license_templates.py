@@ -57,12 +57,12 @@ _GNU = (
     ("AGPL", "GNU Affero General Public License", "3"),
 )
 _GNU_GRANT = """This program is free software; you can redistribute it and/or modify it under the
-    terms of the {name} as published by the Free Software Foundation; either version {version} of the
-    License, or (at your option) any later version."""
+    terms of the {name} as published by the Free Software Foundation; either version {version} of
+    the License, or (at your option) any later version."""
 _GNU_WARRANTY = """This program is distributed in the hope that it will be useful, but WITHOUT ANY
     WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR
-    PURPOSE. See the {name} for more details. You should have received a copy of the {name} along with
-    this program."""
+    PURPOSE. See the {name} for more details. You should have received a copy of the {name} along
+    with this program."""
 
 # The Creative Commons licences: their codes with their names, and their versions with their scopes.
 _CREATIVE_COMMONS = {
@@ -76,12 +76,12 @@ _CREATIVE_COMMONS = {
 _CREATIVE_COMMONS_VERSIONS = {"2.0": "Generic", "3.0": "Unported", "4.0": "International"}
 
 # The clauses of the BSD licences.
-_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification,
-    are permitted provided that the following conditions are met: Redistributions of source code must
-    retain the above copyright notice, this list of conditions and the following disclaimer.
-    Redistributions in binary form must reproduce the above copyright notice, this list of conditions
-    and the following disclaimer in the documentation and/or other materials provided with the
-    distribution."""
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
+    modification, are permitted provided that the following conditions are met: Redistributions of
+    source code must retain the above copyright notice, this list of conditions and the following
+    disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list
+    of conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution."""
 _BSD_ADVERTISING = """All advertising materials mentioning features or use of this software must
     display the following acknowledgement: This product includes software developed by the copyright
     holder."""
@@ -93,12 +93,12 @@ _BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONT
     MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE
     COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
     EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
-    GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON
-    ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
-    OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY
-    OF SUCH DAMAGE."""
-_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with
-    or without fee is hereby granted"""
+    GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND
+    ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE
+    OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+    POSSIBILITY OF SUCH DAMAGE."""
+_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose
+    with or without fee is hereby granted"""
 _ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
     REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO
     EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR

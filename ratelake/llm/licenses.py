@@ -18,7 +18,7 @@ from ratelake.llm.license_templates import Template, default_templates
 from ratelake.llm.notices import Matcher, terms_in
 from ratelake.operators.skew import look_up
 
-# The names of licence files: LICENSE, MIT-LICENSE, LICENSE-GPL-2.0.txt, COPYING.LESSER and the like.
+# Names of licence files, such as LICENSE, MIT-LICENSE, LICENSE-GPL-2.0.txt and COPYING.LESSER.
 _SHORT_NAME = "(a?gpl|lgpl|lesser|lib|mit|bsd|apache|mpl)"
 LICENSE_FILE = (
     rf"(?i)(^|/)({_SHORT_NAME}[-_])?(un)?(licen[sc]e|copying)\d?"
@@ -44,13 +44,13 @@ def scan_licenses(
 
     NOASSERTION stands for a notice that is not clearly one licence's, and for a licence file that
     resembles no template, so a licence further up does not show through. Of several notices or
-    licence files the one that matches the most wording wins, then the most similar, then the last by
-    name. `license_path` names the file that decided; an inherited licence is `disputed` if a licence
-    file beside that one says something else.
+    licence files the one that matches the most wording wins, then the most similar, then the last
+    by name. `license_path` names the file that decided; an inherited licence is `disputed` if a
+    licence file beside that one says something else.
 
-    Null and empty texts have no notice, texts of any length are read whole, and a null path inherits
-    nothing. Repeated rows and null ids all appear, and other columns are ignored. The `templates`,
-    by default the `default_templates`, travel with the job.
+    Null and empty texts have no notice, texts of any length are read whole, and a null path
+    inherits nothing. Repeated rows and null ids all appear, and other columns are ignored. The
+    `templates`, by default the `default_templates`, travel with the job.
     """
     templates = default_templates() if templates is None else templates
     rows = files.select(

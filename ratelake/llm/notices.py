@@ -1,9 +1,9 @@
 """Recognising licence notices in one text, by the cosine of sparse TF-IDF vectors.
 
 Sibling licences share nearly all their wording, so the nearest template alone proves little. It is
-believed only if the passage leans clearly to it on the words in which the siblings differ, names its
-version, and has no restriction that the template lacks. Otherwise the answer is NOASSERTION, as it
-is for a passage that just misses the threshold.
+believed only if the passage leans clearly to it on the words in which the siblings differ, names
+its version, and has no restriction that the template lacks. Otherwise the answer is NOASSERTION, as
+it is for a passage that just misses the threshold.
 """
 
 import math
@@ -112,7 +112,7 @@ class _Match(NamedTuple):
 
 
 class Matcher:
-    """Finds the licence of a text's strongest notice, by an inverted list of the templates' terms."""
+    """Finds the licence of a text's strongest notice, by inverted lists of the templates."""
 
     # Longer templates are full texts. They are compared with a whole text once a line has a cue.
     _NOTICE_TERMS = 400
@@ -146,7 +146,8 @@ class Matcher:
             return nothing
 
         lines = [line.split() for line in folded.splitlines()]
-        matches = sorted(chain(*(self._match(lines, *span) for span in self._passages(lines))))[::-1]
+        found = (match for span in self._passages(lines) for match in self._match(lines, *span))
+        matches = sorted(found, reverse=True)
         if grants := [match for match in matches if match.template not in self._reservations]:
             around = slice(max(0, grants[0].start - _LINE_GAP), grants[0].end + _LINE_GAP)
             context = chain(*(lines if is_license_file else lines[around]))
@@ -197,11 +198,12 @@ class Matcher:
         is_similar = cosine >= self._threshold
         if not is_similar and len(counts.keys() & self._counts[best].keys()) < _DOUBT_TERMS:
             return
-        # For unit vectors, this lead is the passage's projection on the difference of two templates.
+        # The lead over a template is the passage's projection on its difference from the best.
         leads = cosines[best] - cosines > MARGIN * (1 - self._kinship[best]) + 1e-12
         version = self._licenses[best].rpartition("-")[2].encode()
         has_version = version in counts or version not in self._counts[best]
-        is_clear = is_similar and has_version and leads[self._licenses != self._licenses[best]].all()
+        is_rival = self._licenses != self._licenses[best]
+        is_clear = is_similar and has_version and leads[is_rival].all()
         evidence = self._vector(self._counts[best] & counts)[1]
         yield _Match(evidence, round(cosine, 9), best, is_clear, start, end)
 

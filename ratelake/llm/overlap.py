@@ -16,10 +16,10 @@ class LeakRule:
     """When an item counts as leaked.
 
     A text is judged in stretches of twice the item's words plus `slack_words`. A word of the item
-    is found if it lies in a run of `run_words` words that the stretch also has; in a shorter question
-    or answer, if all of that is there. The item has leaked if `item_share` of its words are found,
-    or `part_share` of its question's or its answer's. Either takes at least `min_words` words, so
-    that a stock phrase is no leak; a shorter item must be found whole.
+    is found if it lies in a run of `run_words` words that the stretch also has; in a shorter
+    question or answer, if all of that is there. The item has leaked if `item_share` of its words
+    are found, or `part_share` of its question's or its answer's. Either takes at least `min_words`
+    words, so that a stock phrase is no leak; a shorter item must be found whole.
     """
 
     min_score: float = 0.15

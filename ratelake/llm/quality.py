@@ -82,8 +82,8 @@ def fit(
     overall variances.
 
     A repeated label counts once, and an id with both labels in both classes; null ids and other
-    labels are ignored. With fewer than two examples of either class nothing can be learnt: the model
-    is then not `fitted`, and an `UnfittedModelWarning` says so.
+    labels are ignored. With fewer than two examples of either class nothing can be learnt: the
+    model is then not `fitted`, and an `UnfittedModelWarning` says so.
     """
     marks = labels.select(
         F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label")

@@ -32,7 +32,8 @@ WORD_BYTES = 4
 # An earlier text is compared with one of whose anchors it is the first to hold this share.
 _CANDIDATE_SHARE = 0.2
 _COVERED = (
-    "key binary, low int, high int, first_row binary, first_start int, first_low int, first_high int"
+    "key binary, low int, high int, "
+    "first_row binary, first_start int, first_low int, first_high int"
 )
 
 
@@ -128,8 +129,8 @@ def trim_passages(
     """The documents, with all their columns, without repeated passages but with whole originals.
 
     Cutting every occurrence suits boilerplate, but would leave only scraps of two versions of one
-    text. So the texts that meet in the suffix array's buckets are compared first, and a near copy of
-    an earlier one goes as a whole. The others lose the passages of `drop_repeats`, but for those
+    text. So the texts that meet in the suffix array's buckets are compared first, and a near copy
+    of an earlier one goes as a whole. The others lose the passages of `drop_repeats`, but for those
     that the rule spares, and go too if that takes `similarity` of their bytes. Cuts fall between
     words and leave a line break.
 
@@ -201,7 +202,7 @@ def _search(min_length: int, min_words: int | None, exact: bool = False) -> Sear
 def _occurrences(rows: DataFrame, search: Search, folder: ScratchFolder) -> DataFrame:
     """By `row_key`: repeats of `min_length` cover the bytes from `start` to `end`.
 
-    A text with copies is one repeat as a whole, and only one of them is searched for the others' sake.
+    Equal texts are repeats as a whole. One of them is still searched, as others may quote it.
     """
     listed = list_anchors(rows, search, folder)
     texts = listed.groupBy("text_key").agg(F.count("*").alias("n"), F.min("number").alias("first"))
@@ -220,7 +221,7 @@ def _occurrences(rows: DataFrame, search: Search, folder: ScratchFolder) -> Data
 
 
 def _covered(holders: DataFrame, search: Search, folder: ScratchFolder) -> DataFrame:
-    """The `_occurrences` among `holders`, with the span `later`, if any, that has occurred before."""
+    """The `_occurrences` among `holders`, with the span `later` that has occurred before."""
     buckets = Buckets(holders, search, folder)
     covered = buckets.places.join(store(buckets.scan(_cover, _COVERED), folder), "key")
     at = F.col("at")
@@ -265,7 +266,9 @@ def _near_copies(
     candidates = store(candidates.select("row_key", "original"), folder)
     texts = holders.select("row_key", "data").distinct()
     originals = texts.toDF("original", "original_data")
-    pairs = look_up(candidates, ["original"], "row_key", lambda ids: ids.join(originals, "original"))
+    pairs = look_up(
+        candidates, ["original"], "row_key", lambda asked: asked.join(originals, "original")
+    )
 
     def is_near(one: bytes, other: bytes) -> tuple[bool]:
         ones, others = (_shingles(text, rule.shingle_words) for text in (one, other))

@@ -65,7 +65,7 @@ class Search:
         return np.unique(np.concatenate(buckets), return_counts=True)
 
     def cut(self, data: bytes, anchors: list[int]) -> tuple[list[tuple]]:
-        """A text's distinct segments that have one of the sorted `anchors`, and where they start."""
+        """A text's distinct segments with one of the sorted `anchors`, and where they start."""
         wanted, found = np.array(anchors, np.int64), []
         for length, bounds in self._counted_segments(data):
             is_wanted = wanted.take(wanted.searchsorted(bounds[0]), mode="clip") == bounds[0]
@@ -74,7 +74,8 @@ class Search:
                 # A longer repeat lies within a run of segments whose anchors all recur.
                 edges = np.flatnonzero(np.diff(is_wanted, prepend=False, append=False))
                 runs = zip(bounds[2, edges[::2]], bounds[3, edges[1::2] - 1])
-                found += (self._segments(long, data, *run) for run in runs if run[1] - run[0] >= long)
+                long_runs = ((low, high) for low, high in runs if high - low >= long)
+                found += (self._segments(long, data, *run) for run in long_runs)
         segments: dict[tuple, list[int]] = {}
         for length, bounds in found:
             for bucket, lead, start, end in zip(*bounds.tolist()):

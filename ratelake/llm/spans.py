@@ -57,7 +57,8 @@ def without_characters(data: Column, spans: Column) -> Column:
     """The text outside the spans. A character that is cut in part goes whole."""
 
     def widened(data: Column, one: Column) -> Column:
-        return span(_character_border(data, one["start"], -1), _character_border(data, one["end"], 1))
+        start, end = one["start"], one["end"]
+        return span(_character_border(data, start, -1), _character_border(data, end, 1))
 
     return _without(data, spans, widened, "")
 
@@ -105,7 +106,7 @@ def _without(
 
 
 def _piece(data: Column, start: Column, length: Column) -> Column:
-    """Some bytes as a text with one character for each, so that its positions are those of bytes."""
+    """Some bytes as a text with one character for each, so that positions stay those of bytes."""
     return F.decode(F.substring(data, start + 1, length), "ISO-8859-1")
 
 
@@ -120,5 +121,5 @@ def _character_border(data: Column, at: Column, step: int) -> Column:
 
 
 def _once(value: Column, function: Callable[[Column], Column]) -> Column:
-    """`function(value)`. As a lambda's variable, the value is not worked out or copied at each use."""
+    """`function(value)`. As a lambda's variable, it is not worked out or copied at each use."""
     return F.transform(F.array(value), function)[0]

@@ -76,14 +76,14 @@ def group_variants(
 ) -> DataFrame:
     """Count the words of a table with one row per occurrence, and tie rare spellings to usual ones.
 
-    Each distinct word of at least `min_length` code points and `min_count` occurrences gives `word`,
-    `form`, `root`, its count `n`, `n_near` and `form_n`. Two of them are near if one inserted,
-    deleted or replaced code point turns one into the other. A word's `form` is its most frequent
-    near word, the first in code-point order among equals, if that is at least `dominance` times as
-    frequent; otherwise it is null. Following forms leads to the `root`.
-
-    Null and empty words are left out, words of any length are compared whole, and other columns are
-    ignored.
+    Each distinct word of at least `min_length` code points and `min_count` occurrences gives
+    `word`, `form`, `root`, its count `n`, `n_near` and `form_n`. Two of them are near if one
+    inserted, deleted or replaced code point turns one into the other. A word's `form` is its most
+    frequent near word, the first in code-point order among equals, if that is at least `dominance`
+    times as frequent; otherwise it is null. Following forms leads to the `root`.
+
+    Null and empty words are left out, words of any length are compared whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     if min_length < 1 or min_count < 1 or dominance <= 1:
         raise ValueError("min_length and min_count must be positive, and dominance above 1")
@@ -268,7 +268,7 @@ class _Spellings:
 
 
 def _one_edit_apart(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Whether different words agree from both ends in all but one letter of the first, longer one."""
+    """Whether different words agree from both ends in all but one letter of the first."""
     width = others.shape[1]
     ends = ones[:, :width] == others, (ones[:, -width:] == others)[:, ::-1]
     agreeing = sum(np.logical_and.accumulate(end, axis=1).sum(axis=1) for end in ends)
@@ -288,7 +288,7 @@ def _with_forms(summaries: DataFrame, dominance: float) -> DataFrame:
 
 
 def _roots(formed: DataFrame, steps: float, folder: ScratchFolder) -> DataFrame:
-    """The `root` of each word that has a form, at most `steps` away. Each join doubles the reach."""
+    """The `root` of each word with a form, at most `steps` away. Each join doubles the reach."""
     roots = formed.where(F.col("form").isNotNull()).select("word", F.col("form").alias("root"))
     for _ in range(max(math.ceil(steps) - 1, 0).bit_length()):
         further = partial(DataFrame.join, other=roots.toDF("root", "further"), on="root")

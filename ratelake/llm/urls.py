@@ -64,8 +64,9 @@ def judge_urls(
     finds its terms in the whole URL, percent-decoded and in lower case, and a hit counts only if no
     letter touches it: `essex` is clean.
 
-    A null URL, or one without `://`, has an empty host and path and fits no rule. Repeated rows and
-    null ids all appear, and other columns are ignored. Rules and terms travel with the job.
+    A null URL, or one without `://`, has an empty host and path and fits no rule, and URLs of any
+    length are read whole. Repeated rows and null ids all appear, and other columns are ignored.
+    Rules and terms travel with the job.
     """
     url = F.make_valid_utf8(F.coalesce(F.col(url_col), F.lit("")))
     rows = pages.select(

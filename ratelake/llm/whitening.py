@@ -74,15 +74,15 @@ def whiten(
 ) -> Whitened:
     """Fit a whitening to all vectors and apply it to them, keeping at most `components` entries.
 
-    With `weights="one"`, a vector with many copies shapes the fit no more than any other. Directions
-    without variance cannot be scaled and are left out, so a table with a single distinct vector
-    gives empty arrays. Among equal eigenvalues any basis may be chosen; an axis points to the side
-    of its largest entry.
+    With `weights="one"`, a vector with many copies shapes the fit no more than any other.
+    Directions without variance cannot be scaled and are left out, so a table with a single distinct
+    vector gives empty arrays. Among equal eigenvalues any basis may be chosen; an axis points to
+    the side of its largest entry.
 
     Rows are dropped whose vector is null or empty, has a null, non-finite or huge (1e140) entry, or
     differs in length from most others; of equally common lengths the greatest counts. Repeated rows
-    and null ids all appear, and other columns are ignored. The driver holds one square matrix of
-    the vectors' length.
+    and null ids all appear, other columns are ignored, and an empty table gives no rows. The driver
+    holds one square matrix of the vectors' length.
     """
     if weights not in ("count", "one") or (components is not None and components < 1):
         raise ValueError("weights must be 'count' or 'one', and components must be positive")

@@ -169,10 +169,11 @@ def test_a_reservation_never_beats_a_grant(spark):
 
 def test_the_scan_equals_a_dense_cosine_and_a_walk_up_the_tree(spark):
     draw, templates = random.Random(0), default_templates()
-    folders = {"".join(f"{draw.choice('ab')}/" for _ in range(draw.randint(1, 6))) for _ in range(70)}
+    folders = {"".join(draw.choices(["a/", "b/"], k=draw.randint(1, 6))) for _ in range(70)}
     files = {f"{folder}main.c": prose(folder, 20) for folder in sorted(folders)}
     for folder, template in zip(draw.sample(sorted(folders), 18), reversed(BY_LENGTH)):
-        files[f"{folder}LICENSE"] = " ".join(w for w in template.text.split() if draw.random() < 0.99)
+        most_words = (word for word in template.text.split() if draw.random() < 0.99)
+        files[f"{folder}LICENSE"] = " ".join(most_words)
 
     texts = [Counter(terms_in(text.encode())) for text in files.values()]
     wordings = [Counter(terms_in(template.text.encode())) for template in templates]

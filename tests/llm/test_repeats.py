@@ -187,8 +187,9 @@ def test_searching_for_short_passages_too_leaves_the_long_repeats_exact(
 def test_no_bucket_exceeds_half_of_a_fair_share(spark):
     # A third of the texts have one line, which is a little longer than a repeat must be.
     line = prose("line", 8)
-    texts = [f"{prose(n, 6)} {line if n % 3 == 0 else n} {prose(-n - 0.5, 6)}" for n in range(3_000)]
-    rows, search = unpack(frame(spark, list(enumerate(texts))), "doc_id", "text"), segments.Search(40)
+    texts = [f"{prose(n, 6)} {n if n % 3 else line} {prose(n + 0.5, 6)}" for n in range(3_000)]
+    rows = unpack(frame(spark, list(enumerate(texts))), "doc_id", "text")
+    search = segments.Search(40)
 
     def sizes(_, bounds):
         yield pa.record_batch({"size": np.diff(bounds)})
@@ -255,7 +256,8 @@ def test_spans_that_occurred_before_equal_brute_force(spark, monkeypatch, bucket
             if text[at : at + 12] in seen:
                 expected.update((number, place) for place in range(at, at + 12))
             seen.add(text[at : at + 12])
-    rows, search = unpack(frame(spark, list(enumerate(texts))), "doc_id", "text"), segments.Search(12)
+    rows = unpack(frame(spark, list(enumerate(texts))), "doc_id", "text")
+    search = segments.Search(12)
     with scratch_folder(spark) as folder:
         shared = segments.shared_anchors(segments.list_anchors(rows, search, folder), folder)
         holders = rows.join(shared, "row_key")

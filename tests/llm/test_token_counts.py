@@ -59,6 +59,12 @@ def test_a_token_across_two_fields_goes_to_the_one_with_more_of_it(spark):
     assert ordered(found) == [("body", 2, 1, 4), ("note", 0, 0, 4), ("title", 2, 0, 4)]
 
 
+@pytest.mark.parametrize("rows", [[], [(1, "one two"), (1, "one two"), (None, "one two")]])
+def test_fields_are_counted_for_every_row_there_is(spark, rows):
+    counted = token_counts.count_by_field(frame(spark, rows), tokenizer_file(BYTE_BPE), ["text"])
+    assert ordered(counted.select("doc_id", "n_tokens")) == [(doc_id, 2) for doc_id, _ in rows]
+
+
 def test_two_million_spaces_are_counted(spark):
     documents = frame(spark, [(1, " " * 2_000_000 + "a")])
     assert token_counts.count_by_section(

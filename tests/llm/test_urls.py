@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from ratelake.llm import urls
@@ -64,6 +66,30 @@ def test_overlapping_terms_are_all_counted_and_a_block_wins_a_tie(spark):
     assert judged[3:] == ("a.org/", "block", ["big-win"], ["big", "win"], 0.75, 4)
 
 
+def test_hits_and_verdicts_equal_a_plain_substring_search(spark):
+    draw, vocabulary = random.Random(0), urls.DEFAULT_VOCABULARY
+    terms = [*vocabulary.strict, *vocabulary.soft]
+    pieces = [*terms, *map(str.upper, terms), *"-./_7sé" * 12]
+    addresses = ["".join(draw.choices(pieces, k=draw.randint(0, 14))) for _ in range(600)]
+
+    def plainly(address):
+        url = f" {address.lower()} "
+        hits = [
+            term
+            for term in terms
+            for at in range(len(url))
+            if url.startswith(term, at)
+            if not (url[at - 1].isalpha() or url[at + len(term)].isalpha())
+        ]
+        soft = {hit: vocabulary.soft[hit] for hit in sorted(hits) if hit in vocabulary.soft}
+        strict = sorted(set(hits) - soft.keys())
+        is_blocked = strict or len(soft) >= 2 and sum(soft.values()) >= 1
+        return "block" if is_blocked else "allow", strict, list(soft), sum(soft.values()), len(hits)
+
+    judged = urls.judge_urls(frame(spark, list(enumerate(addresses)), PAGES)).orderBy("page_id")
+    assert [row[4:] for row in judged.collect()] == list(map(plainly, addresses))
+
+
 def test_no_terms_block_nothing_and_no_pages_give_no_rows(spark):
     pages = frame(spark, [(1, "http://casino.org/")], PAGES)
     assert urls.judge_urls(pages, vocabulary=urls.Vocabulary([], {})).first().verdict == "allow"
