@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -80,9 +80,9 @@ def map_slices(
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[Column | str],
     function: Callable[[pa.RecordBatch, np.ndarray], Iterator[pa.RecordBatch]],
-    schema: str,
+    schema: str | StructType,
 ) -> DataFrame:
     """Call `function` on batches of whole, sorted groups and on the bounds between the groups.
 
@@ -105,7 +105,8 @@ def map_groups(
 
 def to_matrix(vectors: pa.Array) -> np.ndarray:
     """Lists of one length and without nulls as the rows of a matrix of doubles."""
-    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    entries = vectors.flatten().to_numpy().astype(np.float64)
+    return entries.reshape(len(vectors), -1 if len(entries) else 0)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.Array:

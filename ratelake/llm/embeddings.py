@@ -14,7 +14,7 @@ linked costs nothing more. Passes run a few at a time, which bounds the disk tha
 
 A window cannot see all of a dense cluster, so links are then counted exactly inside each component.
 Its core, the vectors within half the allowed angle of its centre, are all linked by the triangle
-inequality; only pairs with a vector of the fringe are computed, in tiles of bounded size.
+inequality; only pairs with a vector of the fringe are computed, and only in tiles that lie close.
 """
 
 import math
@@ -29,17 +29,18 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratelake.llm.batches import map_batches, map_groups, map_rows
+from ratelake.llm import tiles
+from ratelake.llm.batches import from_matrix, map_batches, map_groups, to_matrix
 from ratelake.llm.frames import digest, store
+from ratelake.llm.tiles import compare_within_groups, units_of
 from ratelake.operators.components import label_components, merge_roots
 from ratelake.operators.skew import look_up, with_group_totals
 from ratelake.session import scratch_folder, scratch_scope
 from ratelake.sources.files import ScratchFolder
 
-# Vectors in one page of a sorted pass, and in one tile of the exact count.
-PAGE_SIZE = 1024
-TILE_SIZE = 512
-PASSES_AT_ONCE = 8
+# Sketches in one page of a sorted pass.
+PAGE_SIZE = 2048
+PASSES_AT_ONCE = 12
 SAMPLE_SIZE = 1024
 # The first passes come on top. They link most of each dense cluster, which later ones then skip.
 _FIRST_PASSES = 2
@@ -47,9 +48,9 @@ _LEAST_PASSES = 8
 _KEY_BITS = 64
 _SKETCH = ("sketch_low", "sketch_high")
 _SIGNS = "node binary, length int, sketch_low long, sketch_high long, keys array<long>"
-_SUSPECTS = "pass int, length int, node binary, page long, place int"
+_SUSPECTS = "length int, node binary, page long, place int"
 _LINKS = "node binary, parent binary"
-_BUCKET = ("pass", "length", "key")
+_ORDER = ("bucket", "key", *_SKETCH, "node")
 _ROWS_AT_ONCE = 128
 # What it costs to bring a vector to a tile, in units of sorting its sketch once.
 _FETCH_COST = 2
@@ -58,7 +59,7 @@ _FETCH_COST = 2
 def find_near_duplicates(
     embeddings: DataFrame,
     threshold: float = 0.95,
-    window: int = 64,
+    window: int = 256,
     recall: float = 0.999,
     seed: int = 0,
     id_col: str = "vec_id",
@@ -84,18 +85,19 @@ def find_near_duplicates(
     rows = rows.withColumn("node", F.when(_is_usable(F.col("vector")), digest("vector")))
 
     with scratch_folder(rows.sparkSession) as folder:
-        nodes = rows.where(F.col("node").isNotNull()).groupBy("node").agg(
-            F.first("vector").alias("vector"),
-            F.count("*").alias("copies"),
-            F.min("vec_id").alias("component_id"),
+        nodes = rows.where(F.col("node").isNotNull()).groupBy("node", "vector").agg(
+            F.count("*").alias("copies"), F.min("vec_id").alias("component_id")
         )
         nodes = store(nodes, folder)
         links = _link_neighbours(nodes, threshold, window, recall, seed, folder)
-        ends = links.select(F.explode(F.array("node", "parent")).alias("node"))
-        members = label_components(nodes.join(ends, "node", "left_semi"), "node", links)
-        counted = _count_links(members, threshold, folder)
-        alone = nodes.join(ends, "node", "left_anti").withColumn("n_links", F.col("copies") - 1)
-        results = store(counted.unionByName(alone.select(counted.columns)))
+        results = nodes.where(F.col("copies") > 1)
+        results = results.select("node", (F.col("copies") - 1).alias("n_links"), "component_id")
+        if links is not None:
+            ends = links.select(F.explode(F.array("node", "parent")).alias("node")).distinct()
+            members = label_components(nodes.join(ends, "node", "left_semi"), "node", links)
+            counted = _count_links(store(members, folder), threshold, folder)
+            results = results.join(ends, "node", "left_anti").unionByName(counted)
+        results = store(results)
 
     labelled = look_up(
         rows.drop("vector"), ["node"], "vec_id", lambda asked: asked.join(results, "node")
@@ -133,8 +135,9 @@ def _is_usable(vector: Column) -> Column:
 
 def _link_neighbours(
     nodes: DataFrame, threshold: float, window: int, recall: float, seed: int, folder: ScratchFolder
-) -> DataFrame:
-    """Spanning forests of the verified pairs that share a bucket or a window in some pass."""
+) -> DataFrame | None:
+    """Spanning forests of the verified pairs that share a bucket or a window in some pass, if there
+    are any."""
     vectors = nodes.select("node", "vector")
     bits = _bucket_bits(vectors, threshold, window, recall)
     passes = _FIRST_PASSES + passes_for(window << bits, threshold, window, recall)
@@ -143,168 +146,145 @@ def _link_neighbours(
     found: list[DataFrame] = []
     for first, end in pairwise([0, *range(_FIRST_PASSES, passes, PASSES_AT_ONCE), passes]):
         with scratch_scope():
-            signs = store(map_batches(vectors, partial(_project, seed, range(first, end)), _SIGNS))
+            signs = map_batches(vectors, partial(_project, seed, range(first, end)), _SIGNS)
             if found:
                 signs = label_components(signs, "node", reduce(DataFrame.unionByName, found))
-                entries = _entries(store(signs), bits)
-                crowds = store(_crowded_buckets(entries, window))
-                sparse = entries.join(crowds, list(_BUCKET), "left_anti")
-                links = link_windows(sparse.repartition(*_BUCKET))
-                links = links.unionByName(_link_crowds(vectors, threshold, entries, crowds))
+            component = F.xxhash64("component" if found else "node")
+            signs = store(signs.withColumn("component", component))
+            if first:
+                entries = _entries(signs, bits)
+                crowds = store(entries.groupBy("bucket").count().where(F.col("count") > window + 1))
+                links = []
+                if not crowds.isEmpty():
+                    crowded = entries.join(crowds, "bucket", "left_semi")
+                    links.append(_link_crowds(vectors, threshold, crowded))
+                    entries = entries.join(crowds, "bucket", "left_anti")
+                links += link_windows(entries.repartition("bucket"))
             else:
-                entries = _entries(signs.withColumn("component", F.col("node")), _KEY_BITS)
                 # Equal keys are cut into ranges too, so a dense cluster spreads over the tasks.
-                links = link_windows(entries.repartitionByRange(*_BUCKET, *_SKETCH, "node"))
-            found.append(store(links, folder))
-    return reduce(DataFrame.unionByName, found)
+                links = link_windows(_entries(signs, 0).repartitionByRange(*_ORDER))
+            stored = (store(part, folder) for part in links)
+            found += (part for part in stored if not part.isEmpty())
+    return reduce(DataFrame.unionByName, found) if found else None
 
 
 def _bucket_bits(vectors: DataFrame, threshold: float, window: int, recall: float) -> int:
     """The cheapest number of signs for a bucket: more leave fewer crowds, but need more passes."""
-    sample = vectors.orderBy("node").limit(SAMPLE_SIZE).toArrow()["vector"].combine_chunks()
+    total = vectors.count()
+    sample = vectors.where(F.pmod(F.xxhash64("node"), F.lit(max(total, 1))) < SAMPLE_SIZE)
+    sample = sample.toArrow()["vector"].combine_chunks()
     lengths = pc.list_value_length(sample).to_numpy()
     # The pairs of the sample by their angle. Linked ones end in one component and cost little.
     pairs, angles = np.histogram([], 256, (0, math.pi))
     for length in np.unique(lengths):
-        units = _unit(_matrix(sample.filter(lengths == length)))
+        units = units_of(sample.filter(lengths == length))
         cosines = units @ units.T
         pairs += np.histogram(np.arccos(cosines[cosines < threshold].clip(-1)), angles)[0]
-    others = pairs * vectors.count() / max(len(sample), 1) ** 2
+    others = pairs * total / max(len(sample), 1) ** 2
     bit_agrees = 1 - (angles[:-1] + angles[1:]) / 2 / math.pi
 
     def cost(bits: int) -> float:
         mates = others @ bit_agrees**bits
-        fetches = min(mates / window, 1) + mates / TILE_SIZE
+        fetches = min(mates / window, 1) + mates / tiles.TILE_SIZE
         return passes_for(window << bits, threshold, window, recall) * (1 + _FETCH_COST * fetches)
 
     return min(range(1, _KEY_BITS + 1), key=cost)
 
 
 def _entries(signs: DataFrame, bits: int) -> DataFrame:
-    """A row for each node and `pass`, whose `key` is the leading `bits` signs."""
-    entries = signs.select(
-        "node",
-        "length",
-        *_SKETCH,
-        F.xxhash64("component").alias("component"),
-        F.posexplode("keys").alias("pass", "key"),
-    )
-    return entries.withColumn("key", F.shiftright("key", _KEY_BITS - bits))
+    """A row for each node and pass, with its `key` and the `bucket` of its leading `bits` signs."""
+    entries = signs.select("*", F.posexplode("keys").alias("pass", "key"))
+    leading = F.shiftright("key", _KEY_BITS - bits) if bits else F.lit(0)
+    return entries.withColumn("bucket", F.xxhash64("pass", "length", leading)).drop("keys", "pass")
 
 
 def _link_windows(
     vectors: DataFrame, threshold: float, window: int, budget: int, entries: DataFrame
-) -> DataFrame:
-    """Links between the entries that lie within `window` places in the order of their task."""
-    ordered = entries.sortWithinPartitions(*_BUCKET, *_SKETCH, "node").drop("key")
+) -> list[DataFrame]:
+    """Links, if there may be any, between entries within `window` places in their task's order."""
+    ordered = entries.sortWithinPartitions(*_ORDER).drop("bucket", "key")
     screen = partial(_screen_windows, PAGE_SIZE, window, budget)
     suspects = map_batches(ordered, screen, _SUSPECTS).withColumn("task", F.spark_partition_id())
-    paged = store(suspects).join(vectors, "node")
-    compare = partial(_compare_windows, threshold, window)
-    return map_groups(paged, ["task", "page", "pass", "length"], ["place"], compare, _LINKS)
-
-
-def _crowded_buckets(entries: DataFrame, window: int) -> DataFrame:
-    """The buckets that a window cannot span. The `core` of each is its `largest` component."""
-    parts = entries.groupBy(*_BUCKET, "component").agg(F.count("*").alias("n"))
-    buckets = parts.groupBy(*_BUCKET).agg(
-        F.max(F.struct("n", "component"))["component"].alias("largest"),
-        F.max("n").alias("core"),
-        (F.sum("n") - F.max("n")).alias("fringe"),
-    )
-    return buckets.where(F.col("core") + F.col("fringe") > window + 1)
-
-
-def _link_crowds(
-    vectors: DataFrame, threshold: float, entries: DataFrame, crowds: DataFrame
-) -> DataFrame:
-    """Links that join all components with a linked pair in one of the `crowds`."""
-    members = entries.drop(*_SKETCH).join(crowds.where(F.col("fringe") > 0), list(_BUCKET))
-    # A small core is not worth a tile of its own.
-    is_small = F.col("core") + F.col("fringe") <= TILE_SIZE
-    members = members.withColumns(
-        {
-            "in_core": ~is_small & (F.col("component") == F.col("largest")),
-            "core": F.when(is_small, 0).otherwise(F.col("core")),
-            "fringe": F.col("fringe") + F.when(is_small, F.col("core")).otherwise(0),
-        }
-    )
-    group = [*_BUCKET, "low", "high"]
-    tiles = _into_tiles(members.join(vectors, "node"))
-    tiles = tiles.select(*group, "tile", "node", "component", "vector")
-    return map_groups(tiles, group, ["tile"], partial(_link_tiles, threshold), _LINKS)
-
-
-def _into_tiles(members: DataFrame) -> DataFrame:
-    """Each node's `tile`, once for every pair of tiles, `low` and `high`, that it takes part in.
-
-    `core` and `fringe` are the sizes of the two parts of a node's group, and `in_core` is its part.
-    """
-    # Tiles of the fringe are numbered first. They meet all tiles, and those of the core only them.
-    fringe_tiles, core_tiles = (F.ceil(F.col(part) / TILE_SIZE) for part in ("fringe", "core"))
-    spread = F.xxhash64("node")
-    tile = F.when(F.col("in_core"), fringe_tiles + F.pmod(spread, core_tiles))
-    partners = F.sequence(F.lit(0), fringe_tiles + (~F.col("in_core")).cast("int") * core_tiles - 1)
-    return (
-        members.where(F.col("fringe") > 0)
-        .withColumn("tile", tile.otherwise(F.pmod(spread, fringe_tiles)))
-        .withColumn("partner", F.explode(partners))
-        .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
+    if (suspects := store(suspects)).isEmpty():
+        return []
+    paged, compare = suspects.join(vectors, "node"), partial(_compare_windows, threshold, window)
+    return [map_groups(paged, ["task", "page", "length"], ["place"], compare, _LINKS).distinct()]
+
+
+def _link_crowds(vectors: DataFrame, threshold: float, entries: DataFrame) -> DataFrame:
+    """Links that join all components with a linked pair in one bucket. The `largest` component of
+    a bucket is its core, whose own pairs need no test."""
+    entries = store(entries.select(F.col("bucket").alias("group"), "node", "component"))
+    parts = entries.groupBy("group", "component").count()
+    groups = parts.groupBy("group").agg(
+        F.max_by("component", "count").alias("largest"),
+        F.sum("count").alias("size"),
+        F.count("*").alias("parts"),
     )
+    members = entries.join(store(groups.where(F.col("parts") > 1)), "group").join(vectors, "node")
+    in_core = (F.col("component") == F.col("largest")).alias("in_core")
+    members = store(members.select("group", "size", "node", "vector", "component", in_core))
+    link, folder = partial(_link_tiles, threshold), scratch_folder(vectors.sparkSession)
+    return compare_within_groups(members, threshold, link, _LINKS, folder)
 
 
 def _count_links(members: DataFrame, threshold: float, folder: ScratchFolder) -> DataFrame:
     """The exact `n_links` and the `component_id` of every node that has a link."""
-    units = map_rows(
-        members,
-        lambda vector: (_unit(np.array(vector)),),
-        ["vector"],
-        "unit array<double>",
-        keep=["node", "component", "copies", "component_id"],
-    )
-    units = store(_mark_core(store(units, folder), threshold), folder)
-    in_core = F.col("in_core").cast("long")
-    sized = with_group_totals(
-        units,
-        ["component"],
-        "node",
-        core=(F.sum, in_core),
-        fringe=(F.sum, 1 - in_core),
-        core_copies=(F.sum, in_core * F.col("copies")),
-        least_id=(F.min, "component_id"),
-    )
-    sized = store(sized, folder)
-
-    tiles = _into_tiles(sized).select("component", "low", "high", "tile", "node", "copies", "unit")
-    compare = partial(_compare_tiles, threshold)
-    found = map_groups(
-        tiles, ["component", "low", "high"], ["tile"], compare, "node binary, n long"
-    )
-    found = found.groupBy("node").agg(F.sum("n").alias("n"))
+    totals = {"size": (F.sum, F.lit(1)), "least_id": (F.min, "component_id")}
+    sized = with_group_totals(members, ["component"], "node", **totals)
+    sized = store(sized.withColumnRenamed("component", "group").drop("component_id"), folder)
+    marked = sized.withColumns({"in_core": F.lit(False), "core_copies": F.lit(0)})
+    is_large = F.col("size") > tiles.TILE_SIZE
+    if not sized.where(is_large).isEmpty():
+        large = store(_mark_core(sized.where(is_large), threshold), folder)
+        core_copies = F.sum, F.col("in_core").cast("long") * F.col("copies")
+        large = store(with_group_totals(large, ["group"], "node", core_copies=core_copies), folder)
+        marked = marked.where(~is_large).unionByName(large)
+
+    tiled = marked.select("group", "size", "node", "vector", "copies", "in_core")
+    count = partial(_count_in_tiles, threshold)
+    found = compare_within_groups(tiled, threshold, count, "node binary, n long", folder)
     # Either way a node's own copies are counted once, and with them the row itself.
-    n_links = F.coalesce("n", F.lit(0)) + in_core * F.col("core_copies") - 1
-    return sized.join(found, "node", "left").select(
-        "node", n_links.alias("n_links"), F.col("least_id").alias("component_id")
+    known = (F.col("in_core").cast("long") * F.col("core_copies") - 1).alias("n")
+    counts = marked.select("node", known, "least_id").unionByName(found, allowMissingColumns=True)
+    return counts.groupBy("node").agg(
+        F.sum("n").alias("n_links"), F.min("least_id").alias("component_id")
     )
 
 
-def _mark_core(units: DataFrame, threshold: float) -> DataFrame:
-    sums = units.select("component", F.posexplode("unit")).groupBy("component", "pos").agg(
+def _mark_core(members: DataFrame, threshold: float) -> DataFrame:
+    def with_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, units in _by_length(batches):
+            yield part.append_column("unit", from_matrix(units))
+
+    schema = members.withColumn("unit", F.lit(None).cast("array<double>")).schema
+    units = map_batches(members, with_units, schema)
+    sums = units.select("group", F.posexplode("unit")).groupBy("group", "pos").agg(
         F.sum("col").alias("sum")
     )
-    centres = sums.groupBy("component").agg(
-        F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("centre"),
-        F.sqrt(F.sum(F.col("sum") * F.col("sum"))).alias("norm"),
-    )
-    dot = F.aggregate(
-        F.zip_with("unit", "centre", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b
+    centres = sums.groupBy("group").agg(
+        F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("centre")
     )
     half_angle = math.cos(math.acos(threshold) / 2) + 1e-9
-    return (
-        look_up(units, ["component"], "node", lambda asked: asked.join(centres, "component"))
-        .withColumn("in_core", dot > F.col("norm") * half_angle)
-        .drop("centre", "norm")
-    )
+
+    def with_mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, units in _by_length(batches):
+            centres = to_matrix(part["centre"])
+            in_core = np.vecdot(units, centres) > np.linalg.norm(centres, axis=1) * half_angle
+            yield part.drop_columns("centre").append_column("in_core", pa.array(in_core))
+
+    centred = look_up(members, ["group"], "node", lambda asked: asked.join(centres, "group"))
+    schema = centred.drop("centre").withColumn("in_core", F.lit(None).cast("boolean")).schema
+    return map_batches(centred, with_mark, schema)
+
+
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The rows of each batch whose vectors have one length, with those vectors at length 1."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch["vector"]).to_numpy()
+        for length in np.unique(lengths):
+            part = batch.filter(lengths == length)
+            yield part, units_of(part["vector"])
 
 
 def _project(
@@ -312,23 +292,20 @@ def _project(
 ) -> Iterator[pa.RecordBatch]:
     """Each vector's length and the signs of its projections: its sketch, and a key per pass."""
     words = [*range(len(_SKETCH)), *(len(_SKETCH) + number for number in passes)]
-    for batch in batches:
-        lengths = pc.list_value_length(batch["vector"]).to_numpy()
-        for length in np.unique(lengths):
-            part = batch.filter(lengths == length)
-            draws = (np.random.default_rng([seed, word]) for word in words)
-            planes = np.vstack([draw.standard_normal((_KEY_BITS, length)) for draw in draws])
-            signs = _unit(_matrix(part["vector"])) @ planes.T > 0
-            sketch, keys = np.hsplit(np.packbits(signs, axis=1).view(np.int64), [len(_SKETCH)])
-            offsets = np.arange(len(part) + 1, dtype=np.int32) * len(passes)
-            yield pa.record_batch(
-                {
-                    "node": part["node"],
-                    "length": np.full(len(part), length, np.int32),
-                    **dict(zip(_SKETCH, sketch.T)),
-                    "keys": pa.ListArray.from_arrays(offsets, keys.ravel()),
-                }
-            )
+    for part, units in _by_length(batches):
+        length = units.shape[1]
+        draws = (np.random.default_rng([seed, word]) for word in words)
+        signs = (units @ draw.standard_normal((_KEY_BITS, length)).T > 0 for draw in draws)
+        packed = np.hstack([np.packbits(word, axis=1) for word in signs]).view(np.int64)
+        sketch, keys = np.hsplit(packed, [len(_SKETCH)])
+        yield pa.record_batch(
+            {
+                "node": part["node"],
+                "length": np.full(len(part), length, np.int32),
+                **dict(zip(_SKETCH, sketch.T)),
+                "keys": from_matrix(keys),
+            }
+        )
 
 
 def _pages(batches: Iterator[pa.RecordBatch], size: int, overlap: int) -> Iterator[pa.RecordBatch]:
@@ -349,34 +326,30 @@ def _screen_windows(
     """The rows with a sketch of another component within `window` places and `budget` bits."""
     for number, page in enumerate(_pages(batches, page_size, window)):
         # Row `i` is set against the `window` rows after it; past the end stands the last row again.
-        padded = {name: np.pad(page[name], (0, window), "edge") for name in (*_SKETCH, "component")}
-        ahead = {name: sliding_window_view(values, window + 1) for name, values in padded.items()}
-        differing = sum(
-            np.bitwise_count((ahead[name] ^ ahead[name][:, :1]).view(np.uint64)) for name in _SKETCH
-        )
-        is_apart = ahead["component"] != ahead["component"][:, :1]
-        one, step = np.nonzero((differing <= budget) & is_apart)
-        if len(one):
-            places = np.union1d(one, np.minimum(one + step, len(page) - 1)).astype(np.int32)
-            chosen = page.select(["pass", "length", "node"]).take(places)
+        names = *_SKETCH, "component"
+        padded = (np.pad(page[name], (0, window), "edge").view(np.uint64) for name in names)
+        *sketches, components = (sliding_window_view(values, window + 1) for values in padded)
+        is_suspect = np.zeros(len(page), bool)
+        is_last = len(page) < page_size + window
+        for start in range(0, len(page) if is_last else page_size, _ROWS_AT_ONCE):
+            rows = slice(start, start + _ROWS_AT_ONCE)
+            differing = sum(np.bitwise_count(word[rows] ^ word[rows, :1]) for word in sketches)
+            one, step = np.divmod(np.flatnonzero(differing <= budget), window + 1)
+            is_apart = components[rows][one, step] != components[rows][one, 0]
+            one, step = start + one[is_apart], step[is_apart]
+            is_suspect[one] = is_suspect[np.minimum(one + step, len(page) - 1)] = True
+        if is_suspect.any():
+            places = np.flatnonzero(is_suspect).astype(np.int32)
+            chosen = page.select(["length", "node"]).take(places)
             chosen = chosen.append_column("page", pa.array(np.full(len(places), number)))
             yield chosen.append_column("place", pa.array(places))
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=-1, keepdims=True).astype(np.float64)
-    return scaled / np.linalg.norm(scaled, axis=-1, keepdims=True)
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-
-
 def _compare_windows(
     threshold: float, window: int, batch: pa.RecordBatch, bounds: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     for low, high in pairwise(bounds):
-        units, nodes = _unit(_matrix(batch["vector"][low:high])), batch["node"][low:high]
+        units, nodes = units_of(batch["vector"][low:high]), batch["node"][low:high]
         root = np.arange(len(units))
         for start in range(0, len(units), _ROWS_AT_ONCE):
             block = units[start : start + _ROWS_AT_ONCE + window]
@@ -387,44 +360,28 @@ def _compare_windows(
         yield pa.record_batch({"node": nodes.take(children), "parent": nodes.take(root[children])})
 
 
-def _link_tiles(
-    threshold: float, batch: pa.RecordBatch, bounds: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """For each pair of tiles, a spanning forest of its links between different components."""
-    tiles, lows, highs, components = (
-        batch[name].to_numpy() for name in ("tile", "low", "high", "component")
-    )
-    parents = np.arange(len(batch))
-    for start, end in pairwise(bounds):
-        units = _unit(_matrix(batch["vector"][start:end]))
-        cut = np.count_nonzero(tiles[start:end] == lows[start])
-        skip = 0 if lows[start] == highs[start] else cut
-        one, other = np.nonzero(units[:cut] @ units[skip:].T >= threshold)
-        if len(one):
-            # The first node of each component stands for it.
-            _, firsts, own = np.unique(components[start:end], True, True)
-            leader = firsts[own]
-            root = merge_roots(np.arange(len(units)), leader[one], leader[other + skip])
-            parents[start:end] = root + start
-    children = np.flatnonzero(parents != np.arange(len(batch)))
-    nodes = batch["node"]
-    yield pa.record_batch({"node": nodes.take(children), "parent": nodes.take(parents[children])})
-
-
-def _compare_tiles(
-    threshold: float, batch: pa.RecordBatch, bounds: np.ndarray
-) -> Iterator[pa.RecordBatch]:
+def _link_tiles(threshold: float, one: pa.RecordBatch, other: pa.RecordBatch) -> pa.RecordBatch:
+    """A spanning forest of the links between the different components in two tiles."""
+    ones, others = np.nonzero(_linked(threshold, one, other))
+    both = pa.concat_batches([tile.select(["node", "component"]) for tile in (one, other)])
+    # The first node of each component stands for it.
+    _, firsts, own = np.unique(both["component"], return_index=True, return_inverse=True)
+    root = merge_roots(np.arange(len(firsts)), own[ones], own[others + len(one)])
+    children = np.flatnonzero(root != np.arange(len(firsts)))
+    ends = (both["node"].take(firsts[end]) for end in (children, root[children]))
+    return pa.record_batch(list(ends), ["node", "parent"])
+
+
+def _count_in_tiles(threshold: float, one: pa.RecordBatch, other: pa.RecordBatch) -> pa.RecordBatch:
     """For each node, the copies of the nodes in the partner tile that it links with."""
-    tiles, lows, highs, copies = (
-        batch[name].to_numpy() for name in ("tile", "low", "high", "copies")
-    )
-    counts = np.zeros(len(batch), np.int64)
-    for start, end in pairwise(bounds):
-        units, weights = _matrix(batch["unit"][start:end]), copies[start:end]
-        if lows[start] == highs[start]:
-            counts[start:end] = (units @ units.T >= threshold) @ weights
-        else:
-            cut = np.count_nonzero(tiles[start:end] == lows[start])
-            linked = units[:cut] @ units[cut:].T >= threshold
-            counts[start:end] = np.r_[linked @ weights[cut:], weights[:cut] @ linked]
-    yield pa.record_batch({"node": batch["node"], "n": counts})
+    linked = _linked(threshold, one, other)
+    counts = pa.record_batch({"node": one["node"], "n": linked @ other["copies"].to_numpy()})
+    if one is other:
+        return counts
+    back = pa.record_batch({"node": other["node"], "n": one["copies"].to_numpy() @ linked})
+    return pa.concat_batches([counts, back])
+
+
+def _linked(threshold: float, one: pa.RecordBatch, other: pa.RecordBatch) -> np.ndarray:
+    units = units_of(one["vector"])
+    return units @ (units if one is other else units_of(other["vector"])).T >= threshold

@@ -4,7 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ratelake.llm import embeddings
+from ratelake.llm import embeddings, tiles
+from ratelake.llm.batches import to_matrix
+from ratelake.session import scratch_folder
 from tests.llm.corpus import frame, least_reachable, ordered
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -62,7 +64,7 @@ def by_brute_force(rows):
 @pytest.mark.parametrize("window, page_size, tile_size", [(64, 1024, 512), (8, 16, 10)])
 def test_links_and_components_equal_brute_force(spark, monkeypatch, window, page_size, tile_size):
     monkeypatch.setattr(embeddings, "PAGE_SIZE", page_size)
-    monkeypatch.setattr(embeddings, "TILE_SIZE", tile_size)
+    monkeypatch.setattr(tiles, "TILE_SIZE", tile_size)
     rows = rows_with_clusters()
     found = embeddings.find_near_duplicates(frame(spark, rows, VECTORS), window=window)
     assert ordered(found) == ordered(by_brute_force(rows))
@@ -102,7 +104,7 @@ def components_of(spark, vectors, window):
     return labelled.toArrow().sort_by("vec_id")["component_id"].to_numpy()
 
 
-@pytest.mark.parametrize("rows, window", [(30_000, 64), (6_000, 8)])
+@pytest.mark.parametrize("rows, window", [(30_000, 256), (30_000, 64), (6_000, 8)])
 def test_pairs_are_found_in_a_loose_cluster_with_a_third_of_the_rows(spark, rows, window):
     draw = np.random.default_rng(3)
     crowd = turned_aside(draw, np.tile(np.eye(64)[0], (rows // 3, 1)), math.sqrt(0.8))
@@ -124,6 +126,45 @@ def test_a_link_to_a_single_member_of_a_dense_cluster_is_found(spark):
     assert set(components_of(spark, np.vstack([cluster, outsiders]), 8)) == {0}
 
 
+def spiral(size):
+    """A chain of vectors along a winding curve, about a hundredth of a radian apart."""
+    turns = np.outer(np.arange(size), np.random.default_rng(5).normal(0, 0.01, 16))
+    return np.hstack([np.cos(turns), np.sin(turns)]) / 4
+
+
+def test_a_chain_is_counted_exactly_by_a_number_of_tile_pairs_in_proportion(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_SIZE", 40)
+
+    def count(one, other):
+        links = np.count_nonzero(to_matrix(one["vector"]) @ to_matrix(other["vector"]).T >= 0.95)
+        return pa.record_batch({"n": [links * (1 if one is other else 2)]})
+
+    pairs_per_tile = []
+    for size in (1_000, 8_000):
+        vectors = spiral(size)
+        members = spark.createDataFrame(pa.table({"node": range(size), "vector": list(vectors)}))
+        members = members.selectExpr("*", "1 AS group", f"{size} AS size", "false AS in_core")
+        with scratch_folder(spark) as folder:
+            counts = tiles.compare_within_groups(members, 0.95, count, "n long", folder).collect()
+        assert sum(row.n for row in counts) == np.count_nonzero(vectors @ vectors.T >= 0.95)
+        pairs_per_tile.append(len(counts) / (size / 40))
+    assert max(pairs_per_tile) < 5
+
+
+def test_vectors_that_all_point_one_way_are_still_cut_into_tiles(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_SIZE", 4)
+    members = spark.range(1, 101).selectExpr(
+        "id AS node", "array(id, 0) AS vector", "1 AS group", "100 AS size", "false AS in_core"
+    )
+
+    def sizes(one, other):
+        return pa.record_batch({"n": [len(one) * len(other) * (1 if one is other else 2)]})
+
+    with scratch_folder(spark) as folder:
+        found = tiles.compare_within_groups(members, 0.95, sizes, "n long", folder).collect()
+    assert sum(row.n for row in found) == 100**2 and max(row.n for row in found) <= 2 * 4**2
+
+
 @pytest.mark.parametrize("batch_rows", [1, 7, 100])
 def test_only_close_sketches_of_different_components_are_suspects(batch_rows):
     draw = np.random.default_rng(2)
@@ -134,7 +175,7 @@ def test_only_close_sketches_of_different_components_are_suspects(batch_rows):
         low[other], high[other] = low[one] ^ 0b111, high[one]
     components[41] = components[40]
     columns = {"sketch_low": low, "sketch_high": high, "component": components}
-    rows = pa.table({"pass": [0] * 60, "length": [2] * 60, "node": range(60), **columns})
+    rows = pa.table({"length": [2] * 60, "node": range(60), **columns})
     pages = embeddings._screen_windows(10, 4, 3, rows.to_batches(batch_rows))
     assert {tuple(page["node"].to_pylist()) for page in pages} == {(8, 11), (20, 24), (58, 59)}
 
