@@ -1,12 +1,13 @@
 """Shards of equal size that keep linked documents together, by balanced label propagation.
 
-In each round a join tells every linked document where its neighbours are, and it asks to move to
-the shard with the most of them. The moves with the highest gain are let through, up to a quota for
-each pair of shards (Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive
-Graphs", 2013). Documents without links then fill every shard up to the same size.
+Linked documents start in even shares, in order of their least neighbour. In each round a join tells
+every one of them where its neighbours are, and it asks to move to the shard with the most of them.
+The moves with the highest gain are let through, up to a quota for each pair of shards (Ugander and
+Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs", 2013). Documents without
+links then fill every shard up to the same size.
 
 All of it is DataFrame operations. The driver sees only a histogram of the wishes for each pair of
-shards, which suits up to a few hundred shards.
+shards, which suits up to a few dozen shards.
 """
 
 from collections import Counter
@@ -36,16 +37,18 @@ def assign_shards(
     max_rounds: int = 20,
     id_col: str = "doc_id",
     text_col: str = "text",
+    slack: float = 0.0,
 ) -> DataFrame:
     """Give each row its `doc_id`, `size`, `text_crc32`, `shard` and gapless `slot` in that shard.
 
     `links` has two columns of ids. A row's size is its text's UTF-8 bytes plus one, and each
-    shard's total is within the largest size of an even share. Balance comes first: a group that
-    outgrows a shard is split.
+    shard's total differs from an even share by at most the largest size, or the fraction `slack` of
+    the share if that is more. Balance comes first: a larger group than that may be split.
 
-    A null text is empty. Rows with one id move together, but each has a slot of its own. Rows with
-    a null id have no links. A repeated link weighs more; loops and links to null or unknown ids are
-    ignored, as are other columns. Hashes decide ties, so the same input gives the same result.
+    A null text is empty, and one that outgrows a shard leaves others smaller or empty. Rows with
+    one id move together, but each has a slot of its own. Rows with a null id have no links. A
+    repeated link weighs more; loops and links to null or unknown ids are ignored, as are other
+    columns. Hashes decide ties, so the same input gives the same result.
     """
     data, seen = F.coalesce("data", F.lit(b"")), Observation()
     rows = unpack(documents, id_col, text_col).select(
@@ -55,10 +58,12 @@ def assign_shards(
         F.crc32(data).alias("text_crc32"),
     )
     with scratch_folder(rows.sparkSession) as folder:
-        rows = store(rows.observe(seen, F.sum("size").alias("total")), folder)
+        sizes = F.sum("size").alias("total"), F.max("size").alias("largest")
+        rows = store(rows.observe(seen, *sizes), folder)
         share = (seen.get.get("total") or 1) / shards
-        labels, loads = _propagate(rows, links, shards, share, max_rounds, folder)
-        placed = store(_even_out(rows.join(labels, "doc_id", "left"), loads, share, folder))
+        leeway = max(seen.get.get("largest") or 0, slack * share)
+        labels, loads = _propagate(rows, links, shards, share + leeway, max_rounds, folder)
+        placed = store(_even_out(rows.join(labels, "doc_id", "left"), loads, share, leeway, folder))
     first_ranks = dict(placed.groupBy("shard").agg(F.min("rank")).coalesce(1).collect())
     first_rank = _numbers(first_ranks.get(shard, 0) for shard in range(shards))[F.col("shard")]
     return placed.select(
@@ -93,7 +98,7 @@ def _propagate(
     rows: DataFrame,
     links: DataFrame,
     shards: int,
-    share: float,
+    capacity: float,
     max_rounds: int,
     folder: ScratchFolder,
 ) -> tuple[DataFrame, list[int]]:
@@ -104,10 +109,8 @@ def _propagate(
     )
     edges = store(links.select(F.inline(F.array(*ends))), folder)
     nodes = rows.groupBy("doc_id").agg(F.sum("size").alias("size"))
-    linked = nodes.join(edges.select("doc_id").distinct(), "doc_id")
-    labels = store(
-        linked.withColumn("shard", F.pmod(F.xxhash64("doc_id"), shards).cast("int")), folder
-    )
+    anchors = edges.groupBy("doc_id").agg(F.min(F.least("doc_id", "neighbour")).alias("anchor"))
+    labels = _first_labels(store(nodes.join(anchors, "doc_id"), folder), shards, folder)
 
     best = None
     for number in range(max_rounds + 1):
@@ -122,7 +125,7 @@ def _propagate(
             best = cut, wishes.select("doc_id", "shard", "anchor"), loads
 
         # Nodes follow only lesser ids or only greater ones, or two would swap places for ever.
-        options = (_admit(cells, direction, loads, share) for direction in ("lesser", "greater"))
+        options = (_admit(cells, direction, loads, capacity) for direction in ("lesser", "greater"))
         moves = max(options, key=lambda option: option.gain)
         if 2 * moves.gain <= _LEAST_PROGRESS * cut:
             break
@@ -135,6 +138,17 @@ def _propagate(
     return best[1:]
 
 
+def _first_labels(linked: DataFrame, shards: int, folder: ScratchFolder) -> DataFrame:
+    """An even start. After one by lot, two clusters can claim a shard and block each other."""
+    total = linked.agg(F.sum("size")).first()[0] or 1
+    # An anchor stands amid its followers, so that a large group has its hub's shard to itself.
+    lot = F.when(F.col("doc_id") == F.col("anchor"), 0).otherwise(F.xxhash64("doc_id"))
+    linked = linked.withColumn("lot", lot)
+    lined_up = with_offsets(linked, [], ["anchor", "lot"], F.col("size"), folder)
+    shard = F.floor((F.col("offset") + F.col("size") / 2) / total * shards).cast("int")
+    return store(lined_up.select("doc_id", "size", shard.alias("shard")), folder)
+
+
 def _wishes(labels: DataFrame, edges: DataFrame, shards: int, number: int) -> DataFrame:
     """Add each node's `cut` edges and its `anchor`, the least id among it and its neighbours.
 
@@ -179,7 +193,7 @@ def _wishes(labels: DataFrame, edges: DataFrame, shards: int, number: int) -> Da
     )
 
 
-def _admit(cells: Sequence[Row], direction: str, loads: Sequence[int], share: float) -> _Moves:
+def _admit(cells: Sequence[Row], direction: str, loads: Sequence[int], capacity: float) -> _Moves:
     """Serve the queues in order of place. A queue may send as many bytes as want to come back, and
     beyond those what its target has room for."""
     sizes, gains, wanted = Counter(), Counter(), Counter()
@@ -191,7 +205,7 @@ def _admit(cells: Sequence[Row], direction: str, loads: Sequence[int], share: fl
         (source, target): min(size, wanted[target, source])
         for (source, target), size in wanted.items()
     }
-    rooms = [max(share - load, 0) for load in loads]
+    rooms = [max(capacity - load, 0) for load in loads]
 
     admitted, closed, gain = {}, set(), 0
     for (place, source, target), size in sorted(sizes.items()):
@@ -207,12 +221,13 @@ def _admit(cells: Sequence[Row], direction: str, loads: Sequence[int], share: fl
 
 
 def _even_out(
-    rows: DataFrame, loads: Sequence[int], share: float, folder: ScratchFolder
+    rows: DataFrame, loads: Sequence[int], share: float, leeway: float, folder: ScratchFolder
 ) -> DataFrame:
-    """Line all rows up, shard by shard, and cut the line at exactly even shares; add their `rank`.
+    """Line all rows up, shard by shard, and cut the line at even shares; add their `rank`.
 
     Rows without links are drawn into the shards in proportion to the room there. They stand at both
-    ends of each, where the cuts fall, and the linked rows between them in order of anchor.
+    ends of each, where the cuts fall, and the linked rows between them in order of anchor. A cut
+    through the rows of one anchor moves to their nearer end, if their size is within the `leeway`.
     """
     rooms = [max(share - load, 0) for load in loads]
     borders = _numbers(int(2**31 * total / (sum(rooms) or 1)) for total in accumulate(rooms[:-1]))
@@ -229,9 +244,19 @@ def _even_out(
     lined_up = with_offsets(
         lined_up, [], ["stretch", "side", "anchor", "row_key"], F.col("size"), folder
     )
-    middle = F.col("offset") + F.col("size") / 2
-    shard = F.least(F.floor(middle / share), F.lit(len(loads) - 1)).cast("int")
-    return lined_up.select("doc_id", "size", "text_crc32", shard.alias("shard"), "rank")
+
+    def shard_at(offset: Column, size: Column) -> Column:
+        return F.least(F.floor((offset + size / 2) / share), F.lit(len(loads) - 1)).cast("int")
+
+    own, group = shard_at(F.col("offset"), F.col("size")), ["stretch", "anchor"]
+    groups = lined_up.where(~is_free).groupBy(group).agg(
+        shard_at(F.min("offset"), F.sum("size")).alias("joint"),
+        ((F.min(own) < F.max(own)) & (F.sum("size") <= leeway)).alias("is_mended"),
+    )
+    # There is at most one such group for each cut.
+    mended = lined_up.join(F.broadcast(groups.where("is_mended")), group, "left")
+    shard = F.coalesce("joint", own).alias("shard")
+    return mended.select("doc_id", "size", "text_crc32", shard, "rank")
 
 
 def _numbers(values: Iterable[int]) -> Column:

@@ -1,6 +1,7 @@
 import random
 import zlib
 from collections import defaultdict
+from itertools import combinations
 
 from ratelake.llm import sharding
 from tests.llm.corpus import frame, odd_rows, ordered, prose
@@ -8,7 +9,7 @@ from tests.llm.corpus import frame, odd_rows, ordered, prose
 LINKS = "a long, b long"
 
 
-def checked_shards(placed, rows, shards):
+def checked_shards(placed, rows, shards, slack=0):
     """The shard of each id, once sizes, checksums, slots and balance have proved right."""
     found = placed.collect()
     texts = [(i, (text or "").encode()) for i, text in rows]
@@ -20,7 +21,8 @@ def checked_shards(placed, rows, shards):
     for shard in range(shards):
         own = [row for row in found if row.shard == shard]
         assert sorted(row.slot for row in own) == list(range(len(own)))
-        assert abs(sum(row.size for row in own) - sum(sizes) / shards) <= max(sizes)
+        share = sum(sizes) / shards
+        assert abs(sum(row.size for row in own) - share) <= max(*sizes, slack * share)
     return {row.doc_id: row.shard for row in found}
 
 
@@ -42,6 +44,24 @@ def test_equal_texts_stay_together_unless_they_outgrow_a_shard(spark):
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_no_group_within_the_slack_is_split_when_every_text_has_copies(spark):
+    rows = [(number, prose(number % 101, 20)) for number in range(303)]
+    documents = frame(spark, rows)
+    placed = sharding.assign_shards(documents, sharding.equal_text_links(documents), 4, slack=0.06)
+    shard_of = checked_shards(placed, rows, 4, slack=0.06)
+    assert all(shard_of[number] == shard_of[number % 101] for number in range(303))
+
+
+def test_the_cut_of_a_small_graph_is_the_best_of_all_even_cuts(spark):
+    rows = [(number, "x" * 9) for number in range(14)]
+    edges = [(a, b) for a, b in combinations(range(14), 2) if a % 2 == b % 2] + [(0, 1), (4, 9)]
+    placed = sharding.assign_shards(frame(spark, rows), spark.createDataFrame(edges, LINKS), 2)
+    shard_of = checked_shards(placed, rows, 2)
+    halves = combinations(range(14), 7)
+    cuts = (sum((a in half) != (b in half) for a, b in edges) for half in halves)
+    assert sum(shard_of[a] != shard_of[b] for a, b in edges) == min(cuts)
+
+
 def test_propagation_cuts_few_edges_when_every_document_is_linked(spark):
     draw = random.Random(0)
     rows = [(number, "x" * 9) for number in range(240)]
