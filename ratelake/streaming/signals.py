@@ -272,7 +272,7 @@ class ChangeSinceClose(StreamJob):
     """Write each priced quote once to `live.quote_changes`, with its change since the coin's last
     close in `refined`, by default the lake's refined table.
 
-    `state.last_closes` has each coin's newest close. New refined days are merged into it, and it is
+    `state.newest_closes` has each coin's last close. New refined days are merged into it, and it is
     rebuilt if an old one changes. For a quote that is not newer than that close, the history is
     read backwards from the quote's day, and only until its coin has a close.
     """
@@ -285,7 +285,7 @@ class ChangeSinceClose(StreamJob):
         self.refined = refined
         close = record(name=STRING, dt_partition=DATE, exchange_rate=DOUBLE, first_day=DATE)
         schema = extend(PRICED_QUOTE, close_date=DATE, close_rate=DOUBLE, perc_diff=DOUBLE)
-        self.last_closes = lake.table("state", "last_closes", close)
+        self.last_closes = lake.table("state", "newest_closes", close)
         self.changes = lake.day_table("live", "quote_changes", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
