@@ -31,10 +31,6 @@ from ratelake.sources.files import ScratchFolder
 WORD_BYTES = 4
 # An earlier text is compared with one of whose anchors it is the first to hold this share.
 _CANDIDATE_SHARE = 0.2
-_COVERED = (
-    "key binary, low int, high int, "
-    "first_row binary, first_start int, first_low int, first_high int"
-)
 
 
 @dataclass(frozen=True)
@@ -72,7 +68,7 @@ def cut_repeats(
     the `text` without their words, which unlike `kept` is fit to be read.
     """
     rows, search = unpack(documents, id_col, text_col), _search(min_length, min_words, exact=True)
-    data, covered = F.coalesce("data", F.lit(b"")), spans.span(F.col("start"), F.col("end"))
+    data, covered = F.coalesce("data", F.lit(b"")), F.col("covered")
     with scratch_folder(rows.sparkSession) as folder:
         exact = F.when(F.col("min_length") == min_length, covered)
         found = store(_runs(_occurrences(rows, search, folder), spans=exact, passages=covered))
@@ -111,8 +107,8 @@ def drop_repeats(
     rows, search = unpack(documents, id_col, text_col), _search(min_length, min_words)
     data, cuts = F.col("data"), F.col("spans")
     with scratch_folder(rows.sparkSession) as folder:
-        covered = spans.span(F.col("start"), F.col("end"))
-        rows = _with_runs(rows, store(_runs(_occurrences(rows, search, folder), spans=covered)))
+        found = store(_runs(_occurrences(rows, search, folder), spans=F.col("covered")))
+    rows = _with_runs(rows, found)
     if min_words is not None:
         rows = rows.withColumn("spans", spans.long_enough(data, cuts, min_length, min_words))
     rows = rows.withColumn("data", spans.without_characters(data, cuts))
@@ -135,8 +131,8 @@ def trim_passages(
     words and leave a line break.
 
     Earlier means a lesser id; null ids come last, and a hash of the text decides between equal ids.
-    Repeated rows repeat each other and share their fate. Null, empty and unrepeated texts stay as
-    they are, and texts of any length are searched whole.
+    Repeated rows count as one document, and all stay or all go. Null, empty and unrepeated texts
+    stay as they are, and texts of any length are searched whole.
     """
     rows, search = unpack(documents, id_col, text_col), _search(rule.min_length, rule.min_words)
     data, cuts = F.col("data"), F.col("spans")
@@ -146,23 +142,22 @@ def trim_passages(
 
     with scratch_folder(rows.sparkSession) as folder:
         shared = shared_anchors(list_anchors(rows, search, folder), folder)
-        holders = store(rows.select("row_key", "data").join(shared, "row_key"), folder)
-        copies = store(_near_copies(shared, holders, rule, folder), folder)
-        holders = holders.join(copies, "row_key", "left_anti")
-        found = _runs(
-            _covered(holders, search, folder),
-            every=spans.span(F.col("start"), F.col("end")),
-            later=F.col("later"),
-        )
-        chosen = F.when(share("every") > rule.keep_first_above, F.col("later"))
-        passages = spans.long_enough(
-            data, chosen.otherwise(F.col("every")), rule.min_length, rule.min_words
-        )
-        found = holders.join(store(found, folder), "row_key").withColumn("spans", passages)
-        found = found.select("row_key", cuts, (share("spans") >= rule.similarity).alias("goes"))
-        gone = copies.withColumn("goes", F.lit(True))
-        found = store(found.unionByName(gone, allowMissingColumns=True).distinct())
-    rows = rows.join(found, "row_key", "left").where(~F.coalesce("goes", F.lit(False)))
+        holders = rows.select("row_key", "data").join(_with_originals(shared, folder), "row_key")
+        holders = store(holders.dropDuplicates(["row_key"]), folder)
+        holders = _mark_near_copies(holders, rule, folder)
+        covered = _covered(holders.where(~F.col("is_copy")), search, folder)
+        found = _runs(covered, every=F.col("covered"), later=F.col("later"))
+        copies = holders.where("is_copy").select("row_key", "is_copy")
+        found = store(found.unionByName(copies, allowMissingColumns=True))
+
+    is_mostly_repeats = share("every") > rule.keep_first_above
+    chosen = F.when(is_mostly_repeats, F.col("later")).otherwise(F.col("every"))
+    rows = (
+        rows.join(found, "row_key", "left")
+        .where(F.col("is_copy").isNull())
+        .withColumn("spans", spans.long_enough(data, chosen, rule.min_length, rule.min_words))
+        .where(F.coalesce(share("spans"), F.lit(0)) < rule.similarity)
+    )
     return repack(rows.withColumn("data", spans.without_words(data, cuts)), documents, text_col)
 
 
@@ -180,10 +175,13 @@ def find_repeats(
     with scratch_folder(rows.sparkSession) as folder:
         shared = shared_anchors(list_anchors(rows, search, folder), folder)
         buckets = Buckets(rows.join(shared, "row_key"), search, folder)
-        pieces = buckets.scan(_list_repeats, "key binary, piece binary, skip int, length int")
+        pieces, of_parts = buckets.scan(_list_repeats, "piece binary, offset int, length int")
+        if of_parts is not None:
+            of_parts = of_parts.withColumn("offset", F.col("skip") + F.col("offset"))
+            pieces = pieces.union(of_parts.select(pieces.columns))
         places = buckets.places.select("row_key", "key", F.explode("starts").alias("start"))
         found = places.join(pieces, "key").select(
-            "piece", "length", "row_key", (F.col("start") + F.col("skip")).alias("start")
+            "piece", "length", "row_key", (F.col("start") + F.col("offset")).alias("start")
         )
         joined = store(_join_pieces(store(found, folder), folder))
     names = rows.select("row_key", "doc_id").distinct()
@@ -200,7 +198,7 @@ def _search(min_length: int, min_words: int | None, exact: bool = False) -> Sear
 
 
 def _occurrences(rows: DataFrame, search: Search, folder: ScratchFolder) -> DataFrame:
-    """By `row_key`: repeats of `min_length` cover the bytes from `start` to `end`.
+    """Rows of a `row_key`, a `min_length` and spans that are `covered` by such repeats.
 
     Equal texts are repeats as a whole. One of them is still searched, as others may quote it.
     """
@@ -210,35 +208,53 @@ def _occurrences(rows: DataFrame, search: Search, folder: ScratchFolder) -> Data
     copies = store(copies.select("number", "first", "row_key", "n_bytes"), folder)
     distinct = listed.join(copies.where(F.col("number") > F.col("first")), "number", "left_anti")
     holders = rows.join(shared_anchors(store(distinct, folder), folder), "row_key")
-    whole = copies.select(
-        "row_key",
-        F.explode(F.lit(sorted(search.lengths))).alias("min_length"),
-        F.lit(0).alias("start"),
-        F.col("n_bytes").alias("end"),
+    whole = copies.withColumn("min_length", F.explode(F.lit(sorted(search.lengths))))
+    whole = whole.where(F.col("n_bytes") >= F.col("min_length")).select(
+        "row_key", "min_length", F.array(spans.span(F.lit(0), F.col("n_bytes"))).alias("covered")
     )
-    whole = whole.where(F.col("end") >= F.col("min_length"))
     return _covered(holders, search, folder).drop("later").unionByName(whole)
 
 
 def _covered(holders: DataFrame, search: Search, folder: ScratchFolder) -> DataFrame:
-    """The `_occurrences` among `holders`, with the span `later` that has occurred before."""
+    """The `_occurrences` among `holders`, with the spans `later` that have occurred before."""
     buckets = Buckets(holders, search, folder)
-    covered = buckets.places.join(store(buckets.scan(_cover, _COVERED), folder), "key")
-    at = F.col("at")
-    start, end, first_start, first_end = (
-        at + F.col(edge) for edge in ("low", "high", "first_low", "first_high")
+    ranges, of_parts = buckets.scan(_cover, "low int, high int, first_low int, first_high int")
+    if of_parts is not None:
+        ranges = ranges.unionByName(_joined_ranges(of_parts))
+
+    def covered(at: Column) -> Column:
+        return spans.span(at + F.col("low"), at + F.col("high"))
+
+    def later(at: Column) -> Column:
+        is_first = (F.col("row_key") == F.col("first.rank.row_key")) & (at == F.col("first.start"))
+        start, end = at + F.col("first_low"), at + F.col("first_high")
+        return F.when(~is_first, covered(at)).when(start < end, spans.span(start, end))
+
+    return buckets.places.join(ranges, "key").select(
+        "row_key",
+        "min_length",
+        F.transform("starts", covered).alias("covered"),
+        F.array_compact(F.transform("starts", later)).alias("later"),
+    )
+
+
+def _joined_ranges(of_parts: DataFrame) -> DataFrame:
+    """The ranges that `_cover` would have given for the whole of each split segment."""
+    low, high, first_low, first_high = (
+        F.col("skip") + F.col(edge) for edge in ("low", "high", "first_low", "first_high")
     )
-    is_first = (F.col("row_key") == F.col("first_row")) & (at == F.col("first_start"))
-    later = F.when(~is_first, spans.span(start, end))
-    later = later.when(first_start < first_end, spans.span(first_start, first_end))
-    return covered.withColumn("at", F.explode("starts")).select(
-        "row_key", "min_length", start.alias("start"), end.alias("end"), later.alias("later")
+    is_later, is_covered = ~F.col("is_here"), first_low < first_high
+    return of_parts.groupBy("key", "first").agg(
+        F.min(low).alias("low"),
+        F.max(high).alias("high"),
+        F.min(F.when(is_later, low).when(is_covered, first_low)).alias("first_low"),
+        F.max(F.when(is_later, high).when(is_covered, first_high)).alias("first_high"),
     )
 
 
 def _runs(covered: DataFrame, **kinds: Column) -> DataFrame:
-    """For each `row_key` and each kind of span, the maximal runs that such spans cover."""
-    runs = (spans.merged(F.collect_set(span)).alias(kind) for kind, span in kinds.items())
+    """For each `row_key` and each kind of spans, the maximal runs that they cover."""
+    runs = (spans.merged(F.flatten(F.collect_set(kinds[kind]))).alias(kind) for kind in kinds)
     return covered.groupBy("row_key").agg(*runs)
 
 
@@ -247,37 +263,45 @@ def _with_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     return rows.join(runs, "row_key", "left").withColumns(kinds)
 
 
-def _near_copies(
-    shared: DataFrame, holders: DataFrame, rule: TrimRule, folder: ScratchFolder
-) -> DataFrame:
-    """The `row_key` of each text that is a near copy of the first holder of some of its buckets.
+def _with_originals(shared: DataFrame, folder: ScratchFolder) -> DataFrame:
+    """Add the `originals` that each text may be a near copy of, and whether it `is_original`.
 
-    A bucket thus yields one candidate for each of its texts, never all pairs.
+    Only a bucket's first text is a candidate for its others, so no bucket yields all pairs.
     """
     anchors = shared.withColumn("anchors", F.explode("anchors"))
     firsts = anchors.groupBy("anchors").agg(F.min("rank")["row_key"].alias("original"))
-    candidates = (
+    pairs = (
         anchors.join(store(firsts, folder), "anchors")
         .where(F.col("row_key") != F.col("original"))
         .groupBy("row_key", "original", "n_anchors")
         .count()
         .where(F.col("count") >= _CANDIDATE_SHARE * F.col("n_anchors"))
     )
-    candidates = store(candidates.select("row_key", "original"), folder)
-    texts = holders.select("row_key", "data").distinct()
-    originals = texts.toDF("original", "original_data")
-    pairs = look_up(
-        candidates, ["original"], "row_key", lambda asked: asked.join(originals, "original")
+    ends = pairs.select("original", F.explode(F.array("row_key", "original")).alias("row_key"))
+    is_original = F.col("row_key") == F.col("original")
+    roles = ends.groupBy("row_key").agg(
+        F.collect_list(F.when(~is_original, F.col("original"))).alias("originals"),
+        F.bool_or(is_original).alias("is_original"),
     )
+    return shared.join(roles, "row_key", "left")
+
+
+def _mark_near_copies(holders: DataFrame, rule: TrimRule, folder: ScratchFolder) -> DataFrame:
+    """Add whether each text `is_copy` of one of its `originals`. Only such texts are shuffled."""
 
-    def is_near(one: bytes, other: bytes) -> tuple[bool]:
-        ones, others = (_shingles(text, rule.shingle_words) for text in (one, other))
-        common = len(ones & others)
-        return (common / (len(ones) + len(others) - common) >= rule.similarity,)
+    def is_copy(data: bytes, originals: list[bytes]) -> tuple[bool]:
+        own, *others = (_shingles(text, rule.shingle_words) for text in (data, *originals))
+        return (any(len(own & other) / len(own | other) >= rule.similarity for other in others),)
 
-    inputs = ["data", "original_data"]
-    compared = map_rows(pairs.join(texts, "row_key"), is_near, inputs, "near boolean", ["row_key"])
-    return compared.where("near").select("row_key")
+    is_suspect = F.coalesce(F.size("originals") > 0, F.lit(False))
+    asking = holders.select("row_key", F.explode("originals").alias("original"))
+    texts = holders.where("is_original").select("row_key", "data").toDF("original", "text")
+    fetched = look_up(asking, ["original"], "row_key", lambda asked: asked.join(texts, "original"))
+    fetched = fetched.groupBy("row_key").agg(F.collect_list("text").alias("texts"))
+    columns = ["row_key", "rank", "anchors", "data"]
+    suspects = holders.where(is_suspect).join(fetched, "row_key")
+    judged = map_rows(suspects, is_copy, ["data", "texts"], "is_copy boolean", columns)
+    return store(judged, folder).union(holders.where(~is_suspect).select(*columns, F.lit(False)))
 
 
 def _shingles(data: bytes, size: int) -> set[tuple[bytes, ...]]:
@@ -336,17 +360,16 @@ def _cover(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch
             longest[1, earliest] = spared
         before[:, members] = np.maximum(before[:, members], depth * (longest > 0))
         after[:, members] = np.maximum(after[:, members], longest - depth)
-    leads, first = batch["lead"].to_numpy(), batch["first"]
+    leads = batch["lead"].to_numpy()
     lows, highs = leads - before, leads + after
     has_copies = batch["n"].to_numpy() > 1
     lows[0, has_copies] = 0
     highs[0, has_copies] = pc.binary_length(batch["bytes"]).to_numpy()[has_copies]
     covered = {
         "key": batch["key"],
+        "first": batch["first"],
         "low": lows[0],
         "high": highs[0],
-        "first_row": first.field("rank").field("row_key"),
-        "first_start": first.field("anchor_at").to_numpy() - leads,
         "first_low": lows[1],
         "first_high": highs[1],
     }
@@ -356,11 +379,13 @@ def _cover(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch
 def _list_repeats(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row for each repeat and segment. A repeat is named by its place in its first segment."""
     keys, leads, counts = (batch[name].to_pylist() for name in ("key", "lead", "n"))
-    schema = pa.schema({"key": "binary", "piece": "binary", "skip": "int32", "length": "int32"})
     for base, (depth, suffixes, repeats) in _levels(batch, bounds, counts):
         listed = []
         for length, first, end in repeats:
             piece = keys[base + suffixes[first]] + b"%d:%d" % (depth, length)
             members = (base + number for number in suffixes[first:end])
-            listed += ((keys[member], piece, leads[member] - depth, length) for member in members)
-        yield pa.record_batch(list(zip(*listed)), schema=schema)
+            listed += ((member, piece, leads[member] - depth, length) for member in members)
+        rows, pieces, *numbers = zip(*listed)
+        segments = batch.select(["key", "first"]).take(np.array(rows))
+        columns = [*segments.columns, pa.array(pieces), *np.array(numbers, np.int32)]
+        yield pa.record_batch(columns, ["key", "first", "piece", "offset", "length"])

@@ -17,6 +17,7 @@ from functools import cached_property, reduce
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ratelake.llm.batches import map_groups, map_rows
 from ratelake.llm.frames import digest, row_rank, store
@@ -141,36 +142,51 @@ class Buckets:
         fair_share = segments.count() / shuffle_width(holders.sparkSession)
         limit = min(BUCKET_SIZE, max(_SMALL_BUCKET, fair_share / 2))
 
-        self._entries = _entries(segments)
+        self.places = segments.select("rank.row_key", "key", "min_length", "starts")
+        first = F.struct("rank", F.col("starts")[0].alias("start"))
+        entries = segments.withColumns({"n": F.size("starts").cast("long"), "first": first})
+        self._entries, self._parts, self._folder = entries.drop("rank", "starts"), None, folder
+
         crowded = segments.groupBy("bucket").count().where(F.col("count") > limit)
         crowded = store(crowded.select("bucket"), folder)
         if not crowded.isEmpty():
-            quiet = segments.join(crowded, "bucket", "left_anti")
-            crowds = store(segments.join(crowded, "bucket", "left_semi"), folder)
+            crowds = _merged(self._entries.join(crowded, "bucket", "left_semi"))
+            crowds = store(crowds.withColumns({"whole": F.col("key"), "skip": F.lit(0)}), folder)
             crowds = _split(crowds, search, limit, folder)
-            segments = quiet.unionByName(crowds)
-            self._entries = _entries(quiet).unionByName(_merged(_entries(crowds)))
-        self.places = segments.select("rank.row_key", "key", "min_length", "starts")
+            self._parts = crowds.where(F.col("whole") != F.col("key"))
+            quiet = self._entries.join(crowded, "bucket", "left_anti")
+            self._entries = quiet.unionByName(_merged(crowds))
 
-    def scan(self, function: Callable, schema: str) -> DataFrame:
-        """`map_groups` on the buckets' distinct segments, in the order of their `first` occurrence.
+    def scan(self, function: Callable, outputs: str) -> tuple[DataFrame, DataFrame | None]:
+        """`map_groups` on the buckets' distinct segments, in the order of their first occurrence.
 
-        A segment has its `key`, `min_length`, `bytes`, the `lead` of its anchor and its count `n`.
+        A segment has its `key`, `min_length`, `bytes`, the `lead` of its anchor, its count `n` and
+        the `rank` and `start` of its `first` occurrence. `function` returns `key`, `first` and the
+        `outputs`. That is the first result.
+
+        If buckets were split, some of those segments are only parts of the ones in `places`. The
+        second result then has their rows under the `key` and `first` of each whole segment, with
+        the bytes to `skip` to the part, and whether the part's first occurrence `is_here`.
         """
         distinct = _merged(self._entries.repartition("bucket"))
-        return map_groups(distinct, ["bucket"], ["first"], function, schema)
+        order = ["first.rank", F.col("first.start") + F.col("lead")]
+        schema = StructType([*distinct.select("key", "first").schema, *StructType.fromDDL(outputs)])
+        results = store(map_groups(distinct, ["bucket"], order, function, schema), self._folder)
+        if self._parts is None:
+            return results, None
+        parts = self._parts.select("key", "whole", "skip", F.col("first").alias("here"))
+        whole = {
+            "key": F.col("whole"),
+            "first": F.col("here").withField("start", F.col("here.start") - F.col("skip")),
+            "is_here": F.col("first") == F.col("here"),
+        }
+        return results, parts.join(results, "key").withColumns(whole).drop("whole", "here")
 
 
 def _with_key(segments: DataFrame) -> DataFrame:
     return segments.withColumn("key", digest("bucket", "lead", "bytes"))
 
 
-def _entries(segments: DataFrame) -> DataFrame:
-    first = F.struct("rank", (F.col("starts")[0] + F.col("lead")).alias("anchor_at"))
-    counted = segments.withColumns({"n": F.size("starts").cast("long"), "first": first})
-    return counted.drop("rank", "starts")
-
-
 def _merged(entries: DataFrame) -> DataFrame:
     equal = entries.groupBy("bucket", "key", "min_length", "lead", "bytes")
     return equal.agg(F.sum("n").alias("n"), F.min("first").alias("first"))
@@ -202,15 +218,16 @@ def _into_bands(segments: DataFrame, bands: int) -> DataFrame:
     band_start = F.col("band") * places
     first, last = F.least(lead, band_start + places - 1), F.greatest(nearest, band_start)
     anchor = F.substring("bytes", lead - band_start + 1, min_length - places + 1)
-    # Within a lambda, `lead` would mean the new column of that name, so the skip comes first.
-    banded = segments.withColumn("band", F.explode(own_bands)).withColumn("skip", lead - first)
-    banded = banded.select(
-        "rank",
+    skip = lead - first
+    banded = segments.withColumn("band", F.explode(own_bands)).select(
+        "whole",
         "min_length",
+        "n",
         F.xxhash64("bucket", "band", anchor).alias("bucket"),
         (first - band_start).alias("lead"),
-        F.substring("bytes", F.col("skip") + 1, first - last + min_length).alias("bytes"),
-        F.transform("starts", lambda start: start + F.col("skip")).alias("starts"),
+        F.substring("bytes", skip + 1, first - last + min_length).alias("bytes"),
+        (F.col("skip") + skip).alias("skip"),
+        F.col("first").withField("start", F.col("first.start") + skip).alias("first"),
     )
     return _with_key(banded)
 

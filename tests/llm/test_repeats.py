@@ -97,7 +97,9 @@ def test_the_interval_tree_gives_each_maximal_repeat_with_all_occurrences(parts,
     assert sorted(found) == sorted(expected)
 
 
-def test_a_long_repeat_is_listed_once_with_all_its_occurrences(spark):
+@pytest.mark.parametrize("bucket_size", [10_000, 2])
+def test_a_long_repeat_is_listed_once_with_all_its_occurrences(spark, monkeypatch, bucket_size):
+    monkeypatch.setattr(segments, "BUCKET_SIZE", bucket_size)
     passage = prose("shared", 400)
     size = len(passage.encode())
     rows = [(1, f"A{passage}B"), (2, f"CC{passage}D"), (3, passage), (4, prose(4, 200))]
@@ -191,14 +193,15 @@ def test_no_bucket_exceeds_half_of_a_fair_share(spark):
     rows = unpack(frame(spark, list(enumerate(texts))), "doc_id", "text")
     search = segments.Search(40)
 
-    def sizes(_, bounds):
-        yield pa.record_batch({"size": np.diff(bounds)})
+    def sizes(batch, bounds):
+        firsts = batch.select(["key", "first"]).take(bounds[:-1])
+        yield firsts.append_column("size", pa.array(np.diff(bounds)))
 
     with scratch_folder(spark) as folder:
         shared = segments.shared_anchors(segments.list_anchors(rows, search, folder), folder)
         holders = rows.join(shared, "row_key")
         buckets = segments.Buckets(holders, search, folder)
-        found = [row.size for row in buckets.scan(sizes, "size long").collect()]
+        found = [row.size for row in buckets.scan(sizes, "size long")[0].collect()]
         assert max(found) <= buckets.places.count() / 8 / 2 < 1_000
     assert_exact(spark, list(enumerate(texts)), 40)
 
@@ -262,7 +265,7 @@ def test_spans_that_occurred_before_equal_brute_force(spark, monkeypatch, bucket
         shared = segments.shared_anchors(segments.list_anchors(rows, search, folder), folder)
         holders = rows.join(shared, "row_key")
         covered = repeats._covered(holders, search, folder).join(rows, "row_key")
-        found = covered.select("doc_id", "later.*").dropna().collect()
+        found = covered.selectExpr("doc_id", "inline(later)").collect()
     assert {(number, at) for number, start, end in found for at in range(start, end)} == expected
 
 
