@@ -1,10 +1,11 @@
 """Near-duplicate documents by SimHash, linked by a self-join of binary tries.
 
-Fingerprints that differ in at most `d` bits agree on two of any `d + 2` blocks (Manku et al.,
+Fingerprints that differ in at most `d` bits agree on `k` of any `d + k` blocks (Manku et al.,
 "Detecting Near-Duplicates for Web Crawling", 2007). Spark therefore deals the distinct fingerprints
-into one trie for each choice of two blocks and each value of them. A task walks pairs of nodes of
-its tries together, adds up the bits in which their paths differ, and leaves a pair as soon as they
-exceed `d`. No link is missed, and a task passes on only a spanning forest of those it finds.
+into one trie for each choice of `k` blocks and each value of them; `k` grows with the corpus, so
+that tries stay small. A task walks pairs of nodes of its tries together, adds up the bits in which
+their paths differ, and leaves a pair as soon as they exceed `d`. No link is missed, and a task
+passes on only a spanning forest of those it finds.
 """
 
 from collections.abc import Iterator
@@ -26,6 +27,8 @@ from ratelake.sources.files import ScratchFolder
 SEED = 42
 # A trie with more fingerprints is cut into parts of this size, which are joined two at a time.
 TRIE_SIZE = 50_000
+# Fingerprints are keyed by as many blocks as it takes to make an average trie no larger than this.
+MEAN_TRIE_SIZE = 200
 _SHINGLES_AT_ONCE = 1 << 16
 _PAIRS_AT_ONCE = 1 << 18
 
@@ -95,9 +98,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Links that connect distinct fingerprints just as all pairs within `max_distance` would."""
     if not 0 <= max_distance <= 62:
         raise ValueError("max_distance must lie between 0 and 62")
-    cuts = [64 * block // (max_distance + 2) for block in range(max_distance + 3)]
-    blocks = [(1 << high) - (1 << low) for low, high in pairwise(cuts)]
-    masks = F.array(*(F.lit(_signed(a | b)).cast("long") for a, b in combinations(blocks, 2)))
+    masks = key_masks(fingerprints.count(), max_distance)
+    masks = F.array(*(F.lit(_signed(mask)).cast("long") for mask in masks))
     entries = fingerprints.select("fingerprint", F.explode(masks).alias("mask")).select(
         "fingerprint",
         F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("trie"),
@@ -120,6 +122,17 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
+def key_masks(count: int, max_distance: int) -> list[int]:
+    """Masks for `count` fingerprints, of which two that are close enough agree on at least one."""
+    for agreeing in (2, 3, 4):
+        total = max_distance + agreeing
+        if count / 2 ** (64 * agreeing / total) <= MEAN_TRIE_SIZE:
+            break
+    cuts = [64 * block // total for block in range(total + 1)]
+    blocks = [(1 << high) - (1 << low) for low, high in pairwise(cuts)]
+    return list(map(sum, combinations(blocks, agreeing)))
+
+
 def _fingerprints(
     rows: DataFrame, shingle_words: int, folder: ScratchFolder | None = None
 ) -> DataFrame:

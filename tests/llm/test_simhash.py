@@ -72,6 +72,15 @@ def test_the_trie_join_misses_no_link_however_tries_are_cut(
     assert ordered(found) == ordered(zip(keys, least_reachable(keys, is_linked)))
 
 
+@pytest.mark.parametrize("count, tables", [(10**6, 15), (10**10, 35), (10**11, 70)])
+def test_a_larger_corpus_gets_longer_keys_that_still_miss_no_pair(count, tables):
+    masks, draw = simhash.key_masks(count, 4), random.Random(0)
+    assert len(masks) == tables and count >> min(mask.bit_count() for mask in masks) < 200
+    for _ in range(5_000):
+        differing = sum(1 << bit for bit in draw.sample(range(64), 4))
+        assert any(not mask & differing for mask in masks)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     documents = frame(spark, ROWS)
     kept = simhash.drop_near_duplicates(documents)
