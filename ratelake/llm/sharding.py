@@ -46,8 +46,8 @@ def assign_shards(
     the share if that is more. Balance comes first: a larger group than that may be split.
 
     A null text is empty, and one that outgrows a shard leaves others smaller or empty. Rows with
-    one id move together, but each has a slot of its own. Rows with a null id have no links. A
-    repeated link weighs more; loops and links to null or unknown ids are ignored, as are other
+    one linked id move together, but each has a slot of its own. Rows with a null id have no links.
+    A repeated link weighs more; loops and links to null or unknown ids are ignored, as are other
     columns. Hashes decide ties, so the same input gives the same result.
     """
     data, seen = F.coalesce("data", F.lit(b"")), Observation()

@@ -8,7 +8,7 @@ whitened once, and only those that have copies are joined back to their rows.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
@@ -190,7 +190,7 @@ def _centred_products(mean: np.ndarray, vectors: np.ndarray, weights: np.ndarray
     return (centred.T * weights) @ centred
 
 
-def _add_up(vectors: DataFrame, matrix_of) -> np.ndarray:
+def _add_up(vectors: DataFrame, matrix_of: Callable[..., np.ndarray]) -> np.ndarray:
     """The sum, over all batches, of the matrices `matrix_of(vectors, weights)`."""
     schema = "row long, sums array<double>"
 

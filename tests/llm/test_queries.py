@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from ratelake.llm import queries, queries_sql
 from ratelake.llm.codec import tokenizer_file
+from ratelake.llm.quality import UnfittedModelWarning
 from ratelake.llm.simhash import fingerprint
 from tests.llm import plain
 from tests.llm.corpus import least_reachable, odd_rows, ordered, prose
@@ -58,9 +59,7 @@ def tables():
     return given
 
 
-@pytest.fixture(scope="module")
-def result_of(spark, tables, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("corpus")
+def run_all(spark, tables, folder):
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
 
@@ -71,6 +70,11 @@ def result_of(spark, tables, tmp_path_factory):
     return lambda query: results[query].result()
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, tables, tmp_path_factory):
+    return run_all(spark, tables, tmp_path_factory.mktemp("corpus"))
+
+
 def columns(table, *names):
     return list(zip(*(table[name].to_pylist() for name in names)))
 
@@ -141,8 +145,11 @@ def test_balanced_shards(result_of, documents):
     assert set(sizes) <= set(range(16)) and sum(map(len, sizes.values())) == len(documents)
     for own in sizes.values():
         assert set(own) == set(range(len(own))) and abs(sum(own.values()) - share) <= largest
-    places = set(columns(found, "text_crc32", "shard"))
-    assert len(places) == len({text for _, text in documents})
+    # Links run between ids, so rows without one, or with the same, make no group.
+    groups = found.filter(found["doc_id"].is_valid()).group_by("text_crc32")
+    groups = groups.aggregate([("doc_id", "count_distinct"), ("shard", "count_distinct")])
+    spread = columns(groups, "doc_id_count_distinct", "shard_count_distinct")
+    assert {shards for ids, shards in spread if ids > 1} == {1}
 
 
 def test_token_digests(result_of, documents):
@@ -223,3 +230,10 @@ def test_whitened_embeddings(result_of, vectors):
     whitened = centred @ axes[:, :32] / np.sqrt(variances[:32])
     signs = np.sign((whitened * grid["whitened"]).sum(axis=0))
     assert np.allclose(grid["whitened"], whitened * signs, rtol=0, atol=1e-8)
+
+
+def test_empty_tables_give_no_rows_and_the_usual_columns(spark, tables, result_of, tmp_path):
+    with pytest.warns(UnfittedModelWarning):
+        on_nothing = run_all(spark, {name: table[:0] for name, table in tables.items()}, tmp_path)
+    for query in QUERIES:
+        assert on_nothing(query).to_pydict() == dict.fromkeys(result_of(query).column_names, [])
