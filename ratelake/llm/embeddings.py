@@ -1,12 +1,14 @@
 """Near-duplicate vectors by sorted passes over random projections.
 
 Each pass sorts the distinct vectors by the signs of random projections, read as one number, and
-compares every vector with the next few (Charikar, "Similarity Estimation Techniques from Rounding
-Algorithms", 2002). The pairs that pass the cosine test are united across passes into components.
+compares every vector with those in a window after it (Charikar, "Similarity Estimation Techniques
+from Rounding Algorithms", 2002). The pairs that pass the cosine test are united across passes into
+components.
 
-Vectors with the same leading signs form a bucket, and a bucket too large for the window is compared
-exactly, in tiles. The chance to find a pair thus depends on its angle alone, not on what lies
-around it. A sample chooses the number of signs; that decides the cost, but not the recall.
+Vectors with the same leading signs form a bucket. After the first passes, a window ends with its
+bucket, and a bucket too large for the window is compared in full, in tiles. The chance to find a
+pair thus depends on its angle alone, not on what lies around it. A sample chooses the number of
+signs; that decides the cost, but not the recall.
 
 The passes sort sketches of 128 further signs, not the vectors. A vector is fetched for the cosine
 test only if its window holds a close sketch from another component, so what earlier passes have
@@ -39,18 +41,18 @@ from ratelake.session import scratch_folder, scratch_scope
 from ratelake.sources.files import ScratchFolder
 
 # Sketches in one page of a sorted pass.
-PAGE_SIZE = 2048
-PASSES_AT_ONCE = 12
+PAGE_SIZE = 4096
+PASSES_AT_ONCE = 16
 SAMPLE_SIZE = 1024
 # The first passes come on top. They link most of each dense cluster, which later ones then skip.
-_FIRST_PASSES = 2
+_FIRST_PASSES, _FIRST_WINDOW = 2, 64
 _LEAST_PASSES = 8
 _KEY_BITS = 64
 _SKETCH = ("sketch_low", "sketch_high")
-_SIGNS = "node binary, length int, sketch_low long, sketch_high long, keys array<long>"
-_SUSPECTS = "length int, node binary, page long, place int"
-_LINKS = "node binary, parent binary"
-_ORDER = ("bucket", "key", *_SKETCH, "node")
+_SIGNS = "node long, length int, sketch_low long, sketch_high long, keys array<long>"
+_SUSPECTS = "length int, node long, page long, place long"
+_MEMBER = ["group", "node", "component", "in_core"]
+_LINKS = "node long, parent long"
 _ROWS_AT_ONCE = 128
 # What it costs to bring a vector to a tile, in units of sorting its sketch once.
 _FETCH_COST = 2
@@ -59,7 +61,7 @@ _FETCH_COST = 2
 def find_near_duplicates(
     embeddings: DataFrame,
     threshold: float = 0.95,
-    window: int = 256,
+    window: int = 1024,
     recall: float = 0.999,
     seed: int = 0,
     id_col: str = "vec_id",
@@ -82,26 +84,27 @@ def find_near_duplicates(
     if not 0 < recall < 1 or window < 1:
         raise ValueError("recall must lie between 0 and 1, and window must be positive")
     rows = embeddings.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("vector"))
-    rows = rows.withColumn("node", F.when(_is_usable(F.col("vector")), digest("vector")))
+    # A digest skips nulls, so the length has to tell (1, null) from (1).
+    key = digest(F.size("vector"), "vector")
 
     with scratch_folder(rows.sparkSession) as folder:
-        nodes = rows.where(F.col("node").isNotNull()).groupBy("node", "vector").agg(
+        nodes = rows.where(_is_usable(F.col("vector"))).groupBy("vector").agg(
             F.count("*").alias("copies"), F.min("vec_id").alias("component_id")
         )
-        nodes = store(nodes, folder)
+        names = {"key": key, "node": F.monotonically_increasing_id()}
+        nodes = store(nodes.withColumns(names), folder)
         links = _link_neighbours(nodes, threshold, window, recall, seed, folder)
         results = nodes.where(F.col("copies") > 1)
         results = results.select("node", (F.col("copies") - 1).alias("n_links"), "component_id")
         if links is not None:
             ends = links.select(F.explode(F.array("node", "parent")).alias("node")).distinct()
             members = label_components(nodes.join(ends, "node", "left_semi"), "node", links)
-            counted = _count_links(store(members, folder), threshold, folder)
+            counted = _count_links(store(members.drop("key"), folder), threshold, folder)
             results = results.join(ends, "node", "left_anti").unionByName(counted)
-        results = store(results)
+        results = store(results.join(nodes.select("node", "key"), "node").drop("node"))
 
-    labelled = look_up(
-        rows.drop("vector"), ["node"], "vec_id", lambda asked: asked.join(results, "node")
-    )
+    keyed = rows.select("vec_id", key.alias("key"))
+    labelled = look_up(keyed, ["key"], "vec_id", lambda asked: asked.join(results, "key"))
     component = F.coalesce("component_id", "vec_id")
     return labelled.select(
         "vec_id",
@@ -142,7 +145,7 @@ def _link_neighbours(
     bits = _bucket_bits(vectors, threshold, window, recall)
     passes = _FIRST_PASSES + passes_for(window << bits, threshold, window, recall)
     budget = sketch_budget(threshold, recall)
-    link_windows = partial(_link_windows, vectors, threshold, window, budget)
+    link_windows = partial(_link_windows, vectors, threshold, budget)
     found: list[DataFrame] = []
     for first, end in pairwise([0, *range(_FIRST_PASSES, passes, PASSES_AT_ONCE), passes]):
         with scratch_scope():
@@ -152,17 +155,19 @@ def _link_neighbours(
             component = F.xxhash64("component" if found else "node")
             signs = store(signs.withColumn("component", component))
             if first:
-                entries = _entries(signs, bits)
+                entries, links = _entries(signs, bits).drop("key"), []
                 crowds = store(entries.groupBy("bucket").count().where(F.col("count") > window + 1))
-                links = []
                 if not crowds.isEmpty():
                     crowded = entries.join(crowds, "bucket", "left_semi")
-                    links.append(_link_crowds(vectors, threshold, crowded))
+                    links += _link_crowds(vectors, threshold, budget, crowded)
                     entries = entries.join(crowds, "bucket", "left_anti")
-                links += link_windows(entries.repartition("bucket"))
+                ordered = entries.repartition("bucket").sortWithinPartitions("bucket")
+                links += link_windows(ordered, window)
             else:
                 # Equal keys are cut into ranges too, so a dense cluster spreads over the tasks.
-                links = link_windows(_entries(signs, 0).repartitionByRange(*_ORDER))
+                order = ["bucket", "key", *_SKETCH, "node"]
+                ordered = _entries(signs, 0).repartitionByRange(*order).sortWithinPartitions(order)
+                links = link_windows(ordered.drop("key"), min(window, _FIRST_WINDOW))
             stored = (store(part, folder) for part in links)
             found += (part for part in stored if not part.isEmpty())
     return reduce(DataFrame.unionByName, found) if found else None
@@ -171,7 +176,7 @@ def _link_neighbours(
 def _bucket_bits(vectors: DataFrame, threshold: float, window: int, recall: float) -> int:
     """The cheapest number of signs for a bucket: more leave fewer crowds, but need more passes."""
     total = vectors.count()
-    sample = vectors.where(F.pmod(F.xxhash64("node"), F.lit(max(total, 1))) < SAMPLE_SIZE)
+    sample = vectors.where(F.pmod(F.xxhash64("vector"), F.lit(max(total, 1))) < SAMPLE_SIZE)
     sample = sample.toArrow()["vector"].combine_chunks()
     lengths = pc.list_value_length(sample).to_numpy()
     # The pairs of the sample by their angle. Linked ones end in one component and cost little.
@@ -185,7 +190,7 @@ def _bucket_bits(vectors: DataFrame, threshold: float, window: int, recall: floa
 
     def cost(bits: int) -> float:
         mates = others @ bit_agrees**bits
-        fetches = min(mates / window, 1) + mates / tiles.TILE_SIZE
+        fetches = min(mates / window, 1) ** 2 + mates / tiles.TILE_SIZE / 2
         return passes_for(window << bits, threshold, window, recall) * (1 + _FETCH_COST * fetches)
 
     return min(range(1, _KEY_BITS + 1), key=cost)
@@ -199,10 +204,9 @@ def _entries(signs: DataFrame, bits: int) -> DataFrame:
 
 
 def _link_windows(
-    vectors: DataFrame, threshold: float, window: int, budget: int, entries: DataFrame
+    vectors: DataFrame, threshold: float, budget: int, ordered: DataFrame, window: int
 ) -> list[DataFrame]:
-    """Links, if there may be any, between entries within `window` places in their task's order."""
-    ordered = entries.sortWithinPartitions(*_ORDER).drop("bucket", "key")
+    """Links, if there may be any, between entries of one bucket within `window` places."""
     screen = partial(_screen_windows, PAGE_SIZE, window, budget)
     suspects = map_batches(ordered, screen, _SUSPECTS).withColumn("task", F.spark_partition_id())
     if (suspects := store(suspects)).isEmpty():
@@ -211,21 +215,33 @@ def _link_windows(
     return [map_groups(paged, ["task", "page", "length"], ["place"], compare, _LINKS).distinct()]
 
 
-def _link_crowds(vectors: DataFrame, threshold: float, entries: DataFrame) -> DataFrame:
-    """Links that join all components with a linked pair in one bucket. The `largest` component of
-    a bucket is its core, whose own pairs need no test."""
-    entries = store(entries.select(F.col("bucket").alias("group"), "node", "component"))
-    parts = entries.groupBy("group", "component").count()
-    groups = parts.groupBy("group").agg(
-        F.max_by("component", "count").alias("largest"),
-        F.sum("count").alias("size"),
-        F.count("*").alias("parts"),
+def _link_crowds(
+    vectors: DataFrame, threshold: float, budget: int, entries: DataFrame
+) -> list[DataFrame]:
+    """Links, if there may be any, that join all components with a linked pair in one bucket.
+
+    A bucket's largest component is its core, whose own pairs need no test. Mostly a crowd is such a
+    core and a few strangers, and their sketches show that no vector has to be fetched.
+    """
+    entries = store(entries.withColumnRenamed("bucket", "group").drop("length"))
+    groups = entries.groupBy("group", "component").count().groupBy("group").agg(
+        F.max_by("component", "count").alias("core"),
+        F.ceil(F.max("count") / PAGE_SIZE).alias("pages"),
+        (F.sum("count") - F.max("count")).alias("strangers"),
     )
-    members = entries.join(store(groups.where(F.col("parts") > 1)), "group").join(vectors, "node")
-    in_core = (F.col("component") == F.col("largest")).alias("in_core")
-    members = store(members.select("group", "size", "node", "vector", "component", in_core))
-    link, folder = partial(_link_tiles, threshold), scratch_folder(vectors.sparkSession)
-    return compare_within_groups(members, threshold, link, _LINKS, folder)
+    members = entries.join(store(groups.where(F.col("strangers") > 0)), "group")
+    members = members.withColumn("in_core", F.col("component") == F.col("core"))
+    many = members.where(F.col("strangers") > PAGE_SIZE).select(_MEMBER)
+    own_page = F.when(F.col("in_core"), F.array(F.pmod(F.xxhash64("node"), F.col("pages"))))
+    pages = F.explode(own_page.otherwise(F.sequence(F.lit(0), F.col("pages") - 1)))
+    few = members.where(F.col("strangers") <= PAGE_SIZE).withColumn("page", pages)
+    few = map_groups(few, ["group", "page"], [], partial(_screen_strangers, budget), many.schema)
+    if (suspects := store(many.union(few.distinct()))).isEmpty():
+        return []
+    sized = with_group_totals(suspects, ["group"], "node", size=(F.sum, F.lit(1)))
+    members, folder = store(sized.join(vectors, "node")), scratch_folder(vectors.sparkSession)
+    link = partial(_link_tiles, threshold)
+    return [compare_within_groups(members, threshold, link, _LINKS, folder)]
 
 
 def _count_links(members: DataFrame, threshold: float, folder: ScratchFolder) -> DataFrame:
@@ -233,19 +249,24 @@ def _count_links(members: DataFrame, threshold: float, folder: ScratchFolder) ->
     totals = {"size": (F.sum, F.lit(1)), "least_id": (F.min, "component_id")}
     sized = with_group_totals(members, ["component"], "node", **totals)
     sized = store(sized.withColumnRenamed("component", "group").drop("component_id"), folder)
-    marked = sized.withColumns({"in_core": F.lit(False), "core_copies": F.lit(0)})
-    is_large = F.col("size") > tiles.TILE_SIZE
+    marked = tiled = sized.withColumns({"in_core": F.lit(False), "core_copies": F.lit(0)})
+    is_large, in_core = F.col("size") > tiles.TILE_SIZE, F.col("in_core")
     if not sized.where(is_large).isEmpty():
         large = store(_mark_core(sized.where(is_large), threshold), folder)
-        core_copies = F.sum, F.col("in_core").cast("long") * F.col("copies")
-        large = store(with_group_totals(large, ["group"], "node", core_copies=core_copies), folder)
-        marked = marked.where(~is_large).unionByName(large)
-
-    tiled = marked.select("group", "size", "node", "vector", "copies", "in_core")
+        totals = {
+            "core_copies": (F.sum, in_core.cast("long") * F.col("copies")),
+            "has_fringe": (F.max, ~in_core),
+        }
+        large = store(with_group_totals(large, ["group"], "node", **totals), folder)
+        small = marked.where(~is_large)
+        marked = small.unionByName(large.drop("has_fringe"))
+        tiled = small.unionByName(large.where("has_fringe").drop("has_fringe"))
+
+    tiled = tiled.select("group", "size", "node", "vector", "copies", "in_core")
     count = partial(_count_in_tiles, threshold)
-    found = compare_within_groups(tiled, threshold, count, "node binary, n long", folder)
+    found = compare_within_groups(tiled, threshold, count, "node long, n long", folder)
     # Either way a node's own copies are counted once, and with them the row itself.
-    known = (F.col("in_core").cast("long") * F.col("core_copies") - 1).alias("n")
+    known = (in_core.cast("long") * F.col("core_copies") - 1).alias("n")
     counts = marked.select("node", known, "least_id").unionByName(found, allowMissingColumns=True)
     return counts.groupBy("node").agg(
         F.sum("n").alias("n_links"), F.min("least_id").alias("component_id")
@@ -323,26 +344,47 @@ def _pages(batches: Iterator[pa.RecordBatch], size: int, overlap: int) -> Iterat
 def _screen_windows(
     page_size: int, window: int, budget: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The rows with a sketch of another component within `window` places and `budget` bits."""
+    """The rows with a sketch of another component within `window` places and `budget` bits. The
+    window is cut short where a bucket ends."""
     for number, page in enumerate(_pages(batches, page_size, window)):
-        # Row `i` is set against the `window` rows after it; past the end stands the last row again.
+        # Row `i` is set against the rows after it; past the end stands the last row again.
         names = *_SKETCH, "component"
         padded = (np.pad(page[name], (0, window), "edge").view(np.uint64) for name in names)
         *sketches, components = (sliding_window_view(values, window + 1) for values in padded)
+        places = np.arange(len(page))
+        ends = np.append(np.diff(page["bucket"]).nonzero(), len(page) - 1)
+        ahead = (ends[ends.searchsorted(places)] - places).clip(max=window)
         is_suspect = np.zeros(len(page), bool)
         is_last = len(page) < page_size + window
         for start in range(0, len(page) if is_last else page_size, _ROWS_AT_ONCE):
             rows = slice(start, start + _ROWS_AT_ONCE)
-            differing = sum(np.bitwise_count(word[rows] ^ word[rows, :1]) for word in sketches)
-            one, step = np.divmod(np.flatnonzero(differing <= budget), window + 1)
+            reach = ahead[rows].max() + 1
+            differing = sum(np.bitwise_count(w[rows, :reach] ^ w[rows, :1]) for w in sketches)
+            one, step = np.divmod(np.flatnonzero(differing <= budget), reach)
             is_apart = components[rows][one, step] != components[rows][one, 0]
             one, step = start + one[is_apart], step[is_apart]
             is_suspect[one] = is_suspect[np.minimum(one + step, len(page) - 1)] = True
         if is_suspect.any():
-            places = np.flatnonzero(is_suspect).astype(np.int32)
-            chosen = page.select(["length", "node"]).take(places)
-            chosen = chosen.append_column("page", pa.array(np.full(len(places), number)))
-            yield chosen.append_column("place", pa.array(places))
+            chosen = page.select(["length", "node"]).filter(is_suspect)
+            chosen = chosen.append_column("page", pa.array(np.full(len(chosen), number)))
+            yield chosen.append_column("place", pa.array(places[is_suspect]))
+
+
+def _screen_strangers(
+    budget: int, batch: pa.RecordBatch, bounds: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """The strangers with a close sketch of another component on their page, and those others."""
+    *sketches, components = (batch[n].to_numpy().view(np.uint64) for n in (*_SKETCH, "component"))
+    in_core = batch["in_core"].to_numpy(zero_copy_only=False)
+    is_suspect = np.zeros(len(batch), bool)
+    for start, end in pairwise(bounds):
+        strangers = start + np.flatnonzero(~in_core[start:end])
+        for rows in np.array_split(strangers, len(strangers) // _ROWS_AT_ONCE + 1):
+            differing = sum(np.bitwise_count(w[rows, None] ^ w[start:end]) for w in sketches)
+            close = (differing <= budget) & (components[rows, None] != components[start:end])
+            is_suspect[rows] |= close.any(axis=1)
+            is_suspect[start:end] |= close.any(axis=0)
+    yield batch.select(_MEMBER).filter(is_suspect)
 
 
 def _compare_windows(

@@ -39,6 +39,7 @@ def rows_with_clusters():
         *((1_000 + number, vector) for number, vector in enumerate(unusable)),
         (2_000, [1.0, 2.0]),
         (2_001, [1.0, 2.1]),
+        (2_002, [1.0, None, 2.0]),
         (None, rows[1][1]),
         (None, None),
     ]
@@ -104,7 +105,7 @@ def components_of(spark, vectors, window):
     return labelled.toArrow().sort_by("vec_id")["component_id"].to_numpy()
 
 
-@pytest.mark.parametrize("rows, window", [(30_000, 256), (30_000, 64), (6_000, 8)])
+@pytest.mark.parametrize("rows, window", [(30_000, 1024), (30_000, 64), (6_000, 8)])
 def test_pairs_are_found_in_a_loose_cluster_with_a_third_of_the_rows(spark, rows, window):
     draw = np.random.default_rng(3)
     crowd = turned_aside(draw, np.tile(np.eye(64)[0], (rows // 3, 1)), math.sqrt(0.8))
@@ -175,7 +176,7 @@ def test_only_close_sketches_of_different_components_are_suspects(batch_rows):
         low[other], high[other] = low[one] ^ 0b111, high[one]
     components[41] = components[40]
     columns = {"sketch_low": low, "sketch_high": high, "component": components}
-    rows = pa.table({"length": [2] * 60, "node": range(60), **columns})
+    rows = pa.table({"bucket": [0] * 60, "length": [2] * 60, "node": range(60), **columns})
     pages = embeddings._screen_windows(10, 4, 3, rows.to_batches(batch_rows))
     assert {tuple(page["node"].to_pylist()) for page in pages} == {(8, 11), (20, 24), (58, 59)}
 
