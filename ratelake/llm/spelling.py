@@ -92,28 +92,30 @@ def group_variants(
     words = words.where(F.when(F.col("n") >= min_count, F.length("word") >= min_length))
     with scratch_folder(words.sparkSession) as folder:
         words = store(words, folder)
-        size, letters, most = words.agg(F.count("*"), F.sum(F.length("word")), F.max("n")).first()
-        summaries = _search(words, size, letters or 1, folder)
-        formed = store(_with_forms(summaries, dominance), folder)
+        formed = store(_with_forms(_search(words, folder), dominance), folder)
         # Each form is `dominance` times as frequent as the word before it, which bounds a chain.
-        steps = math.log((most or min_count) / min_count, dominance)
+        most = words.agg(F.max("n")).first()[0] or min_count
+        steps = math.log(most / min_count, dominance)
         rooted = formed.join(_roots(formed, steps, folder), "word", "left")
         root = F.coalesce("root", "word").alias("root")
         return store(rooted.select("word", "form", root, "n", "n_near", "form_n"))
 
 
-def _search(words: DataFrame, size: int, letters: int, folder: ScratchFolder) -> DataFrame:
+def _search(words: DataFrame, folder: ScratchFolder) -> DataFrame:
     """For each word and tile: how many near words it has there, and the most frequent, `near`."""
+    totals = words.agg(F.count("*"), F.sum(F.length("word")), F.min(F.length("word"))).first()
+    size, letters, shortest = (total or 1 for total in totals)
     fair_share = letters / shuffle_width(words.sparkSession)
     cell_letters = min(CELL_LETTERS, max(fair_share / 2, _LEAST_CELL_LETTERS))
-    wanted = _SAMPLE_WORDS_PER_CELL * letters / cell_letters / max(size, 1)
+    wanted = _SAMPLE_WORDS_PER_CELL * letters / cell_letters / size
     share = min(1, wanted, SAMPLE_LETTERS / letters)
     sample = words.where(F.pmod(F.xxhash64("word"), 1 << 40) < share * (1 << 40)).toArrow()
     tops = {
         length: CountTree(marks_of(own), max(1, share * cell_letters / length), covering=True)
         for length, _, own in _by_length(sample)
     }
-    routed = store(map_batches(words, partial(_route, tops), _ROUTED), folder)
+    routed = map_batches(words, partial(_route, tops), _ROUTED)
+    routed = store(routed.where(F.col("length") >= shortest), folder)
     tiles = _into_tiles(routed, _CELLS_PER_TILE * cell_letters, folder)
     return map_groups(tiles, [*_CELL, "tile"], [], _search_tiles, _SUMMARIES)
 
