@@ -47,6 +47,8 @@ SAMPLE_SIZE = 1024
 # The first passes come on top. They link most of each dense cluster, which later ones then skip.
 _FIRST_PASSES, _FIRST_WINDOW = 2, 64
 _LEAST_PASSES = 8
+# In a component of this size or less, it is cheaper to compute all pairs than to find the core.
+_SMALL_COMPONENT = 64
 _KEY_BITS = 64
 _SKETCH = ("sketch_low", "sketch_high")
 _SIGNS = "node long, length int, sketch_low long, sketch_high long, keys array<long>"
@@ -250,7 +252,7 @@ def _count_links(members: DataFrame, threshold: float, folder: ScratchFolder) ->
     sized = with_group_totals(members, ["component"], "node", **totals)
     sized = store(sized.withColumnRenamed("component", "group").drop("component_id"), folder)
     marked = tiled = sized.withColumns({"in_core": F.lit(False), "core_copies": F.lit(0)})
-    is_large, in_core = F.col("size") > tiles.TILE_SIZE, F.col("in_core")
+    is_large, in_core = F.col("size") > _SMALL_COMPONENT, F.col("in_core")
     if not sized.where(is_large).isEmpty():
         large = store(_mark_core(sized.where(is_large), threshold), folder)
         totals = {
@@ -258,7 +260,8 @@ def _count_links(members: DataFrame, threshold: float, folder: ScratchFolder) ->
             "has_fringe": (F.max, ~in_core),
         }
         large = store(with_group_totals(large, ["group"], "node", **totals), folder)
-        small = marked.where(~is_large)
+        is_one_tile = F.col("has_fringe") & (F.col("size") <= tiles.TILE_SIZE)
+        small, large = marked.where(~is_large), large.withColumn("in_core", in_core & ~is_one_tile)
         marked = small.unionByName(large.drop("has_fringe"))
         tiled = small.unionByName(large.where("has_fringe").drop("has_fringe"))
 
