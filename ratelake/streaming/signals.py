@@ -294,7 +294,8 @@ class ChangeSinceClose(StreamJob):
     def apply(self, increment: DataFrame) -> None:
         reach = Reach.of(increment)
         refined = self.lake.refined_rates.read() if self.refined is None else self.refined
-        last = self._last_closes(refined)
+        by_day = files_by_day(refined, "dt_partition")
+        last = self._last_closes(refined, by_day or {None: files.behind(refined)})
         quoted = increment.select("name", utc_day("timestamp").alias("day")).distinct()
         is_late = F.col("day").between(F.date_add("first_day", 1), F.col("dt_partition"))
         late = quoted.join(last, "name").where(is_late).withColumn("dt_partition", F.col("day"))
@@ -302,7 +303,10 @@ class ChangeSinceClose(StreamJob):
         with scratch_folder(self.lake.spark) as scratch:
             late = scratch.keep(late.select(*_COIN_DAY, "first_day"))
             first, end = late.agg(F.min("first_day"), F.max("dt_partition")).first()
-            if first:
+            if first and not by_day:
+                # Without a folder for each day, every step of a search would scan the whole table.
+                closes = closes.unionByName(self._closes(refined).join(late, "name", "left_semi"))
+            elif first:
                 days = [first + timedelta(number) for number in range((end - first).days)]
                 earlier = nearest_rows(late, BACK, partial(self._closes, refined), days, scratch)
                 closes = closes.unionByName(earlier)
@@ -316,9 +320,8 @@ class ChangeSinceClose(StreamJob):
         rows = priced(rows).withColumnRenamed("coin_name", "name")
         return rows.select(*_COIN_DAY, "exchange_rate")
 
-    def _last_closes(self, refined: DataFrame) -> DataFrame:
+    def _last_closes(self, refined: DataFrame, by_day: dict[Day, list[str]]) -> DataFrame:
         spark, path = self.lake.spark, f"{self.last_closes.path}_source.json"
-        by_day = files_by_day(refined, "dt_partition") or {None: files.behind(refined)}
         versions = {str(day): files.version_of(paths) for day, paths in by_day.items() if paths}
         known = files.read_note(spark, path)
         if not known or not known.items() <= versions.items():
