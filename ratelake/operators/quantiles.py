@@ -1,23 +1,28 @@
 """Exact quantiles of groups that are too large for one task.
 
 Spark's `percentile` gathers a group's values in one place. Here a first pass sketches each group
-and brackets every wanted quantile. A second pass keeps single values only inside the brackets and
-merely counts the stretches between them. About 0.06% of a group per quantile reaches its last task.
+and brackets every wanted quantile. While a bracket may hold too many values, a further pass
+sketches its inside and narrows it. The last pass keeps single values only inside the brackets and
+merely counts the stretches between them, so what reaches a group's last task has a fixed bound.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SKETCH_ACCURACY = 10_000
+# The most values that stay inside a bracket. One pass achieves it for groups of over a billion.
+BRACKET_VALUES = 1_000_000
 
 # Half the width of a bracket, in multiples of the rank error that the sketch guarantees.
 _MARGIN = 3
+# A narrowing pass cuts a bracket into this many steps, and keeps at most so many of them.
+_STEPS, _KEPT_STEPS = 1_000, 8
 
 
 @dataclass(frozen=True)
@@ -47,6 +52,7 @@ def exact_quantiles(
     quantiles: Mapping[str, Quantile],
     sums: Mapping[str, Column] | None = None,
     accuracy: int = SKETCH_ACCURACY,
+    bracket_values: int = BRACKET_VALUES,
 ) -> DataFrame:
     """One row per group with `row_count`, `value_count`, `min_value`, `max_value`, the named
     `quantiles` of the non-null values, and the named `sums`, which ride along at no extra cost.
@@ -54,20 +60,12 @@ def exact_quantiles(
     One row per group is broadcast, so `keys` must have few values, such as days, and no nulls.
     """
     sums = sums or {}
-    margin = _MARGIN / accuracy
-    edges = [
-        min(max(float(quantile.share) + side * margin, 0.0), 1.0)
-        for quantile in quantiles.values()
-        for side in (-1, 1)
-    ]
-    brackets = rows.groupBy(*keys).agg(F.percentile_approx(value, edges, accuracy).alias("_edges"))
-
-    x, edge = F.col(value), F.col("_edges")
-    bounds = [(edge[i], edge[i + 1]) for i in range(0, len(edges), 2)]
+    brackets = find_brackets(rows, keys, value, list(quantiles.values()), accuracy, bracket_values)
+    x, bounds = F.col(value), _bounds(len(quantiles))
     stretch = reduce(add, ((x > high).cast("int") for _, high in bounds))
     bracketed = F.when(reduce(or_, (x.between(low, high) for low, high in bounds)), x)
     cells = (
-        rows.join(F.broadcast(brackets), list(keys))
+        rows.join(F.broadcast(brackets.drop("_n")), list(keys))
         .groupBy(*keys, stretch.alias("_stretch"), bracketed.alias("_bracketed"))
         .agg(
             F.count("*").alias("row_count"),
@@ -94,6 +92,77 @@ def exact_quantiles(
     )
 
 
+def find_brackets(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Sequence[Quantile],
+    accuracy: int = SKETCH_ACCURACY,
+    bracket_values: int = BRACKET_VALUES,
+) -> DataFrame:
+    """Each group's number of values, `_n`, and as `_edges` a lower and an upper bound for each
+    quantile in turn, with at most `bracket_values` values strictly between the two."""
+    margin = _MARGIN / accuracy
+    shares = [
+        min(max(float(quantile.share) + side * margin, 0.0), 1.0)
+        for quantile in quantiles
+        for side in (-1, 1)
+    ]
+    edges = F.percentile_approx(value, shares, accuracy).alias("_edges")
+    brackets = rows.groupBy(*keys).agg(F.count(value).alias("_n"), edges)
+    as_frame = partial(rows.sparkSession.createDataFrame, schema=brackets.schema.toNullable())
+    known = brackets.toArrow()
+    inside = max(known["_n"].to_pylist(), default=0) * 2 * (_MARGIN + 1) / accuracy
+    while inside > bracket_values:
+        known = _narrowed(rows, as_frame(known), keys, value, quantiles).toArrow()
+        inside *= _KEPT_STEPS / _STEPS
+    return as_frame(known)
+
+
+def _bounds(count: int) -> list[tuple[Column, Column]]:
+    return [(F.col("_edges")[2 * i], F.col("_edges")[2 * i + 1]) for i in range(count)]
+
+
+def _narrowed(
+    rows: DataFrame,
+    brackets: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Sequence[Quantile],
+) -> DataFrame:
+    """Move each edge up to a step or two from its quantile.
+
+    Values that equal an edge are left out of the sketch, so no run of ties can stall the search.
+    """
+    x, steps = F.col(value), [step / _STEPS for step in range(_STEPS + 1)]
+    sketches, edges = [], []
+    for number, (quantile, (low, high)) in enumerate(zip(quantiles, _bounds(len(quantiles)))):
+        inside, name = F.when((x > low) & (x < high), x), f"_sketch_{number}"
+        parts = (
+            F.count_if(x <= low).alias("before"),
+            F.count(inside).alias("size"),
+            F.percentile_approx(inside, steps, SKETCH_ACCURACY).alias("steps"),
+        )
+        sketches.append(F.struct(*parts).alias(name))
+        sketch, positions = F.col(name), quantile.positions(F.col("_n"))
+        first, last = (
+            F.try_divide((position - sketch["before"]) * _STEPS, sketch["size"])
+            for position in (positions[0], positions[-1])
+        )
+        down, up = F.floor(first) - 1, F.ceil(last) + 1
+        edges += (
+            F.coalesce(F.get(sketch["steps"], _clamp(down, -1, _STEPS)), low),
+            F.coalesce(F.get(sketch["steps"], _clamp(up, 0, _STEPS + 1)), high),
+        )
+    groups = rows.join(F.broadcast(brackets), list(keys)).groupBy(*keys).agg(*sketches)
+    groups = groups.join(F.broadcast(brackets), list(keys))
+    return groups.select(*keys, "_n", F.array(*edges).alias("_edges"))
+
+
+def _clamp(number: Column, least: int, most: int) -> Column:
+    return F.least(F.greatest(number, F.lit(least)), F.lit(most)).cast("int")
+
+
 def _pick(quantile: Quantile) -> Column:
     last = F.col("_last")
     single_value = F.when(F.col("min_value") == F.col("max_value"), F.col("min_value")).otherwise(

@@ -17,7 +17,7 @@ from ratelake.functions import utc
 from ratelake.functions.arrays import array_median
 from ratelake.operators import components, neighbours, timeline, vectors
 from ratelake.operators.components import label_components
-from ratelake.operators.quantiles import MEDIAN, Quantile, exact_quantiles
+from ratelake.operators.quantiles import MEDIAN, Quantile, exact_quantiles, find_brackets
 from ratelake.operators.series import smoothed
 from ratelake.operators.skew import hot_keys, with_group_totals
 from ratelake.operators.slices import SLICE, Slices
@@ -49,7 +49,8 @@ def test_array_median(spark):
 
 
 @pytest.mark.parametrize("accuracy", [20, 10_000])
-def test_quantiles_are_exact_however_coarse_the_sketch(spark, accuracy):
+@pytest.mark.parametrize("bracket_values", [4, 1_000_000])
+def test_quantiles_are_exact_however_coarse_the_sketch(spark, accuracy, bracket_values):
     rng = random.Random(accuracy)
     groups = {
         "wide": [rng.gauss(0, 1) * 10 ** rng.randint(-9, 9) for _ in range(30_000)],
@@ -61,7 +62,7 @@ def test_quantiles_are_exact_however_coarse_the_sketch(spark, accuracy):
     names, values = zip(*((g, v) for g, members in groups.items() for v in members), strict=True)
     rows = table(spark, group=names, value=values).repartition(13)
     wanted = {"median": MEDIAN} | {f"p{p}": Quantile(Fraction(p, 100)) for p in (1, 99)}
-    found = exact_quantiles(rows, ["group"], "value", wanted, accuracy=accuracy)
+    found = exact_quantiles(rows, ["group"], "value", wanted, None, accuracy, bracket_values)
 
     def by_sorting(name, members):
         ordered = sorted(value for value in members if value is not None)
@@ -74,6 +75,19 @@ def test_quantiles_are_exact_however_coarse_the_sketch(spark, accuracy):
     assert_rows(found, [by_sorting(name, members) for name, members in groups.items()])
 
 
+@pytest.mark.parametrize("size", [3_000, 300_000])
+def test_a_bracket_holds_few_values_however_large_its_group(spark, size):
+    # A third of the values tie, just below the median.
+    values = np.arange(size)
+    values[size // 6 - 2 : size // 2 - 2] = size // 2 - 3
+    rows = table(spark, group=["all"] * size, value=values.tolist()).repartition(5)
+    wanted = [MEDIAN, Quantile(Fraction(9, 10))]
+    edges = find_brackets(rows, ["group"], "value", wanted, 10, 20).first()["_edges"]
+    for low, high, quantile in zip(edges[::2], edges[1::2], wanted, strict=True):
+        assert low <= values[int(size * quantile.share) - 1] <= high
+        assert np.count_nonzero((values > low) & (values < high)) <= 20
+
+
 def test_group_totals_equal_a_window(spark):
     rows = spark.range(500).withColumn("group", F.least(F.col("id") % 7, F.lit(2)))
     found = with_group_totals(rows, ["group"], "id", total=(F.sum, "id"), least=(F.min, "id"))
