@@ -14,21 +14,36 @@ from ratelake.functions.utc import utc_day
 from ratelake.operators.ranking import largest_first, latest, top_per_group
 from ratelake.plans.lake import Lake
 from ratelake.schemas import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, record
-from ratelake.sources.tables import Day, DayTable, distinct_days
+from ratelake.session import scratch_folder
+from ratelake.sources.files import ScratchFolder
+from ratelake.sources.tables import Day, DayTable, distinct_days, on_days
 from ratelake.streaming.runner import StreamJob
 
 QUOTE_ORDER = ("timestamp", "quote_id")
+# A day's closing quotes are merged once more increments than this have added to them.
+MAX_APPENDS = 8
+# A day's leaders are first sought among this many of its largest caps, outdated ones included.
+SHORTLIST = 500
 
+_COIN_DAY = ["name", "day"]
 
-def keep_closing_quotes(table: DayTable, quotes: DataFrame, days: list[Day]) -> None:
-    """Merge quotes of `days` into a table that holds the last quote of each coin and day."""
-    stored = table.stored(days)
-    candidates = quotes if stored is None else stored.unionByName(quotes)
-    table.rewrite(latest(candidates, ["name", table.day_column], QUOTE_ORDER), days)
+
+def add_closing_quotes(table: DayTable, newest: DataFrame, max_appends: int) -> list[Day]:
+    """Append an increment's last quote of each coin and day, and return those days.
+
+    Outdated quotes stay until their day has had more than `max_appends` writes.
+    """
+    earlier, days = set(table.days()), table.append(newest)
+    if piled := [day for day in days if day in earlier and table.writes(day) > max_appends]:
+        table.rewrite(latest(table.stored(piled), ["name", table.day_column], QUOTE_ORDER), piled)
+    return days
 
 
 class LatestQuotes(StreamJob):
-    """Keep `live.latest_quotes`: every coin's most recent priced quote."""
+    """Keep `live.latest_quotes`: every coin's most recent priced quote.
+
+    Only the coins of an increment are compared, and one without a newer quote writes nothing.
+    """
 
     name = "latest_quotes"
 
@@ -43,9 +58,18 @@ class LatestQuotes(StreamJob):
         return stream.where(is_priced()).select("name", "quote_id", "timestamp", *measures)
 
     def apply(self, increment: DataFrame) -> None:
-        stored = self.board.stored()
-        candidates = increment if stored is None else stored.unionByName(increment)
-        self.board.rewrite(latest(candidates, ["name"], QUOTE_ORDER))
+        stored, newest = self.board.stored(), latest(increment, ["name"], QUOTE_ORDER)
+        if stored is None:
+            self.board.replace(newest)
+            return
+        with scratch_folder(self.lake.spark) as scratch:
+            # Once Spark knows that an increment is small, it joins without shuffling the board.
+            newest, place, shown = scratch.keep(newest), F.struct(*QUOTE_ORDER), F.col("shown")
+            known = stored.join(newest, "name", "left_semi").select("name", place.alias("shown"))
+            newer = newest.join(known, "name", "left").where(shown.isNull() | (place > shown))
+            newer = scratch.keep(newer.drop("shown"))
+            if not newer.isEmpty():
+                self.board.rewrite(stored.join(newer, "name", "left_anti").unionByName(newer))
 
     def result(self) -> DataFrame:
         return self.board.read()
@@ -54,7 +78,8 @@ class LatestQuotes(StreamJob):
 class DailyTopTen(StreamJob):
     """Keep `live.top_ten`: each UTC day's ten largest coins by their latest market cap.
 
-    A cap can fall, which lets any other coin move up. So every coin's latest cap is kept too.
+    A cap can fall, which lets any other coin move up. So every coin's latest cap is kept too. An
+    increment appends its own, and as a rule neither rewrites nor shuffles those of the other coins.
     """
 
     name = "daily_top_ten"
@@ -71,14 +96,31 @@ class DailyTopTen(StreamJob):
         return caps.withColumn("day", utc_day("timestamp"))
 
     def apply(self, increment: DataFrame) -> None:
-        days = distinct_days(increment, "day")
-        keep_closing_quotes(self.caps, increment, days)
-        leaders = top_per_group(self.caps.read(days), ["day"], largest_first("cap", "name"), TOP)
-        self.ranking.replace(
-            leaders.withColumns(
-                {"coin_name": F.col("name"), "market_cap_billion": in_units("cap", BILLION)}
-            )
-        )
+        days = add_closing_quotes(self.caps, latest(increment, _COIN_DAY, QUOTE_ORDER), MAX_APPENDS)
+        piled = [day for day in days if self.caps.writes(day) > 1]
+        shown = {"coin_name": F.col("name"), "market_cap_billion": in_units("cap", BILLION)}
+        with scratch_folder(self.lake.spark) as scratch:
+            caps = self.caps.read(set(days).difference(piled))
+            if piled:
+                caps = caps.unionByName(self._contenders(piled, scratch))
+            self.ranking.replace(_largest(caps, TOP).withColumns(shown))
+
+    def _contenders(self, days: list[Day], scratch: ScratchFolder) -> DataFrame:
+        """Current caps that include the ten largest, of days that also hold outdated ones.
+
+        If ten on a day's shortlist are current, no cap below it can matter.
+        """
+        caps = self.caps.read(days)
+        shortlist = F.broadcast(scratch.keep(_largest(caps, SHORTLIST)))
+        current = latest(caps.join(shortlist, _COIN_DAY, "left_semi"), _COIN_DAY, QUOTE_ORDER)
+        listed = scratch.keep(current.join(shortlist, [*_COIN_DAY, *QUOTE_ORDER], "left_semi"))
+        settled = distinct_days(listed.groupBy("day").count().where(F.col("count") >= TOP), "day")
+        others = latest(self.caps.read(set(days).difference(settled)), _COIN_DAY, QUOTE_ORDER)
+        return listed.where(on_days("day", settled)).unionByName(others)
 
     def result(self) -> DataFrame:
         return self.ranking.read()
+
+
+def _largest(caps: DataFrame, n: int) -> DataFrame:
+    return top_per_group(caps, ["day"], largest_first("cap", "name"), n)

@@ -26,14 +26,12 @@ from ratelake.session import scratch_folder
 from ratelake.sources import files
 from ratelake.sources.files import ScratchFolder
 from ratelake.sources.tables import Day, DayTable, distinct_days, files_by_day, on_days
-from ratelake.streaming.boards import QUOTE_ORDER
+from ratelake.streaming.boards import MAX_APPENDS, QUOTE_ORDER, add_closing_quotes
 from ratelake.streaming.nearby import AHEAD, BACK, nearest_rows
 from ratelake.streaming.runner import StreamJob
 
 ALERT_MOVE = 0.1
 SESSION_PAUSE_SECONDS = 1_800
-# A day's closing quotes are merged once more increments than this have added to them.
-MAX_APPENDS = 8
 
 TIMED_QUOTE = record(quote_id=LONG, name=STRING, timestamp=TIMESTAMP, dt_partition=DATE)
 PRICED_QUOTE = extend(TIMED_QUOTE, rate=DOUBLE)
@@ -196,7 +194,7 @@ class MoveAlerts(QuoteLogJob):
             if last is None and (closes := self.closes.stored()) is not None:
                 last = scratch.keep(_last_rows(closes, None, QUOTE_ORDER))
             newest = scratch.keep(latest(increment, _COIN_DAY, QUOTE_ORDER))
-            self._add_closes(newest)
+            add_closing_quotes(self.closes, newest, MAX_APPENDS)
             chain = increment.distinct()
             if last is not None:
                 late = scratch.keep(self._late_coins(increment, last))
@@ -207,12 +205,6 @@ class MoveAlerts(QuoteLogJob):
             self.alerts.append_new(self._large_moves(chain), "quote_id", reach.days, reach.hours)
             self.last.rewrite(_last_rows(newest, last, QUOTE_ORDER))
 
-    def _add_closes(self, newest: DataFrame) -> None:
-        earlier = set(self.closes.days())
-        grown = earlier.intersection(self.closes.append(newest))
-        if days := sorted(day for day in grown if self.closes.writes(day) > MAX_APPENDS):
-            self.closes.rewrite(latest(self.closes.stored(days), _COIN_DAY, QUOTE_ORDER), days)
-
     @staticmethod
     def _late_coins(increment: DataFrame, last: DataFrame) -> DataFrame:
         """The coins with a quote before their last, and their `first_day` and `last_day` so far."""

@@ -265,6 +265,41 @@ def test_a_falling_cap_lets_the_eleventh_coin_into_the_top_ten(lake, tmp_path):
     assert_rows(ranking.select("position", "coin_name"), expected)
 
 
+@pytest.mark.parametrize("shortlist", [3, 16])
+def test_the_top_ten_are_right_while_outdated_caps_pile_up(lake, monkeypatch, shortlist):
+    monkeypatch.setattr(boards, "SHORTLIST", shortlist)
+    monkeypatch.setattr(boards, "MAX_APPENDS", 3)
+    job, draw, seen, writes = boards.DailyTopTen(lake), random.Random(0), [], []
+    for size in (200, 4, 90, 4, 4):
+        first = len(seen)
+        seen += (
+            (draw.randrange(24), first + n, jan(1 + n % 2), f"C{draw.randrange(30)}", n % 17)
+            for n in range(size)
+        )
+        rows = (quote(n, coin, at(day, h), cap=cap * 1e9) for h, n, day, coin, cap in seen[first:])
+        apply(job, *rows)
+        caps = {(day, coin): cap for *_, day, coin, cap in sorted(seen)}
+        ranked = sorted(caps, key=lambda key: (-caps[key], key))
+        expected = [
+            (day, position, key[1], float(caps[key]))
+            for day in (jan(1), jan(2))
+            for position, key in enumerate([key for key in ranked if key[0] == day][:10], 1)
+        ]
+        assert_rows(job.result(), expected)
+        writes.append(job.caps.writes(jan(1)))
+    assert writes == [1, 2, 3, 1, 2]
+
+
+def test_late_and_repeated_quotes_leave_the_files_of_the_board_alone(lake):
+    job, first = boards.LatestQuotes(lake), (quote(5, "A", at(jan(2))), quote(6, "B", at(jan(2))))
+    apply(job, *first)
+    written = data_files(lake.root)
+    apply(job, first[0], quote(4, "B", at(jan(2))), quote(7, "B", at(jan(1))))
+    assert data_files(lake.root) == written
+    apply(job, quote(8, "A", at(jan(2))), quote(1, "C", at(jan(1))))
+    assert_rows(job.result().select("name", "quote_id"), [("A", 8), ("B", 6), ("C", 1)])
+
+
 def test_quotes_without_a_date_are_set_aside_once(spark, lake, awkward_dataset):
     job = loads.RefineQuotes(lake)
     quotes = read_quotes(spark, awkward_dataset)
