@@ -2,7 +2,8 @@
 
 To bring a per-key result back to such rows, the rows get a salt, the per-key work is done on the
 distinct (key, salt) pairs, and the join back runs on key and salt together. A hot key is thereby
-spread over all tasks, and a rare key is not copied at all.
+spread over all tasks, and a rare key is not copied at all. Where the result is a table already,
+`join_spread` salts only the hot keys and needs no further shuffle.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from ratelake.session import shuffle_width
 
 SALT = "_salt"
+# This many rows of a sample stand for half of a task's fair share.
+_SAMPLED_PER_PART = 100
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -48,6 +51,31 @@ def look_up(
     return salted.join(answer(questions), [*keys, SALT], "left").drop(SALT)
 
 
+def join_spread(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to a `table` with few rows for each `key`, dealing hot keys to several tasks.
+
+    A key gets a salt, drawn from `spread_by`, for each half of a task's fair share that it holds,
+    and its rows of `table` are copied once per salt. A sample finds those keys, at most about two
+    for each task; it decides the balance, never the result. It takes two further scans of `rows`,
+    which should therefore be stored.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError("the join must not keep unmatched rows of the table")
+    wanted = 2 * shuffle_width(rows.sparkSession) * _SAMPLED_PER_PART
+    sample = rows.select(key).sample(wanted / max(rows.count(), wanted), seed=0)
+    sizes = sample.where(F.col(key).isNotNull()).groupBy(key).count()
+    if not (hot := sizes.where(F.col("count") > _SAMPLED_PER_PART).collect()):
+        return rows.join(table, key, how)
+    keys, counts = ([F.lit(value) for value in column] for column in zip(*hot))
+    size = F.map_from_arrays(F.array(keys), F.array(counts))[F.col(key)]
+    salts = F.when(F.col(key).isin(keys), F.ceil(size / _SAMPLED_PER_PART)).otherwise(1)
+    salted = rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), salts))
+    copied = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [key, SALT], how).drop(SALT)
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],

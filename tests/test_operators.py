@@ -19,7 +19,7 @@ from ratelake.operators import components, neighbours, timeline, vectors
 from ratelake.operators.components import label_components
 from ratelake.operators.quantiles import MEDIAN, Quantile, exact_quantiles, find_brackets
 from ratelake.operators.series import smoothed
-from ratelake.operators.skew import hot_keys, with_group_totals
+from ratelake.operators.skew import hot_keys, join_spread, with_group_totals
 from ratelake.operators.slices import SLICE, Slices
 from ratelake.session import setting
 from tests.builders import at, jan
@@ -88,6 +88,27 @@ def test_a_bracket_holds_few_values_however_large_its_group(spark, size):
         assert np.count_nonzero((values > low) & (values < high)) <= 20
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_spread_join_equals_a_plain_one(spark, how):
+    keys = [b"hot"] * 900 + [b"unknown"] * 400 + [None] * 400 + [b"%d" % n for n in range(500)]
+    rows = table(spark, key=keys, number=list(range(len(keys))))
+    values = table(spark, key=[b"hot", b"hot", b"7", b"unused", None], value=[1, 2, 3, 4, 5])
+    found, expected = join_spread(rows, values, "key", "number", how), rows.join(values, "key", how)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_a_spread_join_deals_a_third_of_the_rows_to_many_tasks(spark):
+    rows = spark.range(60_000).withColumn("key", F.greatest("id", F.lit(20_000)))
+    values = spark.range(60_000).toDF("key").hint("merge")
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, "spark.sql.shuffle.partitions", "32"),
+    ):
+        tasks = join_spread(rows, values, "key", "id").groupBy(F.spark_partition_id()).count()
+        sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 6_000
+
+
 def test_group_totals_equal_a_window(spark):
     rows = spark.range(500).withColumn("group", F.least(F.col("id") % 7, F.lit(2)))
     found = with_group_totals(rows, ["group"], "id", total=(F.sum, "id"), least=(F.min, "id"))
