@@ -4,6 +4,8 @@ A rolling hash cuts each text into chunks at points that depend on its content a
 gives the same chunks wherever it stands. Spark finds the chunks that occur more than once, encodes
 each from one of its documents and joins the ids to all the others. Cuts fall inside words, so the
 text around every join is encoded again, in a window that grows until it agrees with both sides.
+
+The texts are compressed and shuffled once. Both steps that need them read that one shuffle.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -20,7 +22,7 @@ from ratelake.llm.batches import map_rows, map_slices
 from ratelake.llm.codec import WORD_START, Codec, per_worker
 from ratelake.llm.frames import store, unpack
 from ratelake.llm.text import RollingHash
-from ratelake.session import scratch_folder
+from ratelake.operators.skew import join_spread
 
 _HASHED_BYTES = 32
 _BYTES_AT_ONCE = 4 << 20
@@ -40,26 +42,26 @@ def encode(
     The ids are exactly those that the `tokenizers` library gives the whole text with the definition
     at `tokenizer_path`, without added special tokens, truncation or padding. `chunk_bytes`, the
     mean length of a chunk, changes only how much work is saved. A null text is empty and has no
-    tokens. Repeated rows and null ids all appear, and other columns are ignored.
+    tokens, and texts of any length are encoded whole. Repeated rows and null ids all appear, and
+    other columns are ignored.
     """
-    spark = documents.sparkSession
-    codec = per_worker(spark, Codec, tokenizer_path)
-    rows = unpack(documents, id_col, text_col)
+    codec = per_worker(documents.sparkSession, Codec, tokenizer_path)
+    # Two joins share a shuffle only if Spark has no reason to test the key for nulls in one.
+    never_null = F.coalesce("row_key", F.lit(b""))
+    rows = unpack(documents, id_col, text_col).withColumn("row_key", never_null)
     # Texts are shuffled to meet their chunks; this halves what Spark's own codec would write.
     packed = map_rows(
         rows, _compress, ["data"], "packed binary, size int", keep=["row_key", "doc_id"]
     )
 
-    with scratch_folder(spark) as folder:
-        cut = partial(_cut_chunks, RollingHash(_HASHED_BYTES), chunk_bytes)
-        chunks = store(map_rows(rows, cut, ["data"], _CHUNKS, keep=["row_key"]), folder)
-        chunks = chunks.select("row_key", F.inline("chunks"))
-        shared = store(_encode_shared(chunks, packed, codec), folder)
-        known = store(
-            chunks.join(shared, "chunk")
-            .groupBy("row_key")
-            .agg(F.collect_set(F.struct("start", "end", "ids")).alias("known"))
-        )
+    cut = partial(_cut_chunks, RollingHash(_HASHED_BYTES), chunk_bytes)
+    chunks = store(map_rows(rows, cut, ["data"], _CHUNKS, keep=["row_key"]))
+    chunks = chunks.select("row_key", F.inline("chunks"))
+    known = (
+        join_spread(chunks, _encode_shared(chunks, packed, codec), "chunk", "row_key")
+        .groupBy("row_key")
+        .agg(F.collect_set(F.struct("start", "end", "ids")).alias("known"))
+    )
 
     def assemble(
         texts: list[bytes], sizes: list[int], reused: list[list | None]
@@ -134,13 +136,15 @@ def _encode_shared(chunks: DataFrame, packed: DataFrame, codec: Callable[[], Cod
 
     def encoded(texts: list[bytes], sizes: list[int], spans: list[list[dict]]) -> Iterator[tuple]:
         rows = zip(map(_decompress, texts, sizes), spans)
-        cut = [data[span["start"] : span["end"]].decode() for data, own in rows for span in own]
-        ids = iter(codec().encode_all(cut))
-        return (([(span["chunk"], next(ids)) for span in own],) for own in spans)
+        cut = {at["chunk"]: data[at["start"] : at["end"]] for data, own in rows for at in own}
+        ids = dict(zip(cut, codec().encode_all([data.decode() for data in cut.values()])))
+        return (([(at["chunk"], ids[at["chunk"]]) for at in own],) for own in spans)
 
-    holders = packed.drop("doc_id").dropDuplicates(["row_key"]).join(wanted, "row_key")
+    # With the hint and `doc_id`, this join asks for the very shuffle that the last one needs.
+    holders = packed.join(wanted.hint("merge"), "row_key")
     outputs = "encoded array<struct<chunk binary, ids binary>>"
-    return _map_packed(holders, encoded, "wanted", outputs, []).select(F.inline("encoded"))
+    shared = _map_packed(holders, encoded, "wanted", outputs, ["doc_id"])
+    return shared.select(F.inline("encoded")).dropDuplicates(["chunk"])
 
 
 def _map_packed(

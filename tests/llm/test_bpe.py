@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from ratelake.llm import bpe
 from ratelake.llm.codec import Codec, tokenizer_file
 from ratelake.llm.text import RollingHash
+from ratelake.session import setting
 from tests.llm.corpus import frame, odd_rows, ordered, prose
 
 NAMES = ("word_bpe_49k.json", "byte_bpe_50k.json")
@@ -89,6 +90,19 @@ def test_merging_many_words_at_once_gives_the_librarys_ids(texts):
     assert encoded == [ids_of(NAMES[0], text) for text in texts]
 
 
+def test_a_text_with_hundreds_of_copies_is_encoded_from_one_shuffle(spark, tmp_path, capsys):
+    text = prose("copied", 40)
+    rows = [(number % 250, text) for number in range(300)] + [(300, prose("own", 40))]
+    frame(spark, rows).write.parquet(path := str(tmp_path / "documents"))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        encoded = bpe.encode(spark.read.parquet(path), tokenizer_file(NAMES[0]), chunk_bytes=256)
+        found = [(row.doc_id, row.token_ids) for row in encoded.collect()]
+    assert sorted(found) == sorted((doc_id, ids_of(NAMES[0], own)) for doc_id, own in rows)
+    encoded.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final_plan and final_plan.count("text:string") == 1
+
+
 def test_the_ids_inside_a_shared_chunk_are_reused_unless_its_ends_disagree():
     own = codec(NAMES[0])
     assert bpe.join_pieces(own, [("a b c", own.encode("a z c"))]) == own.encode("a z c")
