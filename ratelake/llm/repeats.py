@@ -23,7 +23,7 @@ from ratelake.llm.batches import map_rows
 from ratelake.llm.frames import digest, repack, store, unpack
 from ratelake.llm.interval_tree import Level, maximal_repeats
 from ratelake.llm.segments import Buckets, Search, list_anchors, shared_anchors
-from ratelake.operators.skew import look_up, with_group_totals
+from ratelake.operators.skew import join_spread, look_up, with_group_totals
 from ratelake.session import scratch_folder
 from ratelake.sources.files import ScratchFolder
 
@@ -180,7 +180,7 @@ def find_repeats(
             of_parts = of_parts.withColumn("offset", F.col("skip") + F.col("offset"))
             pieces = pieces.union(of_parts.select(pieces.columns))
         places = buckets.places.select("row_key", "key", F.explode("starts").alias("start"))
-        found = places.join(pieces, "key").select(
+        found = join_spread(places, pieces, "key", "row_key").select(
             "piece", "length", "row_key", (F.col("start") + F.col("offset")).alias("start")
         )
         joined = store(_join_pieces(store(found, folder), folder))
@@ -204,7 +204,7 @@ def _occurrences(rows: DataFrame, search: Search, folder: ScratchFolder) -> Data
     """
     listed = list_anchors(rows, search, folder)
     texts = listed.groupBy("text_key").agg(F.count("*").alias("n"), F.min("number").alias("first"))
-    copies = listed.join(store(texts.where(F.col("n") > 1), folder), "text_key")
+    copies = join_spread(listed, store(texts.where(F.col("n") > 1), folder), "text_key", "number")
     copies = store(copies.select("number", "first", "row_key", "n_bytes"), folder)
     distinct = listed.join(copies.where(F.col("number") > F.col("first")), "number", "left_anti")
     holders = rows.join(shared_anchors(store(distinct, folder), folder), "row_key")
@@ -230,7 +230,7 @@ def _covered(holders: DataFrame, search: Search, folder: ScratchFolder) -> DataF
         start, end = at + F.col("first_low"), at + F.col("first_high")
         return F.when(~is_first, covered(at)).when(start < end, spans.span(start, end))
 
-    return buckets.places.join(ranges, "key").select(
+    return join_spread(buckets.places, ranges, "key", "row_key").select(
         "row_key",
         "min_length",
         F.transform("starts", covered).alias("covered"),
@@ -271,7 +271,7 @@ def _with_originals(shared: DataFrame, folder: ScratchFolder) -> DataFrame:
     anchors = shared.withColumn("anchors", F.explode("anchors"))
     firsts = anchors.groupBy("anchors").agg(F.min("rank")["row_key"].alias("original"))
     pairs = (
-        anchors.join(store(firsts, folder), "anchors")
+        join_spread(anchors, store(firsts, folder), "anchors", "row_key")
         .where(F.col("row_key") != F.col("original"))
         .groupBy("row_key", "original", "n_anchors")
         .count()

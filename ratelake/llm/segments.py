@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from ratelake.llm.batches import map_groups, map_rows
 from ratelake.llm.frames import digest, row_rank, store
 from ratelake.llm.text import RollingHash
+from ratelake.operators.skew import join_spread
 from ratelake.session import shuffle_width
 from ratelake.sources.files import ScratchFolder
 
@@ -117,9 +118,8 @@ def shared_anchors(listed: DataFrame, folder: ScratchFolder) -> DataFrame:
     that occur again, and the number of all its anchors, `n_anchors`. Repeated rows appear once."""
     anchors = listed.select("number", F.inline(F.arrays_zip("anchors", "counts")))
     repeated = anchors.groupBy("anchors").agg(F.sum("counts").alias("n")).where(F.col("n") > 1)
-    # Stored, the anchors join as a table of their own, and Spark can split a frequent one.
     shared = (
-        anchors.join(store(repeated.drop("n"), folder), "anchors", "left_semi")
+        join_spread(anchors, store(repeated.drop("n"), folder), "anchors", "number", "left_semi")
         .groupBy("number")
         .agg(F.sort_array(F.collect_list("anchors")).alias("anchors"))
     )

@@ -186,6 +186,16 @@ def test_searching_for_short_passages_too_leaves_the_long_repeats_exact(
     assert all(sum(end - start for start, end in row.passages) >= row.n_removed for row in found)
 
 
+def test_a_passage_of_hundreds_of_texts_and_copies_goes_from_all_of_them(spark):
+    passage = prose("everywhere", 90)
+    rows = [(number, f"{max(number, 200):03}{passage}") for number in range(500)]
+    found = repeats.cut_repeats(frame(spark, [*rows, (500, prose("own", 90))]))
+    kept = dict(found.select("doc_id", "kept").collect())
+    # Each pair of last digits stands before the passage in several texts, so it goes with it.
+    expected = {number: text[: number > 200].encode() for number, text in rows}
+    assert kept == expected | {500: prose("own", 90).encode()}
+
+
 def test_no_bucket_exceeds_half_of_a_fair_share(spark):
     # A third of the texts have one line, which is a little longer than a repeat must be.
     line = prose("line", 8)
