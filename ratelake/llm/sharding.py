@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ratelake.llm.frames import digest, store, unpack
 from ratelake.llm.ordering import with_offsets
+from ratelake.operators.skew import join_spread
 from ratelake.session import scratch_folder
 from ratelake.sources.files import ScratchFolder
 
@@ -80,8 +81,8 @@ def equal_text_links(
     groups = texts.groupBy("text").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
     )
-    # Stored, the groups join as a table of their own, and Spark can split a large one among tasks.
-    copies = texts.join(store(groups.where(F.col("first") < F.col("last"))), "text")
+    groups = store(groups.where(F.col("first") < F.col("last")))
+    copies = join_spread(texts, groups, "text", "doc_id")
     return copies.where(F.col("doc_id") != F.col("first")).select("doc_id", "first")
 
 
@@ -156,7 +157,8 @@ def _wishes(labels: DataFrame, edges: DataFrame, shards: int, number: int) -> Da
     whether it would follow `lesser` and `greater` ids there.
     """
     theirs = labels.select(F.col("doc_id").alias("neighbour"), F.col("shard").alias("there"))
-    heard = edges.join(theirs, "neighbour").unionByName(labels, allowMissingColumns=True)
+    heard = join_spread(edges, theirs, "neighbour", "doc_id")
+    heard = heard.unionByName(labels, allowMissingColumns=True)
 
     def votes(side: Column) -> Column:
         return F.array(*(F.count_if(side & (F.col("there") == shard)) for shard in range(shards)))
