@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ratelake.llm.batches import map_groups, map_rows
 from ratelake.llm.frames import one_row_each, repack, row_rank, store, unpack
 from ratelake.operators.components import label_components, merge_roots
+from ratelake.operators.skew import join_spread
 from ratelake.session import scratch_folder
 from ratelake.sources.files import ScratchFolder
 
@@ -51,10 +52,10 @@ def find_near_duplicates(
     with scratch_folder(documents.sparkSession) as folder:
         members = store(_components(hashed, max_distance, folder), folder)
         leaders = store(_leaders(members), folder)
-        labels = members.drop("leader").join(leaders, "component")
+        labels = join_spread(members.drop("leader"), leaders, "component", "fingerprint")
         labels = store(labels.select("fingerprint", F.col("leader.doc_id").alias("component_id")))
-    # Both joins are between stored tables, so Spark splits a large group of copies among tasks.
-    return hashed.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    labelled = join_spread(hashed, labels, "fingerprint", "row_key")
+    return labelled.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

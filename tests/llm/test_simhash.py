@@ -81,6 +81,12 @@ def test_a_larger_corpus_gets_longer_keys_that_still_miss_no_pair(count, tables)
         assert any(not mask & differing for mask in masks)
 
 
+def test_a_group_of_hundreds_of_copies_keeps_all_its_rows(spark):
+    rows = [(number, prose(max(number, 350), 30)) for number in range(400)]
+    found = simhash.find_near_duplicates(frame(spark, rows)).select("doc_id", "component_id")
+    assert sorted(found.collect()) == [(n, n if n > 350 else 0) for n in range(400)]
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     documents = frame(spark, ROWS)
     kept = simhash.drop_near_duplicates(documents)
